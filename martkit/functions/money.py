@@ -1,5 +1,7 @@
 """Money is decimal throughout, so that totals don't depend on the order of summing."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def money_sum(amount: ColumnOrName) -> Column:
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)
 
 
+def from_cents(cents: ColumnOrName) -> Column:
+    """A whole number of cents as money, exactly."""
+    return as_column(cents) * Decimal("0.01")
+
+
 def line_value(price: ColumnOrName, discount: ColumnOrName, quantity: ColumnOrName) -> Column:
     """What an order line is worth. A null discount is none; a null price or quantity gives null."""
     return (as_column(price) - or_zero(discount)) * as_column(quantity)

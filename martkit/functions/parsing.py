@@ -1,8 +1,8 @@
 """Strict parsers for text fields.
 
-Spark's casts are generous: they round `1.005`, and accept `1e3` and `2024-1-5`. These parsers take
-one written form each and give null for anything else, so a change of format at the sender shows
-up in the checks instead of in the figures. None of them ever raises.
+Spark's casts are generous: they accept `1.005` as money, and `1e3` and `2024-1-5`. These parsers
+take one written form each and give null for anything else, so a change of format at the sender
+shows up in the checks instead of in the figures. None of them ever raises.
 """
 
 from pyspark.sql import Column

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import period_dates, period_start
@@ -14,17 +14,17 @@ from martkit.sources.warehouse import Warehouse, part_names
 
 @dataclass(frozen=True)
 class FactChanges:
-    """What an update did: the rows that went, the rows that came, and the parts it rewrote."""
+    """What an update did.
+
+    `before` are the rows that went and `after` those that came. `times` holds just the time column
+    of both, which is all that a mart needs to find its stale periods. `parts` were rewritten.
+    """
 
     before: DataFrame
     after: DataFrame
+    times: DataFrame
     parts: list[str]
 
-    @property
-    def both(self) -> DataFrame:
-        """The old and the new versions together."""
-        return self.before.unionByName(self.after)
-
 
 @dataclass(frozen=True)
 class StoredFact:
@@ -46,51 +46,44 @@ class StoredFact:
         batch = batch.where(F.isnotnull(self.key))
         incoming = latest_per_key(batch, [self.key], self.version)
         if not warehouse.parts(self.name):
-            warehouse.write_parts(self.name, incoming, self._period_of(self.time_column))
-            stored = warehouse.read(self.name)
-            return FactChanges(stored.where("false"), stored, warehouse.parts(self.name))
-        matched = self._beside_stored(warehouse, incoming, batch.select(self.key))
-        stored_version = F.struct(*[F.col("_stored")[name].alias(name) for name in self.version])
-        is_newer = F.isnull("_stored") | (F.struct(*self.version) > stored_version)
-        changed = materialize(matched.where(is_newer), f"{self.name}-changes")
-        times = changed.select(self.time_column).union(
-            changed.where(F.isnotnull("_stored")).select(F.col("_stored")[self.time_column])
+            warehouse.write_parts(self.name, incoming, period_start(self.time_column, self.period))
+            rows, parts = warehouse.read(self.name), warehouse.parts(self.name)
+            return FactChanges(rows.where("false"), rows, rows.select(self.time_column), parts)
+        version = F.struct(*self.version)
+        stored = rows_with_keys(warehouse.read(self.name), batch, self.key).select(
+            self.key, version.alias("_stored_version"), F.col(self.time_column).alias("_stored_time")
         )
-        after = changed.select(*batch.columns)
-        return self._rewrite(warehouse, times, after.select(self.key), after)
+        is_stored = F.isnotnull("_stored_version")
+        newer = incoming.join(stored, self.key, "left").where(
+            ~is_stored | (version > F.col("_stored_version"))
+        )
+        newer = materialize(newer, f"{self.name}-changes")
+        times = newer.select(self.time_column).union(newer.where(is_stored).select("_stored_time"))
+        return self._rewrite(warehouse, newer.where(is_stored), newer.select(*batch.columns), times)
 
     def replace(self, warehouse: Warehouse, removed: DataFrame, added: DataFrame) -> FactChanges:
         """Take the stored rows `removed` out and put `added` in, whatever their versions."""
         times = removed.select(self.time_column).union(added.select(self.time_column))
-        return self._rewrite(warehouse, times, removed.select(self.key), added)
+        return self._rewrite(warehouse, removed, added, times)
 
     def read_around(self, warehouse: Warehouse, changes: FactChanges, period: str) -> DataFrame:
         """The parts needed to recompute every `period` that `changes` touch.
 
         That can be more than the rewritten parts, as when a week runs into the next month.
         """
-        if period in ("day", self.period):
+        if period in ("day", self.period) or changes.parts == warehouse.parts(self.name):
             return warehouse.read(self.name, changes.parts)
-        starts = changes.both.select(period_start(self.time_column, period).alias("start"))
+        starts = changes.times.select(period_start(self.time_column, period).alias("start"))
         days = starts.distinct().select(F.explode_outer(period_dates("start", period)).alias("day"))
-        return warehouse.read(self.name, part_names(days, self._period_of("day")))
-
-    def _beside_stored(self, warehouse: Warehouse, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """Add the version and time of each row's stored counterpart, reading no other columns."""
-        stored = rows_with_keys(warehouse.read(self.name), keys, self.key)
-        located = F.struct(*dict.fromkeys([*self.version, self.time_column]))
-        return rows.join(stored.select(self.key, located.alias("_stored")), self.key, "left")
+        return warehouse.read(self.name, part_names(days, period_start("day", self.period)))
 
     def _rewrite(
-        self, warehouse: Warehouse, times: DataFrame, leaving_keys: DataFrame, added: DataFrame
+        self, warehouse: Warehouse, leaving: DataFrame, added: DataFrame, times: DataFrame
     ) -> FactChanges:
-        period = self._period_of(self.time_column)
+        period = period_start(self.time_column, self.period)
         parts = part_names(times, period)
-        old = warehouse.read(self.name, parts)
+        old, keys = warehouse.read(self.name, parts), leaving.select(self.key)
         if parts:
-            kept = old.join(leaving_keys, self.key, "left_anti").select(*old.columns)
-            warehouse.write_parts(self.name, kept.unionByName(added), period, replacing=parts)
-        return FactChanges(old.join(leaving_keys, self.key, "left_semi"), added, parts)
-
-    def _period_of(self, time: str) -> Column:
-        return period_start(time, self.period)
+            rows = added.unionByName(old.join(keys, self.key, "left_anti"))
+            warehouse.write_parts(self.name, rows.select(*old.columns), period, replacing=parts)
+        return FactChanges(old.join(keys, self.key, "left_semi"), added, times, parts)

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.checks import TableCheck, blocking, quality_report
-from martkit.operators.joins import replace_groups
-from martkit.sources.warehouse import Warehouse, part_names
+from martkit.sources.warehouse import Warehouse, part_name, part_names
 
 
 @dataclass(frozen=True)
@@ -31,9 +30,10 @@ class Gate:
         staging, batch = f"{self.target}_incoming", F.col(self.batch_column)
         warehouse.write_parts(staging, rows, batch)
         report = quality_report(warehouse.read(staging), checks, by=[self.batch_column])
-        log = warehouse.write(
-            self.log, replace_groups(warehouse.get(self.log), report, [self.batch_column])
-        )
+        if warehouse.has(self.log):
+            checked_again = part_name(batch).isin(warehouse.parts(staging))
+            report = report.unionByName(warehouse.read(self.log).where(~checked_again))
+        log = warehouse.write(self.log, report)
         blocked = set(part_names(log.where(blocking()), batch))
         passed = [part for part in warehouse.parts(staging) if part not in blocked]
         warehouse.drop_parts(self.quarantine, passed)

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.session import materialize
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -43,6 +45,16 @@ def dimension_lookup(
     return joined.select(*fact.columns, *columns, F.isnotnull(found).alias(found))
 
 
+def unknown_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of `key` that `parent` lacks, as a stored table.
+
+    They are usually far fewer than the parent's rows. Seeing their true size, Spark can then
+    broadcast them and mark the orphans among `rows` without shuffling those.
+    """
+    held = rows.select(key).where(F.isnotnull(key)).distinct()
+    return materialize(held.join(parent.select(key), key, "left_anti"), f"unknown-{key}")
+
+
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored `table` whose `key` occurs in the increment `wanted`.
 

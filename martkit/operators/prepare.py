@@ -30,16 +30,18 @@ def prepare_rows(
 
     It names the fields whose value could not be converted. Null or blank text is no error.
     """
-    values, failures = [], {}
+    converted, values, failures = {}, [], {}
     for field in fields:
         raw = value = F.col(field.source or field.name)
         missing = raw.isNull()
-        if field.convert is not None:
-            value = field.convert(raw) if callable(field.convert) else raw.try_cast(field.convert)
+        if convert := field.convert:
+            name = f"_{field.name}_converted"
+            converted[name] = convert(raw) if callable(convert) else raw.try_cast(convert)
+            value = F.col(name)
             missing = value.isNull() & (missing | (F.trim(raw.cast("string")) == ""))
             failures[field.name] = value.isNull() & ~missing
         if field.default is not None:
             value = F.when(missing, F.lit(field.default)).otherwise(value)
         values.append(value.alias(field.name))
     kept = rows if where is None else rows.where(where)
-    return kept.select(*values, all_labels(failures).alias("cast_errors"))
+    return kept.withColumns(converted).select(*values, all_labels(failures).alias("cast_errors"))

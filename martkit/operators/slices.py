@@ -25,7 +25,7 @@ MIN_ROWS_SETTING = "spark.martkit.minSliceRows"
 # Bounds the sample and everything that is broadcast, whatever the size of the table.
 MAX_SLICES = 16_384
 
-_DEFAULT_MIN_ROWS = 1_000
+_DEFAULT_MIN_ROWS = 10_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 _WITH_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -90,21 +90,13 @@ def slice_groups(
     order = [as_column(column) for column in order_by]
     key = sort_key([*partition_by, *order])
     group = F.xxhash64(F.lit(0), *partition_by)
-    keys = rows.select(key.alias("key"), group.alias("group"))
-    cuts = _cuts_in_hot_groups(keys)
-    points = F.from_json(
-        F.lit(f"[{','.join(point for _, point in cuts)}]"),
-        ArrayType(keys.schema["key"].dataType),
-        _WITH_MICROSECONDS,
-    )
-    number = _points_up_to(key, points, len(cuts))
-    is_hot = group.isin(sorted({hot for hot, _ in cuts})) if partition_by else F.lit(True)
-    return SlicedGroups(
-        rows=rows.withColumn(SLICE, F.when(is_hot, number).otherwise(0)),
-        hot_rows=rows.where(is_hot).withColumn(SLICE, number) if cuts else None,
-        keys=list(partition_by),
-        order_by=order,
-    )
+    cuts = _cuts_in_hot_groups(rows.select(key.alias("key"), group.alias("group")))
+    if not cuts:
+        return SlicedGroups(rows.withColumn(SLICE, F.lit(0)), None, partition_by, order)
+    is_hot = group.isin(sorted({hot for hot, _ in cuts}))
+    marked = rows.withColumns({"_key": key, "_hot": is_hot, SLICE: F.lit(0)})
+    sliced = _count_points_passed(marked, [point for _, point in cuts]).drop("_key")
+    return SlicedGroups(sliced.drop("_hot"), sliced.where("_hot").drop("_hot"), partition_by, order)
 
 
 def _cuts_in_hot_groups(keys: DataFrame) -> list[tuple[int, str]]:
@@ -130,11 +122,15 @@ def _cuts_in_hot_groups(keys: DataFrame) -> list[tuple[int, str]]:
     return [(group, point) for group, point in cuts if cuts_per_group[group] > 1]
 
 
-def _points_up_to(key: Column, points: Column, point_count: int) -> Column:
-    """How many of the sorted `points` are at or before `key`, by binary search."""
-    steps = F.lit([2**power for power in range(point_count.bit_length(), -1, -1)])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(points, at + step - 1) <= key, at + step).otherwise(at),
-    )
+def _count_points_passed(rows: DataFrame, points: Sequence[str]) -> DataFrame:
+    """Set each hot row's slice to the number of sorted `points` at or before its key.
+
+    This is a binary search with one projection per step, which Spark compiles into a single loop.
+    """
+    layout = ArrayType(rows.schema["_key"].dataType)
+    cuts = F.from_json(F.lit(f"[{','.join(points)}]"), layout, _WITH_MICROSECONDS)
+    for power in reversed(range(len(points).bit_length())):
+        further = F.col(SLICE) + 2**power
+        passed = F.col("_hot") & (F.get(cuts, further - 1) <= F.col("_key"))
+        rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+    return rows

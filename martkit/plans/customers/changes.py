@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.labels import first_label
 from martkit.functions.money import or_zero
-from martkit.operators.joins import dimension_lookup, join_groups
+from martkit.operators.joins import dimension_lookup, join_groups, unknown_keys
 from martkit.operators.versions import apply_changes, as_of_join, build_history
 from martkit.plans.shop import table_path
 from martkit.sources.parquet import write_table
@@ -88,10 +88,9 @@ def late_dimension_members(
     late members; `early_records` counts their sale records that came before that description.
     """
     shoppers = read_table(spark, data_dir, "shoppers")
+    feed = read_table(spark, data_dir, "sale_feed")
     daily = (
-        read_table(spark, data_dir, "sale_feed")
-        .where(F.isnotnull("customer_id"))
-        .transform(join_groups, shoppers.select("customer_id"), ["customer_id"], "left_anti")
+        join_groups(feed, unknown_keys(feed, shoppers, "customer_id"), ["customer_id"], "left_semi")
         .groupBy("customer_id", "batch_date")
         .agg(F.count_distinct("record_id").alias("records"))
     )

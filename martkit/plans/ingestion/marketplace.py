@@ -4,14 +4,12 @@ Both jobs take a table of `requests` with a `url` column, and a `transport` that
 Without `requests` they replay the answers recorded in `api_responses` and use no network.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.json_values import json_array, json_field, parse_document
 from martkit.functions.labels import first_label
-from martkit.functions.money import money_sum, or_zero
+from martkit.functions.money import from_cents, money_sum, or_zero
 from martkit.functions.parsing import parse_date
 from martkit.operators.joins import dimension_lookup
 from martkit.plans.shop import categories_by_sku, open_warehouse
@@ -107,7 +105,7 @@ def _turnover(records: DataFrame, products: DataFrame) -> DataFrame:
     by_sku = records.groupBy("report_date", "sku").agg(
         F.count("*").alias("records"),
         F.sum("units").alias("units"),
-        F.sum(F.col("amount_cents").cast("decimal(19,0)")).alias("cents"),
+        F.sum(from_cents("amount_cents")).alias("revenue"),
     )
     return (
         dimension_lookup(by_sku, categories_by_sku(products), "sku", ["category"], found="matched")
@@ -116,6 +114,6 @@ def _turnover(records: DataFrame, products: DataFrame) -> DataFrame:
             F.sum("records").alias("record_count"),
             or_zero(F.sum(F.when(~F.col("matched"), F.col("records")))).alias("unmatched_records"),
             or_zero(F.sum("units")).alias("units"),
-            money_sum(F.col("cents") * Decimal("0.01")).alias("revenue"),
+            money_sum("revenue").alias("revenue"),
         )
     )

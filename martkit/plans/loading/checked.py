@@ -80,7 +80,7 @@ def load_checked_increment(
     spec = MartSpec("sold_at", "week", "week_start", ["category"], measures)
     fact = SALE_FACT.read_around(warehouse, changes, spec.period)
     fact = dimension_lookup(fact, products, "product_id", ["category"])
-    warehouse.write(WEEKLY_MART, refresh_mart(warehouse.get(WEEKLY_MART), fact, changes.both, spec))
+    warehouse.write(WEEKLY_MART, refresh_mart(warehouse.get(WEEKLY_MART), fact, changes.times, spec))
 
     report = _run_report(warehouse).withColumn("batches", F.lit(str(batches)))
     log = load_partitions(report, f"{warehouse.location}/{RUN_LOG}", ["batches"])

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.labels import first_label
@@ -24,12 +24,14 @@ from martkit.plans.shop import (
     sale_versions,
     signed,
 )
+from martkit.session import side_by_side
 from martkit.sources.tables import read_table
 from martkit.sources.warehouse import Warehouse
 
 CITIES = Dimension("dim_city", "city_key", ("city_name",))
 STAGING, QUARANTINE = "sale_staging", "sale_quarantine"
 CITY_MART, CATEGORY_MART = "daily_city_mart", "daily_category_mart"
+SALE_COLUMNS = ("sale_id", *SALE_VERSION, "sold_at", "customer_id", "product_id", "amount")
 
 TYPED_SALE = (
     Field("record_id"),
@@ -77,26 +79,32 @@ def load_increment(increment: DataFrame, warehouse: Warehouse) -> None:
     }
     typed = increment.withColumn("value", parse_amount("amount"))
     staged = warehouse.write(STAGING, typed.withColumn("reason", first_label(rejections)))
-    rejected = staged.where(F.isnotnull("reason")).drop("value")
+    side_by_side(
+        warehouse.spark,
+        lambda: _set_aside(staged.where(F.isnotnull("reason")).drop("value"), warehouse),
+        lambda: _load_accepted(staged.where(F.isnull("reason")), warehouse),
+    )
+    warehouse.publish()
+
+
+def _set_aside(rejected: DataFrame, warehouse: Warehouse) -> None:
+    records = rejected.distinct()
     if warehouse.has(QUARANTINE):
-        set_aside = warehouse.read(QUARANTINE).select("record_id").distinct()
-        rejected = rejected.join(set_aside, "record_id", "left_anti")
-    warehouse.append(QUARANTINE, rejected.distinct())
+        records = records.join(warehouse.read(QUARANTINE), "record_id", "left_anti")
+    warehouse.append(QUARANTINE, records)
 
-    accepted = staged.where(F.isnull("reason"))
+
+def _load_accepted(accepted: DataFrame, warehouse: Warehouse) -> None:
     warehouse.append(CITIES.name, extract_dimension(accepted, CITIES, warehouse.get(CITIES.name)))
     cities = warehouse.read(CITIES.name)
-    sales = build_fact(accepted.withColumn("amount", F.col("value")), {CITIES: cities}).select(
-        "sale_id", *SALE_VERSION, "sold_at", "customer_id", "product_id", "city_key", "amount", "status"
-    )
-    changes = SALE_FACT.upsert(warehouse, sales)
+    sales = build_fact(accepted.withColumn("amount", F.col("value")), {CITIES: cities})
+    changes = SALE_FACT.upsert(warehouse, sales.select(*SALE_COLUMNS, "city_key", "status"))
 
     spec = _daily_mart("city_key", revenue=money_sum(signed("amount")))
     fact = SALE_FACT.read_around(warehouse, changes, spec.period)
-    mart = refresh_mart(warehouse.get(CITY_MART), fact, changes.both, spec)
+    mart = refresh_mart(warehouse.get(CITY_MART), fact, changes.times, spec)
     named = dimension_lookup(mart, cities, "city_key", ["city_name"])
     warehouse.write(CITY_MART, named.select("sale_date", "city_key", "city_name", *spec.measures))
-    warehouse.publish()
 
 
 def refresh_category_mart(
@@ -113,16 +121,14 @@ def refresh_category_mart(
     warehouse = open_warehouse(spark, warehouse_dir)
     products = read_table(spark, data_dir, "products")
     sales = sale_versions(spark, data_dir).where(F.isnotnull("sold_at"))
-    sales = sales.withColumn("amount", parse_amount("amount")).select(
-        "sale_id", *SALE_VERSION, "sold_at", "customer_id", "product_id", "amount"
-    )
+    sales = sales.withColumn("amount", parse_amount("amount")).select(*SALE_COLUMNS)
     spec = _daily_mart("category", gross=money_sum("amount"))
 
     def refresh(batches: BatchRange) -> DataFrame:
         changes = SALE_FACT.upsert(warehouse, sales.where(batches.holds()))
         fact = SALE_FACT.read_around(warehouse, changes, spec.period)
         fact = dimension_lookup(fact, products, "product_id", ["category"])
-        mart = refresh_mart(warehouse.get(CATEGORY_MART), fact, changes.both, spec, "recomputed")
+        mart = refresh_mart(warehouse.get(CATEGORY_MART), fact, changes.times, spec, "recomputed")
         stored = warehouse.write(CATEGORY_MART, mart)
         warehouse.publish()
         return stored
@@ -132,6 +138,6 @@ def refresh_category_mart(
     return refresh(BatchRange(start=increment_from))
 
 
-def _daily_mart(dimension: str, **money) -> MartSpec:
+def _daily_mart(dimension: str, **money: Column) -> MartSpec:
     counts = {"sale_count": F.count("*"), "buyers": F.count_distinct("customer_id")}
     return MartSpec("sold_at", "day", "sale_date", [dimension], counts | money)

@@ -44,7 +44,7 @@ def run_journalled_load(
         if after_fact:
             after_fact(run_no)
         fact = SALE_FACT.read_around(warehouse, changes, spec.period)
-        mart = warehouse.write(MART, refresh_mart(warehouse.get(MART), fact, changes.both, spec))
+        mart = warehouse.write(MART, refresh_mart(warehouse.get(MART), fact, changes.times, spec))
         entry = increment.agg(F.count("*").alias("rows_read")).select(
             F.lit(run_no).alias("run_no"),
             F.lit(str(batches)).alias("batches"),

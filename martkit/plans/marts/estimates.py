@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import dates_after, start_of
+from martkit.functions.money import MONEY, from_cents
 from martkit.operators.marts import MartSpec, period_mart
 from martkit.operators.profiling import SKETCH_BITS
 from martkit.plans.shop import open_warehouse
@@ -14,8 +15,8 @@ from martkit.sources.tables import read_table
 
 DAILY_BUYERS = "daily_buyer_sketches"
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most one in this many orders.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misplaces a quantile by about 0.1% of the group at worst.
+QUANTILE_SKETCH_SIZE = 4_096
 
 
 def approx_distinct_buyers_mart(
@@ -64,7 +65,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "shop_orders").where(
         F.isnotnull("order_ts") & F.isnotnull("amount")
     )
-    estimates = F.percentile_approx("amount", list(AMOUNT_QUANTILES.values()), QUANTILE_ACCURACY)
+    # Sketching whole cents keeps every estimate an amount that occurs, however large.
+    sketch = F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("bigint"), QUANTILE_SKETCH_SIZE)
     measures = {"order_count": F.count("*")}
-    measures |= {name: estimates[place] for place, name in enumerate(AMOUNT_QUANTILES)}
+    for name, share in AMOUNT_QUANTILES.items():
+        measures[name] = from_cents(F.kll_sketch_get_quantile_bigint(sketch, F.lit(share))).cast(MONEY)
     return period_mart(orders, MartSpec("order_ts", "month", "order_month", ["channel"], measures))

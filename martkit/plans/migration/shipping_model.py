@@ -8,6 +8,8 @@ The old table repeats a shipment's attributes on every row, and sometimes they d
 keeps its own attributes, in `attributes_then`, only where they differ from the shipment's.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from martkit.operators.reconcile import reconcile_multisets
 from martkit.operators.versions import latest_per_key
 from martkit.plans.migration.packed_fields import AGREEMENT, TRANSFER
 from martkit.plans.shop import SHIPMENT_VERSION, open_warehouse
-from martkit.session import materialize
+from martkit.session import materialize, side_by_side
 from martkit.sources.tables import read_table
 from martkit.sources.warehouse import Warehouse
 
@@ -70,11 +72,8 @@ def migrate_shipping(legacy: DataFrame, warehouse: Warehouse) -> None:
 
     Ids depend only on the old rows, so a rerun after a stop gives the same tables.
     """
-    members = {}
-    for dimension in DIMENSIONS:
-        rows = extract_dimension(legacy, dimension)
-        rows = PACKED[dimension].unpack(rows) if dimension in PACKED else rows
-        members[dimension] = warehouse.write(dimension.name, rows)
+    steps = [partial(_write_dimension, legacy, warehouse, dimension) for dimension in DIMENSIONS]
+    members = dict(zip(DIMENSIONS, side_by_side(warehouse.spark, *steps)))
     keyed = materialize(build_fact(legacy, members), "keyed-shipping")
     shipments = warehouse.write(SHIPMENTS, latest_per_key(keyed, ["shipment_id"], SHIPMENT_VERSION))
     own = F.struct(*ATTRIBUTES)
@@ -120,6 +119,13 @@ def shipment_overview(warehouse: Warehouse) -> DataFrame:
     return dimension_lookup(shipments, lengths, "shipment_id", ["history_rows"])
 
 
+def _write_dimension(legacy: DataFrame, warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    members = extract_dimension(legacy, dimension)
+    if dimension in PACKED:
+        members = PACKED[dimension].unpack(members)
+    return warehouse.write(dimension.name, members)
+
+
 def _beside_shipment(rows: DataFrame, shipments: DataFrame) -> DataFrame:
     current = shipments.withColumn("attributes_now", F.struct(*ATTRIBUTES))
     return dimension_lookup(rows, current, "shipment_id", ["attributes_now"])

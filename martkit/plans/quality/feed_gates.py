@@ -19,14 +19,14 @@ from martkit.operators.checks import (
     require,
 )
 from martkit.operators.gate import Gate
-from martkit.operators.joins import dimension_lookup
+from martkit.operators.joins import dimension_lookup, unknown_keys
 from martkit.operators.suggestions import learn_rules, try_rules
 from martkit.plans.shop import BACKFILL, BatchRange, open_warehouse, table_path
-from martkit.session import materialize
 from martkit.sources.parquet import write_table
 from martkit.sources.tables import read_table
 
 FEED_GATE = Gate("batch_date", "sale_batches", quarantine="blocked_batches", log="batch_checks")
+CLEAN, REFUSED = "clean_sales", "refused_sales"
 FEED_IDENTIFIERS = ("record_id", "sale_id", "customer_id", "product_id")
 
 _NO_RECORD_LOST = ValueCheck(
@@ -76,23 +76,26 @@ def quarantine_feed_rows(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     feed = read_table(spark, data_dir, "sale_feed")
-    records = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
-    for table, key in (("shoppers", "customer_id"), ("products", "product_id")):
-        parent = read_table(spark, data_dir, table)
-        records = dimension_lookup(records, parent, key, found=f"in_{table}")
+    strangers = unknown_keys(feed, read_table(spark, data_dir, "shoppers"), "customer_id")
+    products = read_table(spark, data_dir, "products")
+    records = (
+        feed.groupBy(*feed.columns)
+        .agg(F.count("*").alias("copies"))
+        .transform(dimension_lookup, strangers, "customer_id", found="is_stranger")
+        .transform(dimension_lookup, products, "product_id", found="in_products")
+        .withColumn("value", parse_amount("amount"))
+    )
     reasons = {
         "no_sale_id": F.isnull("sale_id"),
         "no_time": F.isnull("sold_at"),
         "future_sale": F.to_date("sold_at") > F.col("batch_date"),
-        "unknown_customer": F.isnotnull("customer_id") & ~F.col("in_shoppers"),
+        "unknown_customer": F.col("is_stranger"),
         "unknown_product": F.isnotnull("product_id") & ~F.col("in_products"),
-        "bad_amount": parse_amount("amount").isNull(),
-        "negative_amount": parse_amount("amount") < 0,
+        "bad_amount": F.isnull("value"),
+        "negative_amount": F.col("value") < 0,
     }
     judged = records.select(*feed.columns, "copies", all_labels(reasons).alias("reasons"))
-    judged, is_clean = materialize(judged, "judged-records"), F.size("reasons") == 0
-    clean = warehouse.write("clean_sales", judged.where(is_clean).select(*feed.columns))
-    refused = warehouse.write("refused_sales", judged.where(~is_clean))
+    clean, refused = warehouse.write_split(judged, F.size("reasons") == 0, CLEAN, REFUSED)
     tables = {"feed": feed, "clean": clean, "refused": refused}
     require(query_report(spark, tables, [_NO_RECORD_LOST]))
     warehouse.publish()

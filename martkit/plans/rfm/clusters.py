@@ -81,7 +81,7 @@ def _standardised(means: Point, spreads: Point) -> list[Column]:
 def _centres_by_spend(points: DataFrame, clusters: int) -> list[Point]:
     """The centres of the clusters in use, in ascending order of their members' mean spend."""
     for seed in SEEDS:
-        model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01).fit(points)
+        model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01, solver="row").fit(points)
         used = dict(model.transform(points).groupBy("prediction").agg(F.avg("spend")).collect())
         if len(used) == clusters:
             break

@@ -9,14 +9,16 @@ from martkit.functions.labels import all_labels
 from martkit.functions.money import money_sum
 from martkit.operators import rfm
 from martkit.operators.checks import RuleCheck, expect_no_rows, quality_report, require, stack
-from martkit.operators.joins import dimension_lookup
+from martkit.operators.joins import dimension_lookup, unknown_keys
 from martkit.operators.reconcile import reconcile_multisets
 from martkit.plans.rfm.metrics import countable, rfm_metrics
 from martkit.plans.shop import YEAR_END, closed_orders, open_warehouse, table_path
-from martkit.session import materialize
+from martkit.session import materialize, side_by_side
 from martkit.sources.parquet import write_table
 from martkit.sources.tables import read_table
 
+MART, QUARANTINE = "rfm_mart", "rfm_quarantine"
+
 
 def rfm_mart(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = YEAR_END
@@ -29,9 +31,12 @@ def rfm_mart(
     warehouse = open_warehouse(spark, warehouse_dir)
     shoppers = read_table(spark, data_dir, "shoppers").select("customer_id")
     orders = closed_orders(spark, data_dir)
-    warehouse.write("rfm_quarantine", _invalid_orders(orders, shoppers))
-    metrics = materialize(rfm.rfm_metrics(shoppers, countable(orders, as_of), as_of), "rfm-metrics")
-    mart = warehouse.write("rfm_mart", rfm.rfm_scores(metrics))
+    metrics = rfm.rfm_metrics(shoppers, countable(orders, as_of), as_of)
+    mart, _ = side_by_side(
+        spark,
+        lambda: warehouse.write(MART, rfm.rfm_scores(materialize(metrics, "rfm-metrics"))),
+        lambda: warehouse.write(QUARANTINE, _invalid_orders(orders, shoppers)),
+    )
     require(_mart_report(mart, shoppers))
     warehouse.publish()
     return mart
@@ -68,11 +73,12 @@ def _invalid_orders(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
         "no_amount": F.isnull("amount"),
         "negative_amount": F.col("amount") < 0,
         "no_customer": F.isnull("customer_id"),
-        "unknown_customer": F.isnotnull("customer_id") & ~F.col("known"),
+        "unknown_customer": F.col("is_stranger"),
     }
     checked = orders.select("order_id", "customer_id", "order_ts", "amount")
+    strangers = unknown_keys(orders, shoppers, "customer_id")
     return (
-        dimension_lookup(checked, shoppers, "customer_id", found="known")
+        dimension_lookup(checked, strangers, "customer_id", found="is_stranger")
         .select(*checked.columns, all_labels(reasons).alias("reasons"))
         .where(F.size("reasons") > 0)
     )

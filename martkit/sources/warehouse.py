@@ -14,7 +14,7 @@ import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,14 +24,15 @@ from martkit.sources.parquet import partitioned_writer
 _PART = "_part"
 
 
-def part_name(period: Column) -> Column:
-    """The name of the table part that holds a date, or the rows without one."""
-    return F.coalesce(period.cast("string"), F.lit("undated"))
+def part_name(label: Column) -> Column:
+    """The name of the table part for a date or a plain word, or for rows that have none."""
+    return F.coalesce(label.cast("string"), F.lit("none"))
 
 
 def part_names(rows: DataFrame, period: Column) -> list[str]:
     """The parts that `rows` fall into: at most one name per calendar period."""
-    return sorted(name for (name,) in rows.select(part_name(period)).distinct().collect())
+    periods = rows.select(period.alias("period")).distinct()
+    return sorted(name for (name,) in periods.select(part_name(F.col("period"))).collect())
 
 
 class Warehouse:
@@ -80,21 +81,25 @@ class Warehouse:
         return self.read(table, [part])
 
     def write_parts(
-        self, table: str, rows: DataFrame, period: Column, replacing: Iterable[str] = ()
+        self, table: str, rows: DataFrame, label: Column, replacing: Iterable[str] = ()
     ) -> None:
-        """Store `rows` in one part per date in `period`, replacing parts of the same name.
+        """Store `rows` in one part per value of `label`, replacing parts of the same name.
 
         Parts named in `replacing` go away even if no row falls into them any more.
         """
-        folder = f"{table}/{uuid.uuid4().hex}"
-        path = f"{self.location}/{folder}"
-        partitioned_writer(rows.withColumn(_PART, part_name(period)), [_PART]).parquet(path)
-        written = {
-            name.removeprefix(f"{_PART}="): f"{folder}/{name}"
-            for name in filesystem.list_names(self.spark, path)
-            if name.startswith(f"{_PART}=")
-        }
-        self._record(table, rows.schema.jsonValue(), written, dropped=replacing)
+        writer = partitioned_writer(rows.withColumn(_PART, part_name(label)), [_PART])
+        self._record(table, rows.schema.jsonValue(), self._save_parts(table, writer), replacing)
+
+    def write_split(
+        self, rows: DataFrame, condition: Column, matching: str, others: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Replace two tables in one pass: `matching` gets the rows that meet `condition`."""
+        labelled = rows.withColumn(_PART, F.when(condition, matching).otherwise(others))
+        written = self._save_parts(matching, labelled.write.partitionBy(_PART))
+        for table in (matching, others):
+            own = {part: folder for part, folder in written.items() if part == table}
+            self._record(table, rows.schema.jsonValue(), own, dropped=self.parts(table))
+        return self.read(matching), self.read(others)
 
     def move_parts(self, source: str, target: str, parts: Iterable[str]) -> None:
         """Hand parts of one table over to another without copying a row."""
@@ -121,6 +126,15 @@ class Warehouse:
     def _folders(self, table: str) -> dict[str, str]:
         return self._tables[table]["folders"] if self.has(table) else {}
 
+    def _save_parts(self, table: str, writer: DataFrameWriter) -> dict[str, str]:
+        folder = f"{table}/{uuid.uuid4().hex}"
+        writer.parquet(f"{self.location}/{folder}")
+        return {
+            name.removeprefix(f"{_PART}="): f"{folder}/{name}"
+            for name in filesystem.list_names(self.spark, f"{self.location}/{folder}")
+            if name.startswith(f"{_PART}=")
+        }
+
     def _record(
         self, table: str, schema: dict, added: dict[str, str], dropped: Iterable[str] = ()
     ) -> None:

@@ -42,7 +42,7 @@ def stream_rfm_metrics(
             warehouse.write(METRICS, buyer_totals(closed))
             return
         key = ["customer_id"]
-        affected = changes.both.where("closed").select(*key).distinct()
+        affected = changes.before.unionByName(changes.after).where("closed").select(*key).distinct()
         fresh = buyer_totals(join_groups(closed, affected, key, "left_semi"))
         carried = join_groups(warehouse.read(METRICS), affected, key, "left_anti")
         warehouse.write(METRICS, fresh.unionByName(carried))
