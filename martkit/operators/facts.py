@@ -39,7 +39,7 @@ class StoredFact:
     key: str
     version: tuple[str, ...]
     time_column: str
-    period: str = "month"
+    period: str = "week"
 
     def upsert(self, warehouse: Warehouse, batch: DataFrame) -> FactChanges:
         """Merge `batch` in. Repeated rows, and those older than the stored one, change nothing."""

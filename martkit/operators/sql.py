@@ -29,10 +29,14 @@ def sql_transform(
     """
     if not statements:
         raise ValueError("a script needs at least one statement")
+    *steps, final = statements
+    bound = dict(parameters or {})
     with _views(spark, tables):
-        for statement in statements:
-            result = spark.sql(statement, args=dict(parameters or {}))
-    return result
+        for step in steps:
+            # Commands run at once, but a query, such as an assertion, waits for an action.
+            if (result := spark.sql(step, args=bound)).columns:
+                result.write.format("noop").mode("overwrite").save()
+        return spark.sql(final, args=bound)
 
 
 @contextmanager

@@ -42,12 +42,14 @@ class LandingFolder:
     def _lines(self, reader) -> DataFrame:
         entries = filesystem.list_names(self.spark, self.path)
         if any(entry.startswith("file_name=") for entry in entries):
-            schema, name = "value string, file_name string", "file_name"
+            schema, name = "value string, file_name string", F.col("file_name")
         else:
-            schema, name = "value string", "_metadata.file_name"
+            # Spark gives the name percent-encoded, except that a plus sign stands for itself.
+            encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+            schema, name = "value string", F.url_decode(encoded)
         lines = reader.schema(schema).option("lineSep", self.line_end).text(self.path)
         return lines.select(
-            F.col(name).alias("file_name"),
+            name.alias("file_name"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
             F.col("value").alias("line"),
         )

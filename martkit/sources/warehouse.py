@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from martkit.sources import filesystem
 from martkit.sources.parquet import partitioned_writer
+from martkit.sources.tables import SchemaError
 
 _PART = "_part"
 
@@ -44,7 +45,8 @@ class Warehouse:
         names = filesystem.list_names(spark, f"{self.location}/releases")
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.release_no = max(numbers, default=0)
-        release = json.loads(filesystem.read_text(spark, self._release_path())) if numbers else {}
+        newest = self._release_path(self.release_no)
+        release = json.loads(filesystem.read_text(spark, newest)) if numbers else {}
         self._tables: dict[str, dict] = release.get("tables", {})
         self.progress: dict[str, int] = release.get("progress", {})
 
@@ -58,8 +60,7 @@ class Warehouse:
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of `table`, or of some of its parts. Later writes don't affect the result."""
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        folders = self._folders(table)
+        schema, folders = self._schema(table), self._folders(table)
         wanted = folders.keys() if parts is None else folders.keys() & set(parts)
         paths = [f"{self.location}/{folders[part]}" for part in sorted(wanted)]
         return self.spark.read.schema(schema).parquet(*paths).where(F.lit(bool(paths)))
@@ -77,7 +78,7 @@ class Warehouse:
         """Add `rows` to `table` as a new part; returns the stored copy of just these rows."""
         part = uuid.uuid4().hex
         rows.write.parquet(f"{self.location}/{table}/{part}")
-        self._record(table, rows.schema.jsonValue(), {part: f"{table}/{part}"})
+        self._record(table, rows.schema, {part: f"{table}/{part}"})
         return self.read(table, [part])
 
     def write_parts(
@@ -88,7 +89,7 @@ class Warehouse:
         Parts named in `replacing` go away even if no row falls into them any more.
         """
         writer = partitioned_writer(rows.withColumn(_PART, part_name(label)), [_PART])
-        self._record(table, rows.schema.jsonValue(), self._save_parts(table, writer), replacing)
+        self._record(table, rows.schema, self._save_parts(table, writer), replacing)
 
     def write_split(
         self, rows: DataFrame, condition: Column, matching: str, others: str
@@ -98,12 +99,12 @@ class Warehouse:
         written = self._save_parts(matching, labelled.write.partitionBy(_PART))
         for table in (matching, others):
             own = {part: folder for part, folder in written.items() if part == table}
-            self._record(table, rows.schema.jsonValue(), own, dropped=self.parts(table))
+            self._record(table, rows.schema, own, dropped=self.parts(table))
         return self.read(matching), self.read(others)
 
     def move_parts(self, source: str, target: str, parts: Iterable[str]) -> None:
         """Hand parts of one table over to another without copying a row."""
-        schema, folders = self._tables[source]["schema"], self._folders(source)
+        schema, folders = self._schema(source), self._folders(source)
         moved = {part: folders[part] for part in parts}
         self._record(target, schema, moved)
         self.drop_parts(source, moved)
@@ -111,17 +112,27 @@ class Warehouse:
     def drop_parts(self, table: str, parts: Iterable[str]) -> None:
         """Leave `parts` out of `table` from now on. Their files stay for earlier releases."""
         if self.has(table):
-            self._record(table, self._tables[table]["schema"], {}, dropped=parts)
+            self._record(table, self._schema(table), {}, dropped=parts)
 
     def publish(self) -> None:
         """Make all writes, and the `progress` marks, visible to readers in one step."""
-        self.release_no += 1
         release = json.dumps({"tables": self._tables, "progress": self.progress})
         draft = f"{self.location}/releases/{uuid.uuid4().hex}.draft"
-        filesystem.create_text(self.spark, self._release_path(), release, draft)
+        filesystem.create_text(self.spark, self._release_path(self.release_no + 1), release, draft)
+        self.release_no += 1
+
+    def folders_in_use(self) -> list[str]:
+        """The data folders that this release reads, which a retention policy must spare."""
+        folders = {path for table in self._tables for path in self._folders(table).values()}
+        return sorted(f"{self.location}/{folder}" for folder in folders)
 
-    def _release_path(self) -> str:
-        return f"{self.location}/releases/{self.release_no:09d}.json"
+    def _release_path(self, release_no: int) -> str:
+        return f"{self.location}/releases/{release_no:09d}.json"
+
+    def _schema(self, table: str) -> StructType:
+        if not self.has(table):
+            raise KeyError(f"there is no table {table} in {self.location}")
+        return StructType.fromJson(self._tables[table]["schema"])
 
     def _folders(self, table: str) -> dict[str, str]:
         return self._tables[table]["folders"] if self.has(table) else {}
@@ -136,8 +147,14 @@ class Warehouse:
         }
 
     def _record(
-        self, table: str, schema: dict, added: dict[str, str], dropped: Iterable[str] = ()
+        self, table: str, schema: StructType, added: dict[str, str], dropped: Iterable[str] = ()
     ) -> None:
         dropped = set(dropped)
         kept = {part: path for part, path in self._folders(table).items() if part not in dropped}
-        self._tables[table] = {"schema": schema, "folders": kept | added}
+        if kept and _column_types(schema) != (stored := _column_types(self._schema(table))):
+            raise SchemaError(f"{table} holds {stored}, not {_column_types(schema)}")
+        self._tables[table] = {"schema": schema.jsonValue(), "folders": kept | added}
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}

@@ -1,12 +1,16 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from martkit.plans import equivalent_sql
 
@@ -18,6 +22,13 @@ _SPARK_TYPE_NAMES = {
 }
 
 
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows. It is handed over as Arrow, so it needs no Python workers."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in a fixed order with nulls first."""
     return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
@@ -54,6 +65,13 @@ def assert_equals_sql(frame: DataFrame, job: Callable, data_dir: str) -> None:
     assert_rows(frame, expected)
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text; after `collect`, as adaptive execution finally ran it."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
