@@ -75,9 +75,13 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=about)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
         command.add_argument(
-            "--strict", action="store_true", help="for reports: exit with 1 if an error check failed"
+            "--save", metavar="PATH", help="write the result to a new Parquet folder"
+        )
+        command.add_argument(
+            "--strict",
+            action="store_true",
+            help="for reports: exit with 1 if an error check failed",
         )
     return parser
 

@@ -13,7 +13,9 @@ def parse_document(text: ColumnOrName) -> Column:
     array that ends with its own checksum, which comes second only if nothing trails the value.
     """
     checksum = F.xxhash64(text).cast("string")
-    framed = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(","), checksum, F.lit("]")))
+    framed = F.try_parse_json(
+        F.concat(F.lit("["), as_column(text), F.lit(","), checksum, F.lit("]"))
+    )
     complete = F.try_variant_get(framed, "$[1]", "string") == checksum
     return F.when(complete, F.try_variant_get(framed, "$[0]", "variant"))
 

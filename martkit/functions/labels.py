@@ -15,5 +15,7 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """The labels of all conditions that hold, in the given order; empty rather than null."""
     nothing = F.array().cast("array<string>")
-    lists = [F.when(holds, F.lit([label])).otherwise(nothing) for label, holds in conditions.items()]
+    lists = [
+        F.when(holds, F.lit([label])).otherwise(nothing) for label, holds in conditions.items()
+    ]
     return F.concat(nothing, *lists)

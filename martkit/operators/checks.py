@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
+from martkit.functions import all_of
 from martkit.functions.money import or_zero
 from martkit.operators.sql import cte_query
 
@@ -73,7 +74,9 @@ class ForeignKeyCheck:
         """`_rows` and `_violations` for each value of the key, which is looked up only once."""
         keys = list(self.keys)
         known = self.parent.select(*(self.parent_keys or keys)).toDF(*keys).distinct()
-        counts = _key_counts(rows, by, keys).join(known.withColumn("_known", F.lit(1)), keys, "left")
+        counts = _key_counts(rows, by, keys).join(
+            known.withColumn("_known", F.lit(1)), keys, "left"
+        )
         orphaned = all_of([F.isnull("_known"), *map(F.isnotnull, keys)])
         return counts.withColumn("_violations", F.when(orphaned, F.col("_rows")))
 
@@ -181,7 +184,9 @@ def require(report: DataFrame) -> None:
     """Raise `QualityError` if the report holds a failed check of severity `error`."""
     failed = report.where(blocking()).groupBy("check_name").agg(F.sum("violations")).collect()
     if failed:
-        raise QualityError(", ".join(f"{name}: {count} violations" for name, count in sorted(failed)))
+        raise QualityError(
+            ", ".join(f"{name}: {count} violations" for name, count in sorted(failed))
+        )
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -189,11 +194,6 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom), tables)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of `conditions`."""
-    return reduce(lambda left, right: left & right, conditions)
-
-
 def _key_counts(rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*dict.fromkeys([*by, *keys])).agg(F.count("*").alias("_rows"))
 

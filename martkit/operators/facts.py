@@ -51,7 +51,9 @@ class StoredFact:
             return FactChanges(rows.where("false"), rows, rows.select(self.time_column), parts)
         version = F.struct(*self.version)
         stored = rows_with_keys(warehouse.read(self.name), batch, self.key).select(
-            self.key, version.alias("_stored_version"), F.col(self.time_column).alias("_stored_time")
+            self.key,
+            version.alias("_stored_version"),
+            F.col(self.time_column).alias("_stored_time"),
         )
         is_stored = F.isnotnull("_stored_version")
         newer = incoming.join(stored, self.key, "left").where(

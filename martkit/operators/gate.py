@@ -19,7 +19,9 @@ class Gate:
     quarantine: str
     log: str
 
-    def admit(self, warehouse: Warehouse, rows: DataFrame, checks: Sequence[TableCheck]) -> list[str]:
+    def admit(
+        self, warehouse: Warehouse, rows: DataFrame, checks: Sequence[TableCheck]
+    ) -> list[str]:
         """Check each batch in `rows`, log the results, and return the parts added to the target.
 
         The batches are written once and checked as written, all in one pass. Those same files then

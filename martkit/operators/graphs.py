@@ -17,21 +17,20 @@ def follow_links(links: DataFrame) -> DataFrame:
     null for a node on, or leading into, a loop. Each pass doubles the distance that a node has
     looked ahead. If a pass finishes no node, no chain is that long and only loops are left.
     """
-    linked = links.select(F.col("node").alias("target"), F.lit(False).alias("ended"))
-    state = materialize(
-        links.join(linked, "target", "left").select(
-            "node", "target", F.lit(1).cast("bigint").alias("hops"), F.isnull("ended").alias("ended")
-        ),
-        "links",
+    linked = links.select(F.col("node").alias("target"), F.lit(True).alias("goes_on"))
+    first_hops = links.join(linked, "target", "left").select(
+        "node", "target", F.lit(1).cast("bigint").alias("hops"), F.isnull("goes_on").alias("ended")
     )
+    state = materialize(first_hops, "links")
     finished = state.where("ended")
     while _has_ended_and_open(state):
         still_open = state.where("NOT ended")
         ahead = finished.union(still_open).select(
             F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("ahead")
         )
+        hops = (F.col("hops") + F.col("ahead.hops")).alias("hops")
         jumped = still_open.join(ahead, "target").select(
-            "node", "ahead.target", (F.col("hops") + F.col("ahead.hops")).alias("hops"), "ahead.ended"
+            "node", "ahead.target", hops, "ahead.ended"
         )
         state = materialize(jumped, "links")
         finished = finished.union(state.where("ended"))
@@ -54,7 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Todor, 2020): every node joins whichever of itself and its neighbours hashes lowest, and the
     graph shrinks by a constant share per pass whatever its shape or the order of its ids.
     """
-    both_ways = edges.select("node", "neighbour").union(edges.select("neighbour", "node"))
+    turned = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
+    both_ways = edges.select(F.inline(F.array(F.struct("node", "neighbour"), turned)))
     graph = materialize(both_ways, "graph")
     merges = []
     while not merges or not graph.isEmpty():

@@ -41,8 +41,8 @@ def refresh_mart(
     """Recompute the periods that `changed` rows fall into and carry the others over from `mart`.
 
     `changed` holds the times of the old and the new versions of changed rows, and `fact` at least
-    the current rows of their periods. The result equals a full rebuild, also for distinct counts and for
-    groups that became empty. `flag` names a column that marks the recomputed rows.
+    the current rows of their periods. The result equals a full rebuild, also for distinct counts
+    and for groups that became empty. `flag` names a column that marks the recomputed rows.
     """
 
     def flagged(rows: DataFrame, recomputed: bool) -> DataFrame:

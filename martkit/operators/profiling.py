@@ -12,6 +12,7 @@ from martkit.functions.text import shape_of
 
 # Sketches of 2**14 registers take 16 kB at most and have a standard error of 0.8%.
 SKETCH_BITS = 14
+_MERGE_SHARES = 512
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -30,7 +31,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return (
         _per_column(rows, figures)
         .join(distinct, "column_name")
-        .select("column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value")
+        .select(
+            "column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value"
+        )
     )
 
 
@@ -39,11 +42,19 @@ def approx_profile_columns(rows: DataFrame) -> DataFrame:
 
     def figures(name: str) -> list[Column]:
         # Hashing first admits every type, and empty text, which the sketch would skip.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
-        estimate = F.least(F.hll_sketch_estimate(sketch), F.count(name))
-        return [*_counts(name), estimate.alias("distinct_estimate")]
+        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
+        return [*_counts(name), F.hll_sketch_agg(hashed, SKETCH_BITS).alias("sketch")]
 
-    return _per_column(rows, figures)
+    def merged(name: str) -> list[Column]:
+        count, nulls = F.sum(F.col(name)["row_count"]), F.sum(F.col(name)["null_count"])
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"]))
+        return [
+            or_zero(count).alias("row_count"),
+            or_zero(nulls).alias("null_count"),
+            F.least(estimate, count - nulls).alias("distinct_estimate"),
+        ]
+
+    return _per_column(_summaries_by_share(rows, figures), merged)
 
 
 def frequent_values(rows: DataFrame, min_share: float) -> DataFrame:
@@ -53,14 +64,20 @@ def frequent_values(rows: DataFrame, min_share: float) -> DataFrame:
     `min_share` of the rows. The columns must be of one type.
     """
     candidates = int(1 / min_share) + 2
+    tracked = F.lit(40 * candidates)
 
     def figures(name: str) -> list[Column]:
-        top = F.call_function("approx_top_k", F.col(name), F.lit(candidates), F.lit(40 * candidates))
-        return [F.count("*").alias("row_count"), top.alias("top")]
+        sketch = F.call_function("approx_top_k_accumulate", F.col(name), tracked)
+        return [*_counts(name), sketch.alias("sketch")]
 
+    merged = F.call_function("approx_top_k_combine", F.col("figures.sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(candidates))
     return (
-        _per_column(rows, figures)
-        .select("column_name", "row_count", F.inline("top").alias("key_value", "row_estimate"))
+        _summaries_by_share(rows, figures)
+        .unpivot([], rows.columns, "column_name", "figures")
+        .groupBy("column_name")
+        .agg(F.sum("figures.row_count").alias("row_count"), merged.alias("sketch"))
+        .select("column_name", "row_count", F.inline(top).alias("key_value", "row_estimate"))
         .where(F.isnotnull("key_value") & (F.col("row_estimate") >= F.col("row_count") * min_share))
         .drop("row_count")
     )
@@ -109,22 +126,22 @@ def dependency_profile(rows: DataFrame) -> DataFrame:
     """
     names = rows.columns
 
-    def pair(left: int | str, right: int | str, *values: Column) -> Column:
-        places = [F.lit(place) if isinstance(place, int) else F.col(place) for place in (left, right)]
-        return F.struct(places[0].alias("left"), places[1].alias("right"), *values)
+    def pair(left: Column | int, right: Column | int, **values: Column) -> Column:
+        fields = {"left": F.lit(left), "right": F.lit(right), **values}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    text = [F.col(name).cast("string") for name in names]
     one_way = [
-        pair(left, right, text[left].alias("left_value"), text[right].alias("right_value"))
+        pair(left, right, left_value=F.col(names[left]), right_value=F.col(names[right]))
         for left, right in combinations(range(len(names)), 2)
     ]
     both_ways = F.array(
-        pair("left", "right", F.col("left_value").alias("value")),
-        pair("right", "left", F.col("right_value").alias("value")),
+        pair(F.col("left"), F.col("right"), value=F.col("left_value")),
+        pair(F.col("right"), F.col("left"), value=F.col("right_value")),
     )
     per_value = (
         rows.groupBy(*names)
         .agg(F.count("*").alias("_rows"))
+        .withColumns({name: F.col(name).cast("string") for name in names})
         .select(F.inline(F.array(*one_way)), "_rows")
         .groupBy("left", "right", "left_value", "right_value")
         .agg(F.sum("_rows").alias("_rows"))
@@ -156,6 +173,16 @@ def _per_column(rows: DataFrame, figures: Callable[[str], list[Column]]) -> Data
     return rows.agg(F.array(*records).alias("columns")).select(F.inline_outer("columns"))
 
 
+def _summaries_by_share(rows: DataFrame, figures: Callable[[str], list[Column]]) -> DataFrame:
+    """Each column's figures over a fixed number of shares of the input's partitions.
+
+    A plain aggregate would hand one task the sketches of every partition of the table.
+    """
+    share = F.pmod(F.spark_partition_id(), F.lit(_MERGE_SHARES))
+    summaries = [F.struct(*figures(name)).alias(name) for name in rows.columns]
+    return rows.withColumn("_share", share).groupBy("_share").agg(*summaries).drop("_share")
+
+
 def _counts(name: str) -> list[Column]:
     return [F.count("*").alias("row_count"), F.count_if(F.isnull(name)).alias("null_count")]
 

@@ -160,7 +160,9 @@ def ntile_scores(
         return F.array(*[least * n + F.least(spare, F.lit(n)) for n in range(1, buckets + 1)])
 
     def only(score: str) -> Column:
-        values = [F.when(F.lit(name == score), F.col(by)).alias(name) for name, by in scores.items()]
+        values = [
+            F.when(F.lit(name == score), F.col(by)).alias(name) for name, by in scores.items()
+        ]
         return F.struct(F.lit(score).alias("_score"), *values)
 
     def ends_of(score: str) -> Column:
@@ -178,7 +180,9 @@ def ntile_scores(
 
     def bucket(name: str, column: str) -> Column:
         key = sort_key([column, tie_break])
-        passed = [F.when(F.get(F.col("_ends")[name], n - 2) < key, n) for n in range(buckets, 1, -1)]
+        passed = [
+            F.when(F.get(F.col("_ends")[name], n - 2) < key, n) for n in range(buckets, 1, -1)
+        ]
         return F.coalesce(*passed, F.lit(1)).alias(name)
 
     return frame.select(*rows.columns, *[bucket(name, column) for name, column in scores.items()])

@@ -18,44 +18,35 @@ SCORES = {"r_score": "last_order_date", "f_score": "order_count", "m_score": "to
 BUCKETS = 5
 
 # Thresholds are off by at most one in this many customers.
-_THRESHOLD_ACCURACY = 10_000
+_THRESHOLD_ACCURACY = 2_000
 
 
-def buyer_totals(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def buyer_totals(orders: DataFrame) -> DataFrame:
     """The last order date, order count and spend of each customer who has orders."""
-    return orders.groupBy(*by, "customer_id").agg(
+    return orders.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count("*").alias("order_count"),
         money_sum("amount").alias("total_spend"),
     )
 
 
-def with_totals(customers: DataFrame, totals: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Give every customer their totals; without orders the date is null and the figures zero."""
-    return customers.join(totals, list(on), "left").withColumns(
-        {
-            "order_count": or_zero("order_count"),
-            "total_spend": or_zero("total_spend").cast(MONEY_TOTAL),
-        }
-    )
-
-
 def rfm_metrics(
     customers: DataFrame, orders: DataFrame, as_of: date, since: date | None = None
 ) -> DataFrame:
     """One row per customer with the figures of their orders from `since` through `as_of`.
 
-    Orders are aggregated before they meet the customers, so a hot customer is one row in the join.
+    Without orders, the date and days are null and the other figures zero. Orders are aggregated
+    before they meet the customers, so a hot customer is one row in the join.
     """
     dated = orders.where(F.col("order_date") <= as_of)
     if since is not None:
         dated = dated.where(F.col("order_date") >= since)
-    return with_totals(customers, buyer_totals(dated), ["customer_id"]).select(
+    return customers.join(buyer_totals(dated), "customer_id", "left").select(
         *customers.columns,
         "last_order_date",
         F.datediff(F.lit(as_of), "last_order_date").alias("recency_days"),
-        "order_count",
-        "total_spend",
+        or_zero("order_count").alias("order_count"),
+        or_zero("total_spend").cast(MONEY_TOTAL).alias("total_spend"),
     )
 
 

@@ -1,10 +1,14 @@
 """Running analysts' SQL over DataFrames that are handed in by name."""
 
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# View names belong to the whole session, so concurrent scripts must take turns with them.
+_VIEW_NAMES = threading.RLock()
+
 
 def cte_query(
     spark: SparkSession,
@@ -31,7 +35,7 @@ def sql_transform(
         raise ValueError("a script needs at least one statement")
     *steps, final = statements
     bound = dict(parameters or {})
-    with _views(spark, tables):
+    with _VIEW_NAMES, _views(spark, tables):
         for step in steps:
             # Commands run at once, but a query, such as an assertion, waits for an action.
             if (result := spark.sql(step, args=bound)).columns:

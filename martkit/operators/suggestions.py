@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ TAIL_SHARE = 0.005
 # A rule is fit to adopt if it stops no more than this share of the newer batches.
 MAX_FAILING_SHARE = 0.2
 
+_SKETCH_SIZE = 1_000
 _NUMBER = "^ *-?[0-9]+([.][0-9]+)? *$"
 
 
@@ -33,21 +35,23 @@ class Rule:
 
 
 def learn_rules(past: DataFrame, batch_column: str, identifiers: Sequence[str] = ()) -> list[Rule]:
-    """Propose rules from one scan of `past`, which leaves a summary of fixed size per column.
+    """Propose rules that describe the typical batch of `past`, so bad batches don't shape them.
 
     Numbers, also in text, get a range, and times a range of days before the batch. Text gets its
     usual formats, or its usual values if they are few. `identifiers` get no range, as ids grow.
+    One scan leaves a few dozen figures per column and batch date, and only those are collected.
     """
     fields = [field for field in past.schema if field.name != batch_column]
     measures = {
         field.name: None if field.name in identifiers else _measure(field, batch_column)
         for field in fields
     }
-    summary = past.agg(*[_summarise(field, measures[field.name]) for field in fields]).first()
+    summaries = [_summarise(field, measures[field.name]) for field in fields]
+    batches = past.groupBy(batch_column).agg(*summaries).collect()
     return [
-        Rule(field.name, kind, condition)
-        for field in fields
-        for kind, condition in _conditions(field.name, measures[field.name], summary[field.name])
+        Rule(name, kind, condition)
+        for name, measure in measures.items()
+        for kind, condition in _conditions(name, measure, [batch[name] for batch in batches])
     ]
 
 
@@ -61,11 +65,7 @@ def try_rules(
     never had a null and tolerates none. `is_past` is a condition on `batch_column`.
     """
     counts = [
-        F.struct(
-            F.lit(rule.column_name), F.lit(rule.kind), F.lit(rule.condition),
-            F.count_if(~F.expr(rule.condition)),
-        )
-        for rule in rules
+        F.struct(*map(F.lit, astuple(rule)), F.count_if(~F.expr(rule.condition))) for rule in rules
     ]
     layout = "array<struct<column_name string, rule string, condition string, violations bigint>>"
     batches = (
@@ -102,7 +102,10 @@ def adopted_checks(trial: DataFrame, severity: str = WARN) -> list[RuleCheck]:
     """The rules of `try_rules` that held up, at most three per column, as checks for a gate."""
     return [
         RuleCheck(
-            f"{rule.column_name}_{rule.rule}", F.expr(rule.condition), severity, rule.tolerated_percent
+            f"{rule.column_name}_{rule.rule}",
+            F.expr(rule.condition),
+            severity,
+            rule.tolerated_percent,
         )
         for rule in sorted(trial.where(F.col("verdict") == "adopt").collect())
     ]
@@ -122,39 +125,54 @@ def _summarise(field: StructField, measure: str | None) -> Column:
     figures = {"rows": F.count("*"), "filled": F.count(field.name)}
     if measure:
         figures["measured"] = F.count(F.expr(measure))
-        figures["bounds"] = F.percentile_approx(F.expr(measure), [TAIL_SHARE, 1 - TAIL_SHARE])
+        tails = [TAIL_SHARE, 1 - TAIL_SHARE]
+        figures["bounds"] = F.percentile_approx(F.expr(measure), tails, _SKETCH_SIZE)
     if isinstance(field.dataType, StringType):
         for figure, text in (("values", _identifier(field.name)), ("shapes", _shape(field.name))):
-            figures[figure] = F.expr(f"approx_top_k({text}, {MAX_CHOICES + 1})")
+            figures[figure] = F.expr(f"approx_top_k({text}, {MAX_CHOICES + 1}, {_SKETCH_SIZE})")
     return F.struct(*[value.alias(name) for name, value in figures.items()]).alias(field.name)
 
 
-def _conditions(column: str, measure: str | None, summary: Row) -> Iterator[tuple[str, str]]:
-    if not summary.filled:
+def _conditions(column: str, measure: str | None, batches: list[Row]) -> Iterator[tuple[str, str]]:
+    never_null = all(batch.filled == batch.rows for batch in batches)
+    batches = [batch for batch in batches if batch.filled]
+    if not batches:
         return
     name = _identifier(column)
-    yield "required" if summary.filled == summary.rows else "null_rate", f"{name} IS NOT NULL"
-    is_number = measure is not None and summary.measured >= summary.filled / 2
-    if is_number and all(map(math.isfinite, summary.bounds)):
-        yield "range", f"{measure} BETWEEN {summary.bounds[0]} AND {summary.bounds[1]}"
-    if "shapes" not in summary:
+    yield "required" if never_null else "null_rate", f"{name} IS NOT NULL"
+    is_number = measure and median(batch.measured / batch.filled for batch in batches) > 0.5
+    if is_number:
+        lows, highs = zip(*[batch.bounds for batch in batches if batch.measured])
+        low, high = _quantile(lows, 0.25), _quantile(highs, 0.75)
+        if math.isfinite(low) and math.isfinite(high):
+            yield "range", f"{measure} BETWEEN {low} AND {high}"
+    if "shapes" not in batches[0]:
         return
-    if not is_number and (values := _usual(summary["values"], summary.filled)):
+    if not is_number and (values := _usual(batches, "values")):
         yield "allowed_values", f"{name} IN ({values})"
-    elif shapes := _usual(summary.shapes, summary.filled):
+    elif shapes := _usual(batches, "shapes"):
         yield "format", f"{_shape(column)} IN ({shapes})"
 
 
-def _usual(most_frequent: Sequence[Row], filled: int) -> str | None:
-    """The values that are not rare as a SQL list, if together they cover the column."""
-    usual = {
-        item: count
-        for item, count in most_frequent
-        if item is not None and count >= TAIL_SHARE * filled
-    }
-    if len(usual) > MAX_CHOICES or sum(usual.values()) < COVERAGE * filled:
+def _usual(batches: Sequence[Row], figure: str) -> str | None:
+    """As a SQL list, the texts that aren't rare in a quarter of the batches, if they cover one."""
+    shares = [
+        {text: count / batch.filled for text, count in batch[figure] if text is not None}
+        for batch in batches
+    ]
+    usual = [
+        text
+        for text in sorted(set().union(*shares))
+        if _quantile([share.get(text, 0) for share in shares], 0.75) >= TAIL_SHARE
+    ]
+    coverage = median(sum(share.get(text, 0) for text in usual) for share in shares)
+    if len(usual) > MAX_CHOICES or coverage < COVERAGE:
         return None
-    return ", ".join(map(_text_literal, sorted(usual)))
+    return ", ".join(map(_text_literal, usual))
+
+
+def _quantile(figures: Sequence, share: float):
+    return sorted(figures)[int(len(figures) * share)]
 
 
 def _shape(column: str) -> str:
@@ -166,5 +184,5 @@ def _identifier(name: str) -> str:
 
 
 def _text_literal(text: str) -> str:
-    """`text` as a SQL literal. Spark would expand `${...}` even inside one, so that is broken up."""
+    """`text` as a SQL literal. Spark expands `${...}` even inside one, so that is escaped too."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

@@ -68,7 +68,8 @@ def apply_changes(
     updates = {
         name: F.when(changed, F.col("_change")[name]).otherwise(F.col(name)) for name in attributes
     }
-    merged = current.join(deciding, list(keys), "full").where(~(changed & F.col("_change._deleted")))
+    deleted = changed & F.col("_change._deleted")
+    merged = current.join(deciding, list(keys), "full").where(~deleted)
     return merged.withColumns(updates).select(*current.columns)
 
 

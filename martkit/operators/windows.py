@@ -33,7 +33,7 @@ _AGGREGATES = {
 
 @dataclass(frozen=True)
 class Nearby:
-    """Reads a few rows: so many `before` and `after` this one, or at the group's `start` or `end`."""
+    """Reads so many rows `before` and `after` this one, or at the group's `start` or `end`."""
 
     over: Callable[[WindowSpec], Column]
     before: int = 0
@@ -191,7 +191,7 @@ def _accumulated(
 def _trailing(
     groups: SlicedGroups, frame: DataFrame, columns: Mapping[str, Trailing]
 ) -> tuple[DataFrame, dict[str, Column]]:
-    """Only a slice's first `days` dates and its last one look outside it; daily totals serve those."""
+    """Only a slice's first `days` dates and its last look outside it; daily totals serve those."""
     values = {}
     for name, spec in columns.items():
         aggregate, _ = _AGGREGATES[spec.aggregate]

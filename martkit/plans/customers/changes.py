@@ -53,7 +53,9 @@ def orders_as_of_history(spark: SparkSession, data_dir: str) -> DataFrame:
     `origin` tells where they come from: an `update`, or else the `account` as first registered.
     They are null if the account was `deleted` by then or there is `none` to go by.
     """
-    orders = read_table(spark, data_dir, "shop_orders").select("order_id", "customer_id", "order_ts")
+    orders = read_table(spark, data_dir, "shop_orders").select(
+        "order_id", "customer_id", "order_ts"
+    )
     changed = as_of_join(
         orders,
         _changes(spark, data_dir),
@@ -71,7 +73,9 @@ def orders_as_of_history(spark: SparkSession, data_dir: str) -> DataFrame:
         },
         "none",
     )
-    state = F.when(origin == "update", F.struct(*TRACKED)).when(origin == "account", F.col("account"))
+    state = F.when(origin == "update", F.struct(*TRACKED)).when(
+        origin == "account", F.col("account")
+    )
     return (
         dimension_lookup(changed, accounts, "customer_id", ["account"])
         .select("order_id", "update_id", origin.alias("origin"), state.alias("state"))

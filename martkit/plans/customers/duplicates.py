@@ -36,7 +36,9 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     contacts = shoppers.select(
         F.col("customer_id").alias("node"), F.explode(usable).alias("contact")
     ).where(F.isnotnull("contact"))
-    shared = contacts.groupBy("contact").agg(F.min("node").alias("neighbour"), F.count("*").alias("n"))
+    shared = contacts.groupBy("contact").agg(
+        F.min("node").alias("neighbour"), F.count("*").alias("n")
+    )
     links = join_groups(contacts, shared.where("n > 1"), ["contact"]).where("node != neighbour")
     members = materialize(connected_components(links), "linked-accounts")
     groups = members.groupBy("component").agg(

@@ -75,18 +75,17 @@ def load_activity_files(
 ) -> DataFrame:
     """Check the expected files that are there, load the good ones, and return the log of outcomes.
 
-    A file with data is judged once and not opened again. Missing and empty files are looked for on
+    A file with data is checked once and not opened again. Missing and empty files are looked for on
     every run. Target, quarantine and log are published together, so no file is loaded twice.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     pending = manifest
     if warehouse.has(LOG):
-        pending = manifest.join(warehouse.read(LOG).where("data_lines > 0"), "file_name", "left_anti")
-    # One name per awaited file. As a literal list it makes Spark skip all other files unread.
-    names = [name for (name,) in pending.select("file_name").collect()]
-    lines = LandingFolder(spark, landing_dir).read().where(F.col("file_name").isin(names))
-    rows = materialize(ACTIVITY.parse(lines.select("file_name", "line"), keep_skipped=True), "activity")
-    verdicts = materialize(_judge_files(rows, pending), "file-verdicts")
+        settled = warehouse.read(LOG).where(F.col("data_lines") > 0)
+        pending = manifest.join(settled, "file_name", "left_anti")
+    lines = LandingFolder(spark, landing_dir).read_named(pending).select("file_name", "line")
+    rows = materialize(ACTIVITY.parse(lines, keep_skipped=True), "activity")
+    verdicts = materialize(_file_outcomes(rows, pending), "file-verdicts")
 
     passing = verdicts.where(F.col("outcome") == "loaded")
     good = rows.where(F.isnotnull("occurred_at")).drop(CORRUPT_LINE)
@@ -100,7 +99,7 @@ def load_activity_files(
     return log
 
 
-def _judge_files(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+def _file_outcomes(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     daily = rows.groupBy("file_name", F.to_date("occurred_at").alias("day")).agg(
         F.count("occurred_at").alias("good"),
         F.count(CORRUPT_LINE).alias("bad"),

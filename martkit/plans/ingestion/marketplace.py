@@ -35,8 +35,9 @@ def fetch_extracts(
 
     A page that failed, is unusable or is empty gives one row with `record_no` 0.
     """
-    answers = _fetch_new(data_dir, open_warehouse(spark, warehouse_dir), requests, transport)
-    return parse_reports(answers).drop("report_date")
+    warehouse = open_warehouse(spark, warehouse_dir)
+    _fetch_new(data_dir, warehouse, requests, transport)
+    return parse_reports(warehouse.read(ANSWERS)).drop("report_date")
 
 
 def extract_to_mart(
@@ -48,12 +49,16 @@ def extract_to_mart(
 ) -> DataFrame:
     """Fetch and stage the report pages, and publish daily turnover by product category.
 
-    `report_failures` lists the pages that contribute nothing, with the reason.
+    Only answers that aren't staged yet are parsed. `report_failures` lists the pages that
+    contribute nothing, with the reason.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    parsed = parse_reports(_fetch_new(data_dir, warehouse, requests, transport))
+    _fetch_new(data_dir, warehouse, requests, transport)
     error = F.coalesce("error", F.when(F.isnull("report_date"), "bad_day"))
-    staged = warehouse.write(RECORDS, parsed.withColumn("error", error))
+    for part in set(warehouse.parts(ANSWERS)) - set(warehouse.parts(RECORDS)):
+        parsed = parse_reports(warehouse.read(ANSWERS, [part]))
+        warehouse.append(RECORDS, parsed.withColumn("error", error), part)
+    staged = warehouse.read(RECORDS)
     failed = staged.where(F.isnotnull("error")).select("url", "attempts", "http_status", "error")
     warehouse.write(FAILURES, failed.distinct())
     records = staged.where(F.isnull("error") & (F.col("record_no") > 0))
@@ -66,11 +71,10 @@ def parse_reports(answers: DataFrame) -> DataFrame:
     """Turn stored answers into typed records, numbered from 1 within their page."""
     succeeded = F.col("http_status").eqNullSafe(http.HTTP_OK)
     day = json_field("page", "day", "string")
-    pages = answers.withColumn("page", parse_document(F.when(succeeded, F.col("body")))).withColumns(
-        {
-            "records": json_array("page", "records"),
-            "report_date": F.when(day == F.trim(day), parse_date(day)),
-        }
+    pages = (
+        answers.withColumn("page", parse_document(F.when(succeeded, F.col("body"))))
+        .withColumn("records", json_array("page", "records"))
+        .withColumn("report_date", F.when(day == F.trim(day), parse_date(day)))
     )
     error = first_label({"request_failed": ~succeeded, "bad_payload": F.isnull("records")})
     about_page = ("url", "attempts", "http_status", "error", "report_date")
@@ -86,9 +90,12 @@ def parse_reports(answers: DataFrame) -> DataFrame:
 
 
 def _fetch_new(
-    data_dir: str, warehouse: Warehouse, requests: DataFrame | None, transport: http.Transport | None
-) -> DataFrame:
-    """Request the urls that have no stored answer yet, publish those, and return all answers."""
+    data_dir: str,
+    warehouse: Warehouse,
+    requests: DataFrame | None,
+    transport: http.Transport | None,
+) -> None:
+    """Request the urls that have no stored answer yet, and publish the answers unparsed."""
     if requests is None:
         requests = http.recorded_requests(read_table(warehouse.spark, data_dir, "api_responses"))
         transport = transport or http.replay_transport
@@ -98,7 +105,6 @@ def _fetch_new(
         requests = requests.join(warehouse.read(ANSWERS), "url", "left_anti")
     warehouse.append(ANSWERS, http.fetch(requests, transport or http.HttpTransport()))
     warehouse.publish()
-    return warehouse.read(ANSWERS)
 
 
 def _turnover(records: DataFrame, products: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def checked_etl_load(
     version. If fact and mart disagree after a run, it raises and readers keep the run before.
     """
     location = open_warehouse(spark, warehouse_dir).location
-    feed, products = read_table(spark, data_dir, "sale_feed"), read_table(spark, data_dir, "products")
+    feed = read_table(spark, data_dir, "sale_feed")
+    products = read_table(spark, data_dir, "products")
     for batches in runs:
         load_checked_increment(feed, products, Warehouse(spark, location), batches)
     return Warehouse(spark, location).read(WEEKLY_MART)
@@ -80,7 +81,8 @@ def load_checked_increment(
     spec = MartSpec("sold_at", "week", "week_start", ["category"], measures)
     fact = SALE_FACT.read_around(warehouse, changes, spec.period)
     fact = dimension_lookup(fact, products, "product_id", ["category"])
-    warehouse.write(WEEKLY_MART, refresh_mart(warehouse.get(WEEKLY_MART), fact, changes.times, spec))
+    mart = refresh_mart(warehouse.get(WEEKLY_MART), fact, changes.times, spec)
+    warehouse.write(WEEKLY_MART, mart)
 
     report = _run_report(warehouse).withColumn("batches", F.lit(str(batches)))
     log = load_partitions(report, f"{warehouse.location}/{RUN_LOG}", ["batches"])

@@ -101,7 +101,9 @@ def withdraw_bad_batches(
     withdrawn_dates = warehouse.write(WITHDRAWN, dates.distinct())
 
     faulty = warehouse.read(SALE_FACT.name).where(batches.holds())
-    sound = rows_with_keys(sales, faulty, "sale_id").join(withdrawn_dates, "batch_date", "left_anti")
+    sound = rows_with_keys(sales, faulty, "sale_id").join(
+        withdrawn_dates, "batch_date", "left_anti"
+    )
     restored = materialize(latest_per_key(sound, ["sale_id"], SALE_VERSION), "restored-sales")
     SALE_FACT.replace(warehouse, faulty, restored)
     warehouse.publish()

@@ -52,7 +52,9 @@ def reload_order_months(
     orders = _with_month(spark, data_dir)
 
     def load(rows: DataFrame, load_no: int) -> DataFrame:
-        return rows.select("order_id", *BY_MONTH, "status", "amount", F.lit(load_no).alias("load_no"))
+        return rows.select(
+            "order_id", *BY_MONTH, "status", "amount", F.lit(load_no).alias("load_no")
+        )
 
     stored = write_table(load(orders, 1), target, "overwrite", BY_MONTH)
     batch = orders.where((F.col("order_ts") >= start_of(reload_from)) & (F.col("status") == CLOSED))

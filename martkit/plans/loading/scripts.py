@@ -43,10 +43,12 @@ def month_to_date_report(
     load_date: date = date(2024, 11, 29),
     status: str = CLOSED,
 ) -> DataFrame:
-    """Refill `staged_month` with the month's orders up to `load_date`, and total them by channel."""
+    """Refill `staged_month` with the month's orders up to `load_date`; total them by channel."""
     location = table_path(spark, output_dir, "staged_month")
     # The catalog name follows the location, so loads into different folders can't collide.
     staging = f"staged_month_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
-    parameters = {"staging": staging, "location": location, "load_date": load_date, "status": status}
+    parameters = {
+        "staging": staging, "location": location, "load_date": load_date, "status": status
+    }
     tables = read_tables(spark, data_dir, ["shop_orders"])
     return sql_transform(spark, MONTH_TO_DATE_SCRIPT, tables, parameters)

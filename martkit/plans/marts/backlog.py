@@ -15,7 +15,10 @@ OPEN_STATUSES = ("new", "paid", "shipped")
 
 
 def order_backlog_mart(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 1), last_day: date = YEAR_END
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2024, 1, 1),
+    last_day: date = YEAR_END,
 ) -> DataFrame:
     """How many orders, of what value, stood in each open status at the end of each day.
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions import all_of
 from martkit.functions.money import MONEY_TOTAL
 from martkit.operators import windows
-from martkit.operators.checks import all_of
 from martkit.operators.ranking import window_rank
 from martkit.sources.tables import read_table
 

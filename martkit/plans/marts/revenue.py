@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from martkit.functions.dates import period_start
 from martkit.functions.money import MONEY_TOTAL, WIDE_MONEY_TOTAL, line_value, money_sum
-from martkit.operators.checks import all_of
 from martkit.operators.joins import dimension_lookup, join_groups
 from martkit.operators.marts import MartSpec, period_mart
 from martkit.plans.shop import closed_orders
@@ -14,27 +13,26 @@ from martkit.sources.tables import read_table
 
 GEOGRAPHY = ("country", "region_name", "city_name")
 
-# The path from an order line to its attributes: table, key, and the columns taken from it.
-LINE_LOOKUPS = (
-    ("shop_orders", "order_id", ("customer_id",)),
-    ("shoppers", "customer_id", ("segment", "city_id")),
-    ("cities", "city_id", ("city_name", "country")),
-    ("products", "product_id", ("category", "brand")),
-)
-
 
 def enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add order, customer, city and product attributes to every order line.
 
     `complete` says whether all four were found; a line is kept either way.
     """
-    lines = read_table(spark, data_dir, "order_positions")
-    for table, key, columns in LINE_LOOKUPS:
-        members = read_table(spark, data_dir, table)
-        lines = dimension_lookup(lines, members, key, columns, found=f"in_{table}")
-    complete = all_of(F.col(f"in_{table}") for table, _, _ in LINE_LOOKUPS)
+    lines, orders, shoppers, cities, products = (
+        read_table(spark, data_dir, name)
+        for name in ("order_positions", "shop_orders", "shoppers", "cities", "products")
+    )
+    # Orders meet their shoppers first, so the far more numerous lines are shuffled only once.
+    placed = dimension_lookup(orders, shoppers, "customer_id", ["segment", "city_id"])
+    enriched = (
+        lines.transform(dimension_lookup, placed, "order_id", ["customer_id", "segment", "city_id"])
+        .transform(dimension_lookup, cities, "city_id", ["city_name", "country"], "has_city")
+        .transform(dimension_lookup, products, "product_id", ["category", "brand"], "has_product")
+        .withColumn("complete", F.col("has_city") & F.col("has_product"))
+    )
     attributes = ("customer_id", "segment", "city_name", "country", "category", "brand")
-    return lines.select("position_id", "order_id", *attributes, complete.alias("complete"))
+    return enriched.select("position_id", "order_id", *attributes, "complete")
 
 
 def monthly_order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +73,8 @@ def revenue_rollup_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.count("*").alias("orders"), F.sum("amount").alias("spend"))
     )
-    shoppers, cities = read_table(spark, data_dir, "shoppers"), read_table(spark, data_dir, "cities")
+    shoppers = read_table(spark, data_dir, "shoppers")
+    cities = read_table(spark, data_dir, "cities")
     return (
         per_buyer.transform(dimension_lookup, shoppers, "customer_id", ["city_id"])
         .transform(dimension_lookup, cities, "city_id", GEOGRAPHY)

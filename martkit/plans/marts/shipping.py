@@ -18,7 +18,7 @@ def shipping_mart(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def summarise_shipments(changes: DataFrame) -> DataFrame:
-    """Fold state changes into shipments in one aggregation. Plan and charge are the newest row's."""
+    """Fold state changes into shipments in one aggregation; the newest gives plan and charge."""
 
     def first_reached(state: str) -> Column:
         return F.min(F.when(F.col("state") == state, F.col("state_ts")))

@@ -1,4 +1,4 @@
-"""Revising the warehouse model: unpacking fields, splitting wide tables, proving nothing is lost."""
+"""Revising the model: unpacking fields, splitting wide tables, and proving that nothing is lost."""
 
 from martkit.plans.migration.addresses import build_address_dimension, build_shipping_fact
 from martkit.plans.migration.order_lines import reconcile_order_lines

@@ -40,7 +40,9 @@ def load_addresses(rows: DataFrame, warehouse: Warehouse, load_no: int) -> DataF
 def build_shipping_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the service and the address of every old shipping row by their dimension ids."""
     legacy = read_table(spark, data_dir, "legacy_shipping")
-    members = {dimension: extract_dimension(legacy, dimension) for dimension in (SERVICES, ADDRESSES)}
+    members = {
+        dimension: extract_dimension(legacy, dimension) for dimension in (SERVICES, ADDRESSES)
+    }
     return build_fact(legacy, members).select(
         "row_id", "shipment_id", "state", "state_ts", "amount", "service_id", "address_id"
     )

@@ -36,7 +36,13 @@ PRIORITY = PackedField(
 ADDRESS = PackedField(
     "address",
     "([0-9]{6}), ([^,]+), ([^,]+) ([0-9]+)(?:, apt ([0-9]+))?",
-    {"postcode": "string", "city": "string", "street": "string", "house": "int", "apartment": "int"},
+    {
+        "postcode": "string",
+        "city": "string",
+        "street": "string",
+        "house": "int",
+        "apartment": "int",
+    },
 )
 PROMO_SEPARATOR = "[;,|]"
 

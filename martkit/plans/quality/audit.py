@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions import all_of
 from martkit.functions.labels import first_label
 from martkit.functions.money import WIDE_MONEY_TOTAL, line_value, or_zero
 from martkit.operators.checks import (
@@ -12,7 +13,6 @@ from martkit.operators.checks import (
     ForeignKeyCheck,
     RuleCheck,
     UniqueCheck,
-    all_of,
     not_null,
     quality_report,
     stack,
@@ -73,7 +73,9 @@ def source_quality_audit(
         RuleCheck("discount_in_range", F.col("discount").between(0, F.col("price")), WARN),
         UniqueCheck("position_unique", ["order_id", "product_id"], WARN),
     ]
-    report = stack([quality_report(orders, order_checks), quality_report(positions, position_checks)])
+    report = stack(
+        [quality_report(orders, order_checks), quality_report(positions, position_checks)]
+    )
     return write_table(report, table_path(spark, output_dir, "source_quality_report"))
 
 

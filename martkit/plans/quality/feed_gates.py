@@ -39,7 +39,9 @@ _NO_RECORD_LOST = ValueCheck(
 def loadability_checks() -> list[RuleCheck]:
     """What a batch must meet for its sales to be told apart and added up."""
     readable = parse_amount("amount").isNotNull()
-    return [not_null("sale_id"), RuleCheck("amount_mostly_readable", readable, tolerated_percent=10)]
+    return [
+        not_null("sale_id"), RuleCheck("amount_mostly_readable", readable, tolerated_percent=10)
+    ]
 
 
 def quality_gate(
@@ -60,11 +62,12 @@ def quality_gate(
         UniqueCheck("record_unique", ["record_id"], WARN),
         ForeignKeyCheck("product_exists", ["product_id"], products, WARN),
     ]
-    FEED_GATE.admit(warehouse, read_table(spark, data_dir, "sale_feed").where(batches.holds()), checks)
+    feed = read_table(spark, data_dir, "sale_feed")
+    FEED_GATE.admit(warehouse, feed.where(batches.holds()), checks)
     warehouse.publish()
-    target = warehouse.read(FEED_GATE.target)
+    log, target = warehouse.read(FEED_GATE.log), warehouse.read(FEED_GATE.target)
     loaded = target.groupBy("batch_date").agg(F.count("*").alias("loaded_rows"))
-    return warehouse.read(FEED_GATE.log).join(loaded, "batch_date", "left").fillna({"loaded_rows": 0})
+    return log.join(loaded, "batch_date", "left").fillna({"loaded_rows": 0})
 
 
 def quarantine_feed_rows(
@@ -94,8 +97,8 @@ def quarantine_feed_rows(
         "bad_amount": F.isnull("value"),
         "negative_amount": F.col("value") < 0,
     }
-    judged = records.select(*feed.columns, "copies", all_labels(reasons).alias("reasons"))
-    clean, refused = warehouse.write_split(judged, F.size("reasons") == 0, CLEAN, REFUSED)
+    checked = records.select(*feed.columns, "copies", all_labels(reasons).alias("reasons"))
+    clean, refused = warehouse.write_split(checked, F.size("reasons") == 0, CLEAN, REFUSED)
     tables = {"feed": feed, "clean": clean, "refused": refused}
     require(query_report(spark, tables, [_NO_RECORD_LOST]))
     warehouse.publish()

@@ -51,7 +51,9 @@ def format_profile(
     columns: Sequence[str] = ("quantity", "amount", "delivery_date"),
 ) -> DataFrame:
     """Show which formats occur in the feed's untyped columns, and when each first came."""
-    shapes = profiling.format_profile(read_table(spark, data_dir, "sale_feed"), columns, "batch_date")
+    shapes = profiling.format_profile(
+        read_table(spark, data_dir, "sale_feed"), columns, "batch_date"
+    )
     return shapes.withColumnRenamed("first_seen", "first_batch")
 
 

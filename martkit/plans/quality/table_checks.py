@@ -35,7 +35,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the surplus rows of every table's business key."""
-    suites = {name: [UniqueCheck("business_key_unique", key)] for name, key in BUSINESS_KEYS.items()}
+    suites = {
+        name: [UniqueCheck("business_key_unique", key)] for name, key in BUSINESS_KEYS.items()
+    }
     return _report_by_table(spark, data_dir, suites)
 
 

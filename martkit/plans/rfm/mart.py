@@ -90,4 +90,6 @@ def _mart_report(mart: DataFrame, shoppers: DataFrame) -> DataFrame:
         for score in rfm.SCORES
     ]
     mismatches = reconcile_multisets(shoppers, mart.select("customer_id"))
-    return stack([quality_report(mart, in_range), expect_no_rows("one_row_per_shopper", mismatches)])
+    return stack(
+        [quality_report(mart, in_range), expect_no_rows("one_row_per_shopper", mismatches)]
+    )

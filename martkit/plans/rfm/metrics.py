@@ -49,7 +49,9 @@ def rfm_metrics_from_status_log(
     as_of = date(year, 12, 31)
     log = read_table(spark, data_dir, "order_status_log")
     statuses = latest_per_key(
-        log.where(F.col("changed_at") < start_of(date(year + 1, 1, 1))), ["order_id"], STATUS_VERSION
+        log.where(F.col("changed_at") < start_of(date(year + 1, 1, 1))),
+        ["order_id"],
+        STATUS_VERSION,
     )
     orders = countable(read_table(spark, data_dir, "shop_orders"), as_of)
     closed = orders.join(statuses.where(F.col("status") == CLOSED), "order_id", "left_semi")

@@ -31,7 +31,7 @@ DEFAULT_SALE_STATUS = "shipped"
 
 @dataclass(frozen=True)
 class BatchRange:
-    """The daily increments from `start` up to, but not including, `end`. None leaves a side open."""
+    """The daily increments from `start` to just before `end`. None leaves a side open."""
 
     start: date | None = None
     end: date | None = None

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martkit.functions.text import matches_whole, null_if_empty
@@ -12,10 +13,18 @@ from martkit.sources import filesystem
 
 CORRUPT_LINE = "corrupt_line"
 
+# Up to this many file names are written into a filter; more are joined.
+_MAX_LISTED_FILES = 5_000
 # One RFC 4180 field. Possessive loops keep the match linear and off the stack for long lines.
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. Unlike Spark's default, it also takes those over a week old."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """A folder that senders deliver text files to.
@@ -29,17 +38,21 @@ class LandingFolder:
     line_end: str = "\n"
 
     def read(self) -> DataFrame:
-        """The lines there now. A filter on `file_name` skips whole files."""
+        """The lines of all files that are there now."""
         return self._lines(self.spark.read)
 
+    def read_named(self, files: DataFrame) -> DataFrame:
+        """The lines of the files in `files.file_name`. If those are few, no other is opened."""
+        names = files.select("file_name")
+        if names.count() > _MAX_LISTED_FILES:
+            return self.read().join(names, "file_name", "left_semi")
+        return self.read().where(F.col("file_name").isin([name for (name,) in names.collect()]))
+
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of each file as a stream, however old the file is when it appears."""
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._lines(reader)
+        """The lines of each file as it appears."""
+        return self._lines(file_stream(self.spark, files_per_batch))
 
-    def _lines(self, reader) -> DataFrame:
+    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         entries = filesystem.list_names(self.spark, self.path)
         if any(entry.startswith("file_name=") for entry in entries):
             schema, name = "value string, file_name string", F.col("file_name")
@@ -143,7 +156,9 @@ def read_evolved_json(
     and none needs to be recognised as old or new.
     """
     former = [StructField(old, schema[new].dataType) for new, old in former_names.items()]
-    rows = read_files(spark, path, "json", StructType([*schema, *former]), recursiveFileLookup="true")
-    rows = rows.withColumns({new: F.coalesce(new, old) for new, old in former_names.items()})
-    rows = rows.withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in defaults.items()})
-    return rows.select(*schema.names, CORRUPT_LINE)
+    return (
+        read_files(spark, path, "json", StructType([*schema, *former]), recursiveFileLookup="true")
+        .withColumns({new: F.coalesce(new, old) for new, old in former_names.items()})
+        .withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()})
+        .select(*schema.names, CORRUPT_LINE)
+    )

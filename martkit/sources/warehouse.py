@@ -71,14 +71,13 @@ class Warehouse:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace all of `table`; returns the stored rows."""
-        self._tables.pop(table, None)
-        return self.append(table, rows)
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to `table` as a new part; returns the stored copy of just these rows."""
-        part = uuid.uuid4().hex
-        rows.write.parquet(f"{self.location}/{table}/{part}")
-        self._record(table, rows.schema, {part: f"{table}/{part}"})
+        self._record(table, rows.schema, {"all": self._save(table, rows.write)}, self.parts(table))
+        return self.read(table)
+
+    def append(self, table: str, rows: DataFrame, part: str | None = None) -> DataFrame:
+        """Add `rows` to `table` as one part, by default a new one; returns their stored copy."""
+        part = part or uuid.uuid4().hex
+        self._record(table, rows.schema, {part: self._save(table, rows.write)})
         return self.read(table, [part])
 
     def write_parts(
@@ -137,9 +136,13 @@ class Warehouse:
     def _folders(self, table: str) -> dict[str, str]:
         return self._tables[table]["folders"] if self.has(table) else {}
 
-    def _save_parts(self, table: str, writer: DataFrameWriter) -> dict[str, str]:
+    def _save(self, table: str, writer: DataFrameWriter) -> str:
         folder = f"{table}/{uuid.uuid4().hex}"
         writer.parquet(f"{self.location}/{folder}")
+        return folder
+
+    def _save_parts(self, table: str, writer: DataFrameWriter) -> dict[str, str]:
+        folder = self._save(table, writer)
         return {
             name.removeprefix(f"{_PART}="): f"{folder}/{name}"
             for name in filesystem.list_names(self.spark, f"{self.location}/{folder}")

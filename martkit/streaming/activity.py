@@ -56,7 +56,8 @@ def stream_activity_mart(
 ) -> DataFrame:
     """Keep activity by hour, action and product category current from a stream of raw lines.
 
-    This is a streaming aggregation whose state is one row per row of the mart.
+    This is a streaming aggregation whose state is one row per row of the mart, so one partition
+    per core is plenty for it.
     """
     lines = read_increments(spark, source_dir, "landing_lines", files_per_batch).select("line_text")
     events = ACTIVITY.parse(lines, "line_text").where(F.isnull(CORRUPT_LINE))
@@ -74,4 +75,5 @@ def stream_activity_mart(
             updated = latest_per_key(both, MART_KEY, ["line_count"])
         warehouse.write(HOURLY_MART, updated)
 
-    return load_available(totals, warehouse_dir, HOURLY_MART, store, "update").read(HOURLY_MART)
+    cores = spark.sparkContext.defaultParallelism
+    return load_available(totals, warehouse_dir, HOURLY_MART, store, cores).read(HOURLY_MART)

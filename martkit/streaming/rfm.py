@@ -14,7 +14,9 @@ from martkit.sources.warehouse import Warehouse
 from martkit.streaming.runner import load_available, read_increments
 
 METRICS = "live_rfm_metrics"
-ORDER_STATES = StoredFact("order_states", "order_id", STATUS_VERSION, "order_date", period="quarter")
+ORDER_STATES = StoredFact(
+    "order_states", "order_id", STATUS_VERSION, "order_date", period="quarter"
+)
 
 
 def stream_rfm_metrics(

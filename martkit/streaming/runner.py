@@ -4,18 +4,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.sources.files import file_stream
 from martkit.sources.tables import declared_schema
 from martkit.sources.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_increments(
     spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in `source_dir`, under the declared schema of `table`."""
-    reader = spark.readStream.schema(declared_schema(table)).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    """Stream the Parquet files arriving in `source_dir` under the declared schema of `table`."""
+    return file_stream(spark, files_per_batch).schema(declared_schema(table)).parquet(source_dir)
 
 
 def load_available(
@@ -23,17 +23,21 @@ def load_available(
     warehouse_dir: str,
     name: str,
     load: Callable[[Warehouse, DataFrame], None],
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> Warehouse:
     """Pass each new batch of `stream` to `load`, publish its writes, and stop when none is left.
 
     Spark may offer the last batch again after a failure. The batch's number is published in the
     same step as its writes, under `name`, so such a replay is recognised and changes nothing.
+    For a streaming aggregation, give `state_partitions`; a batch is then its changed groups.
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         warehouse = Warehouse(batch.sparkSession, warehouse_dir)
-        if batch_no <= warehouse.progress.get(name, -1):
+        last_published = warehouse.progress.get(name, -1)
+        if batch_no < last_published:
+            raise RuntimeError(f"the checkpoint of {name} is older than the tables it has loaded")
+        if batch_no == last_published:
             # A stateful stream saves its state only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
             return
@@ -41,15 +45,21 @@ def load_available(
         warehouse.progress[name] = batch_no
         warehouse.publish()
 
-    (
+    spark = stream.sparkSession
+    writer = (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
+        .outputMode("update" if state_partitions else "append")
         .option("checkpointLocation", f"{warehouse_dir}/progress/{name}")
         .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
     )
-    spark = stream.sparkSession
+    # A stream copies the session's settings as it starts, and its state keeps that partitioning.
+    usual = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, state_partitions or usual)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
+    query.awaitTermination()
     warehouse = Warehouse(spark, warehouse_dir)
     if name not in warehouse.progress:
         # Nothing has ever arrived; readers should find empty tables rather than none.

@@ -25,7 +25,8 @@ def stream_upsert_fact(
         .withColumn("amount", parse_amount("amount"))
         .select("sale_id", "record_id", "batch_date", "sold_at", "customer_id", "amount", "status")
     )
-    return load_available(sales, warehouse_dir, SALE_FACT.name, SALE_FACT.upsert).read(SALE_FACT.name)
+    warehouse = load_available(sales, warehouse_dir, SALE_FACT.name, SALE_FACT.upsert)
+    return warehouse.read(SALE_FACT.name)
 
 
 def stream_daily_mart(

@@ -207,7 +207,9 @@ class AwkwardShop:
             yield {
                 "log_id": log_id,
                 "order_id": self.key(600, nullable=False),
-                "status": self.one_of("new", "paid", "shipped", "closed", "closed", "cancelled", ""),
+                "status": self.one_of(
+                    "new", "paid", "shipped", "closed", "closed", "cancelled", ""
+                ),
                 "changed_at": self.moment(nullable=False),
             }
 
@@ -232,7 +234,9 @@ class AwkwardShop:
                 "address": self.one_of(*addresses),
                 "amount": self.money(),
                 "planned_ts": self.moment(),
-                "state": self.one_of("booked", "delivered", "delivered", "returned", "Booked", None),
+                "state": self.one_of(
+                    "booked", "delivered", "delivered", "returned", "Booked", None
+                ),
                 "state_ts": self.moment(),
             }
 
@@ -271,9 +275,13 @@ class AwkwardShop:
                 }
                 return self.one_of(*[fields] * 6, {}, None, 5, [fields], json.dumps(fields))
 
-            day = self.one_of(*["2024-12-01"] * 4, "2024-02-30", " 2024-12-01", "2024-1-1", 20241201)
+            day = self.one_of(
+                *["2024-12-01"] * 4, "2024-02-30", " 2024-12-01", "2024-1-1", 20241201
+            )
             records = [record() for _ in range(self.random.randrange(6))]
-            return json.dumps({"day": day, "records": records}, ensure_ascii=self.one_of(True, False))
+            return json.dumps(
+                {"day": day, "records": records}, ensure_ascii=self.one_of(True, False)
+            )
 
         for response_id in range(300):
             yield {
@@ -284,7 +292,14 @@ class AwkwardShop:
                 "body": self.one_of(
                     *[page()] * 12,
                     *(f" {page()}\n", page()[:-1], page() + "]", page() + ",1", f"[{page()}]"),
-                    *('{"records":{}}', '{"records":"[1]"}', '{"records":null}', "<html>", "", None),
+                    *(
+                        '{"records":{}}',
+                        '{"records":"[1]"}',
+                        '{"records":null}',
+                        "<html>",
+                        "",
+                        None,
+                    ),
                 ),
             }
 
@@ -300,11 +315,20 @@ class AwkwardShop:
     def landing_lines(self):
         time = "2024-03-10 02:30:00"
         good = [
-            *(f"{time},u,view,A-1,,", f'"{time}","u","buy","7","007",""', f"{time}, u ,,a-1,1, я\r"),
+            *(
+                f"{time},u,view,A-1,,",
+                f'"{time}","u","buy","7","007",""',
+                f"{time}, u ,,a-1,1, я\r",
+            ),
             *(f'{time},u,search,,,"a,""b"","', f'{time},u,search,,,"' + 'x""' * 4000 + '"'),
         ]
         bad = [
-            *(f"{time},u,view,,", f"{time},u,view,,,,", f'{time},u,view,,,"open', f'{time},u,v,,,a"b'),
+            *(
+                f"{time},u,view,,",
+                f"{time},u,view,,,,",
+                f'{time},u,view,,,"open',
+                f'{time},u,v,,,a"b',
+            ),
             *(f'{time},u,v,,,"a"b', f"{time},u,v,,-1,", f"{time},u,v,, 1,", f" {time},u,v,,,", " "),
             *("2024-02-30 10:00:00,u,v,,,", "2024-03-10 24:00:00,u,v,,,", ",u,v,,,", "occurred_at"),
         ]
@@ -321,7 +345,9 @@ class AwkwardShop:
         for line_id, (name, line) in enumerate(lines):
             offset = self.one_of(-1, -1, -1, -1, -1, 0, 1)
             arrived_at = datetime(2024, 12, 16) + timedelta(microseconds=offset)
-            yield {"line_id": line_id, "file_name": name, "arrived_at": arrived_at, "line_text": line}
+            yield {
+                "line_id": line_id, "file_name": name, "arrived_at": arrived_at, "line_text": line
+            }
 
     def customer(self):
         for key in range(1, 61):

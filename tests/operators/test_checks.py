@@ -45,7 +45,9 @@ def test_each_defect_is_counted_once_by_its_own_check(spark):
     report = quality_report(extract, checks)
     assert rows_of(report, "observed", "violations", "passed") == [("5", 1, False)] * 4
     assert all(verdicts(quality_report(extract.where("false"), checks)).values())
-    with pytest.raises(QualityError, match="^customer_not_null: 1 .*known: 1 .*not_negative: 1 \\w+$"):
+    with pytest.raises(
+        QualityError, match="^customer_not_null: 1 .*known: 1 .*not_negative: 1 \\w+$"
+    ):
         require(report)
 
 

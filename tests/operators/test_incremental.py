@@ -14,7 +14,8 @@ SALES = "sale int, version int, day date, amount int"
 FACT = StoredFact("sales", "sale", ("version",), "day", period="month")
 
 # 31 January and 1 February 2024 are in one week.
-JAN_31, FEB_1, MAR_5, MAY_9 = date(2024, 1, 31), date(2024, 2, 1), date(2024, 3, 5), date(2024, 5, 9)
+JAN_31, FEB_1 = date(2024, 1, 31), date(2024, 2, 1)
+MAR_5, MAY_9 = date(2024, 3, 5), date(2024, 5, 9)
 FIRST = [(1, 1, JAN_31, 10), (2, 1, FEB_1, 20), (3, 1, MAR_5, 30), (4, 2, None, 40)]
 SECOND = [(2, 2, FEB_1, 25), (3, 2, MAY_9, 30), (4, 1, JAN_31, 99), (None, 1, JAN_31, 99)]
 

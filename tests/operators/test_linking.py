@@ -35,7 +35,9 @@ def test_components_of_long_paths_hubs_and_random_edges(spark):
         groups.update(dict.fromkeys(merged, merged))
 
     found = {}
-    for node, label in rows_of(connected_components(table(spark, "node int, neighbour int", edges))):
+    for node, label in rows_of(
+        connected_components(table(spark, "node int, neighbour int", edges))
+    ):
         found.setdefault(label, []).append(node)
     assert sorted(found.values()) == sorted(map(sorted, set(groups.values())))
 

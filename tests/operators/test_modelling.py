@@ -20,8 +20,12 @@ SEGMENTS = Dimension("segments", "segment_id", ("segment",))
 
 
 def test_defaults_fill_gaps_but_never_hide_failures(spark):
-    raw = table(spark, "id int, text string", [(1, "2"), (2, " "), (3, "abc"), (4, "1.5"), (5, "9")])
-    fields = [Field("id"), Field("n", "int", "text", default=0), Field("amount", parse_amount, "text")]
+    raw = table(
+        spark, "id int, text string", [(1, "2"), (2, " "), (3, "abc"), (4, "1.5"), (5, "9")]
+    )
+    fields = [
+        Field("id"), Field("n", "int", "text", default=0), Field("amount", parse_amount, "text")
+    ]
     assert rows_of(prepare_rows(raw, fields, where=F.col("id") < 5)) == [
         (1, 2, Decimal(2), []),
         (2, 0, None, []),
@@ -71,4 +75,6 @@ def test_reconciling_by_key_treats_nulls_as_values(spark):
 def test_reconciling_without_a_key_counts_copies(spark):
     before = table(spark, "v int", zip([None, None, 1, 2]))
     after = table(spark, "v int", zip([None, 1, 2, 2, 2]))
-    assert rows_of(reconcile_multisets(before, after)) == [(None, "missing", 2, 1), (2, "extra", 1, 3)]
+    assert rows_of(reconcile_multisets(before, after)) == [
+        (None, "missing", 2, 1), (2, "extra", 1, 3)
+    ]

@@ -32,7 +32,9 @@ def test_an_upsert_replaces_rows_whole(spark):
 
 
 def test_only_the_newest_change_decides(spark):
-    current = table(spark, "key int, login string, value string", [(n, "l", "v") for n in (1, 2, 3)])
+    current = table(
+        spark, "key int, login string, value string", [(n, "l", "v") for n in (1, 2, 3)]
+    )
     feed = [(1, 1, 9, "U", "x"), (1, 2, 1, "D", None), (2, 1, 2, "D", None), (2, 2, 3, "U", None)]
     changes = table(spark, CHANGES, [*feed, (4, 1, 4, "I", "y"), (5, 1, 5, "D", None)])
     merged = apply_changes(current, changes, ["key"], ["at", "seq"], ["value"], F.col("op") == "D")
@@ -40,7 +42,9 @@ def test_only_the_newest_change_decides(spark):
 
 
 def test_history_skips_repeats_and_leaves_gaps_for_deletes(spark, tiny_slices):
-    steps = [("D", None), ("U", None), ("U", None), ("U", "a"), ("D", None), ("D", None), ("U", "a")]
+    steps = [
+        ("D", None), ("U", None), ("U", None), ("U", "a"), ("D", None), ("D", None), ("U", "a")
+    ]
     feed = [(1, at, 2, op, value) for at, (op, value) in enumerate(steps)]
     changes = table(spark, CHANGES, [*feed, *feed, (1, 2, 1, "U", "overruled")])
     history = build_history(changes, ["key"], "at", "seq", ["value"], F.col("op") == "D")
@@ -54,7 +58,9 @@ def test_history_skips_repeats_and_leaves_gaps_for_deletes(spark, tiny_slices):
 def test_an_as_of_join_takes_changes_up_to_and_including_the_event(spark, tiny_slices):
     times = [(1, 9), (1, 10), (1, 19), (1, 20), (1, None), (2, 50), (None, 50)]
     events = table(spark, "key int, happened int", times)
-    feed = [(1, 10, 1, "a"), (1, 10, 2, "b"), (1, 20, 3, None), (None, 1, 4, "x"), (1, None, 5, "y")]
+    feed = [
+        (1, 10, 1, "a"), (1, 10, 2, "b"), (1, 20, 3, None), (None, 1, 4, "x"), (1, None, 5, "y")
+    ]
     joined = as_of_join(
         events, table(spark, VERSIONS, feed), ["key"], "happened", ["at", "seq"], ["seq", "value"]
     )

@@ -99,7 +99,9 @@ def test_exact_quantiles_pick_values_that_occur(events):
 
 
 def test_a_hot_group_is_cut_evenly_and_in_order_and_others_stay_whole(spark):
-    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) AS owner", "0 AS tie")
+    rows = spark.range(30_000).selectExpr(
+        "id", "if(id % 3 = 0, -1, id % 1000) AS owner", "0 AS tie"
+    )
     sliced = slice_groups(rows, ["owner"], ["tie", "id"]).rows
     slices = rows_of(sliced.groupBy("owner", SLICE).agg(F.count("*"), F.min("id"), F.max("id")))
     hot = [row[2:] for row in slices if row[0] == -1]

@@ -95,7 +95,8 @@ def test_amount_quantiles(spark, data_dir):
         for per_mille, value in zip((500, 900, 990), quantiles, strict=True):
             below, through = bisect_left(amounts, value), bisect_right(amounts, value)
             assert below < through
-            assert below * 1000 <= (per_mille + 5) * count and through * 1000 >= (per_mille - 5) * count
+            assert below * 1000 <= (per_mille + 5) * count
+            assert through * 1000 >= (per_mille - 5) * count
 
 
 def test_threshold_scores(spark, data_dir, location):
@@ -173,7 +174,9 @@ def test_later_orders_never_reach_the_repeat_model(spark, awkward_dir, shop):
 def test_rules_of_every_kind_are_suggested_for_the_feed(spark, larger_dir):
     rules = quality.suggest_quality_rules(spark, larger_dir).where("verdict = 'adopt'")
     conditions = {(row.column_name, row.rule): row.condition for row in rules.collect()}
-    assert {("record_id", "required"), ("sold_at", "null_rate"), ("amount", "range")} < set(conditions)
+    assert {("record_id", "required"), ("sold_at", "null_rate"), ("amount", "range")} < set(
+        conditions
+    )
     assert conditions["status", "allowed_values"] == "status IN ('refunded', 'shipped')"
     assert "'9.9'" in conditions["amount", "format"]
     assert ("sale_id", "range") not in conditions

@@ -42,7 +42,9 @@ def test_arrivals_go_by_the_folder_and_its_times(spark, tmp_path):
         ("stray", 1, "unexpected", True),
     ]
     typed = ingestion.read_activity(spark, landing)
-    assert rows_of(typed, "login", "corrupt_line") == [(None, "broken"), ("ann", None), ("ann", None)]
+    assert rows_of(typed, "login", "corrupt_line") == [
+        (None, "broken"), ("ann", None), ("ann", None)
+    ]
 
 
 def test_a_restart_takes_up_new_files_and_loads_none_twice(spark, tmp_path, location):
@@ -50,7 +52,9 @@ def test_a_restart_takes_up_new_files_and_loads_none_twice(spark, tmp_path, loca
     landing = deliver(tmp_path / "landing", a=on_the_limits, b=["broken", GOOD], c=[], stray=[GOOD])
     manifest = manifest_of(spark, *"abcde")
     first = ingestion.load_activity_files(spark, landing, manifest, location)
-    assert [row[1] for row in rows_of(first)] == ["loaded", "malformed", "empty", "missing", "missing"]
+    assert [row[1] for row in rows_of(first)] == [
+        "loaded", "malformed", "empty", "missing", "missing"
+    ]
 
     deliver(tmp_path / "landing", c=[GOOD], d=[DAY_BEFORE], e=[ANONYMOUS])
     assert rows_of(ingestion.load_activity_files(spark, landing, manifest, location)) == [

@@ -12,7 +12,8 @@ from martkit.plans.shop import BACKFILL, CATCH_UP, SALE_FACT, BatchRange
 from martkit.sources.warehouse import Warehouse
 from tests.comparing import assert_equals_sql, rows_of
 
-NOV_1, NOV_20, DEC_2, DEC_3 = date(2024, 11, 1), date(2024, 11, 20), date(2024, 12, 2), date(2024, 12, 3)
+NOV_1, NOV_20 = date(2024, 11, 1), date(2024, 11, 20)
+DEC_2, DEC_3 = date(2024, 12, 2), date(2024, 12, 3)
 
 
 @pytest.fixture
@@ -82,7 +83,9 @@ def test_merging_a_batch_again_changes_no_value(spark, feed_dir, location):
 
 
 def test_only_unrepaired_rows_stay_in_quarantine(spark, feed_dir, location):
-    assert rows_of(loading.reprocess_quarantined_rows(spark, feed_dir, location)) == [(2, 5, 2.5, 3)]
+    assert rows_of(loading.reprocess_quarantined_rows(spark, feed_dir, location)) == [
+        (2, 5, 2.5, 3)
+    ]
     assert loading.reprocess_quarantined_rows(spark, feed_dir, location).isEmpty()
     assert stored(spark, location, corrections.UNREADABLE, "amount") == [("n/a",)]
     assert stored(spark, location, SALE_FACT.name, "record_id") == [(4,), (5,)]

@@ -99,7 +99,9 @@ def test_a_lossy_migration_is_withheld_and_a_sound_one_gives_the_old_table_back(
 ):
     build_fact = shipping_model.build_fact
     with monkeypatch.context() as patch, pytest.raises(QualityError, match="old_rows_reproduced"):
-        patch.setattr(shipping_model, "build_fact", lambda *on: build_fact(*on).where("row_id != 7"))
+        patch.setattr(
+            shipping_model, "build_fact", lambda *on: build_fact(*on).where("row_id != 7")
+        )
         migration.migrate_model(spark, awkward_dir, location)
     assert Warehouse(spark, location).release_no == 0
 

@@ -1,29 +1,39 @@
-"""Every job whose result SQL can state must give exactly that result."""
+"""Every job whose result SQL can state must give exactly that result.
+
+Jobs run on the sample shop, on awkward rows with their hot groups split, and on empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from martkit.cli import JOBS
+from martkit.operators.slices import MIN_ROWS_SETTING
 from martkit.plans import equivalent_sql
-from tests.comparing import assert_equals_sql, plan_of
-
-EXACT_JOBS = {name: job for name, job in JOBS.items() if equivalent_sql(job)}
-each_job = pytest.mark.parametrize("job", EXACT_JOBS.values(), ids=EXACT_JOBS)
+from tests.comparing import assert_equals_sql, plan_of, settings
 
+EXACT_JOBS = [name for name, job in JOBS.items() if equivalent_sql(job)]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@each_job
-def test_on_the_sample_shop(spark, job, sample_dir):
-    result = job(spark, sample_dir)
-    assert_equals_sql(result, job, sample_dir)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """Start the selected comparisons several at a time; on small tables Spark mostly waits."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(job):
+        result = job(spark, data_dir)
+        assert_equals_sql(result, job, data_dir)
+        return result
 
-@each_job
-def test_on_awkward_rows_with_hot_groups_split(spark, job, awkward_dir, tiny_slices):
-    assert_equals_sql(job(spark, awkward_dir), job, awkward_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    slicing = {MIN_ROWS_SETTING: "2"} if request.param == "awkward_dir" else {}
+    with settings(spark, slicing), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, JOBS[name]) for name in names}
 
 
-@each_job
-def test_on_empty_tables(spark, job, empty_dir):
-    assert_equals_sql(job(spark, empty_dir), job, empty_dir)
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_equals_its_sql(comparisons, name):
+    plan = plan_of(comparisons[name].result())
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]

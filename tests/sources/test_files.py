@@ -23,7 +23,9 @@ def test_csv_lines_are_read_strictly(spark):
         '"a,""b""","07",""': ('a,"b"', 7, None),
         'a,,"' + '""' * 20_000 + '"': ("a", None, '"' * 20_000),
     }
-    corrupt = ["a,1", "a,1,b,", ",1,b", "a,x,b", 'a,1,"open', 'a,1,b"c', 'a,1,"b"c', ' "a",1,b', " "]
+    corrupt = [
+        "a,1", "a,1,b,", ",1,b", "a,x,b", 'a,1,"open', 'a,1,b"c', 'a,1,"b"c', ' "a",1,b', " "
+    ]
     lines = table(spark, "line string", zip([*good, *corrupt, "", "name,n,note"]))
     expected = [(*fields, None) for fields in good.values()]
     assert_rows(LAYOUT.parse(lines), expected + [(None, None, None, line) for line in corrupt])
@@ -44,6 +46,16 @@ def test_files_delivered_in_pieces_read_like_plain_ones(spark, location):
     assert found == rows_of(lines.union(lines))
 
 
+@pytest.mark.parametrize("most_listed", [0, 10], ids=["joined", "listed"])
+def test_only_the_named_files_are_read(spark, tmp_path, monkeypatch, most_listed):
+    monkeypatch.setattr("martkit.sources.files._MAX_LISTED_FILES", most_listed)
+    for name in ODD_NAMES:
+        (tmp_path / name).write_text("x")
+    wanted = table(spark, "file_name string", zip([ODD_NAMES[0], "absent.csv"]))
+    lines = LandingFolder(spark, str(tmp_path)).read_named(wanted)
+    assert rows_of(lines, "file_name") == [(ODD_NAMES[0],)]
+
+
 @pytest.mark.parametrize("file_format, good", [("csv", "1"), ("json", '{"n": 1}')])
 def test_malformed_records_are_kept(spark, tmp_path, file_format, good):
     (tmp_path / "extract").write_text(f"{good}\nbroken\n")

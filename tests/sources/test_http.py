@@ -22,7 +22,9 @@ def test_requests_are_retried_and_failures_become_rows(spark):
             raise TimeoutError("too slow")
         return Response(200, "ok") if attempt >= request["works_at"] else Response(503, "busy")
 
-    requests = table(spark, "url string, works_at int", [("a", 1), ("b", 3), ("c", 4), ("raises", 1)])
+    requests = table(
+        spark, "url string, works_at int", [("a", 1), ("b", 3), ("c", 4), ("raises", 1)]
+    )
     assert rows_of(fetch(requests, flaky, tasks=2)) == [
         ("a", 1, 200, "ok", None),
         ("b", 3, 200, "ok", None),
@@ -32,7 +34,9 @@ def test_requests_are_retried_and_failures_become_rows(spark):
 
 
 def test_a_replay_stops_at_the_first_success_or_when_answers_run_out(spark):
-    log = [(3, "a", 200, "second"), (1, "a", None, None), (2, "a", 200, "first"), (4, "b", 500, "x")]
+    log = [
+        (3, "a", 200, "second"), (1, "a", None, None), (2, "a", 200, "first"), (4, "b", 500, "x")
+    ]
     responses = table(spark, "response_id int, url string, http_status int, body string", log)
     answers = fetch(recorded_requests(responses), replay_transport, tasks=2)
     assert rows_of(answers) == [("a", 2, 200, "first", None), ("b", 1, 500, "x", None)]

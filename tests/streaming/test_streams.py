@@ -80,7 +80,8 @@ def test_corrections_take_back_what_a_sale_had_added(feed):
 
 
 def test_repeats_are_noticed_across_restarts(spark, feed):
-    first = [sale(n, n, DEC_1, product_id=1) for n in range(9)] + [sale(9, None, DEC_1, product_id=2)]
+    first = [sale(n, n, DEC_1, product_id=1) for n in range(9)]
+    first.append(sale(9, None, DEC_1, product_id=2))
     products = table(spark, "product_id bigint", [(1,)])
     found = feed(streaming.stream_quality_monitor, "sale_feed", first, first[:2], products=products)
     assert found == [[(DEC_9, 10, 0, 1, 0, 1, False)], [(DEC_9, 12, 2, 1, 0, 1, True)]]
@@ -88,13 +89,17 @@ def test_repeats_are_noticed_across_restarts(spark, feed):
 
 def test_an_order_that_leaves_closed_stops_counting(spark, shop, feed):
     def entry(log_id, order_id, status, day):
-        return {"log_id": log_id, "order_id": order_id, "status": status, "changed_at": at_noon(day)}
+        return {
+            "log_id": log_id, "order_id": order_id, "status": status, "changed_at": at_noon(day)
+        }
 
     placed = [(1, 7, at_noon(DEC_1), 10), (2, 7, at_noon(DEC_2), 20), (3, 8, at_noon(DEC_1), 5)]
     names = ("order_id", "customer_id", "order_ts", "amount")
     data_dir = shop(shop_orders=[dict(zip(names, order)) for order in placed])
     first = [entry(n, n, "closed", DEC_2) for n in (1, 2, 3, 99)]
-    second = [entry(5, 1, "new", DEC_1), entry(6, 2, "cancelled", DEC_9), entry(7, 3, "paid", DEC_2)]
+    second = [
+        entry(5, 1, "new", DEC_1), entry(6, 2, "cancelled", DEC_9), entry(7, 3, "paid", DEC_2)
+    ]
     orders = read_table(spark, data_dir, "shop_orders")
     assert feed(streaming.stream_rfm_metrics, "order_status_log", first, second, orders=orders) == [
         [(7, DEC_2, 2, 30), (8, DEC_1, 1, 5)],

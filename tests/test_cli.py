@@ -18,7 +18,9 @@ def test_every_job_explains_itself(capsys):
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, sample_dir, location):
-    arguments = ["rfm_metrics", "--data-dir", sample_dir, "--as-of", "2023-06-30", "--save", location]
+    arguments = [
+        "rfm_metrics", "--data-dir", sample_dir, "--as-of", "2023-06-30", "--save", location
+    ]
     assert main(arguments, spark) == 0
     latest = spark.read.parquet(location).selectExpr("max(last_order_date)").first()[0]
     assert latest <= date(2023, 6, 30)

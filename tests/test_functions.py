@@ -80,9 +80,13 @@ def test_periods_start_and_end_by_the_calendar(spark):
 
 def test_a_document_is_exactly_one_json_value(spark):
     # Made-up payloads, broken on purpose.
-    broken = ['{"r":[1]} x', '{"r":[1]}]', '{"r":[1]},2', "{'r':[1]}", '{"r":[1]', '{"r":"[1]"}', ""]
+    broken = [
+        '{"r":[1]} x', '{"r":[1]}]', '{"r":[1]},2', "{'r':[1]}", '{"r":[1]', '{"r":"[1]"}', ""
+    ]
     expected = {' {"r":[1,null]}\n': 2, '{"r":[]}': 0} | dict.fromkeys(broken)
-    found = applied(spark, lambda text: F.array_size(json_array(parse_document(text), "r")), expected)
+    found = applied(
+        spark, lambda text: F.array_size(json_array(parse_document(text), "r")), expected
+    )
     assert found == expected
 
 
