@@ -167,6 +167,19 @@ def dependency_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def dependency_violations(rows: DataFrame, determinant: str, dependent: str) -> DataFrame:
+    """The rows whose `dependent` differs from the `usual` one of their non-null `determinant`.
+
+    A value is usual if more than half of the determinant's rows have it. Where none is, no row is
+    reported, as there is nothing to correct it to.
+    """
+    counts = rows.where(F.isnotnull(determinant)).groupBy(determinant, dependent).count()
+    usual = F.when(F.max("count") * 2 > F.sum("count"), F.max_by(dependent, "count"))
+    majorities = counts.groupBy(determinant).agg(usual.alias("usual")).where(F.isnotnull("usual"))
+    compared = join_groups(rows, majorities, [determinant])
+    return compared.where(~F.col(dependent).eqNullSafe(F.col("usual")))
+
+
 def _per_column(rows: DataFrame, figures: Callable[[str], list[Column]]) -> DataFrame:
     """Aggregate all columns in one pass, and give each column's figures a row."""
     records = [F.struct(F.lit(name).alias("column_name"), *figures(name)) for name in rows.columns]

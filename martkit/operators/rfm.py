@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.functions.labels import first_label
 from martkit.functions.money import MONEY_TOTAL, money_sum, or_zero
 from martkit.operators.ranking import ntile_scores
 
@@ -60,6 +61,19 @@ def rfm_scores(metrics: DataFrame, by: Sequence[str] = (), buckets: int = BUCKET
     return scored.withColumn("rfm_code", F.concat_ws("-", *SCORES))
 
 
+def segment_name(code_column: str) -> Column:
+    """What marketers call a code of five-bucket scores. Only recency and frequency decide."""
+    recency, frequency = (F.split(code_column, "-")[place].cast("int") for place in (0, 1))
+    segments = {
+        "champion": (recency >= 4) & (frequency >= 4),
+        "loyal": (recency >= 3) & (frequency >= 3),
+        "promising": recency >= 3,
+        "at_risk": frequency >= 3,
+        "dormant": frequency < 3,
+    }
+    return first_label(segments)
+
+
 def score_thresholds(metrics: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Rows of (score_name, score, above): a metric above the threshold gets at least that score.
 

@@ -1,6 +1,6 @@
 """Finding the accounts that belong to one person, since duplicates distort customer scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.labels import first_label
@@ -13,6 +13,7 @@ from martkit.sources.tables import read_table
 
 # Thirteen digits, unless they are the placeholder of all zeros.
 USABLE_PHONE = "(?!0{13})[0-9]{13}"
+MASTER_DETAILS = ("full_name", "email", "phone", "birth_date", "city_id", "segment")
 
 
 def similar_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,29 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def golden_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record per group of duplicate accounts, for the customer dimension.
+
+    Each detail comes from the most recently registered account that has it, so gaps in one account
+    are filled from the others. The customer counts as registered with the first account.
+    """
+
+    def newest_known(name: str) -> Column:
+        recency = F.when(F.isnotnull(name), F.struct("registered_at", "customer_id"))
+        return F.max_by(name, recency).alias(name)
+
+    return (
+        read_table(spark, data_dir, "shoppers")
+        .join(duplicate_customer_groups(spark, data_dir), "customer_id")
+        .groupBy("group_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.min("registered_at").alias("first_registered_at"),
+            *map(newest_known, MASTER_DETAILS),
+        )
+    )
+
+
 def resolve_merged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each account's merges to the surviving account, so that facts can be re-keyed.
 
@@ -74,3 +98,18 @@ def resolve_merged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(survives, F.col("end")).alias("survivor_id"),
         F.when(survives, F.col("hops").cast("int")).alias("hops"),
     )
+
+
+def rekey_merged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the orders of merged accounts to their survivors; all others keep their customer.
+
+    `former_customer_id` is set on moved orders only, so that the step can be audited and undone.
+    """
+    moves = resolve_merged_accounts(spark, data_dir).where(F.col("hops") > 0)
+    moves = materialize(moves.select("customer_id", "survivor_id"), "account-moves")
+    orders = read_table(spark, data_dir, "shop_orders")
+    return dimension_lookup(orders, moves, "customer_id", ["survivor_id"]).select(
+        "order_id",
+        F.coalesce("survivor_id", "customer_id").alias("customer_id"),
+        F.when(F.isnotnull("survivor_id"), F.col("customer_id")).alias("former_customer_id"),
+    )

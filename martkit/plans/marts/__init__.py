@@ -11,7 +11,7 @@ from martkit.plans.marts.revenue import (
     revenue_rollup_mart,
     top_products_mart,
 )
-from martkit.plans.marts.shipping import shipping_mart
+from martkit.plans.marts.shipping import seller_commission_mart, shipping_mart
 
 __all__ = [
     "above_average_buyers",
@@ -26,6 +26,7 @@ __all__ = [
     "order_ranks",
     "order_spend_windows",
     "revenue_rollup_mart",
+    "seller_commission_mart",
     "shipping_mart",
     "top_products_mart",
 ]

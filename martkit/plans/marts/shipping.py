@@ -1,12 +1,15 @@
-"""Delivery performance and charges of shipments."""
+"""Delivery performance, charges and commission of shipments."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import full_hours_between
-from martkit.functions.money import MONEY_TOTAL
+from martkit.functions.money import MONEY_TOTAL, money_sum
+from martkit.operators.joins import dimension_lookup
+from martkit.operators.marts import MartSpec, period_mart
 from martkit.operators.versions import newest
-from martkit.plans.shop import SHIPMENT_VERSION, table_path
+from martkit.plans.migration.shipping_model import AGREEMENTS, SHIPMENTS, migrate_shipping
+from martkit.plans.shop import SHIPMENT_VERSION, open_warehouse, table_path
 from martkit.sources.parquet import write_table
 from martkit.sources.tables import read_table
 
@@ -46,3 +49,29 @@ def summarise_shipments(changes: DataFrame) -> DataFrame:
         F.when(is_late, delay).when(~is_late, 0).alias("delay_hours"),
         "was_returned",
     )
+
+
+def seller_commission_mart(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The commission that each seller owes per month of delivery, from the migrated model.
+
+    If the warehouse doesn't hold the model yet, the old table is migrated first. Commission is
+    due in whole cents per delivered shipment; `unbilled` ones lack an amount or a readable rate.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    if not warehouse.has(SHIPMENTS):
+        migrate_shipping(read_table(spark, data_dir, "legacy_shipping"), warehouse)
+    delivered = warehouse.read(SHIPMENTS).where(F.col("state") == "delivered")
+    agreements = warehouse.read(AGREEMENTS.name)
+    due = (F.col("amount") * F.col("commission")).cast(MONEY_TOTAL)
+    measures = {
+        "shipments": F.count("*"),
+        "unbilled": F.count_if(due.isNull()),
+        "turnover": money_sum("amount"),
+        "commission_due": money_sum(due),
+    }
+    return period_mart(
+        dimension_lookup(delivered, agreements, AGREEMENTS.id_column, ["commission"]),
+        MartSpec("state_ts", "month", "delivery_month", ["seller_id"], measures),
+    )

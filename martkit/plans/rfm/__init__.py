@@ -1,7 +1,7 @@
 """Customer value: RFM metrics and scores, their history, and models learnt from them."""
 
 from martkit.plans.rfm.clusters import rfm_clusters
-from martkit.plans.rfm.history import rfm_quarterly_history
+from martkit.plans.rfm.history import rfm_quarterly_history, rfm_segment_transitions
 from martkit.plans.rfm.mart import approx_rfm_scores, rfm_mart, rfm_segment_summary
 from martkit.plans.rfm.metrics import rfm_metrics, rfm_metrics_from_status_log
 from martkit.plans.rfm.peers import rfm_by_market_segment
@@ -20,4 +20,5 @@ __all__ = [
     "rfm_metrics_from_status_log",
     "rfm_quarterly_history",
     "rfm_segment_summary",
+    "rfm_segment_transitions",
 ]

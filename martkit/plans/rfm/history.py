@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.money import MONEY_TOTAL, or_zero
@@ -45,10 +45,22 @@ def rfm_quarterly_history(
     return load_partitions(history, table_path(spark, output_dir, "rfm_history"), ["as_of"])
 
 
+def rfm_segment_transitions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count how many customers moved from each named segment to each other, per quarter end."""
+    history = rfm_quarterly_history(spark, data_dir, output_dir).where(F.isnotnull("previous_code"))
+    return history.groupBy(
+        "as_of",
+        rfm.segment_name("previous_code").alias("from_segment"),
+        rfm.segment_name("rfm_code").alias("to_segment"),
+    ).agg(F.count("*").alias("customers"))
+
+
 def _metrics_at(spark: SparkSession, data_dir: str, dates: Sequence[date]) -> DataFrame:
     """The metrics at all `dates`, from one scan and one shuffle of the orders."""
 
-    def figures(as_of: date):
+    def figures(as_of: date) -> Column:
         counts = F.col("order_date") <= as_of
         return F.struct(
             F.max(F.when(counts, F.col("order_date"))).alias("last_order_date"),
