@@ -59,8 +59,9 @@ def _texts_one_edit_apart(texts: DataFrame) -> DataFrame:
         "block", "text", "tiles", F.explode(F.array_distinct(variants)).alias("variant")
     )
     others = keyed.select("block", *_as_other("text", "tiles"), "variant")
+    # Spark's size estimate doesn't see the explosion, and could have it broadcast the variants.
     return (
-        keyed.join(others, ["block", "variant"])
+        keyed.join(others.hint("merge"), ["block", "variant"])
         .where((text < F.col("other_text")) & (F.levenshtein(text, "other_text", 1) == 1))
         .drop("variant")
         .distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from martkit.functions.text import matches_whole, null_if_empty
+from martkit.functions.text import matches_whole
 from martkit.sources import filesystem
 
 CORRUPT_LINE = "corrupt_line"
@@ -102,34 +102,20 @@ class CsvLayout:
         others = [name for name in lines.columns if name != line_column]
         if not keep_skipped:
             lines = lines.where(line.isNotNull())
-        # Exploding a single element stops later filters from being pushed into the parsing,
-        # where each would repeat it.
-        split = lines.withColumn("_texts", F.explode(F.array(self._split(line))))
-        good = F.size("_texts") == len(self.fields)
-        values = []
+        split = lines.withColumn("_texts", _computed_once(_split_csv(line)))
+        values, good = {}, F.size("_texts") == len(self.fields)
         for position, field in enumerate(self.fields):
-            text = null_if_empty(F.get("_texts", position))
-            value = field.parse(text) if field.parse else text
+            text = _unquoted(F.get("_texts", position))
+            values[field.name] = field.parse(text) if field.parse else text
             if field.required:
-                good &= value.isNotNull()
+                good &= F.isnotnull(field.name)
             elif field.parse:
-                good &= text.isNull() | value.isNotNull()
-            values.append(value.alias(field.name))
-        typed = split.withColumn("_record", F.explode(F.array(F.when(good, F.struct(*values)))))
+                good &= F.isnotnull(field.name) | text.isNull()
+        record = _computed_once(F.when(good, F.struct(*values)))
+        typed = split.withColumns(values).withColumn("_record", record)
         corrupt = F.when(F.isnull("_record"), line)
         return typed.select(*others, "_record.*", corrupt.alias(CORRUPT_LINE))
 
-    def _split(self, line: Column) -> Column:
-        def unquote(text: Column) -> Column:
-            inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-            return F.when(text.startswith('"'), inner).otherwise(text)
-
-        closed = F.concat(line, F.lit(","))
-        pieces = F.regexp_extract_all(closed, F.lit(f"({_CSV_FIELD}),"))
-        return F.when(~line.contains('"'), F.split(line, ",")).when(
-            matches_whole(closed, f"(?:(?:{_CSV_FIELD}),)++"), F.transform(pieces, unquote)
-        )
-
 
 def read_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType, **options: str
@@ -162,3 +148,23 @@ def read_evolved_json(
         .withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()})
         .select(*schema.names, CORRUPT_LINE)
     )
+
+
+def _split_csv(line: Column) -> Column:
+    """A line's fields, still quoted; null if its quoting is broken."""
+    closed = F.concat(line, F.lit(","))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        matches_whole(closed, f"(?:(?:{_CSV_FIELD}),)++"),
+        F.regexp_extract_all(closed, F.lit(f"({_CSV_FIELD}),")),
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    """A field's text; null if there is none."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
+def _computed_once(value: Column) -> Column:
+    """`value` as the one row of an explosion, so later filters can't each inline and repeat it."""
+    return F.explode(F.array(value))
