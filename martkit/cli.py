@@ -72,7 +72,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=about)
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
         command.add_argument(
@@ -100,7 +105,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=convert,
-        metavar=placeholder,
+        metavar="FOLDER" if parameter.name.endswith("_dir") else placeholder,
         nargs="+" if many else None,
         required=required,
         default=argparse.SUPPRESS,

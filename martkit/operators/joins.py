@@ -45,6 +45,19 @@ def dimension_lookup(
     return joined.select(*fact.columns, *columns, F.isnotnull(found).alias(found))
 
 
+def salted_lookup(
+    fact: DataFrame, dimension: DataFrame, on: str, columns: Sequence[str], salts: int
+) -> DataFrame:
+    """`dimension_lookup` for stateful streams, in which adaptive execution can't split hot keys.
+
+    Each member is stored `salts` times, and the fact's rows are dealt out among the copies.
+    """
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    copies = materialize(copies.select(on, "_salt", *columns), "salted-dimension")
+    dealt = fact.withColumn("_salt", F.pmod(F.hash(*fact.columns), F.lit(salts)))
+    return dealt.join(copies, [on, "_salt"], "left").select(*fact.columns, *columns)
+
+
 def unknown_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of `key` that `parent` lacks, as a stored table.
 
@@ -55,15 +68,20 @@ def unknown_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return materialize(held.join(parent.select(key), key, "left_anti"), f"unknown-{key}")
 
 
-def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large stored `table` whose `key` occurs in the increment `wanted`.
+def within_key_range(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored `table` from the least to the greatest `key` in `wanted`.
 
-    The increment's key range is pushed into the scan. Where keys rise with time, Parquet then
-    skips most of the history unread.
+    The range is pushed into the scan. Where keys rise with time, Parquet then skips most of the
+    history unread.
     """
     least, greatest = (wanted.select(bound(key)).scalar() for bound in (F.min, F.max))
-    in_range = table.where(F.col(key).between(least, greatest))
-    return in_range.join(wanted.select(key).distinct(), key, "left_semi").select(*table.columns)
+    return table.where(F.col(key).between(least, greatest))
+
+
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored `table`, unique on `key`, whose key occurs in `wanted`."""
+    keys = wanted.select(key).distinct()
+    return within_key_range(table, wanted, key).join(keys, key, "left_semi").select(*table.columns)
 
 
 def replace_groups(current: DataFrame | None, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

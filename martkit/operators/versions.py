@@ -123,18 +123,18 @@ def as_of_join(
     into one timeline per key and the newest change is carried forward, so no event is ever paired
     with more than one. Null keys and times match nothing.
     """
-    change_time = change_order[0]
-    change = F.struct(F.struct(*change_order).alias("order"), F.struct(*columns).alias("values"))
-    change_rows = changes.dropna(subset=[*on, change_time]).select(
-        *on, F.col(change_time).alias(event_time), change.alias("_change")
+    at = F.col(change_order[0]).alias(event_time)
+    deciding = (
+        changes.dropna(subset=[*on, change_order[0]])
+        .groupBy(*on, at)
+        .agg(newest(columns, change_order).alias("values"))
+        .select(*on, event_time, F.struct(event_time, "values").alias("_change"))
     )
-    # At one instant changes, whose hash is null, come first. Events may come in any order; the
-    # hash only lets very many of them be shared among tasks.
-    event_rows = events.withColumn("_event", F.xxhash64(*events.columns))
-    timeline = window_columns(
-        event_rows.unionByName(change_rows, allowMissingColumns=True),
-        on,
-        [event_time, "_event", "_change.order"],
-        {"_in_force": running("max", "_change")},
+    # At one instant the change, whose hash is null, comes first. Events may come in any order;
+    # their hash only lets very many of them be shared among tasks.
+    timeline = events.withColumn("_event", F.xxhash64(*events.columns)).unionByName(
+        materialize(deciding, "changes"), allowMissingColumns=True
     )
-    return timeline.where(F.isnotnull("_event")).select(*events.columns, "_in_force.values.*")
+    in_force = {"_in_force": running("max", "_change")}
+    carried = window_columns(timeline, on, [event_time, "_event"], in_force)
+    return carried.where(F.isnotnull("_event")).select(*events.columns, "_in_force.values.*")

@@ -5,12 +5,17 @@ from martkit.plans.ingestion.activity_files import (
     read_activity,
     report_arrivals,
 )
-from martkit.plans.ingestion.database import export_customer_summary, extract_orders
+from martkit.plans.ingestion.database import (
+    export_customer_summary,
+    export_with_retry,
+    extract_orders,
+)
 from martkit.plans.ingestion.marketplace import extract_to_mart, fetch_extracts
 from martkit.plans.ingestion.sale_extracts import read_sale_extracts
 
 __all__ = [
     "export_customer_summary",
+    "export_with_retry",
     "extract_orders",
     "extract_to_mart",
     "fetch_extracts",

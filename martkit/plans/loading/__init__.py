@@ -7,19 +7,33 @@ from martkit.plans.loading.corrections import (
     withdraw_bad_batches,
 )
 from martkit.plans.loading.daily import etl_load, prepare_sales, refresh_category_mart
-from martkit.plans.loading.journal import etl_restart_after_stop, run_journalled_load
-from martkit.plans.loading.monthly_orders import archive_orders, reload_order_months
+from martkit.plans.loading.drills import (
+    archive_with_retry,
+    etl_restart_after_stop,
+    reload_with_retry,
+)
+from martkit.plans.loading.journal import run_journalled_load
+from martkit.plans.loading.monthly_orders import (
+    archive_history,
+    archive_remainder,
+    load_all_months,
+    reload_closed_months,
+)
 from martkit.plans.loading.scripts import month_to_date_report
 
 __all__ = [
-    "archive_orders",
+    "archive_history",
+    "archive_remainder",
+    "archive_with_retry",
     "checked_etl_load",
     "etl_load",
     "etl_restart_after_stop",
+    "load_all_months",
     "month_to_date_report",
     "prepare_sales",
     "refresh_category_mart",
-    "reload_order_months",
+    "reload_closed_months",
+    "reload_with_retry",
     "reprocess_quarantined_rows",
     "run_journalled_load",
     "upsert_sales",

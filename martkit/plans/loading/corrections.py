@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.labels import first_label
 from martkit.functions.parsing import parse_amount
-from martkit.operators.joins import rows_with_keys
+from martkit.operators.joins import join_groups, within_key_range
 from martkit.operators.versions import latest_per_key, upsert_rows
 from martkit.plans.shop import (
     BACKFILL,
@@ -101,8 +101,10 @@ def withdraw_bad_batches(
     withdrawn_dates = warehouse.write(WITHDRAWN, dates.distinct())
 
     faulty = warehouse.read(SALE_FACT.name).where(batches.holds())
-    sound = rows_with_keys(sales, faulty, "sale_id").join(
-        withdrawn_dates, "batch_date", "left_anti"
+    sound = (
+        within_key_range(sales, faulty, "sale_id")
+        .join(withdrawn_dates, "batch_date", "left_anti")
+        .transform(join_groups, faulty.select("sale_id"), ["sale_id"], "left_semi")
     )
     restored = materialize(latest_per_key(sound, ["sale_id"], SALE_VERSION), "restored-sales")
     SALE_FACT.replace(warehouse, faulty, restored)

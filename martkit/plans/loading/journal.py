@@ -1,7 +1,6 @@
 """A load that can be stopped at any point and started again, with a journal of its runs."""
 
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,6 @@ from martkit.sources.tables import read_table
 MART, JOURNAL = "daily_sale_counts", "load_journal"
 
 
-class LoadStopped(RuntimeError):
-    """Raised by the restart drill to break a load off."""
-
-
 def run_journalled_load(
     spark: SparkSession,
     data_dir: str,
@@ -60,23 +55,5 @@ def run_journalled_load(
     return warehouse.read(JOURNAL)
 
 
-def etl_restart_after_stop(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stop_in_run: int = 2
-) -> DataFrame:
-    """Rehearse a failure: break a run off between fact and mart, restart, and return the journal.
-
-    The restart shares nothing with the first attempt but the warehouse folder.
-    """
-    location = open_warehouse(spark, warehouse_dir).location
-
-    def stop(run_no: int) -> None:
-        if run_no == stop_in_run:
-            raise LoadStopped(f"run {run_no} was stopped after writing its fact")
-
-    with suppress(LoadStopped):
-        run_journalled_load(spark, data_dir, location, after_fact=stop)
-    return run_journalled_load(spark, data_dir, location).drop("batches")
-
-
 def _row_count(rows: DataFrame) -> Column:
     return rows.select(F.count("*")).scalar()

@@ -6,61 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import period_start, start_of
-from martkit.plans.shop import CLOSED, table_path
+from martkit.plans.shop import CLOSED
 from martkit.sources.parquet import load_partitions, write_table
 from martkit.sources.tables import read_table
 
 BY_MONTH = ("order_month",)
+ARCHIVED = ("order_id", *BY_MONTH, "customer_id", "order_ts", "status", "amount", "note")
 
 
-def archive_orders(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    history_before: date = date(2024, 1, 1),
-    replays: int = 1,
-) -> DataFrame:
-    """Write the older orders as `order_archive`, append all others, and return the table.
-
-    The first step is done `replays` more times, as a scheduler's retry would; it overwrites, so
-    every order is still there once.
-    """
-    target = table_path(spark, output_dir, "order_archive")
-    orders = _with_month(spark, data_dir).select(
-        "order_id", "order_month", "customer_id", "order_ts", "status", "amount", "note"
-    )
-    is_history = F.col("order_ts") < start_of(history_before)
-    for _ in range(1 + replays):
-        write_table(orders.where(is_history), target, "overwrite", BY_MONTH)
-    return write_table(orders.where(~is_history | F.isnull("order_ts")), target, "append", BY_MONTH)
-
-
-def reload_order_months(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    reload_from: date = date(2024, 11, 1),
-    replays: int = 1,
-) -> DataFrame:
-    """Write all orders as `monthly_orders`, then reload the later months with closed orders only.
+def archive_history(spark: SparkSession, data_dir: str, target: str, before: date) -> DataFrame:
+    """Start the order archive at `target` afresh with the orders placed `before` a date."""
+    orders = _with_month(spark, data_dir).where(F.col("order_ts") < start_of(before))
+    return write_table(orders.select(*ARCHIVED), target, "overwrite", BY_MONTH)
+
+
+def archive_remainder(spark: SparkSession, data_dir: str, target: str, since: date) -> DataFrame:
+    """Append the orders placed `since` a date, and those without a time, to the archive."""
+    is_later = (F.col("order_ts") >= start_of(since)) | F.isnull("order_ts")
+    orders = _with_month(spark, data_dir).where(is_later)
+    return write_table(orders.select(*ARCHIVED), target, "append", BY_MONTH)
+
 
-    The reload replaces just the months it has rows for, and is done `replays` more times.
-    """
-    if reload_from.day != 1:
+def load_all_months(spark: SparkSession, data_dir: str, target: str, load_no: int = 1) -> DataFrame:
+    """Replace the table of order statuses and amounts at `target` with all orders."""
+    orders = _as_load(_with_month(spark, data_dir), load_no)
+    return write_table(orders, target, "overwrite", BY_MONTH)
+
+
+def reload_closed_months(
+    spark: SparkSession, data_dir: str, target: str, since: date, load_no: int
+) -> DataFrame:
+    """Replace the months `since` a date with their closed orders. Months without any are kept."""
+    if since.day != 1:
         raise ValueError("a reload replaces whole months, so it must start on the first of one")
-    target = table_path(spark, output_dir, "monthly_orders")
-    orders = _with_month(spark, data_dir)
-
-    def load(rows: DataFrame, load_no: int) -> DataFrame:
-        return rows.select(
-            "order_id", *BY_MONTH, "status", "amount", F.lit(load_no).alias("load_no")
-        )
-
-    stored = write_table(load(orders, 1), target, "overwrite", BY_MONTH)
-    batch = orders.where((F.col("order_ts") >= start_of(reload_from)) & (F.col("status") == CLOSED))
-    for _ in range(1 + replays):
-        stored = load_partitions(load(batch, 2), target, BY_MONTH)
-    return stored
+    is_reloaded = (F.col("order_ts") >= start_of(since)) & (F.col("status") == CLOSED)
+    batch = _with_month(spark, data_dir).where(is_reloaded)
+    return load_partitions(_as_load(batch, load_no), target, BY_MONTH)
+
+
+def _as_load(orders: DataFrame, load_no: int) -> DataFrame:
+    return orders.select("order_id", *BY_MONTH, "status", "amount", F.lit(load_no).alias("load_no"))
 
 
 def _with_month(spark: SparkSession, data_dir: str) -> DataFrame:

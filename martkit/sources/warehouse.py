@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martkit.session import empty_table
 from martkit.sources import filesystem
 from martkit.sources.parquet import partitioned_writer
 from martkit.sources.tables import SchemaError
@@ -63,7 +64,9 @@ class Warehouse:
         schema, folders = self._schema(table), self._folders(table)
         wanted = folders.keys() if parts is None else folders.keys() & set(parts)
         paths = [f"{self.location}/{folders[part]}" for part in sorted(wanted)]
-        return self.spark.read.schema(schema).parquet(*paths).where(F.lit(bool(paths)))
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def get(self, table: str) -> DataFrame | None:
         """The rows of `table`, or None before its first write."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.dates import hour_start
 from martkit.functions.money import or_zero
-from martkit.operators.joins import dimension_lookup
+from martkit.operators.joins import salted_lookup
 from martkit.operators.versions import latest_per_key
 from martkit.plans.ingestion.activity_files import ACTIVITY
 from martkit.plans.shop import categories_by_sku
@@ -15,6 +15,8 @@ from martkit.streaming.runner import load_available, read_increments
 
 RAW_LINES, HOURLY_MART = "raw_activity", "hourly_activity"
 MART_KEY = ("hour_start", "action", "category")
+# Should the products outgrow a broadcast, the lines of one sku are shared among this many tasks.
+SKU_SALTS = 64
 
 
 def ingest_new_files(
@@ -62,7 +64,7 @@ def stream_activity_mart(
     lines = read_increments(spark, source_dir, "landing_lines", files_per_batch).select("line_text")
     events = ACTIVITY.parse(lines, "line_text").where(F.isnull(CORRUPT_LINE))
     totals = (
-        dimension_lookup(events, categories_by_sku(products), "sku", ["category"])
+        salted_lookup(events, categories_by_sku(products), "sku", ["category"], SKU_SALTS)
         .withColumn("hour_start", hour_start("occurred_at"))
         .groupBy(*MART_KEY)
         .agg(F.count("*").alias("line_count"), or_zero(F.sum("quantity")).alias("quantity"))

@@ -3,7 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from martkit.session import empty_table
 from martkit.sources.files import file_stream
 from martkit.sources.tables import declared_schema
 from martkit.sources.warehouse import Warehouse
@@ -48,22 +50,27 @@ def load_available(
     spark = stream.sparkSession
     writer = (
         stream.writeStream.foreachBatch(handle)
-        .outputMode("update" if state_partitions else "append")
         .option("checkpointLocation", f"{warehouse_dir}/progress/{name}")
         .trigger(availableNow=True)
     )
-    # A stream copies the session's settings as it starts, and its state keeps that partitioning.
-    usual = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, state_partitions or usual)
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set(_PARTITIONS, usual)
+    query = _start_stateful(spark, writer, state_partitions) if state_partitions else writer.start()
     query.awaitTermination()
     warehouse = Warehouse(spark, warehouse_dir)
     if name not in warehouse.progress:
         # Nothing has ever arrived; readers should find empty tables rather than none.
-        load(warehouse, spark.createDataFrame([], stream.schema))
+        load(warehouse, empty_table(spark, stream.schema))
         warehouse.progress[name] = -1
         warehouse.publish()
     return warehouse
+
+
+def _start_stateful(
+    spark: SparkSession, writer: DataStreamWriter, partitions: int
+) -> StreamingQuery:
+    """A stream's state is partitioned by the session's setting at the moment that it starts."""
+    usual = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, partitions)
+    try:
+        return writer.outputMode("update").start()
+    finally:
+        spark.conf.set(_PARTITIONS, usual)

@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import dimension_lookup, join_groups, replace_groups, rows_with_keys
+from martkit.operators.joins import (
+    dimension_lookup,
+    join_groups,
+    replace_groups,
+    rows_with_keys,
+    salted_lookup,
+)
 from tests.comparing import plan_of, rows_of, settings, table
 
 # Nothing is small enough to broadcast, and a few kilobytes make a partition skewed.
@@ -27,6 +33,13 @@ def test_a_lookup_tells_missing_members_from_null_attributes(spark):
     ]
 
 
+def test_a_salted_lookup_equals_a_plain_one(spark):
+    fact = spark.range(200).selectExpr("id", "nullif(id % 4, 3) AS key")
+    members = table(spark, "key bigint, name string", [(0, "a"), (1, None)])
+    salted = salted_lookup(fact, members, "key", ["name"], salts=5)
+    assert rows_of(salted) == rows_of(dimension_lookup(fact, members, "key", ["name"]))
+
+
 def test_groups_match_on_nulls_column_by_column(spark):
     keys = [(None, None), (None, "a"), ("a", None)]
     rows = table(spark, "x string, y string", keys)

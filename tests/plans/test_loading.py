@@ -6,7 +6,7 @@ import pytest
 
 from martkit.operators.checks import QualityError
 from martkit.plans import loading
-from martkit.plans.loading import checked, corrections, daily, journal
+from martkit.plans.loading import checked, corrections, daily, drills, journal
 from martkit.plans.quality.feed_gates import FEED_GATE
 from martkit.plans.shop import BACKFILL, CATCH_UP, SALE_FACT, BatchRange
 from martkit.sources.warehouse import Warehouse
@@ -48,9 +48,9 @@ def test_overlapping_runs_change_nothing(spark, feed_dir, location):
 def test_readers_keep_the_last_complete_run_until_a_restart_finishes(spark, feed_dir, location):
     def stop_second(run_no):
         if run_no == 2:
-            raise journal.LoadStopped
+            raise drills.LoadStopped
 
-    with pytest.raises(journal.LoadStopped):
+    with pytest.raises(drills.LoadStopped):
         loading.run_journalled_load(spark, feed_dir, location, after_fact=stop_second)
     assert stored(spark, location, SALE_FACT.name, "record_id") == [(2,), (3,)]
     assert stored(spark, location, journal.MART) == [(NOV_1, 1), (NOV_20, 1)]
