@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.plans.rfm.metrics import FIGURES, log_figures, rfm_metrics
+from martkit.plans.rfm.metrics import FIGURES, rfm_metrics
 from martkit.plans.shop import YEAR_END, table_path
 from martkit.session import materialize
 from martkit.sources.parquet import write_table
@@ -43,7 +43,7 @@ def rfm_clusters(
 def learn_clusters(buyers: DataFrame, clusters: int) -> DataFrame:
     """One row per cluster: its centre, and the means and spreads that standardise the figures."""
     means, spreads = buyers.agg(
-        F.array(*map(F.avg, log_figures())), F.array(*map(F.stddev_pop, log_figures()))
+        F.array(*map(F.avg, _log_figures())), F.array(*map(F.stddev_pop, _log_figures()))
     ).first()
     centres = []
     if None not in means:
@@ -71,10 +71,15 @@ def assign_clusters(buyers: DataFrame, model: DataFrame) -> DataFrame:
     return buyers.withColumn("cluster", nearest.cast("int"))
 
 
+def _log_figures() -> list[Column]:
+    """ln(1 + x) of each figure, which keeps a few very large customers from ruling distances."""
+    return [F.log1p(F.col(name).cast("double")) for name in FIGURES]
+
+
 def _standardised(means: Point, spreads: Point) -> list[Column]:
     return [
         (figure - mean) / spread if spread > 1e-12 else F.lit(0.0)
-        for figure, mean, spread in zip(log_figures(), means, spreads)
+        for figure, mean, spread in zip(_log_figures(), means, spreads)
     ]
 
 

@@ -9,12 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.money import money_sum
-from martkit.plans.rfm.metrics import FIGURES, countable, log_figures
+from martkit.plans.rfm.metrics import FIGURES, countable
 from martkit.plans.shop import closed_orders, table_path
 from martkit.session import materialize
 from martkit.sources.parquet import write_table
 from martkit.sources.tables import read_table
 
+# The odds of a return fall steadily with time, until a buyer is simply gone. The limit also keeps
+# an order misdated by decades from flattening that slope.
+FEATURES = ("least(recency_days / 365, 2)", "log1p(order_count)", "log1p(total_spend)")
+
 # Stored weights are cut to this many places, beyond which they vary with the order of summing.
 _WEIGHT_PLACES = 6
 
@@ -45,11 +49,11 @@ def repeat_purchase_model(
 
 
 def learn_repeat_model(buyers: DataFrame) -> DataFrame:
-    """One row with the intercept and weights of a logistic regression on the log figures."""
-    intercept, weights = 0.0, [0.0] * len(FIGURES)
+    """One row with the intercept and weights of a logistic regression on `FEATURES`."""
+    intercept, weights = 0.0, [0.0] * len(FEATURES)
     if not buyers.isEmpty():
         examples = buyers.select(
-            array_to_vector(F.array(*log_figures())).alias("features"),
+            array_to_vector(F.array(*map(F.expr, FEATURES))).alias("features"),
             F.col("bought_again").cast("double").alias("label"),
         )
         fitted = LogisticRegression(regParam=0.001, tol=1e-5).fit(examples)
@@ -57,7 +61,7 @@ def learn_repeat_model(buyers: DataFrame) -> DataFrame:
         weights = fitted.coefficients.toArray().round(_WEIGHT_PLACES).tolist()
     return buyers.sparkSession.range(1).select(
         F.lit(intercept).alias("intercept"),
-        F.lit(list(FIGURES)).alias("figures"),
+        F.lit(list(FEATURES)).alias("features"),
         F.lit(weights).alias("weights"),
     )
 
@@ -65,7 +69,7 @@ def learn_repeat_model(buyers: DataFrame) -> DataFrame:
 def predict_repeat(buyers: DataFrame, model: DataFrame) -> DataFrame:
     """Add each buyer's `probability` under a stored model, without a shuffle."""
     stored = model.first()
-    terms = (figure * weight for figure, weight in zip(log_figures(), stored.weights))
+    terms = (F.expr(feature) * weight for feature, weight in zip(stored.features, stored.weights))
     return buyers.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(stored.intercept)))))
 
 

@@ -30,7 +30,8 @@ class LandingFolder:
     """A folder that senders deliver text files to.
 
     It holds either plain files or, for deliveries too large for one, a `file_name=<name>` folder
-    of pieces per file. Both read as rows of (file_name, modified_at, line).
+    of pieces per file. Both read as rows of (file_name, modified_at, line). Plain files whose names
+    start with `.` or `_` count as uploads in progress.
     """
 
     spark: SparkSession
@@ -54,7 +55,10 @@ class LandingFolder:
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         entries = filesystem.list_names(self.spark, self.path)
-        if any(entry.startswith("file_name=") for entry in entries):
+        in_pieces = {entry.startswith("file_name=") for entry in entries if entry[0] not in "._"}
+        if len(in_pieces) > 1:
+            raise ValueError(f"{self.path} mixes plain files with files delivered in pieces")
+        if any(in_pieces):
             schema, name = "value string, file_name string", F.col("file_name")
         else:
             # Spark gives the name percent-encoded, except that a plus sign stands for itself.

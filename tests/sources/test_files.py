@@ -1,5 +1,7 @@
 """Reading delivered files. All lines are made up, and many are broken on purpose."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -45,6 +47,10 @@ def test_files_delivered_in_pieces_read_like_plain_ones(spark, location):
     found = rows_of(LandingFolder(spark, location).read(), "file_name", "line")
     assert found == rows_of(lines.union(lines))
 
+    Path(location, "plain.csv").write_text("would be skipped")
+    with pytest.raises(ValueError, match="mixes plain files"):
+        LandingFolder(spark, location).read()
+
 
 @pytest.mark.parametrize("most_listed", [0, 10], ids=["joined", "listed"])
 def test_only_the_named_files_are_read(spark, tmp_path, monkeypatch, most_listed):
