@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField
 
 from martkit.functions import ColumnOrName, as_column
 from martkit.operators.joins import join_groups
@@ -94,9 +94,14 @@ def slice_groups(
     if not cuts:
         return SlicedGroups(rows.withColumn(SLICE, F.lit(0)), None, partition_by, order)
     is_hot = group.isin(sorted({hot for hot, _ in cuts}))
-    marked = rows.withColumns({"_key": key, "_hot": is_hot, SLICE: F.lit(0)})
-    sliced = _count_points_passed(marked, [point for _, point in cuts]).drop("_key")
-    return SlicedGroups(sliced.drop("_hot"), sliced.where("_hot").drop("_hot"), partition_by, order)
+    keyed = rows.withColumn("_key", key)
+    number = _points_passed(keyed.schema["_key"], [point for _, point in cuts])
+    return SlicedGroups(
+        keyed.withColumn(SLICE, F.when(is_hot, number).otherwise(0)).drop("_key"),
+        keyed.where(is_hot).withColumn(SLICE, number).drop("_key"),
+        partition_by,
+        order,
+    )
 
 
 def _cuts_in_hot_groups(keys: DataFrame) -> list[tuple[int, str]]:
@@ -122,15 +127,17 @@ def _cuts_in_hot_groups(keys: DataFrame) -> list[tuple[int, str]]:
     return [(group, point) for group, point in cuts if cuts_per_group[group] > 1]
 
 
-def _count_points_passed(rows: DataFrame, points: Sequence[str]) -> DataFrame:
-    """Set each hot row's slice to the number of sorted `points` at or before its key.
+def _points_passed(key_field: StructField, points: Sequence[str]) -> Column:
+    """How many of the sorted `points` are at or before the key, by binary search.
 
-    This is a binary search with one projection per step, which Spark compiles into a single loop.
+    The search is a fold rather than a chain of columns, which the optimizer would expand into an
+    expression of exponential size.
     """
-    layout = ArrayType(rows.schema["_key"].dataType)
+    key, layout = F.col(key_field.name), ArrayType(key_field.dataType)
     cuts = F.from_json(F.lit(f"[{','.join(points)}]"), layout, _WITH_MICROSECONDS)
-    for power in reversed(range(len(points).bit_length())):
-        further = F.col(SLICE) + 2**power
-        passed = F.col("_hot") & (F.get(cuts, further - 1) <= F.col("_key"))
-        rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-    return rows
+    steps = F.lit([2**power for power in reversed(range(len(points).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.when(key < cuts[0], 0).otherwise(F.aggregate(steps, F.lit(1), advance))

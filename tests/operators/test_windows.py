@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators import windows
 from martkit.operators.ranking import exact_quantiles, ntile_scores, window_rank
-from martkit.operators.slices import SLICE, entire, slice_groups, so_far
+from martkit.operators.slices import MAX_SLICES, SLICE, entire, slice_groups, so_far
 from tests.comparing import assert_rows, rows_of, table
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
@@ -108,3 +108,10 @@ def test_a_hot_group_is_cut_evenly_and_in_order_and_others_stay_whole(spark):
     assert max(size for size, _, _ in hot) < 30_000 / 8
     assert all(earlier[2] < later[1] for earlier, later in zip(hot, hot[1:]))
     assert {number for owner, number, *_ in slices if owner != -1} == {0}
+
+
+def test_the_plan_stays_workable_with_as_many_slices_as_a_cluster_would_use(spark, monkeypatch):
+    monkeypatch.setattr("martkit.operators.slices._SLICES_PER_PARTITION", MAX_SLICES)
+    rows = spark.range(3 * MAX_SLICES)
+    numbered = windows.window_columns(rows, [], ["id"], {"place": windows.row_number()})
+    assert numbered.where("place != id + 1").isEmpty()
