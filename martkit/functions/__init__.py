@@ -17,3 +17,8 @@ def as_column(value: ColumnOrName) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of `conditions`."""
     return reduce(lambda left, right: left & right, conditions)
+
+
+def computed_once(value: Column) -> Column:
+    """`value` as the one row of an explosion, so the optimizer can't copy it into its users."""
+    return F.explode(F.array(value))

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField
+from pyspark.sql.types import ArrayType
 
-from martkit.functions import ColumnOrName, as_column
+from martkit.functions import ColumnOrName, as_column, computed_once
 from martkit.operators.joins import join_groups
 
 SLICE = "_slice"
@@ -94,14 +94,9 @@ def slice_groups(
     if not cuts:
         return SlicedGroups(rows.withColumn(SLICE, F.lit(0)), None, partition_by, order)
     is_hot = group.isin(sorted({hot for hot, _ in cuts}))
-    keyed = rows.withColumn("_key", key)
-    number = _points_passed(keyed.schema["_key"], [point for _, point in cuts])
-    return SlicedGroups(
-        keyed.withColumn(SLICE, F.when(is_hot, number).otherwise(0)).drop("_key"),
-        keyed.where(is_hot).withColumn(SLICE, number).drop("_key"),
-        partition_by,
-        order,
-    )
+    marked = rows.withColumns({"_key": F.when(is_hot, key), "_hot": is_hot})
+    sliced = _count_points_passed(marked, [point for _, point in cuts]).drop("_key")
+    return SlicedGroups(sliced.drop("_hot"), sliced.where("_hot").drop("_hot"), partition_by, order)
 
 
 def _cuts_in_hot_groups(keys: DataFrame) -> list[tuple[int, str]]:
@@ -127,17 +122,17 @@ def _cuts_in_hot_groups(keys: DataFrame) -> list[tuple[int, str]]:
     return [(group, point) for group, point in cuts if cuts_per_group[group] > 1]
 
 
-def _points_passed(key_field: StructField, points: Sequence[str]) -> Column:
-    """How many of the sorted `points` are at or before the key, by binary search.
+def _count_points_passed(rows: DataFrame, points: Sequence[str]) -> DataFrame:
+    """Set each row's slice to the number of sorted `points` at or before its key, if it has one.
 
-    The search is a fold rather than a chain of columns, which the optimizer would expand into an
-    expression of exponential size.
+    This is a binary search in compiled code. Each step settles one more bit of that number by
+    comparing with the point in the middle of the range that is left.
     """
-    key, layout = F.col(key_field.name), ArrayType(key_field.dataType)
-    cuts = F.from_json(F.lit(f"[{','.join(points)}]"), layout, _WITH_MICROSECONDS)
-    steps = F.lit([2**power for power in reversed(range(len(points).bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    return F.when(key < cuts[0], 0).otherwise(F.aggregate(steps, F.lit(1), advance))
+    layout = ArrayType(rows.schema["_key"].dataType)
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for power in reversed(range(len(points).bit_length())):
+        middles = ",".join(points[2**power - 1 :: 2 ** (power + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), layout, _WITH_MICROSECONDS), SLICE)
+        bit = F.when(middle <= F.col("_key"), 1).otherwise(0)
+        rows = rows.withColumn(SLICE, computed_once(2 * F.col(SLICE) + bit))
+    return rows

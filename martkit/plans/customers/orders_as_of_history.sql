@@ -1,9 +1,11 @@
-WITH in_force AS (
+WITH changes AS (
+    SELECT * FROM shopper_updates
+    WHERE op IN ('I', 'U', 'D')
+    QUALIFY row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY update_id DESC) = 1
+), in_force AS (
     SELECT o.order_id, o.customer_id, o.order_ts, u.update_id, u.op, u.segment, u.city_id
     FROM shop_orders o
-    LEFT JOIN (SELECT * FROM shopper_updates WHERE op IN ('I', 'U', 'D')) u
-           ON u.customer_id = o.customer_id AND u.changed_at <= o.order_ts
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, update_id DESC) = 1
+    ASOF LEFT JOIN changes u ON u.customer_id = o.customer_id AND o.order_ts >= u.changed_at
 )
 SELECT order_id, update_id,
        CASE WHEN op = 'D' THEN 'deleted'

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from martkit.functions import computed_once
 from martkit.functions.text import matches_whole
 from martkit.sources import filesystem
 
@@ -106,7 +107,7 @@ class CsvLayout:
         others = [name for name in lines.columns if name != line_column]
         if not keep_skipped:
             lines = lines.where(line.isNotNull())
-        split = lines.withColumn("_texts", _computed_once(_split_csv(line)))
+        split = lines.withColumn("_texts", computed_once(_split_csv(line)))
         values, good = {}, F.size("_texts") == len(self.fields)
         for position, field in enumerate(self.fields):
             text = _unquoted(F.get("_texts", position))
@@ -115,7 +116,7 @@ class CsvLayout:
                 good &= F.isnotnull(field.name)
             elif field.parse:
                 good &= F.isnotnull(field.name) | text.isNull()
-        record = _computed_once(F.when(good, F.struct(*values)))
+        record = computed_once(F.when(good, F.struct(*values)))
         typed = split.withColumns(values).withColumn("_record", record)
         corrupt = F.when(F.isnull("_record"), line)
         return typed.select(*others, "_record.*", corrupt.alias(CORRUPT_LINE))
@@ -167,8 +168,3 @@ def _unquoted(field: Column) -> Column:
     """A field's text; null if there is none."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-
-def _computed_once(value: Column) -> Column:
-    """`value` as the one row of an explosion, so later filters can't each inline and repeat it."""
-    return F.explode(F.array(value))
