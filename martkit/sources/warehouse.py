@@ -50,6 +50,7 @@ class Warehouse:
         release = json.loads(filesystem.read_text(spark, newest)) if numbers else {}
         self._tables: dict[str, dict] = release.get("tables", {})
         self.progress: dict[str, int] = release.get("progress", {})
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def has(self, table: str) -> bool:
         """Whether `table` was ever written."""
@@ -63,10 +64,13 @@ class Warehouse:
         """The rows of `table`, or of some of its parts. Later writes don't affect the result."""
         schema, folders = self._schema(table), self._folders(table)
         wanted = folders.keys() if parts is None else folders.keys() & set(parts)
-        paths = [f"{self.location}/{folders[part]}" for part in sorted(wanted)]
+        paths = tuple(f"{self.location}/{folders[part]}" for part in sorted(wanted))
         if not paths:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # Written folders never change, so their files need to be listed only once.
+        if paths not in self._opened:
+            self._opened[paths] = self.spark.read.schema(schema).parquet(*paths)
+        return self._opened[paths]
 
     def get(self, table: str) -> DataFrame | None:
         """The rows of `table`, or None before its first write."""

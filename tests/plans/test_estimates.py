@@ -1,8 +1,9 @@
 """Jobs that estimate or learn, against exact figures and held-out outcomes."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 from math import floor
 
@@ -13,6 +14,7 @@ from martkit.plans import marts, quality, rfm
 from martkit.plans.rfm.clusters import assign_clusters
 from martkit.plans.rfm.metrics import FIGURES
 from martkit.plans.rfm.repeat_purchase import predict_repeat
+from martkit.sources.tables import read_table
 from tests.awkward_shop import AwkwardShop
 from tests.comparing import assert_rows, rows_of, run_sql
 
@@ -25,6 +27,27 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def lapsing_dir(shop):
+    """Made-up buyers who order at their own pace until they lapse, among some odd orders."""
+    draw = random.Random(5)
+    times = []
+    for customer_id in range(1500):
+        day, pace = draw.uniform(0, 600), draw.uniform(20, 120)
+        lapse = min(730, day + draw.expovariate(1 / 400))
+        while day < lapse:
+            times.append((customer_id, datetime(2023, 1, 1) + timedelta(days=day)))
+            day += draw.expovariate(1 / pace)
+    times += [(1500, datetime(1970, 1, 1)), (1500, datetime(2024, 8, 1)), (1, None), (None, None)]
+    times += [(0, time) for _, time in times[::2]]
+    amounts = [0, -1, None, *range(5, 200)]
+    orders = [
+        {"customer_id": buyer, "order_ts": time, "status": "closed", "amount": draw.choice(amounts)}
+        for buyer, time in times
+    ]
+    return shop(shoppers=[{"customer_id": n} for n in range(1501)], shop_orders=orders)
+
+
 def exact(sql, data_dir):
     return run_sql(sql, data_dir)[1]
 
@@ -134,16 +157,17 @@ def test_clusters_are_tight_ordered_and_reusable(spark, data_dir, location):
     assert rows_of(assign_clusters(clustered.drop("cluster"), model)) == rows_of(clustered)
 
 
-def test_the_repeat_model_holds_up_on_the_next_quarter(spark, larger_dir, location):
+@pytest.mark.parametrize("data_dir", ["larger_dir", "lapsing_dir"], indirect=True)
+def test_the_repeat_model_holds_up_on_the_next_quarter(spark, data_dir, location):
     def buyers(cutoff, end):
         sql = f"""
             SELECT customer_id, DATE '{cutoff}' - max(day) FILTER (known), count(*) FILTER (known),
                    sum(amount) FILTER (known), bool_or(NOT known AND day <= '{end}')
             FROM (SELECT *, order_ts::DATE AS day, day <= '{cutoff}' AS known FROM {QUALIFYING})
             GROUP BY ALL HAVING bool_or(known)"""
-        return exact(sql, larger_dir)
+        return exact(sql, data_dir)
 
-    scored = rfm.repeat_purchase_model(spark, larger_dir, location)
+    scored = rfm.repeat_purchase_model(spark, data_dir, location)
     assert_rows(scored.drop("probability"), buyers("2024-09-30", "2024-12-31"))
     days, chances, outcomes = zip(*rows_of(scored, "recency_days", "probability", "bought_again"))
     areas = area_under_roc(chances, outcomes), area_under_roc(np.negative(days), outcomes)
@@ -182,6 +206,18 @@ def test_rules_of_every_kind_are_suggested_for_the_feed(spark, larger_dir):
     assert ("sale_id", "range") not in conditions
 
 
+def test_suggested_rules_count_what_their_conditions_find(spark, awkward_dir):
+    feed = read_table(spark, awkward_dir, "sale_feed")
+    rules = quality.suggest_quality_rules(spark, awkward_dir).collect()
+    is_past = "batch_date < DATE '2024-12-01'"
+    outcomes = feed.selectExpr(is_past, *[rule.condition for rule in rules]).collect()
+    assert rules
+    for place, rule in enumerate(rules, start=1):
+        broken = Counter(row[0] for row in outcomes if row[place] is False)
+        assert (rule.past_violations, rule.trial_violations) == (broken[True], broken[False])
+        assert rule.past_rows + rule.trial_rows == len(outcomes)
+
+
 @pytest.mark.parametrize(
     "job",
     [
