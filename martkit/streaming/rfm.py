@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.facts import StoredFact
+from martkit.functions.money import money_sum
+from martkit.operators.facts import FactChanges, StoredFact
 from martkit.operators.joins import join_groups, rows_with_keys
 from martkit.operators.rfm import buyer_totals
 from martkit.operators.versions import latest_per_key
@@ -26,11 +27,7 @@ def stream_rfm_metrics(
     warehouse_dir: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the last order date, count and spend of each customer's currently closed orders.
-
-    An order can leave `closed` again, and a latest date can't be subtracted from. So the customers
-    whose closed orders changed are computed anew from the stored order states.
-    """
+    """Keep the last order date, count and spend of each customer's currently closed orders."""
     entries = read_increments(spark, source_dir, "order_status_log", files_per_batch).select(
         "order_id", *STATUS_VERSION, (F.col("status") == CLOSED).alias("closed")
     )
@@ -40,13 +37,30 @@ def stream_rfm_metrics(
         states = latest_per_key(batch, ["order_id"], STATUS_VERSION).join(known, "order_id")
         changes = ORDER_STATES.upsert(warehouse, materialize(states, "order-states"))
         closed = warehouse.read(ORDER_STATES.name).where("closed")
-        if not warehouse.has(METRICS):
-            warehouse.write(METRICS, buyer_totals(closed))
-            return
-        key = ["customer_id"]
-        affected = changes.before.unionByName(changes.after).where("closed").select(*key).distinct()
-        fresh = buyer_totals(join_groups(closed, affected, key, "left_semi"))
-        carried = join_groups(warehouse.read(METRICS), affected, key, "left_anti")
-        warehouse.write(METRICS, fresh.unionByName(carried))
+        metrics = warehouse.get(METRICS)
+        updated = buyer_totals(closed) if metrics is None else _updated(metrics, changes, closed)
+        warehouse.write(METRICS, updated)
 
     return load_available(entries, warehouse_dir, METRICS, update).read(METRICS)
+
+
+def _updated(metrics: DataFrame, changes: FactChanges, all_closed: DataFrame) -> DataFrame:
+    """Add the newly closed orders to their customers' metrics.
+
+    A latest date can't be subtracted from, so the few customers with an order that has left
+    `closed` are computed anew. Only then are the stored orders read.
+    """
+    was, now = changes.before.where("closed"), changes.after.where("closed")
+    reopened = was.join(now, "order_id", "left_anti").select("customer_id").distinct()
+    reopened = materialize(reopened, "reopened-customers")
+    grown = (
+        metrics.unionByName(buyer_totals(now.join(was, "order_id", "left_anti")))
+        .groupBy("customer_id")
+        .agg(
+            F.max("last_order_date").alias("last_order_date"),
+            F.sum("order_count").alias("order_count"),
+            money_sum("total_spend").alias("total_spend"),
+        )
+    )
+    recomputed = buyer_totals(join_groups(all_closed, reopened, ["customer_id"], "left_semi"))
+    return grown.join(reopened, "customer_id", "left_anti").unionByName(recomputed)
