@@ -5,6 +5,7 @@ A job's options are its function's parameters, and its help is the function's do
 
 import argparse
 import inspect
+import logging
 import sys
 import types
 import typing
@@ -42,6 +43,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one job. The exit status is 1 if a blocking quality check failed."""
     options = vars(_parser().parse_args(argv))
     name, save, strict = options.pop("job"), options.pop("save"), options.pop("strict")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("martkit").setLevel(logging.INFO)
     spark = spark or build_session(f"martkit {name}")
     try:
         result = _run(JOBS[name], spark, options)

@@ -1,5 +1,6 @@
 """A stored fact table that takes upserts without being rewritten whole."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from martkit.operators.versions import latest_per_key
 from martkit.session import materialize
 from martkit.sources.warehouse import Warehouse, part_names
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FactChanges:
@@ -86,6 +89,7 @@ class StoredFact:
         parts = part_names(times, period)
         old, keys = warehouse.read(self.name, parts), leaving.select(self.key)
         if parts:
+            _log.info("rewriting %s: %s", self.name, ", ".join(parts))
             rows = added.unionByName(old.join(keys, self.key, "left_anti"))
             warehouse.write_parts(self.name, rows.select(*old.columns), period, replacing=parts)
         return FactChanges(old.join(keys, self.key, "left_semi"), added, times, parts)

@@ -1,5 +1,6 @@
 """Letting daily batches into a table only after they have passed their checks."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from martkit.operators.checks import TableCheck, blocking, quality_report
 from martkit.sources.warehouse import Warehouse, part_name, part_names
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Gate:
@@ -31,14 +34,17 @@ class Gate:
         """
         staging, batch = f"{self.target}_incoming", F.col(self.batch_column)
         warehouse.write_parts(staging, rows, batch)
+        arrived = warehouse.parts(staging)
         report = quality_report(warehouse.read(staging), checks, by=[self.batch_column])
         if warehouse.has(self.log):
-            checked_again = part_name(batch).isin(warehouse.parts(staging))
+            checked_again = part_name(batch).isin(arrived)
             report = report.unionByName(warehouse.read(self.log).where(~checked_again))
         log = warehouse.write(self.log, report)
-        blocked = set(part_names(log.where(blocking()), batch))
-        passed = [part for part in warehouse.parts(staging) if part not in blocked]
+        failing = set(part_names(log.where(blocking()), batch))
+        passed, blocked = sorted(set(arrived) - failing), sorted(set(arrived) & failing)
         warehouse.drop_parts(self.quarantine, passed)
         warehouse.move_parts(staging, self.target, passed)
-        warehouse.move_parts(staging, self.quarantine, warehouse.parts(staging))
+        warehouse.move_parts(staging, self.quarantine, blocked)
+        if blocked:
+            _log.warning("batches kept out of %s: %s", self.target, ", ".join(blocked))
         return passed

@@ -49,7 +49,7 @@ Transport = Callable[[Mapping, int], Response | None]
 class HttpTransport:
     """GET over the network, waiting twice as long before each further attempt."""
 
-    headers: Mapping[str, str] = field(default_factory=dict)
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 30.0
     backoff_seconds: float = 1.0
 

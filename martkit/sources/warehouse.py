@@ -11,6 +11,7 @@ One job at a time may write to a location. Nothing is ever deleted here.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable
 
@@ -24,6 +25,7 @@ from martkit.sources.parquet import partitioned_writer
 from martkit.sources.tables import SchemaError
 
 _PART = "_part"
+_log = logging.getLogger(__name__)
 
 
 def part_name(label: Column) -> Column:
@@ -126,6 +128,7 @@ class Warehouse:
         draft = f"{self.location}/releases/{uuid.uuid4().hex}.draft"
         filesystem.create_text(self.spark, self._release_path(self.release_no + 1), release, draft)
         self.release_no += 1
+        _log.info("published release %d of %s", self.release_no, self.location)
 
     def folders_in_use(self) -> list[str]:
         """The data folders that this release reads, which a retention policy must spare."""
