@@ -29,13 +29,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     # Kept apart from the text bounds, which would turn this hash aggregation into a sort.
     distinct = _per_column(rows, lambda name: [F.count_distinct(name).alias("distinct_count")])
-    return (
-        _per_column(rows, figures)
-        .join(distinct, "column_name")
-        .select(
-            "column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value"
-        )
-    )
+    counts = ("row_count", "null_count", "distinct_count")
+    profile = _per_column(rows, figures).join(distinct, "column_name")
+    return profile.select("column_name", *counts, "min_value", "max_value")
 
 
 def approx_profile_columns(rows: DataFrame) -> DataFrame:

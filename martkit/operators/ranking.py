@@ -153,41 +153,47 @@ def ntile_scores(
     """
     if buckets < 1:
         raise ValueError("there must be at least one bucket")
-
-    def bucket_ends(size: Column) -> Column:
-        spare = size % buckets
-        least = F.call_function("div", size, F.lit(buckets))
-        return F.array(*[least * n + F.least(spare, F.lit(n)) for n in range(1, buckets + 1)])
-
-    def only(score: str) -> Column:
-        values = [
-            F.when(F.lit(name == score), F.col(by)).alias(name) for name, by in scores.items()
-        ]
-        return F.struct(F.lit(score).alias("_score"), *values)
-
-    def ends_of(score: str) -> Column:
-        end = F.when(F.col("_score") == score, sort_key([score, tie_break]))
-        return F.sort_array(F.collect_list(end)).alias(score)
-
-    stacked = rows.select(*partition_by, tie_break, F.inline(F.array(*map(only, scores))))
-    end_rows = rows_at(stacked, [*partition_by, "_score"], [*scores, tie_break], bucket_ends)
-    ends = end_rows.groupBy(*partition_by).agg(F.struct(*map(ends_of, scores)).alias("_ends"))
-    ends = materialize(ends, "bucket-ends")
+    ends = materialize(_bucket_ends(rows, scores, tie_break, buckets, partition_by), "bucket-ends")
     if partition_by:
         frame = join_groups(rows, ends, partition_by)
     else:
         frame = rows.withColumn("_ends", ends.scalar())
 
     def bucket(name: str, column: str) -> Column:
-        key = sort_key([column, tie_break])
-        passed = [
-            F.when(F.get(F.col("_ends")[name], n - 2) < key, n) for n in range(buckets, 1, -1)
-        ]
-        return F.coalesce(*passed, F.lit(1)).alias(name)
+        key, own_ends = sort_key([column, tie_break]), F.col("_ends")[name]
+        beyond = [F.when(key > F.get(own_ends, n - 2), n) for n in range(buckets, 1, -1)]
+        return F.coalesce(*beyond, F.lit(1)).alias(name)
 
     return frame.select(*rows.columns, *[bucket(name, column) for name, column in scores.items()])
 
 
+def _bucket_ends(
+    rows: DataFrame,
+    scores: Mapping[str, str],
+    tie_break: str,
+    buckets: int,
+    partition_by: Sequence[str],
+) -> DataFrame:
+    """One row per group, whose `_ends` holds for each score the last sort key of every bucket."""
+
+    def last_places(size: Column) -> Column:
+        least, spare = F.call_function("div", size, F.lit(buckets)), size % buckets
+        return F.array(*[least * n + F.least(spare, F.lit(n)) for n in range(1, buckets + 1)])
+
+    def row_for(score: str) -> Column:
+        own = [F.when(F.lit(name == score), F.col(by)).alias(name) for name, by in scores.items()]
+        return F.struct(F.lit(score).alias("_score"), *own)
+
+    def ends_of(score: str) -> Column:
+        end = F.when(F.col("_score") == score, sort_key([score, tie_break]))
+        return F.sort_array(F.collect_list(end)).alias(score)
+
+    # Each score becomes a group of its own, in which the other scores' columns are null.
+    stacked = rows.select(*partition_by, tie_break, F.inline(F.array(*map(row_for, scores))))
+    end_rows = rows_at(stacked, [*partition_by, "_score"], [*scores, tie_break], last_places)
+    return end_rows.groupBy(*partition_by).agg(F.struct(*map(ends_of, scores)).alias("_ends"))
+
+
 def exact_quantiles(
     rows: DataFrame, by: Sequence[str], column: str, quantiles: Mapping[str, Fraction]
 ) -> DataFrame:

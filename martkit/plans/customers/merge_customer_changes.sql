@@ -1,7 +1,8 @@
 WITH deciding AS (
     SELECT * FROM shopper_updates
     WHERE op IN ('I', 'U', 'D')
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) = 1
 )
 SELECT customer_id, login, deciding.segment, deciding.city_id, update_id
 FROM deciding LEFT JOIN shoppers USING (customer_id)

@@ -19,7 +19,8 @@ SELECT url, coalesce(record_no, 0)::INT AS record_no, attempts, http_status,
             WHEN json_type(records) IS DISTINCT FROM 'ARRAY' THEN 'bad_payload' END AS error,
        if(json_type(r, '$.sku') = 'VARCHAR', r ->> '$.sku', NULL) AS sku,
        if(json_type(r, '$.city') = 'VARCHAR', r ->> '$.city', NULL) AS city,
-       TRY_CAST(if(json_type(r, '$.units') LIKE '%BIGINT', r ->> '$.units', NULL) AS BIGINT) AS units,
+       TRY_CAST(if(json_type(r, '$.units') LIKE '%BIGINT', r ->> '$.units', NULL) AS BIGINT)
+           AS units,
        TRY_CAST(if(json_type(r, '$.amount_cents') LIKE '%BIGINT', r ->> '$.amount_cents', NULL)
                 AS BIGINT) AS amount_cents
 FROM answers LEFT JOIN elements USING (url)

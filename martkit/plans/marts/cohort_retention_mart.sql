@@ -1,5 +1,6 @@
 WITH taken AS (
-    SELECT *, date_trunc('month', min(order_ts) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    SELECT *,
+           date_trunc('month', min(order_ts) OVER (PARTITION BY customer_id))::DATE AS cohort_month
     FROM shop_orders
     WHERE status = 'closed' AND customer_id IS NOT NULL AND order_ts < '2025-01-01'
 ), cohorts AS (

@@ -13,8 +13,8 @@ WITH newest AS (
 ), classed AS (
     SELECT *,
            CASE WHEN refund THEN 'refund'
-                WHEN week_start = min(week_start) FILTER (NOT refund) OVER (PARTITION BY customer_id)
-                    THEN 'new'
+                WHEN week_start = min(week_start) FILTER (NOT refund)
+                                  OVER (PARTITION BY customer_id) THEN 'new'
                 ELSE 'returning' END AS kind
     FROM sales
 )

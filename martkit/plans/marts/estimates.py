@@ -69,7 +69,6 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     sketch = F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("bigint"), QUANTILE_SKETCH_SIZE)
     measures = {"order_count": F.count("*")}
     for name, share in AMOUNT_QUANTILES.items():
-        measures[name] = from_cents(F.kll_sketch_get_quantile_bigint(sketch, F.lit(share))).cast(
-            MONEY
-        )
+        cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit(share))
+        measures[name] = from_cents(cents).cast(MONEY)
     return period_mart(orders, MartSpec("order_ts", "month", "order_month", ["channel"], measures))

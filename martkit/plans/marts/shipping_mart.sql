@@ -1,6 +1,7 @@
 WITH shipments AS (
     SELECT shipment_id, seller_id, planned_ts,
-           round(amount::DECIMAL(28, 2) * (transfer_rate + country_rate), 2)::DECIMAL(28, 2) AS charge,
+           round(amount::DECIMAL(28, 2) * (transfer_rate + country_rate), 2)::DECIMAL(28, 2)
+               AS charge,
            min(state_ts) FILTER (state = 'booked') OVER shipment AS booked_ts,
            min(state_ts) FILTER (state = 'delivered') OVER shipment AS delivered_ts,
            count(*) FILTER (state = 'returned') OVER shipment > 0 AS was_returned

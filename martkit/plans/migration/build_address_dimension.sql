@@ -3,5 +3,6 @@ WITH addresses AS (
     FROM legacy_shipping
     GROUP BY country, address
 )
-SELECT row_number() OVER (ORDER BY load_no, country NULLS FIRST, address NULLS FIRST) AS address_id, *
+SELECT row_number() OVER (ORDER BY load_no, country NULLS FIRST, address NULLS FIRST) AS address_id,
+       country, address, load_no
 FROM addresses

@@ -7,8 +7,8 @@ WITH newest AS (
            count(*) OVER (PARTITION BY shipment_id) AS history_rows,
            if(regexp_full_match(transfer, '[a-z]+:[a-z]+'), split(transfer, ':'), NULL)
                AS transfer_parts,
-           if(regexp_full_match(agreement, 'AG-[0-9]+:[0-9]\.[0-9]{1,4}'), split(agreement, ':'), NULL)
-               AS agreement_parts
+           if(regexp_full_match(agreement, 'AG-[0-9]+:[0-9]\.[0-9]{1,4}'),
+              split(agreement, ':'), NULL) AS agreement_parts
     FROM legacy_shipping
     QUALIFY row_number() OVER (
         PARTITION BY shipment_id ORDER BY state_ts DESC NULLS LAST, row_id DESC) = 1

@@ -2,7 +2,8 @@ WITH outcomes(check_name, severity, row_count, violations) AS (
     SELECT 'amount_positive', 'error', count(*), count(*) FILTER (amount <= 0) FROM legacy_shipping
     UNION ALL
     SELECT 'state_known', 'error', count(*),
-           count(*) FILTER (state NOT IN ('booked', 'packed', 'in_transit', 'delivered', 'returned'))
+           count(*) FILTER (
+               state NOT IN ('booked', 'packed', 'in_transit', 'delivered', 'returned'))
     FROM legacy_shipping
     UNION ALL
     SELECT 'rates_below_amount', 'error', count(*),

@@ -8,7 +8,8 @@ WITH names(name) AS (
     FROM cells a JOIN cells b USING (row_id)
     GROUP BY a.name, b.name, a.cell, b.cell
 ), per_value AS (
-    SELECT determinant, dependent, count(*) AS partners, sum(row_count) - max(row_count) AS violating
+    SELECT determinant, dependent, count(*) AS partners,
+           sum(row_count) - max(row_count) AS violating
     FROM combinations
     GROUP BY determinant, dependent, cell
 )

@@ -2,7 +2,8 @@ WITH records AS (
     SELECT *, count(*) AS copies FROM sale_feed GROUP BY ALL
 ), judged AS (
     SELECT record_id, batch_date, amount, copies,
-           coalesce(regexp_full_match(amount, ' *-?[0-9]{1,12}(\.[0-9]{1,2})? *'), false) AS readable,
+           coalesce(regexp_full_match(amount, ' *-?[0-9]{1,12}(\.[0-9]{1,2})? *'), false)
+               AS readable,
            list_filter([
                if(sale_id IS NULL, 'no_sale_id', NULL),
                if(sold_at IS NULL, 'no_time', NULL),

@@ -9,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martkit.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -60,11 +62,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and continue from a Parquet copy in the shared folder.
 
     The copy survives the loss of any executor, lets later steps read single columns, and gives
-    Spark a true size to choose join strategies by.
+    Spark a true size to choose join strategies by. It lasts as long as the application.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    filesystem.discard_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -37,3 +37,9 @@ def create_text(spark: SparkSession, path: str, text: str, draft_path: str) -> N
     _, final = _locate(spark, path)
     if system.exists(final) or not system.rename(draft, final):
         raise FileExistsError(path)
+
+
+def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just created removed when the application ends."""
+    system, located = _locate(spark, own_folder)
+    system.deleteOnExit(located)

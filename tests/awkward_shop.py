@@ -52,8 +52,21 @@ BATCH_DATES = [
 ]
 MONEY = [Decimal(text) for text in ("0.00", "0.01", "-5.50", "10.00", "10.05", "99999999999.99")]
 AMOUNT_TEXTS = [
-    *("", " ", "12,50", "1 234,5", "1.005", "1e3", "5.", ".5", "+5", "NaN", "１２", "7\n", "\t7"),
-    *("1234567890123", None),
+    "",
+    " ",
+    "12,50",
+    "1 234,5",
+    "1.005",
+    "1e3",
+    "5.",
+    ".5",
+    "+5",
+    "NaN",
+    "１２",
+    "7\n",
+    "\t7",
+    "1234567890123",
+    None,
 ]
 READABLE_AMOUNTS = ["15", " 30.00 ", "59.99", "200", "-0.00", "-3.5", "007", "999999999999.99"]
 LABELS = ["a", "A", " a", "", "é", "я", "\N{GRINNING FACE}", "\N{REPLACEMENT CHARACTER}", None]
@@ -136,8 +149,22 @@ class AwkwardShop:
 
     def shoppers(self):
         names = [
-            *("Ann Lee", " ann lee ", "ANN LEE", "Ann Le", "Anna Lee", "Ann Lea", "nAn Lee", "Яна"),
-            *("ЯНА", "Яня", "a", "b", "a\N{GRINNING FACE}", "", "  ", None),
+            "Ann Lee",
+            " ann lee ",
+            "ANN LEE",
+            "Ann Le",
+            "Anna Lee",
+            "Ann Lea",
+            "nAn Lee",
+            "Яна",
+            "ЯНА",
+            "Яня",
+            "a",
+            "b",
+            "a\N{GRINNING FACE}",
+            "",
+            "  ",
+            None,
             f"\tAnn{NO_BREAK_SPACE} \r\nLee\n",
         ]
         for customer_id in range(1, 121):
@@ -147,12 +174,23 @@ class AwkwardShop:
                 "login": f"login{customer_id // 2}",
                 "full_name": self.one_of(*names),
                 "email": self.one_of(
-                    *(f"{mail}@shop.test", f" {mail.upper()}@SHOP.test ", f"{mail}@shop.test\n"),
-                    *(f"{mail}@shop", "n/a", "", None),
+                    f"{mail}@shop.test",
+                    f" {mail.upper()}@SHOP.test ",
+                    f"{mail}@shop.test\n",
+                    f"{mail}@shop",
+                    "n/a",
+                    "",
+                    None,
                 ),
                 "phone": self.one_of(
-                    *(f"+99900000000{digits}", f"999 (000) 000-00-{digits}", "0" * 13, "１２3"),
-                    *(f"+99900000000{digits}\n", f"+999000000000{digits}", "", None),
+                    f"+99900000000{digits}",
+                    f"999 (000) 000-00-{digits}",
+                    "0" * 13,
+                    "１２3",
+                    f"+99900000000{digits}\n",
+                    f"+999000000000{digits}",
+                    "",
+                    None,
                 ),
                 "birth_date": self.one_of(date(1970, 1, 1), date(1990, 2, 3), None),
                 "city_id": self.key(8),
@@ -215,8 +253,12 @@ class AwkwardShop:
 
     def legacy_shipping(self):
         addresses = [
-            *("012345, Aberg, Long road 7", "012345, Ярск, 5th road 007, apt 2147483648", "", None),
-            *("012345, Aberg, Long road 99999999999, apt 3", "012345, Aberg, Long road 7\n"),
+            "012345, Aberg, Long road 7",
+            "012345, Ярск, 5th road 007, apt 2147483648",
+            "",
+            None,
+            "012345, Aberg, Long road 99999999999, apt 3",
+            "012345, Aberg, Long road 7\n",
         ]
         for row_id in range(400):
             yield {
@@ -256,8 +298,15 @@ class AwkwardShop:
                 "quantity": self.one_of("1", " -2 ", "1.0", "1234567890", "two", "", None),
                 "amount": self.one_of(*(AMOUNT_TEXTS if is_unreadable else READABLE_AMOUNTS)),
                 "delivery_date": self.one_of(
-                    *("2024-02-29", " 0001-01-01 ", "1582-10-10", "0000-01-01", "2023-02-29"),
-                    *("2024-1-5", "2024-01-05 10:00", " ", None),
+                    "2024-02-29",
+                    " 0001-01-01 ",
+                    "1582-10-10",
+                    "0000-01-01",
+                    "2023-02-29",
+                    "2024-1-5",
+                    "2024-01-05 10:00",
+                    " ",
+                    None,
                 ),
                 "status": self.one_of("shipped", "shipped", "refunded", "Refunded", "", None),
             }
@@ -291,15 +340,17 @@ class AwkwardShop:
                 "http_status": self.one_of(200, 200, 200, 204, 503, None),
                 "body": self.one_of(
                     *[page()] * 12,
-                    *(f" {page()}\n", page()[:-1], page() + "]", page() + ",1", f"[{page()}]"),
-                    *(
-                        '{"records":{}}',
-                        '{"records":"[1]"}',
-                        '{"records":null}',
-                        "<html>",
-                        "",
-                        None,
-                    ),
+                    f" {page()}\n",
+                    page()[:-1],
+                    page() + "]",
+                    page() + ",1",
+                    f"[{page()}]",
+                    '{"records":{}}',
+                    '{"records":"[1]"}',
+                    '{"records":null}',
+                    "<html>",
+                    "",
+                    None,
                 ),
             }
 
@@ -315,22 +366,26 @@ class AwkwardShop:
     def landing_lines(self):
         time = "2024-03-10 02:30:00"
         good = [
-            *(
-                f"{time},u,view,A-1,,",
-                f'"{time}","u","buy","7","007",""',
-                f"{time}, u ,,a-1,1, я\r",
-            ),
-            *(f'{time},u,search,,,"a,""b"","', f'{time},u,search,,,"' + 'x""' * 4000 + '"'),
+            f"{time},u,view,A-1,,",
+            f'"{time}","u","buy","7","007",""',
+            f"{time}, u ,,a-1,1, я\r",
+            f'{time},u,search,,,"a,""b"","',
+            f'{time},u,search,,,"' + 'x""' * 4000 + '"',
         ]
         bad = [
-            *(
-                f"{time},u,view,,",
-                f"{time},u,view,,,,",
-                f'{time},u,view,,,"open',
-                f'{time},u,v,,,a"b',
-            ),
-            *(f'{time},u,v,,,"a"b', f"{time},u,v,,-1,", f"{time},u,v,, 1,", f" {time},u,v,,,", " "),
-            *("2024-02-30 10:00:00,u,v,,,", "2024-03-10 24:00:00,u,v,,,", ",u,v,,,", "occurred_at"),
+            f"{time},u,view,,",
+            f"{time},u,view,,,,",
+            f'{time},u,view,,,"open',
+            f'{time},u,v,,,a"b',
+            f'{time},u,v,,,"a"b',
+            f"{time},u,v,,-1,",
+            f"{time},u,v,, 1,",
+            f" {time},u,v,,,",
+            " ",
+            "2024-02-30 10:00:00,u,v,,,",
+            "2024-03-10 24:00:00,u,v,,,",
+            ",u,v,,,",
+            "occurred_at",
         ]
         contents = {
             "good.csv": good * 18 + bad[:10] + ["", HEADER],
@@ -344,10 +399,8 @@ class AwkwardShop:
         lines = [(name, line) for name, content in contents.items() for line in content]
         for line_id, (name, line) in enumerate(lines):
             offset = self.one_of(-1, -1, -1, -1, -1, 0, 1)
-            arrived_at = datetime(2024, 12, 16) + timedelta(microseconds=offset)
-            yield {
-                "line_id": line_id, "file_name": name, "arrived_at": arrived_at, "line_text": line
-            }
+            arrival = datetime(2024, 12, 16) + timedelta(microseconds=offset)
+            yield {"line_id": line_id, "file_name": name, "arrived_at": arrival, "line_text": line}
 
     def customer(self):
         for key in range(1, 61):

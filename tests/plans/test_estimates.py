@@ -198,9 +198,8 @@ def test_later_orders_never_reach_the_repeat_model(spark, awkward_dir, shop):
 def test_rules_of_every_kind_are_suggested_for_the_feed(spark, larger_dir):
     rules = quality.suggest_quality_rules(spark, larger_dir).where("verdict = 'adopt'")
     conditions = {(row.column_name, row.rule): row.condition for row in rules.collect()}
-    assert {("record_id", "required"), ("sold_at", "null_rate"), ("amount", "range")} < set(
-        conditions
-    )
+    for expected in (("record_id", "required"), ("sold_at", "null_rate"), ("amount", "range")):
+        assert expected in conditions
     assert conditions["status", "allowed_values"] == "status IN ('refunded', 'shipped')"
     assert "'9.9'" in conditions["amount", "format"]
     assert ("sale_id", "range") not in conditions
