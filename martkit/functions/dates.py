@@ -17,7 +17,7 @@ PERIODS = {"day": (0, 1), "week": (0, 7), "month": (1, 0), "quarter": (3, 0), "y
 
 def start_of(day: date) -> Column:
     """Midnight at the start of `day`. Comparisons with it reach the Parquet reader."""
-    return F.lit(day).cast("timestamp_ntz")
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
 def period_start(time: ColumnOrName, period: str) -> Column:

@@ -3,12 +3,15 @@
 The feed repeats rows and delivers some weeks late, so changes are ordered by when they happened.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.dates import start_of
 from martkit.functions.labels import first_label
 from martkit.functions.money import or_zero
-from martkit.operators.joins import dimension_lookup, join_groups, unknown_keys
+from martkit.operators.joins import join_groups, unknown_keys
 from martkit.operators.versions import apply_changes, as_of_join, build_history
 from martkit.plans.shop import table_path
 from martkit.sources.parquet import write_table
@@ -53,33 +56,25 @@ def orders_as_of_history(spark: SparkSession, data_dir: str) -> DataFrame:
     `origin` tells where they come from: an `update`, or else the `account` as first registered.
     They are null if the account was `deleted` by then or there is `none` to go by.
     """
-    orders = read_table(spark, data_dir, "shop_orders").select(
-        "order_id", "customer_id", "order_ts"
+    # As the earliest change of all, an account reaches its orders without a join on the customer.
+    accounts = read_table(spark, data_dir, "shoppers").select(
+        "customer_id", *TRACKED, start_of(date.min).alias("changed_at"), F.lit(INSERT).alias("op")
     )
-    changed = as_of_join(
-        orders,
-        _changes(spark, data_dir),
+    orders = read_table(spark, data_dir, "shop_orders")
+    in_force = as_of_join(
+        orders.select("order_id", "customer_id", "order_ts"),
+        _changes(spark, data_dir).unionByName(accounts, allowMissingColumns=True),
         ["customer_id"],
         "order_ts",
         CHANGE_ORDER,
         ["update_id", "op", *TRACKED],
     )
-    accounts = read_table(spark, data_dir, "shoppers").withColumn("account", F.struct(*TRACKED))
-    origin = first_label(
-        {
-            "deleted": _is_delete(),
-            "update": F.isnotnull("update_id"),
-            "account": F.isnotnull("account") & F.isnotnull("order_ts"),
-        },
-        "none",
-    )
-    state = F.when(origin == "update", F.struct(*TRACKED)).when(
-        origin == "account", F.col("account")
-    )
-    return (
-        dimension_lookup(changed, accounts, "customer_id", ["account"])
-        .select("order_id", "update_id", origin.alias("origin"), state.alias("state"))
-        .select("order_id", "update_id", "origin", "state.*")
+    origins = {"none": F.isnull("op"), "deleted": _is_delete(), "account": F.isnull("update_id")}
+    return in_force.select(
+        "order_id",
+        "update_id",
+        first_label(origins, "update").alias("origin"),
+        *[F.when(~_is_delete(), F.col(name)).alias(name) for name in TRACKED],
     )
 
 

@@ -1,6 +1,6 @@
 """Marts and reports on orders, sales and shipments."""
 
-from martkit.plans.marts.analyst_queries import above_average_buyers
+from martkit.plans.marts.analyst_queries import above_average_buyers, run_query
 from martkit.plans.marts.backlog import order_backlog_mart
 from martkit.plans.marts.estimates import approx_amount_quantiles, approx_distinct_buyers_mart
 from martkit.plans.marts.order_sequences import order_neighbours, order_ranks, order_spend_windows
@@ -26,6 +26,7 @@ __all__ = [
     "order_ranks",
     "order_spend_windows",
     "revenue_rollup_mart",
+    "run_query",
     "seller_commission_mart",
     "shipping_mart",
     "top_products_mart",

@@ -1,5 +1,7 @@
 """Reports that analysts maintain as SQL."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators.sql import cte_query
@@ -14,7 +16,6 @@ ABOVE_AVERAGE_BUYERS = """
     ), buyers AS (
         SELECT customer_id, city_id, spend
         FROM spend JOIN shoppers USING (customer_id)
-        WHERE spend IS NOT NULL
     ), city_totals AS (
         SELECT city_id, count(*) AS city_buyers, CAST(sum(spend) AS decimal(28,2)) AS city_spend
         FROM buyers
@@ -26,7 +27,11 @@ ABOVE_AVERAGE_BUYERS = """
 """
 
 
+def run_query(spark: SparkSession, data_dir: str, sql: str, tables: Sequence[str]) -> DataFrame:
+    """Run a query, with any number of `WITH` clauses, over the source tables that it names."""
+    return cte_query(spark, sql, read_tables(spark, data_dir, tables))
+
+
 def above_average_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers who spend more than the average buyer of their city."""
-    tables = read_tables(spark, data_dir, ["shoppers", "shop_orders"])
-    return cte_query(spark, ABOVE_AVERAGE_BUYERS, tables)
+    return run_query(spark, data_dir, ABOVE_AVERAGE_BUYERS, ["shoppers", "shop_orders"])
