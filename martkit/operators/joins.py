@@ -19,7 +19,8 @@ def join_groups(
 
     Use this to bring an aggregate back to its rows. A plain join would reuse the aggregate's
     shuffle, and adaptive execution can't split a join that does. Joining on a struct gives both
-    sides a shuffle of their own.
+    sides a shuffle of their own. Store an aggregate first if it is likely to be small: Spark
+    would guess its size from its input, and shuffle `rows` before finding out.
     """
     others = [name for name in groups.columns if name not in keys]
     packed = groups.select(F.struct(*keys).alias("_group"), *others)

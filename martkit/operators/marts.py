@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.dates import period_start
 from martkit.operators.joins import join_groups
+from martkit.session import materialize
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ def refresh_mart(
     if mart is None:
         return flagged(period_mart(fact, spec), True)
     period = [spec.period_column]
-    touched = spec.with_period(changed).select(*period).distinct()
+    # Stored, the periods are known to be few before Spark would start to shuffle the fact.
+    touched = materialize(spec.with_period(changed).select(*period).distinct(), "touched-periods")
     fresh = period_mart(join_groups(spec.with_period(fact), touched, period, "left_semi"), spec)
     carried = join_groups(mart.select(*fresh.columns), touched, period, "left_anti")
     return flagged(fresh, True).unionByName(flagged(carried, False))

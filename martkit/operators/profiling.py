@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 from martkit.functions.money import or_zero
 from martkit.functions.text import shape_of
 from martkit.operators.joins import join_groups
+from martkit.session import materialize
 
 # Sketches of 2**14 registers take 16 kB at most and have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -173,7 +174,7 @@ def dependency_violations(rows: DataFrame, determinant: str, dependent: str) ->
     counts = rows.where(F.isnotnull(determinant)).groupBy(determinant, dependent).count()
     usual = F.when(F.max("count") * 2 > F.sum("count"), F.max_by(dependent, "count"))
     majorities = counts.groupBy(determinant).agg(usual.alias("usual")).where(F.isnotnull("usual"))
-    compared = join_groups(rows, majorities, [determinant])
+    compared = join_groups(rows, materialize(majorities, "usual-values"), [determinant])
     return compared.where(~F.col(dependent).eqNullSafe(F.col("usual")))
 
 

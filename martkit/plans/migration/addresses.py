@@ -37,12 +37,20 @@ def load_addresses(rows: DataFrame, warehouse: Warehouse, load_no: int) -> DataF
     return warehouse.read(ADDRESSES.name)
 
 
-def build_shipping_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the service and the address of every old shipping row by their dimension ids."""
+def build_shipping_fact(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Replace the service and the address of every old shipping row by their dimension ids.
+
+    The two dimensions are stored, so that the ids can be looked up.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
     legacy = read_table(spark, data_dir, "legacy_shipping")
     members = {
-        dimension: extract_dimension(legacy, dimension) for dimension in (SERVICES, ADDRESSES)
+        dimension: warehouse.write(dimension.name, extract_dimension(legacy, dimension))
+        for dimension in (SERVICES, ADDRESSES)
     }
+    warehouse.publish()
     return build_fact(legacy, members).select(
         "row_id", "shipment_id", "state", "state_ts", "amount", "service_id", "address_id"
     )

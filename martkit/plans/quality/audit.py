@@ -22,6 +22,7 @@ from martkit.operators.profiling import orphan_keys
 from martkit.operators.ranking import exact_quantiles
 from martkit.operators.windows import previous, window_columns
 from martkit.plans.shop import ORDER_STATUSES, STATUS_VERSION, table_path
+from martkit.session import materialize
 from martkit.sources.parquet import write_table
 from martkit.sources.tables import read_table, read_tables
 
@@ -159,7 +160,7 @@ def price_outlier_check(
     reach = (q3 - q1) * fence
     side = first_label({"low": price < q1 - reach, "high": price > q3 + reach})
     return (
-        join_groups(positions, quartiles, ["product_id"])
+        join_groups(positions, materialize(quartiles, "quartiles"), ["product_id"])
         .select("position_id", "product_id", "price", "q1", "q3", side.alias("side"))
         .where(F.isnotnull("side"))
     )

@@ -1,5 +1,6 @@
 """Reading delivered files. All lines are made up, and many are broken on purpose."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -33,6 +34,22 @@ def test_csv_lines_are_read_strictly(spark):
     assert_rows(LAYOUT.parse(lines), expected + [(None, None, None, line) for line in corrupt])
 
 
+def test_a_short_line_is_good_exactly_if_some_record_is_written_that_way(spark):
+    def texts(longest):
+        return ["".join(text) for n in range(longest + 1) for text in product('a,"', repeat=n)]
+
+    written = {'"' + text.replace('"', '""') + '"': text for text in texts(4)}
+    written |= {"a" * n: "a" * n for n in range(7)}
+    records = {
+        f"{left},{right}": (written[left] or None, written[right] or None, None)
+        for left, right in product(written, repeat=2)
+    }
+    lines = texts(7)[1:]
+    two_texts = CsvLayout((CsvField("x"), CsvField("y")))
+    parsed = two_texts.parse(table(spark, "line string", zip(lines)))
+    assert_rows(parsed, [records.get(line, (None, None, line)) for line in lines])
+
+
 def test_plain_files_keep_their_names_and_lines(spark, tmp_path):
     for name in ODD_NAMES:
         (tmp_path / name).write_bytes(b"one\rline\n\n")

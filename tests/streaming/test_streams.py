@@ -11,6 +11,7 @@ from martkit import streaming
 from martkit.sources.tables import read_table
 from martkit.sources.warehouse import Warehouse
 from martkit.streaming.activity import RAW_LINES, summarise_files
+from martkit.streaming.sales import DAILY_MART
 from tests.awkward_shop import HEADER
 from tests.comparing import rows_of, table
 
@@ -141,3 +142,11 @@ def test_each_file_is_ingested_by_one_run_however_old_it_is(spark, tmp_path, loc
         patch.setattr(Warehouse, "publish", die_after_the_batch)
         ingest()
     assert rows_of(summarise_files(ingest())) == [("a b.csv", 2, 2, 1), ("old.csv", 3, 1, 1)]
+
+
+def test_a_stream_whose_checkpoint_was_lost_stops_instead_of_skipping_rows(spark, feed, location):
+    restored = Warehouse(spark, location)
+    restored.progress[DAILY_MART] = 7
+    restored.publish()
+    with pytest.raises(StreamingQueryException, match="older than the tables"):
+        feed(streaming.stream_daily_mart, "sale_feed", [sale(1, 1, DEC_1)])
