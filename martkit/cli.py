@@ -41,7 +41,8 @@ _OPTION_TYPES = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job. The exit status is 1 if a blocking quality check failed."""
-    options = vars(_parser().parse_args(argv))
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
     name, save, strict = options.pop("job"), options.pop("save"), options.pop("strict")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("martkit").setLevel(logging.INFO)
@@ -53,6 +54,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         else:
             result.show(truncate=60)
         if strict:
+            if "severity" not in result.columns:
+                parser.error(f"--strict needs a job that gives a check report, and {name} doesn't")
             require(result)
     except QualityError as failure:
         print(f"{name}: {failure}", file=sys.stderr)

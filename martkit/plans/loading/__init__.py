@@ -19,6 +19,7 @@ from martkit.plans.loading.monthly_orders import (
     load_all_months,
     reload_closed_months,
 )
+from martkit.plans.loading.published import read_published
 from martkit.plans.loading.scripts import month_to_date_report
 
 __all__ = [
@@ -31,6 +32,7 @@ __all__ = [
     "load_all_months",
     "month_to_date_report",
     "prepare_sales",
+    "read_published",
     "refresh_category_mart",
     "reload_closed_months",
     "reload_with_retry",

@@ -31,6 +31,8 @@ def rfm_quarterly_history(
     """
     dates = sorted(set(quarter_ends))
     if only is not None:
+        if only not in dates:
+            raise ValueError(f"{only} is not one of the quarter ends")
         dates = dates[: dates.index(only) + 1][-2:]
     metrics = materialize(_metrics_at(spark, data_dir, dates), "rfm-metrics")
     quarters_of_customer = Window.partitionBy("customer_id").orderBy("as_of")

@@ -55,11 +55,13 @@ SCHEMAS = {
 
 
 class SchemaError(ValueError):
-    """A stored table lacks a declared column or holds it in another type."""
+    """A table is not declared, lacks a declared column or holds it in another type."""
 
 
 def declared_schema(name: str) -> StructType:
     """The schema that jobs expect of the table `name`."""
+    if name not in SCHEMAS:
+        raise SchemaError(f"no schema is declared for {name}, only for {sorted(SCHEMAS)}")
     return StructType.fromDDL(SCHEMAS[name])
 
 

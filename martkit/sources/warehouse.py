@@ -140,7 +140,7 @@ class Warehouse:
 
     def _schema(self, table: str) -> StructType:
         if not self.has(table):
-            raise KeyError(f"there is no table {table} in {self.location}")
+            raise KeyError(f"{self.location} has no table {table}, only {sorted(self._tables)}")
         return StructType.fromJson(self._tables[table]["schema"])
 
     def _folders(self, table: str) -> dict[str, str]:

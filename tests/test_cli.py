@@ -6,8 +6,6 @@ import pytest
 
 from martkit.cli import JOBS, main
 from martkit.plans.loading.journal import JOURNAL
-from martkit.sources.warehouse import Warehouse
-from tests.comparing import rows_of
 
 
 def test_every_job_explains_itself(capsys):
@@ -26,10 +24,12 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, sample_dir, locati
     assert latest <= date(2023, 6, 30)
 
 
-def test_batch_ranges_are_written_with_two_dots(spark, sample_dir, location):
+def test_a_range_of_batches_is_loaded_and_journalled(spark, sample_dir, location, capsys):
     places = ["--data-dir", sample_dir, "--warehouse-dir", location]
     assert main(["run_journalled_load", *places, "--runs", "2024-12-30.."], spark) == 0
-    assert rows_of(Warehouse(spark, location).read(JOURNAL), "batches") == [("2024-12-30..",)]
+    capsys.readouterr()
+    assert main(["read_published", "--warehouse-dir", location, "--table", JOURNAL], spark) == 0
+    assert "|2024-12-30..|" in capsys.readouterr().out
 
 
 def test_a_strict_report_fails_the_command(spark, awkward_dir, empty_dir, capsys):
