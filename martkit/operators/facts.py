@@ -20,7 +20,7 @@ class FactChanges:
     """What an update did.
 
     `before` are the rows that went and `after` those that came. `times` holds just the time column
-    of both, which is all that a mart needs to find its stale periods. `parts` were rewritten.
+    of both, which is all that a mart needs to find its stale periods. `parts` hold those times.
     """
 
     before: DataFrame
@@ -71,6 +71,12 @@ class StoredFact:
         times = removed.select(self.time_column).union(added.select(self.time_column))
         return self._rewrite(warehouse, removed, added, times)
 
+    def also_touching(self, changes: FactChanges, rows: DataFrame) -> FactChanges:
+        """`changes`, extended to the periods of stored `rows` that a mart must count anew."""
+        times = rows.select(self.time_column).union(changes.times)
+        parts = part_names(times, period_start(self.time_column, self.period))
+        return FactChanges(changes.before, changes.after, times, parts)
+
     def read_around(self, warehouse: Warehouse, changes: FactChanges, period: str) -> DataFrame:
         """The parts needed to recompute every `period` that `changes` touch.
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from martkit.functions.dates import period_start
 from martkit.operators.joins import join_groups
+from martkit.operators.reconcile import reconcile_multisets
 from martkit.session import materialize
+from martkit.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -59,6 +61,25 @@ def refresh_mart(
     return flagged(fresh, True).unionByName(flagged(carried, False))
 
 
+def reclassified_rows(
+    warehouse: Warehouse, fact: str, members: DataFrame, on: str, kept_as: str
+) -> DataFrame | None:
+    """The rows of a stored fact whose dimension member differs from what it was at the last call.
+
+    A mart by such an attribute goes stale in their periods although no fact row changed. The
+    `members` are remembered as the table `kept_as`. If none differs, the fact is not read.
+    """
+    previous, affected = warehouse.get(kept_as), None
+    if previous is not None:
+        moved = reconcile_multisets(previous, members).select(on)
+        if moved.isEmpty():
+            return None
+        moved = materialize(moved.distinct(), "moved-members")
+        affected = join_groups(warehouse.read(fact), moved, [on], "left_semi")
+    warehouse.write(kept_as, members)
+    return affected
+
+
 def adjust_totals(
     mart: DataFrame | None,
     added: DataFrame,

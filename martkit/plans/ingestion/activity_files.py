@@ -41,6 +41,7 @@ def report_arrivals(
 
     Presence and emptiness are read from the folder. A file's time of arrival is its latest
     (file_name, arrived_at) row in the transfer log `receipts`, or else its modification time.
+    A file without a single byte counts as not yet there.
     """
     present = (
         LandingFolder(spark, landing_dir)

@@ -16,8 +16,8 @@ from martkit.operators.checks import (
     require,
     stack,
 )
-from martkit.operators.joins import dimension_lookup
-from martkit.operators.marts import MartSpec, refresh_mart
+from martkit.operators.marts import MartSpec
+from martkit.plans.loading.daily import refresh_by_category
 from martkit.plans.quality.feed_gates import FEED_GATE, loadability_checks
 from martkit.plans.shop import RUNS, SALE_FACT, SALE_VERSION, BatchRange, open_warehouse, signed
 from martkit.sources.parquet import load_partitions
@@ -79,10 +79,7 @@ def load_checked_increment(
         "revenue": money_sum("net_amount"),
     }
     spec = MartSpec("sold_at", "week", "week_start", ["category"], measures)
-    fact = SALE_FACT.read_around(warehouse, changes, spec.period)
-    fact = dimension_lookup(fact, products, "product_id", ["category"])
-    mart = refresh_mart(warehouse.get(WEEKLY_MART), fact, changes.times, spec)
-    warehouse.write(WEEKLY_MART, mart)
+    refresh_by_category(warehouse, WEEKLY_MART, spec, changes, products)
 
     report = _run_report(warehouse).withColumn("batches", F.lit(str(batches)))
     log = load_partitions(report, f"{warehouse.location}/{RUN_LOG}", ["batches"])

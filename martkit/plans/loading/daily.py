@@ -10,8 +10,9 @@ from martkit.functions.labels import first_label
 from martkit.functions.money import money_sum
 from martkit.functions.parsing import parse_amount, parse_date, parse_integer
 from martkit.operators.dimensions import Dimension, build_fact, extract_dimension
+from martkit.operators.facts import FactChanges
 from martkit.operators.joins import dimension_lookup
-from martkit.operators.marts import MartSpec, refresh_mart
+from martkit.operators.marts import MartSpec, reclassified_rows, refresh_mart
 from martkit.operators.prepare import Field, prepare_rows
 from martkit.plans.shop import (
     DEFAULT_SALE_STATUS,
@@ -126,18 +127,34 @@ def refresh_category_mart(
 
     def refresh(batches: BatchRange) -> DataFrame:
         changes = SALE_FACT.upsert(warehouse, sales.where(batches.holds()))
-        fact = SALE_FACT.read_around(warehouse, changes, spec.period)
-        fact = dimension_lookup(fact, products, "product_id", ["category"])
-        mart = refresh_mart(warehouse.get(CATEGORY_MART), fact, changes.times, spec, "recomputed")
-        stored = warehouse.write(CATEGORY_MART, mart)
+        mart = refresh_by_category(warehouse, CATEGORY_MART, spec, changes, products, "recomputed")
         warehouse.publish()
-        return stored
+        return mart
 
     if not warehouse.has(CATEGORY_MART):
         refresh(BatchRange(end=increment_from))
     return refresh(BatchRange(start=increment_from))
 
 
+def refresh_by_category(
+    warehouse: Warehouse,
+    table: str,
+    spec: MartSpec,
+    changes: FactChanges,
+    products: DataFrame,
+    flag: str | None = None,
+) -> DataFrame:
+    """Refresh a stored mart by category where sales changed, or their products' categories did."""
+    categories = products.select("product_id", "category")
+    moved = reclassified_rows(warehouse, SALE_FACT.name, categories, "product_id", f"{table}_basis")
+    if moved is not None:
+        changes = SALE_FACT.also_touching(changes, moved)
+    fact = SALE_FACT.read_around(warehouse, changes, spec.period)
+    fact = dimension_lookup(fact, categories, "product_id", ["category"])
+    mart = refresh_mart(warehouse.get(table), fact, changes.times, spec, flag)
+    return warehouse.write(table, mart)
+
+
 def _daily_mart(dimension: str, **money: Column) -> MartSpec:
     counts = {"sale_count": F.count("*"), "buyers": F.count_distinct("customer_id")}
     return MartSpec("sold_at", "day", "sale_date", [dimension], counts | money)

@@ -25,6 +25,7 @@ from martkit.sources.parquet import partitioned_writer
 from martkit.sources.tables import SchemaError
 
 _PART = "_part"
+_MERGED = "merged-"
 _log = logging.getLogger(__name__)
 
 
@@ -110,6 +111,13 @@ class Warehouse:
             self._record(table, rows.schema, own, dropped=self.parts(table))
         return self.read(matching), self.read(others)
 
+    def compact(self, table: str, at_parts: int = 32) -> None:
+        """Once so many parts were appended, merge them into one. No row is merged twice."""
+        recent = [part for part in self.parts(table) if not part.startswith(_MERGED)]
+        if len(recent) >= at_parts:
+            self.append(table, self.read(table, recent), f"{_MERGED}{uuid.uuid4().hex}")
+            self.drop_parts(table, recent)
+
     def move_parts(self, source: str, target: str, parts: Iterable[str]) -> None:
         """Hand parts of one table over to another without copying a row."""
         schema, folders = self._schema(source), self._folders(source)

@@ -38,6 +38,7 @@ def ingest_new_files(
 
     def store(warehouse: Warehouse, batch: DataFrame) -> None:
         warehouse.append(RAW_LINES, batch)
+        warehouse.compact(RAW_LINES)
 
     return load_available(lines, warehouse_dir, RAW_LINES, store).read(RAW_LINES)
 

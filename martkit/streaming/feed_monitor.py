@@ -37,6 +37,7 @@ def stream_quality_monitor(
         metrics = adjust_totals(warehouse.get(METRICS), defects, ["batch_date"])
         alert = F.greatest(*DEFECTS) * 100 > F.col("row_count") * ALERT_PERCENT
         warehouse.write(METRICS, metrics.withColumn("alert", alert))
+        warehouse.compact(SEEN)
 
     return load_available(rows, warehouse_dir, METRICS, update).read(METRICS)
 

@@ -66,7 +66,7 @@ def test_a_mart_that_disagrees_with_its_fact_is_logged_and_withheld(
 ):
     first = rows_of(loading.checked_etl_load(spark, feed_dir, location, [BACKFILL]))
     with monkeypatch.context() as patch, pytest.raises(QualityError, match="mart_revenue"):
-        patch.setattr(checked, "refresh_mart", lambda stale, *_: stale)
+        patch.setattr(daily, "refresh_mart", lambda stale, *_: stale)
         loading.checked_etl_load(spark, feed_dir, location, [CATCH_UP])
     assert stored(spark, location, checked.WEEKLY_MART) == first
     failed = spark.read.parquet(f"{location}/{checked.RUN_LOG}").where("NOT passed")
@@ -77,6 +77,23 @@ def test_a_mart_that_disagrees_with_its_fact_is_logged_and_withheld(
     assert stored(spark, location, FEED_GATE.quarantine, "record_id") == [(5,), (6,)]
 
 
+def test_a_product_that_changes_category_takes_its_old_sales_along(spark, shop, location):
+    sales = [
+        {"record_id": n, "sale_id": n, "product_id": n, "sold_at": datetime(2024, 10, 9 * n)}
+        for n in (1, 2, 3)
+    ]
+    feed = [sale | {"batch_date": NOV_1} for sale in sales]
+    for categories in ({1: "toys", 2: "toys"}, {1: "toys", 2: "games", 3: "books"}):
+        products = [{"product_id": key, "category": name} for key, name in categories.items()]
+        data_dir = shop(sale_feed=feed, products=products)
+        mart = loading.refresh_category_mart(spark, data_dir, location)
+    assert rows_of(mart, "sale_date", "category", "recomputed") == [
+        (date(2024, 10, 9), "toys", False),
+        (date(2024, 10, 18), "games", True),
+        (date(2024, 10, 27), "books", True),
+    ]
+
+
 def test_merging_a_batch_again_changes_no_value(spark, feed_dir, location):
     first, second = (loading.upsert_sales(spark, feed_dir, location) for _ in range(2))
     assert rows_of(first.drop("outcome")) == rows_of(second.drop("outcome"))

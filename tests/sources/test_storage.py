@@ -71,6 +71,16 @@ def test_a_split_puts_every_row_into_one_table_and_replaces_both(spark, location
         assert list(map(rows_of, split)) == expected
 
 
+def test_compaction_keeps_every_row_and_leaves_merged_parts_alone(spark, location):
+    warehouse, part_counts = Warehouse(spark, location), []
+    for number in range(5):
+        warehouse.append("log", spark.range(number, number + 1))
+        warehouse.compact("log", at_parts=2)
+        part_counts.append(len(warehouse.parts("log")))
+    assert part_counts == [1, 1, 2, 2, 3]
+    assert rows_of(warehouse.read("log")) == rows_of(spark.range(5))
+
+
 def test_parts_of_one_table_must_agree_in_their_columns(spark, location):
     warehouse = Warehouse(spark, location)
     warehouse.append("a", spark.range(1))
