@@ -40,7 +40,8 @@ def loadability_checks() -> list[RuleCheck]:
     """What a batch must meet for its sales to be told apart and added up."""
     readable = parse_amount("amount").isNotNull()
     return [
-        not_null("sale_id"), RuleCheck("amount_mostly_readable", readable, tolerated_percent=10)
+        not_null("sale_id"),
+        RuleCheck("amount_mostly_readable", readable, tolerated_percent=10),
     ]
 
 
@@ -52,7 +53,7 @@ def quality_gate(
 ) -> DataFrame:
     """Check each batch of the feed and load it, whole and unchanged, unless an error check fails.
 
-    Returns the log, with the number of rows that each batch now has in the target.
+    Returns the log of these batches, with the number of rows that each now has in the target.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     products = read_table(spark, data_dir, "products")
@@ -65,7 +66,8 @@ def quality_gate(
     feed = read_table(spark, data_dir, "sale_feed")
     FEED_GATE.admit(warehouse, feed.where(batches.holds()), checks)
     warehouse.publish()
-    log, target = warehouse.read(FEED_GATE.log), warehouse.read(FEED_GATE.target)
+    log = warehouse.read(FEED_GATE.log).where(batches.holds())
+    target = warehouse.read(FEED_GATE.target).where(batches.holds())
     loaded = target.groupBy("batch_date").agg(F.count("*").alias("loaded_rows"))
     return log.join(loaded, "batch_date", "left").fillna({"loaded_rows": 0})
 
