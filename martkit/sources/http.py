@@ -115,8 +115,9 @@ def fetch(
                     yield pa.RecordBatch.from_pylist(list(answers), _ARROW_ANSWER_SCHEMA)
 
     # Urls weigh little, so Spark would put them all into one task if it went by their size.
+    # Going by their hash keeps it from reusing, and then shrinking, an earlier shuffle on `url`.
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(tasks, "url").mapInArrow(ask_all, _ANSWER_SCHEMA)
+    return requests.repartition(tasks, F.xxhash64("url")).mapInArrow(ask_all, _ANSWER_SCHEMA)
 
 
 def _request_with_retries(request: Mapping, transport: Transport, max_attempts: int) -> dict:

@@ -33,6 +33,13 @@ def test_requests_are_retried_and_failures_become_rows(spark):
     ]
 
 
+def test_a_short_list_of_urls_is_still_shared_among_tasks(spark):
+    urls = spark.range(200).selectExpr("string(id) AS url").distinct()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    answers = fetch(urls, lambda request, attempt: Response(200, "ok"), tasks=tasks)
+    assert len(set(answers.selectExpr("spark_partition_id()", "body").collect())) == tasks
+
+
 def test_a_replay_stops_at_the_first_success_or_when_answers_run_out(spark):
     log = [
         (3, "a", 200, "second"), (1, "a", None, None), (2, "a", 200, "first"), (4, "b", 500, "x")
