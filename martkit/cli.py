@@ -9,7 +9,7 @@ import logging
 import sys
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,16 +39,20 @@ _OPTION_TYPES = {
 }
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job. The exit status is 1 if a blocking quality check failed."""
-    parser = _parser()
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Callable[..., DataFrame]] = JOBS,
+) -> int:
+    """Run one of `jobs`. The exit status is 1 if a blocking quality check failed."""
+    parser = _parser(jobs)
     options = vars(parser.parse_args(argv))
     name, save, strict = options.pop("job"), options.pop("save"), options.pop("strict")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("martkit").setLevel(logging.INFO)
     spark = spark or build_session(f"martkit {name}")
     try:
-        result = _run(JOBS[name], spark, options)
+        result = _run(jobs[name], spark, options)
         if save:
             result.write.parquet(save)
         else:
@@ -72,10 +76,10 @@ def _run(job: Callable[..., DataFrame], spark: SparkSession, options: dict) -> D
     return job(spark, **arguments) if "spark" in hints else job(**arguments)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martkit", description="Run a warehouse job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(

@@ -51,7 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is some node of the component. This is randomised contraction (Bögeholz, Brand and
     Todor, 2020): every node joins whichever of itself and its neighbours hashes lowest, and the
-    graph shrinks by a constant share per pass whatever its shape or the order of its ids.
+    graph shrinks by a constant share per pass whatever its shape or the order of its ids. The first
+    pass goes by the nodes themselves, which settles every star around its least node at once.
     """
     turned = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     both_ways = edges.select(F.inline(F.array(F.struct("node", "neighbour"), turned)))
@@ -71,6 +72,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
+    if seed == 0:
+        return graph.groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("component"))
     candidates = [
         F.struct(F.xxhash64(F.lit(seed), side).alias("hash"), F.col(side).alias("node"))
         for side in ("node", "neighbour")

@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, so that it means the same to readers that lack Spark's settings."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it doesn't exist."""
     system, located = _locate(spark, folder)
