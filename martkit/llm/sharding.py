@@ -65,10 +65,11 @@ def kd_shards(
     repeatable shuffled order. Numeric dimensions are scaled to their range, with null, NaN and
     infinity lowest; values of other types are placed by their hash.
 
-    Equal texts stay in one shard, at the least of their coordinates, unless together they outweigh
-    both the largest document and `copies_share` of a shard. A shard misses the mean by about the
-    larger of those two at most; a very long text can thus leave other shards empty. Ties are split
-    by hash. Null ids and repeated rows get a slot each, and no rows give no rows.
+    Equal texts take the coordinates of the first and stay in one shard. A median that falls among
+    them parts them only if they outweigh both the largest document and `copies_share` of a shard.
+    A shard misses the mean by about the larger of those two at most; a very long text can thus
+    leave other shards empty. Ties are split by hash. Null ids and repeated rows get a slot each,
+    and no rows give no rows.
     """
     if (target_bytes is None) == (shards is None):
         raise ValueError("name either target_bytes or shards")
@@ -122,15 +123,17 @@ def _measure(
 
 
 def _bind_copies(measured: DataFrame, max_bytes: float) -> DataFrame:
-    """Give the rows of a light group of copies one position, and those of a heavy one their own."""
+    """Give a light group of copies one position, and a heavy one a run of adjacent positions."""
     groups = measured.groupBy("tie").agg(
-        F.count("*").alias("copies"), F.sum("size").alias("bytes"), F.min("point").alias("least")
+        F.count("*").alias("copies"),
+        F.sum("size").alias("bytes"),
+        F.min(F.struct("doc_id", "point")).alias("first"),
     )
     groups = materialize(groups.where("copies > 1"), "shard-copies")
-    heavy = F.col("bytes") > max_bytes
+    in_run = F.col("tie").bitwiseXOR(F.shiftrightunsigned(F.xxhash64("doc_id"), _TIE_BITS // 2))
     bound = {
-        "point": F.when(~heavy, F.col("least")).otherwise(F.col("point")),
-        "tie": F.when(heavy, F.xxhash64("tie", "doc_id")).otherwise(F.col("tie")),
+        "point": F.coalesce("first.point", "point"),
+        "tie": F.when(F.col("bytes") > max_bytes, in_run).otherwise(F.col("tie")),
     }
     attached = attach_groups(measured, groups, "tie", "copies", salt_by="doc_id")
     return attached.withColumns(bound).select(measured.columns)
