@@ -1,18 +1,16 @@
-"""A stored fact table that takes upserts without being rewritten whole."""
+"""A stored fact table whose updates write only the rows that change."""
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import period_dates, period_start
-from martkit.operators.joins import rows_with_keys
+from martkit.operators.joins import within_key_range
 from martkit.operators.versions import latest_per_key
 from martkit.session import materialize
-from martkit.sources.warehouse import Warehouse, part_names
-
-_log = logging.getLogger(__name__)
+from martkit.sources.patches import ENTERS, LEAVES
+from martkit.sources.warehouse import COMPACT_AT, Warehouse, part_name, part_names
 
 
 @dataclass(frozen=True)
@@ -33,9 +31,8 @@ class FactChanges:
 class StoredFact:
     """A warehouse table with the newest `version` of each non-null `key`.
 
-    It is stored in one part per `period` of `time_column`. An update rewrites only the parts that
-    a changed row leaves or enters, so its cost follows the increment's reach and not the length of
-    the history.
+    It is stored in one part per `period` of `time_column`. An update rewrites none of them. It adds
+    a patch of one row per changed key, which readers apply until `compact` folds it in.
     """
 
     name: str
@@ -46,41 +43,44 @@ class StoredFact:
 
     def upsert(self, warehouse: Warehouse, batch: DataFrame) -> FactChanges:
         """Merge `batch` in. Repeated rows, and those older than the stored one, change nothing."""
-        batch = batch.where(F.isnotnull(self.key))
-        incoming = latest_per_key(batch, [self.key], self.version)
+        incoming = latest_per_key(batch.where(F.isnotnull(self.key)), [self.key], self.version)
         if not warehouse.parts(self.name):
-            warehouse.write_parts(self.name, incoming, period_start(self.time_column, self.period))
+            warehouse.write_parts(self.name, incoming, self._period())
             rows, parts = warehouse.read(self.name), warehouse.parts(self.name)
             return FactChanges(rows.where("false"), rows, rows.select(self.time_column), parts)
-        version = F.struct(*self.version)
-        stored = rows_with_keys(warehouse.read(self.name), batch, self.key).select(
-            self.key,
-            version.alias("_stored_version"),
-            F.col(self.time_column).alias("_stored_time"),
-        )
-        is_stored = F.isnotnull("_stored_version")
-        newer = incoming.join(stored, self.key, "left").where(
-            ~is_stored | (version > F.col("_stored_version"))
+        incoming, version = materialize(incoming, f"{self.name}-batch"), F.struct(*self.version)
+        stored = (
+            within_key_range(warehouse.read(self.name), incoming, self.key)
+            .join(incoming, self.key, "left_semi")
+            .select(self.key, version.alias("_stored_version"), *self._leaving())
         )
-        newer = materialize(newer, f"{self.name}-changes")
-        times = newer.select(self.time_column).union(newer.where(is_stored).select("_stored_time"))
-        return self._rewrite(warehouse, newer.where(is_stored), newer.select(*batch.columns), times)
+        compared = self._entering(incoming).join(stored, self.key, "left")
+        newer = compared.where(F.isnull(LEAVES) | (version > F.col("_stored_version")))
+        return self._patch(warehouse, newer.drop("_stored_version"))
 
     def replace(self, warehouse: Warehouse, removed: DataFrame, added: DataFrame) -> FactChanges:
         """Take the stored rows `removed` out and put `added` in, whatever their versions."""
-        times = removed.select(self.time_column).union(added.select(self.time_column))
-        return self._rewrite(warehouse, removed, added, times)
+        leaving = removed.select(self.key, *self._leaving())
+        return self._patch(warehouse, self._entering(added).join(leaving, self.key, "full"))
+
+    def compact(self, warehouse: Warehouse, at: int = 1) -> None:
+        """Rewrite the patched parts, if there are `at` patches or more. No row changes."""
+        warehouse.fold_patches(self.name, self._period(), at)
+
+    def unchanged(self, warehouse: Warehouse) -> FactChanges:
+        """The changes of a run that leaves the fact alone."""
+        nothing = warehouse.read(self.name, [])
+        return FactChanges(nothing, nothing, nothing.select(self.time_column), [])
 
     def also_touching(self, changes: FactChanges, rows: DataFrame) -> FactChanges:
         """`changes`, extended to the periods of stored `rows` that a mart must count anew."""
         times = rows.select(self.time_column).union(changes.times)
-        parts = part_names(times, period_start(self.time_column, self.period))
-        return FactChanges(changes.before, changes.after, times, parts)
+        return FactChanges(changes.before, changes.after, times, part_names(times, self._period()))
 
     def read_around(self, warehouse: Warehouse, changes: FactChanges, period: str) -> DataFrame:
         """The parts needed to recompute every `period` that `changes` touch.
 
-        That can be more than the rewritten parts, as when a week runs into the next month.
+        That can be more than the changed parts, as when a week runs into the next month.
         """
         if period in ("day", self.period) or changes.parts == warehouse.parts(self.name):
             return warehouse.read(self.name, changes.parts)
@@ -88,14 +88,24 @@ class StoredFact:
         days = starts.distinct().select(F.explode_outer(period_dates("start", period)).alias("day"))
         return warehouse.read(self.name, part_names(days, period_start("day", self.period)))
 
-    def _rewrite(
-        self, warehouse: Warehouse, leaving: DataFrame, added: DataFrame, times: DataFrame
-    ) -> FactChanges:
-        period = period_start(self.time_column, self.period)
-        parts = part_names(times, period)
-        old, keys = warehouse.read(self.name, parts), leaving.select(self.key)
-        if parts:
-            _log.info("rewriting %s: %s", self.name, ", ".join(parts))
-            rows = added.unionByName(old.join(keys, self.key, "left_anti"))
-            warehouse.write_parts(self.name, rows.select(*old.columns), period, replacing=parts)
-        return FactChanges(old.join(keys, self.key, "left_semi"), added, times, parts)
+    def _period(self) -> Column:
+        return period_start(self.time_column, self.period)
+
+    def _entering(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(ENTERS, part_name(self._period()))
+
+    def _leaving(self) -> list[Column]:
+        return [part_name(self._period()).alias(LEAVES), F.col(self.time_column).alias("_old_time")]
+
+    def _patch(self, warehouse: Warehouse, changes: DataFrame) -> FactChanges:
+        self.compact(warehouse, at=COMPACT_AT)
+        earlier = warehouse.snapshot()
+        stored, parts = warehouse.patch(self.name, self.key, changes)
+        old = earlier.read(self.name, parts)
+        entered, left = stored.where(F.isnotnull(ENTERS)), stored.where(F.isnotnull(LEAVES))
+        return FactChanges(
+            old.join(left, self.key, "left_semi").select(*old.columns),
+            entered.select(*old.columns),
+            entered.select(self.time_column).union(left.select("_old_time")),
+            parts,
+        )

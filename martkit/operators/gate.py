@@ -22,6 +22,11 @@ class Gate:
     quarantine: str
     log: str
 
+    def unseen(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        """The rows of the batches that were neither admitted nor blocked before."""
+        seen = warehouse.parts(self.target) + warehouse.parts(self.quarantine)
+        return rows.where(~part_name(F.col(self.batch_column)).isin(seen))
+
     def admit(
         self, warehouse: Warehouse, rows: DataFrame, checks: Sequence[TableCheck]
     ) -> list[str]:

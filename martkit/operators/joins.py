@@ -80,7 +80,7 @@ def within_key_range(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame
 
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large stored `table`, unique on `key`, whose key occurs in `wanted`."""
+    """The rows of a large stored `table` whose `key` occurs in `wanted`."""
     keys = wanted.select(key).distinct()
     return within_key_range(table, wanted, key).join(keys, key, "left_semi").select(*table.columns)
 

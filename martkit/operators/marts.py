@@ -10,7 +10,6 @@ from martkit.functions.dates import period_start
 from martkit.operators.joins import join_groups
 from martkit.operators.reconcile import reconcile_multisets
 from martkit.session import materialize
-from martkit.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -62,22 +61,16 @@ def refresh_mart(
 
 
 def reclassified_rows(
-    warehouse: Warehouse, fact: str, members: DataFrame, on: str, kept_as: str
+    fact: DataFrame, before: DataFrame, after: DataFrame, on: str, attribute: str
 ) -> DataFrame | None:
-    """The rows of a stored fact whose dimension member differs from what it was at the last call.
+    """The rows of `fact` whose member's `attribute` differs between two states of a dimension.
 
-    A mart by such an attribute goes stale in their periods although no fact row changed. The
-    `members` are remembered as the table `kept_as`. If none differs, the fact is not read.
+    A mart by that attribute goes stale in their periods although no fact row changed. A missing
+    member's attribute counts as null. If no member differs, the result is None.
     """
-    previous, affected = warehouse.get(kept_as), None
-    if previous is not None:
-        moved = reconcile_multisets(previous, members).select(on)
-        if moved.isEmpty():
-            return None
-        moved = materialize(moved.distinct(), "moved-members")
-        affected = join_groups(warehouse.read(fact), moved, [on], "left_semi")
-    warehouse.write(kept_as, members)
-    return affected
+    states = (members.select(on, attribute).dropna() for members in (before, after))
+    moved = materialize(reconcile_multisets(*states).select(on).distinct(), "moved-members")
+    return None if moved.isEmpty() else join_groups(fact, moved, [on], "left_semi")
 
 
 def adjust_totals(

@@ -1,46 +1,22 @@
-"""The incremental load with checks before and after, so that bad batches never reach the mart."""
+"""Loads with checks before and after, so that bad batches never reach a mart."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martkit.functions.money import money_sum
-from martkit.functions.parsing import parse_amount
-from martkit.operators.checks import (
-    ControlTotal,
-    UniqueCheck,
-    ValueCheck,
-    quality_report,
-    query_report,
-    require,
-    stack,
+from martkit.plans.loading.sale_marts import (
+    REVENUE_MART,
+    WEEKLY_MART,
+    publish_if_sound,
+    refresh_marts,
+    update_products,
 )
-from martkit.operators.marts import MartSpec
-from martkit.plans.loading.daily import refresh_by_category
-from martkit.plans.quality.feed_gates import FEED_GATE, loadability_checks
-from martkit.plans.shop import RUNS, SALE_FACT, SALE_VERSION, BatchRange, open_warehouse, signed
-from martkit.sources.parquet import load_partitions
+from martkit.plans.loading.sales import STRICT, load_sales
+from martkit.plans.quality.feed_gates import FEED_GATE, customer_check, loadability_checks
+from martkit.plans.shop import RUNS, BatchRange, open_warehouse
 from martkit.sources.tables import read_table
 from martkit.sources.warehouse import Warehouse
 
-WEEKLY_MART = "weekly_category_mart"
-# A plain table outside the releases, so that it also keeps the results of runs that failed.
-RUN_LOG = "run_checks"
-
-_MART_MATCHES_FACT = (
-    ValueCheck(
-        "mart_sales_equal_fact",
-        "SELECT coalesce(sum(sale_count), 0) FROM mart",
-        ControlTotal("SELECT count(*) FROM fact"),
-    ),
-    ValueCheck(
-        "mart_revenue_equals_fact",
-        "SELECT coalesce(sum(revenue), 0) FROM mart",
-        ControlTotal("SELECT coalesce(sum(net_amount), 0) FROM fact"),
-    ),
-)
-
 
 def checked_etl_load(
     spark: SparkSession,
@@ -64,34 +40,29 @@ def checked_etl_load(
 def load_checked_increment(
     feed: DataFrame, products: DataFrame, warehouse: Warehouse, batches: BatchRange
 ) -> None:
-    """One run: gate the batches, upsert the fact, refresh the mart, audit both, then publish."""
+    """One run: gate the batches, upsert the fact, refresh the marts, audit both, then publish."""
     admitted = FEED_GATE.admit(warehouse, feed.where(batches.holds()), loadability_checks())
     warehouse.publish()
+    changes = load_sales(warehouse, warehouse.read(FEED_GATE.target, admitted))
+    refresh_marts(warehouse, changes, WEEKLY_MART, update_products(warehouse, products))
+    publish_if_sound(warehouse, f"load {batches}")
 
-    net_amount = signed(parse_amount("amount")).alias("net_amount")
-    sales = warehouse.read(FEED_GATE.target, admitted)
-    changes = SALE_FACT.upsert(
-        warehouse, sales.select("sale_id", *SALE_VERSION, "sold_at", "product_id", net_amount)
-    )
-    measures = {
-        "sale_count": F.count("*"),
-        "unpriced_count": F.count_if(F.isnull("net_amount")),
-        "revenue": money_sum("net_amount"),
-    }
-    spec = MartSpec("sold_at", "week", "week_start", ["category"], measures)
-    refresh_by_category(warehouse, WEEKLY_MART, spec, changes, products)
-
-    report = _run_report(warehouse).withColumn("batches", F.lit(str(batches)))
-    log = load_partitions(report, f"{warehouse.location}/{RUN_LOG}", ["batches"])
-    require(log.where(F.col("batches") == str(batches)))
-    warehouse.publish()
 
+def load_new_batches(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    batches: BatchRange = BatchRange(),
+) -> DataFrame:
+    """Gate and load those of `batches` that were never checked, and return the daily revenue mart.
 
-def _run_report(warehouse: Warehouse) -> DataFrame:
-    tables = {"fact": warehouse.read(SALE_FACT.name), "mart": warehouse.read(WEEKLY_MART)}
-    return stack(
-        [
-            quality_report(tables["fact"], [UniqueCheck("sale_id_unique", ["sale_id"])]),
-            query_report(warehouse.spark, tables, _MART_MATCHES_FACT),
-        ]
-    )
+    A batch in which over a fifth of the sales have no customer is blocked for good. Rows of other
+    batches go to quarantine if they lack a sale id, a time or a readable amount.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    offered = read_table(spark, data_dir, "sale_feed").where(batches.holds())
+    admitted = FEED_GATE.admit(warehouse, FEED_GATE.unseen(warehouse, offered), [customer_check()])
+    changes = load_sales(warehouse, warehouse.read(FEED_GATE.target, admitted), STRICT)
+    refresh_marts(warehouse, changes, REVENUE_MART)
+    publish_if_sound(warehouse, f"load {batches}")
+    return warehouse.read(REVENUE_MART)

@@ -1,14 +1,17 @@
 """Changing a sale fact after the event: corrections, repaired rows and withdrawn batches."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.labels import first_label
-from martkit.functions.parsing import parse_amount
-from martkit.operators.joins import join_groups, within_key_range
+from martkit.operators.checks import stack
 from martkit.operators.versions import latest_per_key, upsert_rows
+from martkit.plans.loading.checked import load_new_batches
+from martkit.plans.loading.sale_marts import REVENUE_MART, publish_if_sound, refresh_marts
+from martkit.plans.loading.sales import BAD_AMOUNT, load_sales, repair_amounts, withdraw
 from martkit.plans.shop import (
     BACKFILL,
     SALE_FACT,
@@ -17,12 +20,10 @@ from martkit.plans.shop import (
     open_warehouse,
     sale_versions,
 )
-from martkit.session import materialize
+from martkit.sources.tables import read_table
 from martkit.sources.warehouse import Warehouse
 
 SNAPSHOT = "sale_snapshot"
-UNREADABLE = "unreadable_sales"
-WITHDRAWN = "withdrawn_batches"
 
 FAULTY_WEEK = BatchRange(date(2024, 11, 18), date(2024, 11, 25))
 
@@ -57,24 +58,16 @@ def reprocess_quarantined_rows(
 ) -> DataFrame:
     """Repair quarantined amounts sent with decimal commas, and list the sales that they change.
 
-    In a new warehouse, the feed is first split into the fact and the quarantine.
+    The marts are refreshed and published with the fact. In a new warehouse, the feed is first split
+    into the fact and the quarantine.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    if not warehouse.has(UNREADABLE):
-        sales = sale_versions(spark, data_dir)
-        SALE_FACT.upsert(warehouse, _priced(sales, parse_amount("amount")))
-        warehouse.write(UNREADABLE, sales.where(parse_amount("amount").isNull()))
+    if not warehouse.has(SALE_FACT.name):
+        load_sales(warehouse, read_table(spark, data_dir, "sale_feed"), [BAD_AMOUNT])
         warehouse.publish()
-    return release_repaired_rows(warehouse)
-
-
-def release_repaired_rows(warehouse: Warehouse) -> DataFrame:
-    """Merge the repairable rows into the fact, except over newer versions, and keep the rest."""
-    quarantine = warehouse.read(UNREADABLE)
-    repaired = parse_amount(F.translate("amount", ", ", "."))
-    changes = SALE_FACT.upsert(warehouse, _priced(quarantine, repaired))
-    warehouse.write(UNREADABLE, quarantine.where(repaired.isNull()))
-    warehouse.publish()
+    changes = repair_amounts(warehouse)
+    refresh_marts(warehouse, changes)
+    publish_if_sound(warehouse, f"repair after release {warehouse.release_no}")
     replaced = changes.before.select("sale_id", F.col("record_id").alias("replaced_record_id"))
     return changes.after.select("sale_id", "record_id", "amount").join(replaced, "sale_id", "left")
 
@@ -87,35 +80,47 @@ def withdraw_bad_batches(
 ) -> DataFrame:
     """Make the fact what it would be had `batches` never come, and list the sales that change.
 
-    In a new warehouse, the whole feed is loaded first. Withdrawn dates are remembered, so a later
-    withdrawal never restores a version from an earlier one.
+    The marts are refreshed and published with the fact. Withdrawn dates are remembered, so no later
+    load, repair or withdrawal brings their rows back. In a new warehouse, the whole feed is loaded
+    first.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    sales = sale_versions(spark, data_dir)
     if not warehouse.has(SALE_FACT.name):
-        SALE_FACT.upsert(warehouse, sales)
+        load_sales(warehouse, read_table(spark, data_dir, "sale_feed"))
         warehouse.publish()
-    dates = sales.where(batches.holds()).select("batch_date")
-    if warehouse.has(WITHDRAWN):
-        dates = dates.union(warehouse.read(WITHDRAWN))
-    withdrawn_dates = warehouse.write(WITHDRAWN, dates.distinct())
-
-    faulty = warehouse.read(SALE_FACT.name).where(batches.holds())
-    sound = (
-        within_key_range(sales, faulty, "sale_id")
-        .join(withdrawn_dates, "batch_date", "left_anti")
-        .transform(join_groups, faulty.select("sale_id"), ["sale_id"], "left_semi")
-    )
-    restored = materialize(latest_per_key(sound, ["sale_id"], SALE_VERSION), "restored-sales")
-    SALE_FACT.replace(warehouse, faulty, restored)
-    warehouse.publish()
+    changes = withdraw(warehouse, batches)
+    refresh_marts(warehouse, changes)
+    publish_if_sound(warehouse, f"withdraw {batches}")
     outcome = first_label({"removed": F.isnull("record_id")}, "restored").alias("outcome")
+    amount = F.col("amount_text").alias("amount")
     return (
-        faulty.select("sale_id", F.col("record_id").alias("withdrawn_record_id"))
-        .join(restored, "sale_id", "left")
-        .select("sale_id", "withdrawn_record_id", outcome, "record_id", "sold_at", "amount")
+        changes.before.select("sale_id", F.col("record_id").alias("withdrawn_record_id"))
+        .join(changes.after, "sale_id", "left")
+        .select("sale_id", "withdrawn_record_id", outcome, "record_id", "sold_at", amount)
     )
 
 
-def _priced(sales: DataFrame, amount: Column) -> DataFrame:
-    return sales.withColumn("amount", amount).where(F.isnotnull("amount"))
+def load_and_repair_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    first_load: BatchRange = BACKFILL,
+    faulty: BatchRange = FAULTY_WEEK,
+) -> DataFrame:
+    """Load, repair the quarantine, withdraw the `faulty` batches and load the rest, in one place.
+
+    Each of the four stages is a job of its own. Returns the daily revenue mart as each published it.
+    """
+    location = open_warehouse(spark, warehouse_dir).location
+    stages = (
+        partial(load_new_batches, batches=first_load),
+        reprocess_quarantined_rows,
+        partial(withdraw_bad_batches, batches=faulty),
+        load_new_batches,
+    )
+    marts = []
+    for number, stage in enumerate(stages, 1):
+        stage(spark, data_dir, location)
+        published = Warehouse(spark, location).read(REVENUE_MART)
+        marts.append(published.select(F.lit(number).alias("stage"), "*"))
+    return stack(marts)

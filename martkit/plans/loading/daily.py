@@ -3,37 +3,29 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.labels import first_label
-from martkit.functions.money import money_sum
 from martkit.functions.parsing import parse_amount, parse_date, parse_integer
-from martkit.operators.dimensions import Dimension, build_fact, extract_dimension
-from martkit.operators.facts import FactChanges
-from martkit.operators.joins import dimension_lookup
-from martkit.operators.marts import MartSpec, reclassified_rows, refresh_mart
 from martkit.operators.prepare import Field, prepare_rows
+from martkit.plans.loading.sale_marts import (
+    CATEGORY_MART,
+    CITY_MART,
+    refresh_marts,
+    update_products,
+)
+from martkit.plans.loading.sales import NO_TIME, STRICT, load_sales
 from martkit.plans.shop import (
     DEFAULT_SALE_STATUS,
     RUNS,
     SALE_FACT,
-    SALE_VERSION,
     YEAR_END,
     BatchRange,
     open_warehouse,
-    sale_versions,
-    signed,
 )
-from martkit.session import side_by_side
 from martkit.sources.tables import read_table
 from martkit.sources.warehouse import Warehouse
 
-CITIES = Dimension("dim_city", "city_key", ("city_name",))
-STAGING, QUARANTINE = "sale_staging", "sale_quarantine"
-CITY_MART, CATEGORY_MART = "daily_city_mart", "daily_category_mart"
-SALE_COLUMNS = ("sale_id", *SALE_VERSION, "sold_at", "customer_id", "product_id", "amount")
-
 TYPED_SALE = (
     Field("record_id"),
     Field("sale_id"),
@@ -69,45 +61,14 @@ def etl_load(
 
 
 def load_increment(increment: DataFrame, warehouse: Warehouse) -> None:
-    """Stage raw feed rows, set the rejects aside, and update dimension, fact and mart together.
+    """Stage raw feed rows, set the rejects aside, and publish dimension, fact and marts together.
 
     Rows that were loaded before change nothing, so runs may be replayed and may overlap.
     """
-    rejections = {
-        "no_sale_id": F.isnull("sale_id"),
-        "no_time": F.isnull("sold_at"),
-        "bad_amount": F.isnull("value"),
-    }
-    typed = increment.withColumn("value", parse_amount("amount"))
-    staged = warehouse.write(STAGING, typed.withColumn("reason", first_label(rejections)))
-    side_by_side(
-        warehouse.spark,
-        lambda: _set_aside(staged.where(F.isnotnull("reason")).drop("value"), warehouse),
-        lambda: _load_accepted(staged.where(F.isnull("reason")), warehouse),
-    )
+    refresh_marts(warehouse, load_sales(warehouse, increment, STRICT), CITY_MART)
     warehouse.publish()
 
 
-def _set_aside(rejected: DataFrame, warehouse: Warehouse) -> None:
-    records = rejected.distinct()
-    if warehouse.has(QUARANTINE):
-        records = records.join(warehouse.read(QUARANTINE), "record_id", "left_anti")
-    warehouse.append(QUARANTINE, records)
-
-
-def _load_accepted(accepted: DataFrame, warehouse: Warehouse) -> None:
-    warehouse.append(CITIES.name, extract_dimension(accepted, CITIES, warehouse.get(CITIES.name)))
-    cities = warehouse.read(CITIES.name)
-    sales = build_fact(accepted.withColumn("amount", F.col("value")), {CITIES: cities})
-    changes = SALE_FACT.upsert(warehouse, sales.select(*SALE_COLUMNS, "city_key", "status"))
-
-    spec = _daily_mart("city_key", revenue=money_sum(signed("amount")))
-    fact = SALE_FACT.read_around(warehouse, changes, spec.period)
-    mart = refresh_mart(warehouse.get(CITY_MART), fact, changes.times, spec)
-    named = dimension_lookup(mart, cities, "city_key", ["city_name"])
-    warehouse.write(CITY_MART, named.select("sale_date", "city_key", "city_name", *spec.measures))
-
-
 def refresh_category_mart(
     spark: SparkSession,
     data_dir: str,
@@ -121,40 +82,39 @@ def refresh_category_mart(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     products = read_table(spark, data_dir, "products")
-    sales = sale_versions(spark, data_dir).where(F.isnotnull("sold_at"))
-    sales = sales.withColumn("amount", parse_amount("amount")).select(*SALE_COLUMNS)
-    spec = _daily_mart("category", gross=money_sum("amount"))
-
-    def refresh(batches: BatchRange) -> DataFrame:
-        changes = SALE_FACT.upsert(warehouse, sales.where(batches.holds()))
-        mart = refresh_by_category(warehouse, CATEGORY_MART, spec, changes, products, "recomputed")
+    feed = read_table(spark, data_dir, "sale_feed")
+    first_build = [] if warehouse.has(CATEGORY_MART) else [BatchRange(end=increment_from)]
+    for batches in (*first_build, BatchRange(start=increment_from)):
+        changes = load_sales(warehouse, feed.where(batches.holds()), [NO_TIME])
+        refresh_marts(warehouse, changes, CATEGORY_MART, update_products(warehouse, products))
         warehouse.publish()
-        return mart
-
-    if not warehouse.has(CATEGORY_MART):
-        refresh(BatchRange(end=increment_from))
-    return refresh(BatchRange(start=increment_from))
+    return warehouse.read(CATEGORY_MART).drop("run_no")
 
 
-def refresh_by_category(
-    warehouse: Warehouse,
-    table: str,
-    spec: MartSpec,
-    changes: FactChanges,
-    products: DataFrame,
-    flag: str | None = None,
+def follow_product_changes(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    runs: Sequence[BatchRange] = RUNS,
 ) -> DataFrame:
-    """Refresh a stored mart by category where sales changed, or their products' categories did."""
-    categories = products.select("product_id", "category")
-    moved = reclassified_rows(warehouse, SALE_FACT.name, categories, "product_id", f"{table}_basis")
-    if moved is not None:
-        changes = SALE_FACT.also_touching(changes, moved)
-    fact = SALE_FACT.read_around(warehouse, changes, spec.period)
-    fact = dimension_lookup(fact, categories, "product_id", ["category"])
-    mart = refresh_mart(warehouse.get(table), fact, changes.times, spec, flag)
-    return warehouse.write(table, mart)
-
-
-def _daily_mart(dimension: str, **money: Column) -> MartSpec:
-    counts = {"sale_count": F.count("*"), "buyers": F.count_distinct("customer_id")}
-    return MartSpec("sold_at", "day", "sale_date", [dimension], counts | money)
+    """Apply the product updates received in each range of dates, and return the category mart.
+
+    A product takes all its sales along to a new category, and only the dates of those sales are
+    recomputed. `run_no` says which run last computed a date; a replayed run keeps its number. In a
+    new warehouse, the first run also loads the whole feed.
+    """
+    location = open_warehouse(spark, warehouse_dir).location
+    products = read_table(spark, data_dir, "products")
+    updates = read_table(spark, data_dir, "product_updates")
+    for received in runs:
+        warehouse = Warehouse(spark, location)
+        if warehouse.has(SALE_FACT.name):
+            changes = SALE_FACT.unchanged(warehouse)
+        else:
+            changes = load_sales(warehouse, read_table(spark, data_dir, "sale_feed"), [NO_TIME])
+        moved = update_products(warehouse, products, updates.where(received.covers("received_at")))
+        done = sum(name.startswith("product_updates ") for name in warehouse.progress)
+        run_no = warehouse.progress.setdefault(f"product_updates {received}", done + 1)
+        refresh_marts(warehouse, changes, CATEGORY_MART, moved, run_no)
+        warehouse.publish()
+    return Warehouse(spark, location).read(CATEGORY_MART).drop("recomputed")

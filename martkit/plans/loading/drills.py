@@ -1,17 +1,26 @@
-"""Rehearsals of stops and retries.
+"""Rehearsals of stops, retries and expiry.
 
 Whether a load can be repeated safely also depends on the file system and its commit protocol. Run
 these against new storage before trusting it with a scheduler's retries.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.plans.loading import monthly_orders
 from martkit.plans.loading.journal import run_journalled_load
-from martkit.plans.shop import open_warehouse, table_path
+from martkit.plans.loading.published import expire_releases, revenue_by_release
+from martkit.plans.loading.sale_marts import REVENUE_MART, refresh_marts
+from martkit.plans.loading.sales import STRICT, load_sales
+from martkit.plans.shop import SALE_FACT, YEAR_END, BatchRange, open_warehouse, table_path
+from martkit.sources.tables import read_table
+from martkit.sources.warehouse import Warehouse
+
+MONTHLY_CUTS = (date(2024, 10, 1), date(2024, 11, 1), date(2024, 12, 1), YEAR_END)
 
 
 class LoadStopped(RuntimeError):
@@ -36,6 +45,31 @@ def etl_restart_after_stop(
     return run_journalled_load(spark, data_dir, location).drop("batches")
 
 
+def expire_old_releases(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cuts: Sequence[date] = MONTHLY_CUTS,
+    keep: int = 2,
+) -> DataFrame:
+    """Load the feed in runs between `cuts`, expiring all but `keep` releases before the last run.
+
+    Every run compacts the fact, so that there are superseded weeks to delete. Returns daily revenue
+    from each release that is left.
+    """
+    location = open_warehouse(spark, warehouse_dir).location
+    feed = read_table(spark, data_dir, "sale_feed")
+    for start, end in pairwise([None, *cuts, None]):
+        if end is None:
+            expire_releases(spark, location, keep)
+        warehouse = Warehouse(spark, location)
+        changes = load_sales(warehouse, feed.where(BatchRange(start, end).holds()), STRICT)
+        SALE_FACT.compact(warehouse)
+        refresh_marts(warehouse, changes, REVENUE_MART)
+        warehouse.publish()
+    return revenue_by_release(spark, location)
+
+
 def archive_with_retry(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cut: date = date(2024, 1, 1)
 ) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.marts import MartSpec, refresh_mart
+from martkit.plans.loading.sale_marts import COUNT_MART, refresh_marts
+from martkit.plans.loading.sales import load_sales
 from martkit.plans.shop import RUNS, SALE_FACT, BatchRange, open_warehouse
 from martkit.sources.tables import read_table
 
-MART, JOURNAL = "daily_sale_counts", "load_journal"
+JOURNAL = "load_journal"
 
 
 def run_journalled_load(
@@ -27,7 +28,6 @@ def run_journalled_load(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     feed = read_table(spark, data_dir, "sale_feed")
-    spec = MartSpec("sold_at", "day", "sale_date", [], {"sale_count": F.count("*")})
     journal = warehouse.get(JOURNAL)
     done = set() if journal is None else {entry.batches for entry in journal.collect()}
     for batches in runs:
@@ -35,11 +35,10 @@ def run_journalled_load(
             continue
         run_no = len(done) + 1
         increment = feed.where(batches.holds())
-        changes = SALE_FACT.upsert(warehouse, increment)
+        changes = load_sales(warehouse, increment)
         if after_fact:
             after_fact(run_no)
-        fact = SALE_FACT.read_around(warehouse, changes, spec.period)
-        mart = warehouse.write(MART, refresh_mart(warehouse.get(MART), fact, changes.times, spec))
+        refresh_marts(warehouse, changes, COUNT_MART)
         entry = increment.agg(F.count("*").alias("rows_read")).select(
             F.lit(run_no).alias("run_no"),
             F.lit(str(batches)).alias("batches"),
@@ -47,9 +46,9 @@ def run_journalled_load(
             (_row_count(changes.after) - _row_count(changes.before)).alias("inserted"),
             _row_count(changes.before).alias("replaced"),
             _row_count(warehouse.read(SALE_FACT.name)).alias("fact_rows"),
-            _row_count(mart).alias("mart_rows"),
+            _row_count(warehouse.read(COUNT_MART)).alias("mart_rows"),
         )
-        warehouse.append(JOURNAL, entry)
+        warehouse.extend(JOURNAL, entry)
         warehouse.publish()
         done.add(str(batches))
     return warehouse.read(JOURNAL)

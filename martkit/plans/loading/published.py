@@ -1,10 +1,54 @@
-"""Looking at what the loads have published."""
+"""Looking at what the loads have published, and keeping its storage in order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martkit.operators.checks import stack
+from martkit.operators.marts import period_mart
+from martkit.plans.loading.sale_marts import REVENUE_MART, mart_specs
+from martkit.plans.shop import SALE_FACT
+from martkit.session import small_table
+from martkit.sources import expiry, releases
 from martkit.sources.warehouse import Warehouse
 
 
-def read_published(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
-    """Read a table of a warehouse's newest release, such as a quarantine or a log."""
-    return Warehouse(spark, warehouse_dir).read(table)
+def read_published(
+    spark: SparkSession, warehouse_dir: str, table: str, release_no: int | None = None
+) -> DataFrame:
+    """Read a table, such as a quarantine or a log, of a warehouse's newest or a given release."""
+    return Warehouse(spark, warehouse_dir, release_no).read(table)
+
+
+def revenue_by_release(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Give daily sales and revenue from the fact of every release that can still be read."""
+    numbers = releases.readable_releases(spark, warehouse_dir)
+    opened = [Warehouse(spark, warehouse_dir, number) for number in numbers]
+    spec = mart_specs()[REVENUE_MART]
+    marts = [
+        period_mart(release.read(SALE_FACT.name), spec).select(
+            F.lit(release.release_no).alias("release_no"), "*"
+        )
+        for release in opened
+        if release.has(SALE_FACT.name)
+    ]
+    if not marts:
+        raise releases.ReleaseError(f"no release of {warehouse_dir} holds {SALE_FACT.name}")
+    return stack(marts)
+
+
+def compact_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Fold the loads' patches into the sale fact's weeks, which speeds reads and changes no row."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    SALE_FACT.compact(warehouse)
+    warehouse.publish()
+    return warehouse.read(SALE_FACT.name)
+
+
+def expire_releases(spark: SparkSession, warehouse_dir: str, keep: int) -> DataFrame:
+    """Give up all but the newest `keep` releases, and list the folders that none of those reads.
+
+    Folders that this same application wrote are `deleted`. Those of earlier applications are only
+    listed, for the storage's own tools to remove. No load may be running on the warehouse.
+    """
+    freed = expiry.expire_releases(spark, warehouse_dir, keep)
+    return small_table(spark, "folder string, deleted boolean", freed.items())

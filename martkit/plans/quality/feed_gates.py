@@ -45,6 +45,11 @@ def loadability_checks() -> list[RuleCheck]:
     ]
 
 
+def customer_check() -> RuleCheck:
+    """A batch in which over a fifth of the sales have no customer was exported wrongly."""
+    return RuleCheck("customer_mostly_filled", F.isnotnull("customer_id"), tolerated_percent=20)
+
+
 def quality_gate(
     spark: SparkSession,
     data_dir: str,
@@ -59,7 +64,7 @@ def quality_gate(
     products = read_table(spark, data_dir, "products")
     checks = [
         *loadability_checks(),
-        RuleCheck("customer_mostly_filled", F.isnotnull("customer_id"), tolerated_percent=20),
+        customer_check(),
         UniqueCheck("record_unique", ["record_id"], WARN),
         ForeignKeyCheck("product_exists", ["product_id"], products, WARN),
     ]

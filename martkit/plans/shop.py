@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import ColumnOrName, as_column
+from martkit.functions.dates import start_of
 from martkit.operators.facts import StoredFact
 from martkit.session import scratch_folder
 from martkit.sources.tables import read_table
@@ -50,6 +51,11 @@ class BatchRange:
         inside = F.lit(True) if self.start is None else F.col("batch_date") >= self.start
         return inside if self.end is None else inside & (F.col("batch_date") < self.end)
 
+    def covers(self, time: str) -> Column:
+        """Whether the timestamp `time` falls on a date in the range."""
+        inside = F.lit(True) if self.start is None else F.col(time) >= start_of(self.start)
+        return inside if self.end is None else inside & (F.col(time) < start_of(self.end))
+
 
 # How the feed was taken into service: its history, a month to catch up on, then a daily run.
 BACKFILL = BatchRange(end=date(2024, 12, 1))

@@ -1,7 +1,12 @@
 """The few file operations Spark has no API for, on whichever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+# The folders that this process has made, which are the only ones it may remove.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -45,6 +50,22 @@ def create_text(spark: SparkSession, path: str, text: str, draft_path: str) -> N
         raise FileExistsError(path)
 
 
+def new_folder(parent: str) -> str:
+    """A path in `parent` that nothing has used, for this process to write to."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Delete a `new_folder` of this process, or a folder directly in one; leave any other alone."""
+    parent, _, name = folder.rpartition("/")
+    if folder not in _own_folders and (parent not in _own_folders or name == ".."):
+        return False
+    system, located = _locate(spark, folder)
+    return system.delete(located, True)
+
+
 def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just created removed when the application ends."""
     system, located = _locate(spark, own_folder)

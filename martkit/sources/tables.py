@@ -10,6 +10,9 @@ SCHEMAS = {
     "products": """
         product_id bigint, sku string, product_name string, category string, brand string,
         list_price decimal(18,2)""",
+    "product_updates": """
+        update_id bigint, product_id bigint, changed_at timestamp_ntz, received_at timestamp_ntz,
+        category string, brand string, list_price decimal(18,2)""",
     "shoppers": """
         customer_id bigint, login string, full_name string, email string, phone string,
         birth_date date, city_id bigint, segment string, registered_at timestamp_ntz,

@@ -7,23 +7,27 @@ each table, and readers follow the newest release. A load that stops, or fails i
     <location>/releases/000000007.json
     <location>/<table>/<write id>/[_part=<name>/]*.parquet
 
-One job at a time may write to a location. Nothing is ever deleted here.
+One job at a time may write to a location. Nothing is deleted here; see `expiry`.
 """
 
-import json
 import logging
 import uuid
 from collections.abc import Iterable
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martkit.session import empty_table
-from martkit.sources import filesystem
+from martkit.sources import filesystem, releases
 from martkit.sources.parquet import partitioned_writer
+from martkit.sources.patches import ENTERS, LEAVES, NUMBER, WHOLE, apply_patches
 from martkit.sources.tables import SchemaError
 
+# Small parts and patches are merged once so many have gathered.
+COMPACT_AT = 32
+
 _PART = "_part"
 _MERGED = "merged-"
 _log = logging.getLogger(__name__)
@@ -41,39 +45,45 @@ def part_names(rows: DataFrame, period: Column) -> list[str]:
 
 
 class Warehouse:
-    """The newest release at `location`, plus whatever this object has written since."""
+    """A release at `location`, by default the newest, plus what this object has written since."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, release_no: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
-        names = filesystem.list_names(spark, f"{self.location}/releases")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.release_no = max(numbers, default=0)
-        newest = self._release_path(self.release_no)
-        release = json.loads(filesystem.read_text(spark, newest)) if numbers else {}
+        self.release_no, release = releases.read_release(spark, self.location, release_no)
         self._tables: dict[str, dict] = release.get("tables", {})
+        self._patches: dict[str, list[dict]] = release.get("patches", {})
         self.progress: dict[str, int] = release.get("progress", {})
         self._opened: dict[tuple[str, ...], DataFrame] = {}
 
+    def snapshot(self) -> "Warehouse":
+        """The tables as they are now, to read from after further writes."""
+        frozen = copy(self)
+        frozen._tables, frozen._patches = dict(self._tables), dict(self._patches)
+        return frozen
+
     def has(self, table: str) -> bool:
         """Whether `table` was ever written."""
         return table in self._tables
 
     def parts(self, table: str) -> list[str]:
         """The names of the parts of `table`."""
-        return sorted(self._folders(table))
+        return sorted(self._folders(table).keys() | self._patched_parts(table))
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of `table`, or of some of its parts. Later writes don't affect the result."""
         schema, folders = self._schema(table), self._folders(table)
-        wanted = folders.keys() if parts is None else folders.keys() & set(parts)
-        paths = tuple(f"{self.location}/{folders[part]}" for part in sorted(wanted))
-        if not paths:
-            return empty_table(self.spark, schema)
-        # Written folders never change, so their files need to be listed only once.
-        if paths not in self._opened:
-            self._opened[paths] = self.spark.read.schema(schema).parquet(*paths)
-        return self._opened[paths]
+        wanted = set(self.parts(table) if parts is None else parts)
+        patched = wanted & self._patched_parts(table)
+        plain = self._open(schema, [folders[part] for part in (wanted - patched) & set(folders)])
+        if not patched:
+            return plain
+        patches = [patch for patch in self._patches[table] if patched & set(patch["parts"])]
+        layout = StructType([*schema]).add(ENTERS, "string").add(LEAVES, "string").add(NUMBER, "long")
+        changes = self._open(layout, [patch["folder"] for patch in patches])
+        stored = self._open(schema, [folders[part] for part in patched & folders.keys()])
+        current = apply_patches(stored, changes, patches[0]["key"], patched, len(patches) > 1)
+        return plain.unionByName(current)
 
     def get(self, table: str) -> DataFrame | None:
         """The rows of `table`, or None before its first write."""
@@ -81,7 +91,7 @@ class Warehouse:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace all of `table`; returns the stored rows."""
-        self._record(table, rows.schema, {"all": self._save(table, rows.write)}, self.parts(table))
+        self._record(table, rows.schema, {WHOLE: self._save(table, rows.write)}, self.parts(table))
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, part: str | None = None) -> DataFrame:
@@ -90,6 +100,22 @@ class Warehouse:
         self._record(table, rows.schema, {part: self._save(table, rows.write)})
         return self.read(table, [part])
 
+    def extend(self, table: str, rows: DataFrame) -> DataFrame:
+        """`append` for a table that gets rows on every run, whose parts must not pile up."""
+        self.compact(table)
+        return self.append(table, rows)
+
+    def patch(self, table: str, key: str, changes: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Change single rows without rewriting a part; returns the stored patch and its parts."""
+        patches = self._patches.get(table, [])
+        numbered = changes.withColumn(NUMBER, F.lit(len(patches)).cast("bigint"))
+        folder = self._save(table, numbered.write)
+        stored = self.spark.read.schema(changes.schema).parquet(f"{self.location}/{folder}")
+        reached = stored.select(F.explode(F.array(ENTERS, LEAVES)).alias("part")).dropna()
+        if parts := part_names(reached, F.col("part")):
+            self._patches[table] = [*patches, {"folder": folder, "key": key, "parts": parts}]
+        return stored, parts
+
     def write_parts(
         self, table: str, rows: DataFrame, label: Column, replacing: Iterable[str] = ()
     ) -> None:
@@ -111,13 +137,21 @@ class Warehouse:
             self._record(table, rows.schema, own, dropped=self.parts(table))
         return self.read(matching), self.read(others)
 
-    def compact(self, table: str, at_parts: int = 32) -> None:
+    def compact(self, table: str, at_parts: int = COMPACT_AT) -> None:
         """Once so many parts were appended, merge them into one. No row is merged twice."""
         recent = [part for part in self.parts(table) if not part.startswith(_MERGED)]
         if len(recent) >= at_parts:
             self.append(table, self.read(table, recent), f"{_MERGED}{uuid.uuid4().hex}")
             self.drop_parts(table, recent)
 
+    def fold_patches(self, table: str, label: Column | None = None, at: int = COMPACT_AT) -> None:
+        """Once `table` has so many patches, rewrite the parts, by `label`, that they apply to."""
+        if len(self._patches.get(table, ())) >= at:
+            parts = sorted(self._patched_parts(table))
+            _log.info("rewriting %s: %s", table, ", ".join(parts))
+            label = F.lit(WHOLE) if label is None else label
+            self.write_parts(table, self.read(table, parts), label, replacing=parts)
+
     def move_parts(self, source: str, target: str, parts: Iterable[str]) -> None:
         """Hand parts of one table over to another without copying a row."""
         schema, folders = self._schema(source), self._folders(source)
@@ -132,20 +166,17 @@ class Warehouse:
 
     def publish(self) -> None:
         """Make all writes, and the `progress` marks, visible to readers in one step."""
-        release = json.dumps({"tables": self._tables, "progress": self.progress})
-        draft = f"{self.location}/releases/{uuid.uuid4().hex}.draft"
-        filesystem.create_text(self.spark, self._release_path(self.release_no + 1), release, draft)
+        release = {"tables": self._tables, "patches": self._patches, "progress": self.progress}
+        releases.write_release(self.spark, self.location, self.release_no + 1, release)
         self.release_no += 1
         _log.info("published release %d of %s", self.release_no, self.location)
 
     def folders_in_use(self) -> list[str]:
         """The data folders that this release reads, which a retention policy must spare."""
         folders = {path for table in self._tables for path in self._folders(table).values()}
+        folders |= {patch["folder"] for patches in self._patches.values() for patch in patches}
         return sorted(f"{self.location}/{folder}" for folder in folders)
 
-    def _release_path(self, release_no: int) -> str:
-        return f"{self.location}/releases/{release_no:09d}.json"
-
     def _schema(self, table: str) -> StructType:
         if not self.has(table):
             raise KeyError(f"{self.location} has no table {table}, only {sorted(self._tables)}")
@@ -154,10 +185,22 @@ class Warehouse:
     def _folders(self, table: str) -> dict[str, str]:
         return self._tables[table]["folders"] if self.has(table) else {}
 
+    def _patched_parts(self, table: str) -> set[str]:
+        return {part for patch in self._patches.get(table, ()) for part in patch["parts"]}
+
+    def _open(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        paths = tuple(sorted(f"{self.location}/{folder}" for folder in folders))
+        if not paths:
+            return empty_table(self.spark, schema)
+        # Written folders never change, so their files need to be listed only once.
+        if paths not in self._opened:
+            self._opened[paths] = self.spark.read.schema(schema).parquet(*paths)
+        return self._opened[paths]
+
     def _save(self, table: str, writer: DataFrameWriter) -> str:
-        folder = f"{table}/{uuid.uuid4().hex}"
-        writer.parquet(f"{self.location}/{folder}")
-        return folder
+        path = filesystem.new_folder(f"{self.location}/{table}")
+        writer.parquet(path)
+        return path.removeprefix(f"{self.location}/")
 
     def _save_parts(self, table: str, writer: DataFrameWriter) -> dict[str, str]:
         folder = self._save(table, writer)
@@ -170,10 +213,14 @@ class Warehouse:
     def _record(
         self, table: str, schema: StructType, added: dict[str, str], dropped: Iterable[str] = ()
     ) -> None:
-        dropped = set(dropped)
+        dropped, patched = set(dropped), self._patched_parts(table)
         kept = {part: path for part, path in self._folders(table).items() if part not in dropped}
         if kept and _column_types(schema) != (stored := _column_types(self._schema(table))):
             raise SchemaError(f"{table} holds {stored}, not {_column_types(schema)}")
+        if patched <= dropped:
+            self._patches.pop(table, None)
+        elif patched & (dropped | added.keys()):
+            raise ValueError(f"the patched parts of {table} can only be replaced all together")
         self._tables[table] = {"schema": schema.jsonValue(), "folders": kept | added}
 
 

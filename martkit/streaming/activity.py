@@ -9,6 +9,7 @@ from martkit.operators.joins import salted_lookup
 from martkit.operators.versions import latest_per_key
 from martkit.plans.ingestion.activity_files import ACTIVITY
 from martkit.plans.shop import categories_by_sku
+from martkit.session import shuffle_partitions
 from martkit.sources.files import CORRUPT_LINE, LandingFolder
 from martkit.sources.warehouse import Warehouse
 from martkit.streaming.runner import load_available, read_increments
@@ -37,8 +38,7 @@ def ingest_new_files(
     )
 
     def store(warehouse: Warehouse, batch: DataFrame) -> None:
-        warehouse.append(RAW_LINES, batch)
-        warehouse.compact(RAW_LINES)
+        warehouse.extend(RAW_LINES, batch)
 
     return load_available(lines, warehouse_dir, RAW_LINES, store).read(RAW_LINES)
 
@@ -56,11 +56,12 @@ def stream_activity_mart(
     products: DataFrame,
     warehouse_dir: str,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep activity by hour, action and product category current from a stream of raw lines.
 
-    This is a streaming aggregation whose state is one row per row of the mart, so one partition
-    per core is plenty for it.
+    This is a streaming aggregation whose state is one row per row of the mart. Its first run fixes
+    the number of `state_partitions`, by default to the session's shuffle partitions.
     """
     lines = read_increments(spark, source_dir, "landing_lines", files_per_batch).select("line_text")
     events = ACTIVITY.parse(lines, "line_text").where(F.isnull(CORRUPT_LINE))
@@ -78,5 +79,5 @@ def stream_activity_mart(
             updated = latest_per_key(both, MART_KEY, ["line_count"])
         warehouse.write(HOURLY_MART, updated)
 
-    cores = spark.sparkContext.defaultParallelism
-    return load_available(totals, warehouse_dir, HOURLY_MART, store, cores).read(HOURLY_MART)
+    partitions = state_partitions or shuffle_partitions(spark)
+    return load_available(totals, warehouse_dir, HOURLY_MART, store, partitions).read(HOURLY_MART)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from martkit.functions.money import money_sum
 from martkit.operators.facts import FactChanges, StoredFact
-from martkit.operators.joins import join_groups, rows_with_keys
+from martkit.operators.joins import join_groups, rows_with_keys, within_key_range
 from martkit.operators.rfm import buyer_totals
 from martkit.operators.versions import latest_per_key
 from martkit.plans.rfm.metrics import countable
 from martkit.plans.shop import CLOSED, STATUS_VERSION
 from martkit.session import materialize
+from martkit.sources.patches import patch_between
 from martkit.sources.warehouse import Warehouse
 from martkit.streaming.runner import load_available, read_increments
 
@@ -33,28 +34,33 @@ def stream_rfm_metrics(
     )
 
     def update(warehouse: Warehouse, batch: DataFrame) -> None:
-        known = countable(rows_with_keys(orders, batch, "order_id"))
-        states = latest_per_key(batch, ["order_id"], STATUS_VERSION).join(known, "order_id")
-        changes = ORDER_STATES.upsert(warehouse, materialize(states, "order-states"))
+        newest = materialize(latest_per_key(batch, ["order_id"], STATUS_VERSION), "order-states")
+        known = countable(within_key_range(orders, newest, "order_id"))
+        changes = ORDER_STATES.upsert(warehouse, newest.join(known, "order_id"))
         closed = warehouse.read(ORDER_STATES.name).where("closed")
-        metrics = warehouse.get(METRICS)
-        updated = buyer_totals(closed) if metrics is None else _updated(metrics, changes, closed)
-        warehouse.write(METRICS, updated)
+        if warehouse.has(METRICS):
+            warehouse.fold_patches(METRICS)
+            warehouse.patch(METRICS, "customer_id", _patch(warehouse.read(METRICS), changes, closed))
+        else:
+            warehouse.write(METRICS, buyer_totals(closed))
 
     return load_available(entries, warehouse_dir, METRICS, update).read(METRICS)
 
 
-def _updated(metrics: DataFrame, changes: FactChanges, all_closed: DataFrame) -> DataFrame:
-    """Add the newly closed orders to their customers' metrics.
+def _patch(metrics: DataFrame, changes: FactChanges, all_closed: DataFrame) -> DataFrame:
+    """New metrics for just the customers with an order that has entered or left `closed`.
 
-    A latest date can't be subtracted from, so the few customers with an order that has left
-    `closed` are computed anew. Only then are the stored orders read.
+    Newly closed orders are added to the stored figures. A latest date can't be subtracted from, so
+    the few customers who lost an order are computed anew. Only then are the stored orders read.
     """
-    was, now = changes.before.where("closed"), changes.after.where("closed")
+    was, now = (rows.where("closed") for rows in (changes.before, changes.after))
     reopened = was.join(now, "order_id", "left_anti").select("customer_id").distinct()
     reopened = materialize(reopened, "reopened-customers")
+    gains = materialize(buyer_totals(now.join(was, "order_id", "left_anti")), "newly-closed")
+    stored = rows_with_keys(metrics, gains.select("customer_id").union(reopened), "customer_id")
     grown = (
-        metrics.unionByName(buyer_totals(now.join(was, "order_id", "left_anti")))
+        stored.unionByName(gains)
+        .join(reopened, "customer_id", "left_anti")
         .groupBy("customer_id")
         .agg(
             F.max("last_order_date").alias("last_order_date"),
@@ -63,4 +69,4 @@ def _updated(metrics: DataFrame, changes: FactChanges, all_closed: DataFrame) ->
         )
     )
     recomputed = buyer_totals(join_groups(all_closed, reopened, ["customer_id"], "left_semi"))
-    return grown.join(reopened, "customer_id", "left_anti").unionByName(recomputed)
+    return patch_between(stored, grown.unionByName(recomputed), "customer_id")

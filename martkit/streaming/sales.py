@@ -7,6 +7,8 @@ from martkit.functions.money import money_sum
 from martkit.functions.parsing import parse_amount
 from martkit.operators.facts import StoredFact
 from martkit.operators.marts import MartSpec, adjust_totals, period_mart
+from martkit.plans.loading.sale_marts import refresh_marts
+from martkit.plans.loading.sales import load_sales
 from martkit.plans.shop import SALE_FACT, SALE_VERSION, is_refund
 from martkit.sources.warehouse import Warehouse
 from martkit.streaming.runner import load_available, read_increments
@@ -19,14 +21,19 @@ COUNTED_SALES = StoredFact("counted_sales", "sale_id", SALE_VERSION, "sale_date"
 def stream_upsert_fact(
     spark: SparkSession, source_dir: str, warehouse_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the newest version of every sale; an older one that arrives later never replaces it."""
-    sales = (
-        read_increments(spark, source_dir, "sale_feed", files_per_batch)
-        .withColumn("amount", parse_amount("amount"))
-        .select("sale_id", "record_id", "batch_date", "sold_at", "customer_id", "amount", "status")
+    """Keep the newest version of every sale; an older one that arrives later never replaces it.
+
+    This is the same fact that the batch loads and repairs work on, and its marts are kept current.
+    """
+    feed = read_increments(spark, source_dir, "sale_feed", files_per_batch)
+
+    def update(warehouse: Warehouse, batch: DataFrame) -> None:
+        refresh_marts(warehouse, load_sales(warehouse, batch))
+
+    fact = load_available(feed, warehouse_dir, SALE_FACT.name, update).read(SALE_FACT.name)
+    return fact.select(
+        "sale_id", "record_id", "batch_date", "sold_at", "customer_id", "amount", "status"
     )
-    warehouse = load_available(sales, warehouse_dir, SALE_FACT.name, SALE_FACT.upsert)
-    return warehouse.read(SALE_FACT.name)
 
 
 def stream_daily_mart(

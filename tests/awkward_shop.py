@@ -147,6 +147,19 @@ class AwkwardShop:
                 "brand": self.one_of("b", None),
             }
 
+    def product_updates(self):
+        updates = (
+            {
+                "update_id": update_id,
+                "product_id": self.key(15, nullable=False),
+                "changed_at": self.moment(nullable=False),
+                "received_at": self.one_of(*MOMENTS[-7:], datetime(2024, 12, 31)),
+                "category": self.one_of("toys", "Toys", "books", None),
+            }
+            for update_id in range(1, 31)
+        )
+        return self.with_copies(updates)
+
     def shoppers(self):
         names = [
             "Ann Lee",

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.operators import facts
 from martkit.operators.facts import StoredFact
 from martkit.operators.marts import MartSpec, adjust_totals, period_mart, refresh_mart
 from martkit.sources.warehouse import Warehouse
@@ -27,13 +28,39 @@ def warehouse(spark, location):
     return loaded
 
 
-def test_an_upsert_rewrites_only_the_parts_that_change(spark, warehouse):
+def test_an_upsert_rewrites_nothing_and_compaction_only_the_parts_that_changed(spark, warehouse):
+    before = warehouse.read(FACT.name).inputFiles()
     untouched = warehouse.read(FACT.name, ["2024-01-01", "none"]).inputFiles()
     changes = FACT.upsert(warehouse, table(spark, SALES, SECOND * 2))
     assert rows_of(warehouse.read(FACT.name)) == [FIRST[0], *SECOND[:2], FIRST[3]]
     assert (rows_of(changes.before), rows_of(changes.after)) == (FIRST[1:3], SECOND[:2])
+    assert set(before) < set(warehouse.read(FACT.name).inputFiles())
+
+    FACT.compact(warehouse)
+    assert rows_of(warehouse.read(FACT.name)) == [FIRST[0], *SECOND[:2], FIRST[3]]
     assert warehouse.parts(FACT.name) == ["2024-01-01", "2024-02-01", "2024-05-01", "none"]
-    assert set(untouched) < set(warehouse.read(FACT.name).inputFiles())
+    assert set(untouched) == set(before) & set(warehouse.read(FACT.name).inputFiles())
+
+
+def test_every_part_reads_right_as_rows_move_go_and_return(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(facts, "COMPACT_AT", 3)
+    expected = {row[0]: row for row in FIRST}
+    for sale, row in [
+        (1, (1, 2, MAR_5, 11)),
+        (1, (1, 3, MAY_9, 12)),
+        (2, None),
+        (1, (1, 1, JAN_31, 10)),
+        (2, (2, 5, MAR_5, 21)),
+    ]:
+        leaving = table(spark, SALES, filter(None, [expected.pop(sale, None)]))
+        FACT.replace(warehouse, leaving, table(spark, SALES, filter(None, [row])))
+        expected |= {sale: row} if row else {}
+        warehouse.publish()
+        published = Warehouse(spark, warehouse.location)
+        assert rows_of(published.read(FACT.name)) == sorted(expected.values())
+        in_march = sorted(row for row in expected.values() if row[2] == MAR_5)
+        assert rows_of(published.read(FACT.name, ["2024-03-01"])) == in_march
+    assert sum("_part=" not in folder for folder in warehouse.folders_in_use()) == 2
 
 
 def test_a_replay_writes_no_part(spark, warehouse):

@@ -1,14 +1,19 @@
 """Loads under replays, stops and failed checks."""
 
+from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from martkit.operators.checks import QualityError
+from martkit.operators.reconcile import reconcile_multisets
 from martkit.plans import loading
-from martkit.plans.loading import checked, corrections, daily, drills, journal
+from martkit.plans.loading import drills, sale_marts, sales
 from martkit.plans.quality.feed_gates import FEED_GATE
-from martkit.plans.shop import BACKFILL, CATCH_UP, SALE_FACT, BatchRange
+from martkit.plans.shop import BACKFILL, CATCH_UP, LAST_DAY, SALE_FACT, YEAR_END, BatchRange
+from martkit.sources.tables import read_table
 from martkit.sources.warehouse import Warehouse
 from tests.comparing import assert_equals_sql, rows_of
 
@@ -41,7 +46,7 @@ def test_overlapping_runs_change_nothing(spark, feed_dir, location):
         (NOV_20, 1, "Zeeburg", 20),
         (NOV_20, 2, "Aberg", 15),
     ]
-    rejected = stored(spark, location, daily.QUARANTINE, "record_id", "amount", "reason")
+    rejected = stored(spark, location, sales.QUARANTINE, "record_id", "amount", "reason")
     assert rejected == [(5, "2,50", "bad_amount"), (6, "n/a", "bad_amount")]
 
 
@@ -53,7 +58,7 @@ def test_readers_keep_the_last_complete_run_until_a_restart_finishes(spark, feed
     with pytest.raises(drills.LoadStopped):
         loading.run_journalled_load(spark, feed_dir, location, after_fact=stop_second)
     assert stored(spark, location, SALE_FACT.name, "record_id") == [(2,), (3,)]
-    assert stored(spark, location, journal.MART) == [(NOV_1, 1), (NOV_20, 1)]
+    assert stored(spark, location, sale_marts.COUNT_MART) == [(NOV_1, 1), (NOV_20, 1)]
 
     repeated = []
     entries = loading.run_journalled_load(spark, feed_dir, location, after_fact=repeated.append)
@@ -66,11 +71,11 @@ def test_a_mart_that_disagrees_with_its_fact_is_logged_and_withheld(
 ):
     first = rows_of(loading.checked_etl_load(spark, feed_dir, location, [BACKFILL]))
     with monkeypatch.context() as patch, pytest.raises(QualityError, match="mart_revenue"):
-        patch.setattr(daily, "refresh_mart", lambda stale, *_: stale)
+        patch.setattr(sale_marts, "refresh_mart", lambda stale, *_: stale)
         loading.checked_etl_load(spark, feed_dir, location, [CATCH_UP])
-    assert stored(spark, location, checked.WEEKLY_MART) == first
-    failed = spark.read.parquet(f"{location}/{checked.RUN_LOG}").where("NOT passed")
-    assert rows_of(failed, "check_name") == [("mart_revenue_equals_fact",)]
+    assert stored(spark, location, sale_marts.WEEKLY_MART) == first
+    failed = spark.read.parquet(f"{location}/{sale_marts.RUN_LOG}").where("NOT passed")
+    assert rows_of(failed, "check_name") == [("weekly_category_mart_revenue_equals_fact",)]
 
     mart = loading.checked_etl_load(spark, feed_dir, location, [CATCH_UP, BACKFILL])
     assert rows_of(mart) == [(date(2024, 11, 18), None, 2, 0, 35)]
@@ -78,11 +83,11 @@ def test_a_mart_that_disagrees_with_its_fact_is_logged_and_withheld(
 
 
 def test_a_product_that_changes_category_takes_its_old_sales_along(spark, shop, location):
-    sales = [
+    sold = [
         {"record_id": n, "sale_id": n, "product_id": n, "sold_at": datetime(2024, 10, 9 * n)}
         for n in (1, 2, 3)
     ]
-    feed = [sale | {"batch_date": NOV_1} for sale in sales]
+    feed = [sale | {"batch_date": NOV_1} for sale in sold]
     for categories in ({1: "toys", 2: "toys"}, {1: "toys", 2: "games", 3: "books"}):
         products = [{"product_id": key, "category": name} for key, name in categories.items()]
         data_dir = shop(sale_feed=feed, products=products)
@@ -104,7 +109,7 @@ def test_only_unrepaired_rows_stay_in_quarantine(spark, feed_dir, location):
         (2, 5, 2.5, 3)
     ]
     assert loading.reprocess_quarantined_rows(spark, feed_dir, location).isEmpty()
-    assert stored(spark, location, corrections.UNREADABLE, "amount") == [("n/a",)]
+    assert stored(spark, location, sales.QUARANTINE, "amount") == [("n/a",)]
     assert stored(spark, location, SALE_FACT.name, "record_id") == [(4,), (5,)]
 
 
@@ -119,6 +124,82 @@ def test_a_withdrawn_version_never_comes_back(spark, feed_dir, location):
     assert stored(spark, location, SALE_FACT.name, "record_id") == [(1,)]
 
 
+def test_a_daily_run_writes_no_more_fact_rows_than_it_was_given(spark, larger_dir, location):
+    def fact_files():
+        return set(Path(location, SALE_FACT.name).rglob("*.parquet"))
+
+    loading.etl_load(spark, larger_dir, location, [BatchRange(end=YEAR_END)])
+    before = fact_files()
+    loading.etl_load(spark, larger_dir, location, [LAST_DAY])
+    written = sum(pq.read_metadata(path).num_rows for path in fact_files() - before)
+    assert 0 < written <= read_table(spark, larger_dir, "sale_feed").where(LAST_DAY.holds()).count()
+    patched = loading.read_published(spark, location, SALE_FACT.name)
+    assert reconcile_multisets(patched, loading.compact_sales(spark, location)).isEmpty()
+
+
+def test_loads_and_repairs_follow_each_other_on_one_warehouse(spark, feed_dir, location):
+    def published():
+        """The fact's records and the city mart, having checked the other marts against them."""
+        city = stored(spark, location, sale_marts.CITY_MART, "sale_date", "city_name", "revenue")
+        by_day = Counter()
+        for day, _, revenue in city:
+            by_day[day] += revenue
+        assert dict(stored(spark, location, sale_marts.CATEGORY_MART, "sale_date", "gross")) == by_day
+        return [record for (record,) in stored(spark, location, SALE_FACT.name, "record_id")], city
+
+    everything = [BatchRange()]
+    loading.etl_load(spark, feed_dir, location, everything)
+    loading.refresh_category_mart(spark, feed_dir, location)
+    assert published() == ([3, 4], [(NOV_20, "Aberg", 15), (NOV_20, "Zeeburg", 20)])
+    loading.reprocess_quarantined_rows(spark, feed_dir, location)
+    assert published() == ([4, 5], [(NOV_20, "Aberg", 15), (NOV_20, "Zeeburg", 2.5)])
+    loading.withdraw_bad_batches(spark, feed_dir, location, BatchRange(NOV_20, DEC_3))
+    withdrawn = ([1, 5], [(NOV_1, "Zeeburg", 10), (NOV_20, "Zeeburg", 2.5)])
+    assert published() == withdrawn
+    loading.etl_load(spark, feed_dir, location, everything)
+    loading.run_journalled_load(spark, feed_dir, location, everything)
+    assert published() == withdrawn
+    assert stored(spark, location, sales.QUARANTINE, "record_id") == [(6,)]
+
+
+def test_a_withdrawn_batch_is_neither_repaired_nor_loaded_later(spark, feed_dir, location):
+    loading.etl_load(spark, feed_dir, location, [BatchRange(DEC_3)])
+    loading.withdraw_bad_batches(spark, feed_dir, location, BatchRange(DEC_2, YEAR_END))
+    assert loading.reprocess_quarantined_rows(spark, feed_dir, location).isEmpty()
+    loading.etl_load(spark, feed_dir, location, [BatchRange()])
+    assert stored(spark, location, SALE_FACT.name, "record_id") == [(2,), (3,)]
+
+
+def test_product_updates_recompute_only_their_dates_and_can_be_replayed(spark, shop, location):
+    feed = [
+        {"record_id": n, "batch_date": NOV_1, "sale_id": n, "product_id": n}
+        | {"sold_at": datetime(2024, 10, n)}
+        for n in (1, 2, 3, 4)
+    ]
+    updates = [
+        (1, 1, datetime(2024, 11, 9), datetime(2024, 11, 9), "games"),
+        (2, 2, datetime(2024, 12, 1), datetime(2024, 12, 1), None),
+        (3, 1, datetime(2024, 11, 2), datetime(2024, 12, 5), "overtaken"),
+        (4, 3, datetime(2024, 12, 9), datetime(2024, 12, 31), "books"),
+        (5, 4, datetime(2024, 12, 9), datetime(2024, 12, 31), None),
+    ]
+    names = ("update_id", "product_id", "changed_at", "received_at", "category")
+    data_dir = shop(
+        sale_feed=feed,
+        products=[{"product_id": n, "category": "toys"} for n in (1, 2)],
+        product_updates=[dict(zip(names, update)) for update in updates],
+    )
+    mart = loading.follow_product_changes(spark, data_dir, location)
+    assert rows_of(mart, "sale_date", "category", "run_no") == [
+        (date(2024, 10, 1), "games", 1),
+        (date(2024, 10, 2), None, 2),
+        (date(2024, 10, 3), "books", 3),
+        (date(2024, 10, 4), None, 1),
+    ]
+    replayed = loading.follow_product_changes(spark, data_dir, location, [CATCH_UP])
+    assert rows_of(replayed) == rows_of(mart)
+
+
 def test_a_script_run_again_empties_its_staging_table_first(spark, awkward_dir, location):
     loading.month_to_date_report(spark, awkward_dir, location, load_date=date(2024, 10, 31))
     report = loading.month_to_date_report(spark, awkward_dir, location)

@@ -1,11 +1,15 @@
 """Declared schemas, plain Parquet tables and warehouse releases."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.sources import filesystem
+from martkit.sources.expiry import expire_releases
 from martkit.sources.parquet import load_partitions, write_table
+from martkit.sources.releases import ReleaseError
 from martkit.sources.tables import SchemaError, read_table
 from martkit.sources.warehouse import Warehouse
 from tests.comparing import rows_of, settings, table
@@ -87,3 +91,34 @@ def test_parts_of_one_table_must_agree_in_their_columns(spark, location):
     with pytest.raises(SchemaError, match="a holds"):
         warehouse.append("a", spark.range(1).toDF("other"))
     assert warehouse.write("a", spark.range(1).toDF("other")).columns == ["other"]
+
+
+@pytest.fixture
+def three_releases(spark, location):
+    """January stays as release 1 wrote it, February changes twice, and a fourth run stopped."""
+    warehouse = Warehouse(spark, location)
+    for rows in ([(JANUARY, 1), (FEBRUARY, 1)], [(FEBRUARY, 2)], [(FEBRUARY, 3)]):
+        warehouse.write_parts("monthly", table(spark, MONTHLY, rows), F.col("month"))
+        warehouse.publish()
+    warehouse.write("never_published", spark.range(1))
+    write_table(spark.range(1), f"{location}/plain")
+    return location
+
+
+def test_expiry_deletes_exactly_what_no_kept_release_reads(spark, three_releases):
+    freed = expire_releases(spark, three_releases, keep=2)
+    assert list(freed.values()) == [True, True] and not any(Path(path).exists() for path in freed)
+    assert len(list(Path(three_releases, "monthly").rglob("*.parquet"))) == 3
+    assert expire_releases(spark, three_releases, keep=2) == {}
+    for number in (2, 3):
+        kept = Warehouse(spark, three_releases, number)
+        assert rows_of(kept.read("monthly")) == [(JANUARY, 1), (FEBRUARY, number)]
+    assert spark.read.parquet(f"{three_releases}/plain").count() == 1
+    with pytest.raises(ReleaseError, match="release 1 .* expired"):
+        Warehouse(spark, three_releases, 1)
+
+
+def test_expiry_only_lists_the_folders_of_other_processes(spark, three_releases, monkeypatch):
+    monkeypatch.setattr(filesystem, "_own_folders", set())
+    freed = expire_releases(spark, three_releases, keep=1)
+    assert list(freed.values()) == [False] * 3 and all(Path(path).exists() for path in freed)
