@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from martkit.functions import ColumnOrName, as_column
 
+# JSON allows an object to repeat a key, but Spark's parser does only under this setting.
+REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def parse_document(text: ColumnOrName) -> Column:
     """`text` as a variant, or null unless it is exactly one valid JSON value.
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed inside an
     array that ends with its own checksum, which comes second only if nothing trails the value.
+    In a session with `REPEATED_KEYS`, the last of an object's equal keys counts.
     """
     checksum = F.xxhash64(text).cast("string")
     framed = F.try_parse_json(

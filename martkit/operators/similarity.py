@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import join_groups
-from martkit.session import materialize
+from martkit.session import materialize, shuffle_partitions
 
 # Rows with one text are paired in tiles of about this many by this many.
 TILE_ROWS = 256
@@ -70,7 +70,7 @@ def _texts_one_edit_apart(texts: DataFrame) -> DataFrame:
 
 def _tile_pairs(matches: DataFrame) -> DataFrame:
     """One row per pair of tiles, spread evenly, so that a very common text keeps all tasks busy."""
-    tasks = matches.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_partitions(matches.sparkSession)
     for tile, tiles in (("tile", "tiles"), ("other_tile", "other_tiles")):
         matches = matches.withColumn(tile, F.explode(F.sequence(F.lit(0), F.col(tiles) - 1)))
         matches = matches.repartition(tasks, "block", "text", "other_text", tile)

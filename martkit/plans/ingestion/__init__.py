@@ -1,6 +1,7 @@
 """Getting data in and out: delivered files, a marketplace's report service, and databases."""
 
 from martkit.plans.ingestion.activity_files import (
+    file_load_history,
     load_activity_files,
     read_activity,
     report_arrivals,
@@ -10,7 +11,12 @@ from martkit.plans.ingestion.database import (
     export_with_retry,
     extract_orders,
 )
-from martkit.plans.ingestion.marketplace import extract_to_mart, fetch_extracts
+from martkit.plans.ingestion.marketplace import (
+    extract_to_mart,
+    fetch_and_retry,
+    fetch_extracts,
+    retry_failed_pages,
+)
 from martkit.plans.ingestion.sale_extracts import read_sale_extracts
 
 __all__ = [
@@ -18,9 +24,12 @@ __all__ = [
     "export_with_retry",
     "extract_orders",
     "extract_to_mart",
+    "fetch_and_retry",
     "fetch_extracts",
+    "file_load_history",
     "load_activity_files",
     "read_activity",
     "read_sale_extracts",
     "report_arrivals",
+    "retry_failed_pages",
 ]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martkit.functions.labels import first_label
 from martkit.functions.money import or_zero
 from martkit.functions.parsing import parse_count, parse_time
-from martkit.operators.joins import replace_groups
+from martkit.operators.checks import stack
 from martkit.session import materialize
 from martkit.sources.files import CORRUPT_LINE, CsvField, CsvLayout, LandingFolder
 from martkit.sources.warehouse import Warehouse
@@ -41,16 +41,13 @@ def report_arrivals(
 
     Presence and emptiness are read from the folder. A file's time of arrival is its latest
     (file_name, arrived_at) row in the transfer log `receipts`, or else its modification time.
-    A file without a single byte counts as not yet there.
     """
-    present = (
-        LandingFolder(spark, landing_dir)
-        .read()
-        .groupBy("file_name")
-        .agg(
-            F.max("modified_at").alias("arrived_at"),
-            F.count_if(ACTIVITY.is_data(F.col("line"))).alias("data_lines"),
-        )
+    folder = LandingFolder(spark, landing_dir)
+    counts = folder.read().where(ACTIVITY.is_data(F.col("line"))).groupBy("file_name").count()
+    present = folder.list_files().join(counts, "file_name", "left").select(
+        "file_name",
+        F.col("modified_at").cast("timestamp_ntz").alias("arrived_at"),
+        or_zero("count").alias("data_lines"),
     )
     if receipts is not None:
         logged = receipts.groupBy("file_name").agg(F.max("arrived_at").alias("logged_at"))
@@ -72,35 +69,73 @@ def report_arrivals(
 
 
 def load_activity_files(
-    spark: SparkSession, landing_dir: str, manifest: DataFrame, warehouse_dir: str
+    spark: SparkSession,
+    landing_dir: str,
+    manifest: DataFrame,
+    warehouse_dir: str,
+    min_on_day_percent: int = MIN_ON_DAY_PERCENT,
+    max_anonymous_percent: int = MAX_ANONYMOUS_PERCENT,
 ) -> DataFrame:
-    """Check the expected files that are there, load the good ones, and return the log of outcomes.
+    """Check the expected files that are there, load the good ones, and return their outcomes.
 
-    A file with data is checked once and not opened again. Missing and empty files are looked for on
-    every run. Target, quarantine and log are published together, so no file is loaded twice.
+    A loaded file is never opened again, and one that was held back only once its size or time has
+    changed. Target, quarantine and log are published together, so no file is loaded twice. The log
+    keeps every run's outcomes, also for files that the manifest doesn't expect.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    pending = manifest
+    warehouse, folder = Warehouse(spark, warehouse_dir), LandingFolder(spark, landing_dir)
+    run_no = warehouse.progress[LOG] = warehouse.progress.get(LOG, 0) + 1
+    expected = manifest.select("file_name", "business_date", F.lit(True).alias("expected"))
+    pending = materialize(expected.join(folder.list_files(), "file_name", "full"), "landing-files")
+    entries = []
     if warehouse.has(LOG):
-        settled = warehouse.read(LOG).where(F.col("data_lines") > 0)
-        pending = manifest.join(settled, "file_name", "left_anti")
-    lines = LandingFolder(spark, landing_dir).read_named(pending).select("file_name", "line")
-    rows = materialize(ACTIVITY.parse(lines, keep_skipped=True), "activity")
-    verdicts = materialize(_file_outcomes(rows, pending), "file-verdicts")
+        settled = _settled(warehouse.read(LOG).where(F.col("run_no") == run_no - 1), pending)
+        pending = pending.join(settled, "file_name", "left_anti")
+        entries.append(settled.drop("run_no"))
+    lines = folder.read_listed(pending.where("expected"))
+    rows = materialize(ACTIVITY.parse(lines), "activity")
+    verdicts = _file_outcomes(rows, pending, min_on_day_percent, max_anonymous_percent)
+    verdicts = materialize(verdicts, "file-verdicts")
 
     passing = verdicts.where(F.col("outcome") == "loaded")
     good = rows.where(F.isnotnull("occurred_at")).drop(CORRUPT_LINE)
-    loaded = warehouse.append(TARGET, good.join(passing, "file_name", "left_semi"))
+    loaded = warehouse.extend(TARGET, good.join(passing, "file_name", "left_semi"))
     bad = rows.where(F.isnotnull(CORRUPT_LINE)).select("file_name", CORRUPT_LINE)
-    warehouse.append(QUARANTINE, bad)
+    warehouse.extend(QUARANTINE, bad)
     counts = loaded.groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
-    entries = verdicts.join(counts, "file_name", "left").fillna({"loaded_rows": 0})
-    log = warehouse.write(LOG, replace_groups(warehouse.get(LOG), entries, ["file_name"]))
+    entries.append(verdicts.join(counts, "file_name", "left").fillna({"loaded_rows": 0}))
+    log = warehouse.extend(LOG, stack(entries).withColumn("run_no", F.lit(run_no)))
     warehouse.publish()
-    return log
+    return log.where(F.col("outcome") != "unexpected").select(
+        "file_name", "outcome", "data_lines", "bad_lines", "loaded_rows"
+    )
+
+
+def file_load_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Give each file's outcome in every run, with what the target held of the file after that run.
+
+    `search_chars`, the length of its search texts, is a control total to compare with the sender's.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    held = warehouse.read(TARGET).groupBy("file_name", F.lit("loaded").alias("outcome"))
+    totals = held.agg(
+        F.count("*").alias("loaded_rows"), F.sum(F.length("search_text")).alias("search_chars")
+    )
+    log = warehouse.read(LOG).select("file_name", "run_no", "outcome")
+    figures = [or_zero(name).alias(name) for name in ("loaded_rows", "search_chars")]
+    return log.join(totals, ["file_name", "outcome"], "left").select(*log.columns, *figures)
 
 
-def _file_outcomes(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+def _settled(last_run: DataFrame, files: DataFrame) -> DataFrame:
+    """The entries that still stand: of loaded files, and of held-back ones that are unchanged."""
+    was_loaded = F.col("outcome") == "loaded"
+    held_back = last_run.where(~was_loaded & (F.col("data_lines") > 0))
+    unchanged = held_back.join(files, ["file_name", "bytes", "modified_at"], "left_semi")
+    return last_run.where(was_loaded).unionByName(unchanged)
+
+
+def _file_outcomes(
+    rows: DataFrame, files: DataFrame, min_on_day_percent: int, max_anonymous_percent: int
+) -> DataFrame:
     daily = rows.groupBy("file_name", F.to_date("occurred_at").alias("day")).agg(
         F.count("occurred_at").alias("good"),
         F.count(CORRUPT_LINE).alias("bad"),
@@ -109,15 +144,16 @@ def _file_outcomes(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     good, bad, named = F.sum("good"), F.sum("bad"), F.sum("named")
     on_day = or_zero(F.sum(F.when(F.col("day") == F.col("business_date"), F.col("good"))))
     outcomes = {
-        "missing": good.isNull(),
-        "empty": good + bad == 0,
+        "unexpected": F.isnull("expected"),
+        "missing": F.isnull("bytes"),
+        "empty": or_zero(good + bad) == 0,
         "malformed": bad * 100 > (good + bad) * MAX_BAD_PERCENT,
-        "wrong_day": on_day * 100 < good * MIN_ON_DAY_PERCENT,
-        "anonymous": (good - named) * 100 > good * MAX_ANONYMOUS_PERCENT,
+        "wrong_day": on_day * 100 < good * min_on_day_percent,
+        "anonymous": (good - named) * 100 > good * max_anonymous_percent,
     }
     return (
-        manifest.join(daily, "file_name", "left")
-        .groupBy("file_name")
+        files.join(daily, "file_name", "left")
+        .groupBy("file_name", "expected", "bytes", "modified_at")
         .agg(
             first_label(outcomes, "loaded").alias("outcome"),
             or_zero(good + bad).alias("data_lines"),

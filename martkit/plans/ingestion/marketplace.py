@@ -1,18 +1,20 @@
 """A marketplace's daily turnover reports, fetched page by page from its service.
 
-Both jobs take a table of `requests` with a `url` column, and a `transport` that is HTTP by default.
+The jobs take a table of `requests` with a `url` column, and a `transport` that is HTTP by default.
 Without `requests` they replay the answers recorded in `api_responses` and use no network.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.json_values import json_array, json_field, parse_document
+from martkit.functions.json_values import REPEATED_KEYS, json_array, json_field, parse_document
 from martkit.functions.labels import first_label
 from martkit.functions.money import from_cents, money_sum, or_zero
 from martkit.functions.parsing import parse_date
-from martkit.operators.joins import dimension_lookup
+from martkit.operators.joins import dimension_lookup, replace_groups
+from martkit.operators.versions import newest
 from martkit.plans.shop import categories_by_sku, open_warehouse
+from martkit.session import materialize, session_with
 from martkit.sources import http
 from martkit.sources.tables import read_table
 from martkit.sources.warehouse import Warehouse
@@ -37,7 +39,10 @@ def fetch_extracts(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     _fetch_new(data_dir, warehouse, requests, transport)
-    return parse_reports(warehouse.read(ANSWERS)).drop("report_date")
+    _stage_new(warehouse)
+    # The records of a page are given even if it has no usable day.
+    error = F.nullif("error", F.lit("bad_day"))
+    return warehouse.read(RECORDS).withColumn("error", error).drop("report_date", "fetch_no")
 
 
 def extract_to_mart(
@@ -54,17 +59,47 @@ def extract_to_mart(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     _fetch_new(data_dir, warehouse, requests, transport)
-    error = F.coalesce("error", F.when(F.isnull("report_date"), "bad_day"))
-    for part in set(warehouse.parts(ANSWERS)) - set(warehouse.parts(RECORDS)):
-        parsed = parse_reports(warehouse.read(ANSWERS, [part]))
-        warehouse.append(RECORDS, parsed.withColumn("error", error), part)
-    staged = warehouse.read(RECORDS)
-    failed = staged.where(F.isnotnull("error")).select("url", "attempts", "http_status", "error")
-    warehouse.write(FAILURES, failed.distinct())
-    records = staged.where(F.isnull("error") & (F.col("record_no") > 0))
-    mart = warehouse.write(MART, _turnover(records, read_table(spark, data_dir, "products")))
-    warehouse.publish()
-    return mart
+    return _publish_turnover(data_dir, warehouse)
+
+
+def retry_failed_pages(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    requests: DataFrame | None = None,
+    transport: http.Transport | None = None,
+) -> DataFrame:
+    """Ask again for just the urls in `report_failures`, and fill the holes that they left.
+
+    Only the mart's dates that gain records are recomputed, and urls that fail again stay listed.
+    Returns what became of every url, with its attempts, records and revenue.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if _unpublished(warehouse):
+        _publish_turnover(data_dir, warehouse)
+    failed = warehouse.read(FAILURES).select("url", "attempts")
+    if requests is None and transport is None:
+        recorded = http.recorded_requests(read_table(spark, data_dir, "api_responses"), used=failed)
+        requests, transport = recorded, http.replay_transport
+    again = failed.select("url")
+    if requests is not None:
+        again = again.join(requests.dropDuplicates(["url"]), "url", "left")
+    _fetch(warehouse, again, transport)
+    _publish_turnover(data_dir, warehouse, only_new_dates=True)
+    return _url_outcomes(warehouse)
+
+
+def fetch_and_retry(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    requests: DataFrame | None = None,
+    transport: http.Transport | None = None,
+) -> DataFrame:
+    """Run `extract_to_mart` and then `retry_failed_pages`, which rides out a short outage."""
+    location = open_warehouse(spark, warehouse_dir).location
+    extract_to_mart(spark, data_dir, location, requests, transport)
+    return retry_failed_pages(spark, data_dir, location, requests, transport)
 
 
 def parse_reports(answers: DataFrame) -> DataFrame:
@@ -76,9 +111,13 @@ def parse_reports(answers: DataFrame) -> DataFrame:
         .withColumn("records", json_array("page", "records"))
         .withColumn("report_date", F.when(day == F.trim(day), parse_date(day)))
     )
-    error = first_label({"request_failed": ~succeeded, "bad_payload": F.isnull("records")})
-    about_page = ("url", "attempts", "http_status", "error", "report_date")
-    records = pages.withColumn("error", error).select(
+    faults = {
+        "request_failed": ~succeeded,
+        "bad_payload": F.isnull("records"),
+        "bad_day": F.isnull("report_date"),
+    }
+    about_page = ("url", "attempts", "http_status", "error", "report_date", "fetch_no")
+    records = pages.withColumn("error", first_label(faults)).select(
         *about_page, F.posexplode_outer("records").alias("place", "record")
     )
     return records.select(
@@ -103,8 +142,77 @@ def _fetch_new(
         requests = requests.dropDuplicates(["url"])
     if warehouse.has(ANSWERS):
         requests = requests.join(warehouse.read(ANSWERS), "url", "left_anti")
-    warehouse.append(ANSWERS, http.fetch(requests, transport or http.HttpTransport()))
+    _fetch(warehouse, requests, transport)
+
+
+def _fetch(warehouse: Warehouse, requests: DataFrame, transport: http.Transport | None) -> None:
+    fetch_no = len(warehouse.parts(ANSWERS)) + 1
+    answers = http.fetch(requests, transport or http.HttpTransport())
+    warehouse.append(ANSWERS, answers.withColumn("fetch_no", F.lit(fetch_no)), str(fetch_no))
+    warehouse.publish()
+
+
+def _stage_new(warehouse: Warehouse) -> None:
+    """Parse the published answers that have no staged records yet, part by part."""
+    published = Warehouse(session_with(warehouse.spark, REPEATED_KEYS), warehouse.location)
+    for part in set(warehouse.parts(ANSWERS)) - set(warehouse.parts(RECORDS)):
+        warehouse.append(RECORDS, parse_reports(published.read(ANSWERS, [part])), part)
+
+
+def _unpublished(warehouse: Warehouse) -> list[str]:
+    """The fetches whose answers have not reached the mart."""
+    return [part for part in warehouse.parts(ANSWERS) if int(part) > warehouse.progress.get(MART, 0)]
+
+
+def _publish_turnover(data_dir: str, warehouse: Warehouse, only_new_dates: bool = False) -> DataFrame:
+    _stage_new(warehouse)
+    staged, usable = warehouse.read(RECORDS), F.isnull("error") & (F.col("record_no") > 0)
+    # A fetch that got no answer at all leaves the reason of the one before it standing.
+    pages = staged.where(F.col("record_no") <= 1).withColumn("answered", F.col("attempts") > 0)
+    urls = pages.groupBy("url").agg(
+        F.sum("attempts").alias("attempts"),
+        newest(["http_status", "error"], ["answered", "fetch_no"]).alias("last"),
+    )
+    warehouse.write(FAILURES, urls.select("url", "attempts", "last.*").where(F.isnotnull("error")))
+
+    records, carried = staged.where(usable), None
+    if only_new_dates:
+        gained = warehouse.read(RECORDS, _unpublished(warehouse)).where(usable)
+        dates = materialize(gained.select("report_date").distinct(), "recovered-dates")
+        records, carried = records.join(dates, "report_date", "left_semi"), warehouse.read(MART)
+    fresh = _turnover(records, read_table(warehouse.spark, data_dir, "products"))
+    mart = warehouse.write(MART, replace_groups(carried, fresh, ["report_date"]))
+    warehouse.progress[MART] = len(warehouse.parts(ANSWERS))
     warehouse.publish()
+    return mart
+
+
+def _url_outcomes(warehouse: Warehouse) -> DataFrame:
+    usable = F.isnull("error")
+    pages = warehouse.read(RECORDS).groupBy("url", "fetch_no", "attempts").agg(
+        F.count_if(usable & (F.col("record_no") > 0)).alias("records"),
+        F.sum(F.when(usable, from_cents("amount_cents"))).alias("revenue"),
+    )
+    first_attempts = F.min_by("attempts", "fetch_no")
+    urls = pages.groupBy("url").agg(
+        first_attempts.alias("first_attempts"),
+        (F.sum("attempts") - first_attempts).cast("int").alias("retry_attempts"),
+        F.sum("records").alias("record_count"),
+        money_sum("revenue").alias("revenue"),
+    )
+    outcomes = {
+        "loaded": usable & (F.col("retry_attempts") == 0),
+        "recovered": usable,
+        "bad_payload": F.col("http_status") == http.HTTP_OK,
+    }
+    return urls.join(warehouse.read(FAILURES), "url", "left").select(
+        "url",
+        "first_attempts",
+        "retry_attempts",
+        first_label(outcomes, "request_failed").alias("outcome"),
+        "record_count",
+        "revenue",
+    )
 
 
 def _turnover(records: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Raw extracts: lines of delivered files, strict CSV, and JSON whose layout changed over time."""
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +11,14 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martkit.functions import computed_once
+from martkit.functions.money import or_zero
 from martkit.functions.text import matches_whole
+from martkit.session import empty_table, small_table
 from martkit.sources import filesystem
 
 CORRUPT_LINE = "corrupt_line"
 
-# Up to this many file names are written into a filter; more are joined.
-_MAX_LISTED_FILES = 5_000
+_PIECES = "file_name="
 # One RFC 4180 field. Possessive loops keep the match linear and off the stack for long lines.
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
@@ -30,46 +33,66 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 class LandingFolder:
     """A folder that senders deliver text files to.
 
-    It holds either plain files or, for deliveries too large for one, a `file_name=<name>` folder
-    of pieces per file. Both read as rows of (file_name, modified_at, line). Plain files whose names
-    start with `.` or `_` count as uploads in progress.
+    It holds plain files and, for deliveries too large for one, a `file_name=<name>` folder of pieces
+    per file. Both read as rows of (file_name, line), and lines may end with LF or CRLF. Plain files
+    whose names start with `.` or `_` count as uploads in progress. Other folders are ignored.
     """
 
     spark: SparkSession
     path: str
-    line_end: str = "\n"
+
+    def list_files(self) -> DataFrame:
+        """(file_name, bytes, modified_at, paths) of the files that are there now; none is opened.
+
+        Spark lists files of zero bytes but tells nothing more about them, so their time is null.
+        """
+        found = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        paths = small_table(self.spark, "path string", zip(found.inputFiles()))
+        sized = found.select(
+            _plain_path(F.col("_metadata.file_path")).alias("place"), "length", "modificationTime"
+        )
+        return (
+            paths.join(sized, _plain_path(F.col("path")) == F.col("place"), "left")
+            .groupBy(self._file_name(F.col("path")).alias("file_name"))
+            .agg(
+                or_zero(F.sum("length")).alias("bytes"),
+                F.max("modificationTime").alias("modified_at"),
+                F.collect_list("path").alias("paths"),
+            )
+            .where(F.isnotnull("file_name"))
+        )
 
     def read(self) -> DataFrame:
         """The lines of all files that are there now."""
-        return self._lines(self.spark.read)
+        return self._lines(self.spark.read, self.path)
 
-    def read_named(self, files: DataFrame) -> DataFrame:
-        """The lines of the files in `files.file_name`. If those are few, no other is opened."""
-        names = files.select("file_name")
-        if names.count() > _MAX_LISTED_FILES:
-            return self.read().join(names, "file_name", "left_semi")
-        return self.read().where(F.col("file_name").isin([name for (name,) in names.collect()]))
+    def read_listed(self, files: DataFrame) -> DataFrame:
+        """The lines of some rows of `list_files`. No other file is opened."""
+        paths = files.select(F.explode("paths").alias("path")).toArrow()["path"].to_pylist()
+        if not paths:
+            return empty_table(self.spark, StructType.fromDDL("file_name string, line string"))
+        literal = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(path)) for path in paths]
+        return self._lines(self.spark.read, literal)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines of each file as it appears."""
-        return self._lines(file_stream(self.spark, files_per_batch))
-
-    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        entries = filesystem.list_names(self.spark, self.path)
-        in_pieces = {entry.startswith("file_name=") for entry in entries if entry[0] not in "._"}
-        if len(in_pieces) > 1:
-            raise ValueError(f"{self.path} mixes plain files with files delivered in pieces")
-        if any(in_pieces):
-            schema, name = "value string, file_name string", F.col("file_name")
-        else:
-            # Spark gives the name percent-encoded, except that a plus sign stands for itself.
-            encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-            schema, name = "value string", F.url_decode(encoded)
-        lines = reader.schema(schema).option("lineSep", self.line_end).text(self.path)
+        return self._lines(file_stream(self.spark, files_per_batch), self.path)
+
+    def _lines(self, reader: DataFrameReader | DataStreamReader, paths: str | list) -> DataFrame:
+        lines = reader.options(lineSep="\n", recursiveFileLookup=True).text(paths)
+        line = F.col("value")
         return lines.select(
-            name.alias("file_name"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-            F.col("value").alias("line"),
+            computed_once(self._file_name(F.col("_metadata.file_path"))).alias("file_name"),
+            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+        ).where(F.isnotnull("file_name"))
+
+    def _file_name(self, uri: Column) -> Column:
+        """The name of the delivered file that `uri` is, or is a piece of; otherwise null."""
+        root = urlparse(filesystem.qualified(self.spark, self.path)).path.rstrip("/")
+        steps = F.slice(F.split(_plain_path(uri), "/"), root.count("/") + 2, 3)
+        name = _decoded(steps[0])
+        return F.when(F.size(steps) == 1, name).when(
+            name.startswith(_PIECES), _decoded(F.substr(name, F.lit(len(_PIECES) + 1)))
         )
 
 
@@ -96,17 +119,11 @@ class CsvLayout:
         """Whether a line is neither empty nor a header, which may recur inside a file."""
         return (line != "") & ~line.startswith(f"{self.fields[0].name},")
 
-    def parse(
-        self, lines: DataFrame, line_column: str = "line", keep_skipped: bool = False
-    ) -> DataFrame:
-        """Replace each data line by its typed fields, or by nulls and `corrupt_line`.
-
-        With `keep_skipped`, headers and empty lines stay as rows of nothing but nulls.
-        """
-        line = F.when(self.is_data(F.col(line_column)), F.col(line_column))
+    def parse(self, lines: DataFrame, line_column: str = "line") -> DataFrame:
+        """Replace each data line by its typed fields, or by nulls and `corrupt_line`."""
+        line = F.col(line_column)
         others = [name for name in lines.columns if name != line_column]
-        if not keep_skipped:
-            lines = lines.where(line.isNotNull())
+        lines = lines.where(self.is_data(line))
         split = lines.withColumn("_texts", computed_once(_split_csv(line)))
         values, good = {}, F.size("_texts") == len(self.fields)
         for position, field in enumerate(self.fields):
@@ -155,6 +172,15 @@ def read_evolved_json(
     )
 
 
+def _plain_path(uri: Column) -> Column:
+    return F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
+
+
+def _decoded(text: Column) -> Column:
+    """Undo the percent-encoding of a path, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _split_csv(line: Column) -> Column:
     """A line's fields, still quoted; null if its quoting is broken."""
     closed = F.concat(line, F.lit(","))

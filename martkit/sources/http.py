@@ -14,7 +14,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The only Python that runs in tasks travels with them, so executors need no copy of the package.
+from martkit.session import shuffle_partitions
+
+# The Python that runs in tasks travels with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HTTP_OK = 200
@@ -71,19 +73,30 @@ class HttpTransport:
 
 def replay_transport(request: Mapping, attempt: int) -> Response | None:
     """Answer from the recording that `recorded_requests` attached to the request."""
-    recording = request["recording"]
+    recording = request["recording"] or []
     if attempt > len(recording):
         return None
     return Response(recording[attempt - 1]["http_status"], recording[attempt - 1]["body"])
 
 
-def recorded_requests(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """One request per url of a response log, carrying the answers that its attempts would get."""
+def recorded_requests(
+    responses: DataFrame, max_attempts: int = MAX_ATTEMPTS, used: DataFrame | None = None
+) -> DataFrame:
+    """One request per url of a response log, carrying the answers that its attempts would get.
+
+    With `used`, only for its urls, and going on after their first `attempts` answers.
+    """
+    if used is None:
+        responses, most_used = responses.withColumn("attempts", F.lit(0)), 0
+    else:
+        responses, most_used = responses.join(used, "url"), used.agg(F.max("attempts")).first()[0]
     in_order = Window.partitionBy("url").orderBy("response_id")
     answer = F.struct("response_id", "http_status", "body")
     return (
         responses.withColumn("attempt", F.row_number().over(in_order))
-        .where(F.col("attempt") <= max_attempts)
+        # A constant limit lets Spark cut a much-asked url's answers before the shuffle.
+        .where(F.col("attempt") <= (most_used or 0) + max_attempts)
+        .where((F.col("attempt") - F.col("attempts")).between(1, max_attempts))
         .groupBy("url")
         .agg(F.sort_array(F.collect_list(answer)).alias("recording"))
     )
@@ -100,8 +113,9 @@ def fetch(
 
     Returns one row per request with the last attempt's status and body. An exception from the
     transport counts as a failed attempt and is noted in `failure`; it never stops the job.
-    `tasks` times `connections_per_task` is the most that the service sees at once. Spark may run
-    a task twice, so requests must be safe to repeat and the result should be stored before use.
+    `tasks`, by default the session's shuffle partitions, times `connections_per_task` is the most
+    that the service sees at once. Spark may run a task twice, so requests must be safe to repeat
+    and the result should be stored before use.
     """
 
     def ask(request: Mapping) -> dict:
@@ -116,7 +130,7 @@ def fetch(
 
     # Urls weigh little, so Spark would put them all into one task if it went by their size.
     # Going by their hash keeps it from reusing, and then shrinking, an earlier shuffle on `url`.
-    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks or shuffle_partitions(requests.sparkSession)
     return requests.repartition(tasks, F.xxhash64("url")).mapInArrow(ask_all, _ANSWER_SCHEMA)
 
 

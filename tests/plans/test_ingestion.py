@@ -4,8 +4,10 @@ import os
 from datetime import date, datetime
 from decimal import Decimal
 
+from martkit.functions.json_values import REPEATED_KEYS
 from martkit.plans import ingestion
 from martkit.plans.ingestion import activity_files, marketplace
+from martkit.sources.files import LandingFolder
 from martkit.sources.http import Response
 from martkit.sources.jdbc import Database, insert_rows
 from martkit.sources.tables import read_table
@@ -70,6 +72,84 @@ def test_a_restart_takes_up_new_files_and_loads_none_twice(spark, tmp_path, loca
     assert quarantined == [("a", "broken")] * 10 + [("b", "broken")]
 
 
+def test_a_file_of_zero_bytes_is_empty_or_unexpected(spark, tmp_path):
+    for name in ("listed", "stray"):
+        (tmp_path / name).touch()
+    report = ingestion.report_arrivals(spark, str(tmp_path), manifest_of(spark, "listed"))
+    assert rows_of(report, "file_name", "state") == [("listed", "empty"), ("stray", "unexpected")]
+
+
+def test_a_mended_file_loads_once_and_settled_files_are_not_opened(
+    spark, tmp_path, location, monkeypatch
+):
+    read_listed, opened = LandingFolder.read_listed, []
+
+    def watched(folder, files):
+        lines = read_listed(folder, files)
+        opened.append(sorted(path.rpartition("/")[2] for path in lines.inputFiles()))
+        return lines
+
+    monkeypatch.setattr(LandingFolder, "read_listed", watched)
+    for files in (
+        {"a": [GOOD], "b": ["broken", GOOD], "c": ["broken"], "stray": [GOOD]},
+        {"a": [GOOD] * 5, "b": [GOOD + "é", GOOD + '"a,""b"']},
+        {"b": [GOOD]},
+    ):
+        landing = deliver(tmp_path / "landing", **files)
+        ingestion.load_activity_files(spark, landing, manifest_of(spark, *"abc"), location)
+    assert opened == [["a", "b", "c"], ["b"], []]
+    assert rows_of(ingestion.file_load_history(spark, location)) == [
+        *[("a", run, "loaded", 1, 0) for run in (1, 2, 3)],
+        ("b", 1, "malformed", 0, 0),
+        *[("b", run, "loaded", 2, 5) for run in (2, 3)],
+        *[("c", run, "malformed", 0, 0) for run in (1, 2, 3)],
+        *[("stray", run, "unexpected", 0, 0) for run in (1, 2, 3)],
+    ]
+
+
+def test_pages_that_repeat_a_key_count_in_a_session_that_refuses_them(spark, empty_dir):
+    bodies = {
+        "top": '{"day": "x", "day": "2024-12-01", "records": [{"amount_cents": 100}]}',
+        "inner": '{"day": "2024-12-01", "records": [{"amount_cents": 1, "amount_cents": 200}]}',
+    }
+    options = {
+        "requests": table(spark, "url string", zip(bodies)),
+        "transport": lambda request, attempt: Response(200, bodies[request["url"]]),
+    }
+    records = ingestion.fetch_extracts(spark, empty_dir, **options)
+    assert rows_of(records, "url", "error", "amount_cents") == [("inner", None, 200), ("top", None, 100)]
+    assert rows_of(ingestion.extract_to_mart(spark, empty_dir, **options), "revenue") == [(3,)]
+    assert [*map(spark.conf.get, REPEATED_KEYS)] == ["false"]
+
+
+def test_a_retry_asks_only_for_failed_urls_and_fills_their_holes(spark, empty_dir, location):
+    page = '{"day": "2024-12-0%d", "records": [{"amount_cents": 100}, {}]}'
+
+    def service(**bodies):
+        def answer(request, attempt):
+            body = bodies.get(request["url"], page % 9)
+            return Response(200 if body else 500, body)
+
+        return answer
+
+    requests = table(spark, "url string", zip(["good", "other", "down", "cut", "dead"]))
+    first = service(good=page % 1, other=page % 2, down=None, cut="{", dead=None)
+    ingestion.extract_to_mart(spark, empty_dir, location, requests, first)
+    for later in (service(down=page % 1, cut="[]", dead=None), service(cut=page % 3, dead=None)):
+        report = ingestion.retry_failed_pages(spark, empty_dir, location, transport=later)
+    assert rows_of(report) == [
+        ("cut", 1, 2, "recovered", 2, 1),
+        ("dead", 3, 6, "request_failed", 0, 0),
+        ("down", 3, 1, "recovered", 2, 1),
+        ("good", 1, 0, "loaded", 2, 1),
+        ("other", 1, 0, "loaded", 2, 1),
+    ]
+    warehouse = Warehouse(spark, location)
+    mart = rows_of(warehouse.read(marketplace.MART), "report_date", "revenue")
+    assert mart == [(date(2024, 12, 1), 2), (date(2024, 12, 2), 1), (date(2024, 12, 3), 1)]
+    assert rows_of(warehouse.read(marketplace.FAILURES)) == [("dead", 9, 500, "request_failed")]
+
+
 def test_old_sale_extracts_get_todays_names_and_defaults(spark, tmp_path):
     line = '{"record_id": 1, "sold_at": "2024-03-10T02:30:00.000001", "payment_amount": "5"}'
     (tmp_path / "old.json").write_text(line)

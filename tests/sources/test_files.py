@@ -17,7 +17,7 @@ from martkit.sources.files import (
 from tests.comparing import assert_rows, rows_of, table
 
 LAYOUT = CsvLayout((CsvField("name", required=True), CsvField("n", parse_count), CsvField("note")))
-ODD_NAMES = ["a (copy).csv", "b+c%20.csv", "Ярск.csv"]
+ODD_NAMES = ["a (copy).csv", "b+c%20.csv", "Ярск.csv", "[x]{y}*?.csv"]
 
 
 def test_csv_lines_are_read_strictly(spark):
@@ -53,7 +53,7 @@ def test_a_short_line_is_good_exactly_if_some_record_is_written_that_way(spark):
 def test_plain_files_keep_their_names_and_lines(spark, tmp_path):
     for name in ODD_NAMES:
         (tmp_path / name).write_bytes(b"one\rline\n\n")
-    expected = [(name, line) for name in ODD_NAMES for line in ("", "one\rline")]
+    expected = [(name, line) for name in sorted(ODD_NAMES) for line in ("", "one\rline")]
     assert rows_of(LandingFolder(spark, str(tmp_path)).read(), "file_name", "line") == expected
 
 
@@ -64,19 +64,38 @@ def test_files_delivered_in_pieces_read_like_plain_ones(spark, location):
     found = rows_of(LandingFolder(spark, location).read(), "file_name", "line")
     assert found == rows_of(lines.union(lines))
 
-    Path(location, "plain.csv").write_text("would be skipped")
-    with pytest.raises(ValueError, match="mixes plain files"):
-        LandingFolder(spark, location).read()
+    Path(location, "plain.csv").write_text("y")
+    Path(location, "archive").mkdir()
+    Path(location, "archive", "old.csv").write_text("z")
+    folder = LandingFolder(spark, location)
+    assert rows_of(folder.read()) == sorted([*found, ("plain.csv", "y")])
+    sizes = dict(rows_of(folder.list_files(), "file_name", "bytes"))
+    assert sizes == dict.fromkeys(ODD_NAMES, 4) | {"plain.csv": 1}
+    assert rows_of(folder.read_listed(folder.list_files())) == rows_of(folder.read())
 
 
-@pytest.mark.parametrize("most_listed", [0, 10], ids=["joined", "listed"])
-def test_only_the_named_files_are_read(spark, tmp_path, monkeypatch, most_listed):
-    monkeypatch.setattr("martkit.sources.files._MAX_LISTED_FILES", most_listed)
+def test_a_crlf_file_reads_like_its_lf_twin(spark, tmp_path):
+    content = b'a,1,\na,2,"quoted"\n\nbroken\n'
+    (tmp_path / "lf").write_bytes(content)
+    (tmp_path / "crlf").write_bytes(content.replace(b"\n", b"\r\n"))
+    parsed = LAYOUT.parse(LandingFolder(spark, str(tmp_path)).read())
+    records = [(None, None, None, "broken"), ("a", 1, None, None), ("a", 2, "quoted", None)]
+    assert rows_of(parsed) == [(name, *record) for name in ("crlf", "lf") for record in records]
+
+
+def test_files_are_listed_unopened_and_only_the_chosen_ones_are_read(spark, tmp_path):
     for name in ODD_NAMES:
         (tmp_path / name).write_text("x")
-    wanted = table(spark, "file_name string", zip([ODD_NAMES[0], "absent.csv"]))
-    lines = LandingFolder(spark, str(tmp_path)).read_named(wanted)
-    assert rows_of(lines, "file_name") == [(ODD_NAMES[0],)]
+    (tmp_path / "nothing.csv").touch()
+    (tmp_path / "unreadable.gz").write_text("opening this would fail")
+    folder = LandingFolder(spark, str(tmp_path))
+    listed = folder.list_files()
+    assert rows_of(listed.where("bytes != 1"), "file_name", "bytes") == [
+        ("nothing.csv", 0),
+        ("unreadable.gz", 23),
+    ]
+    lines = folder.read_listed(listed.where("bytes <= 1"))
+    assert rows_of(lines) == sorted((name, "x") for name in ODD_NAMES)
 
 
 @pytest.mark.parametrize("file_format, good", [("csv", "1"), ("json", '{"n": 1}')])
