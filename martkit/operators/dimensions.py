@@ -1,6 +1,6 @@
 """Moving the repeated attributes of a wide table into dimensions, and back."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,6 +39,19 @@ def extract_dimension(
     return numbered.select((last_id + F.col("_no")).alias(dimension.id_column), *key)
 
 
+def natural_keys(rows: DataFrame, dimensions: Sequence[Dimension]) -> dict[Dimension, DataFrame]:
+    """The distinct natural keys of several dimensions, from one pass over `rows`."""
+    columns = list(dict.fromkeys(name for one in dimensions for name in one.natural_key))
+    sets = rows.groupingSets([dimension.natural_key for dimension in dimensions], *columns)
+    found = materialize(sets.agg(F.grouping_id().alias("_left_out")), "natural-keys")
+
+    def keys_of(key: Sequence[str]) -> DataFrame:
+        left_out = sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in key)
+        return found.where(F.col("_left_out") == left_out).select(*key)
+
+    return {dimension: keys_of(dimension.natural_key) for dimension in dimensions}
+
+
 def build_fact(rows: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Replace each dimension's natural key by its id, keeping every row."""
     for dimension, table in members.items():

@@ -4,7 +4,7 @@ from martkit.plans.migration.addresses import build_address_dimension, build_shi
 from martkit.plans.migration.order_lines import reconcile_order_lines
 from martkit.plans.migration.packed_fields import split_promo_codes, unpack_shipping_fields
 from martkit.plans.migration.rates import rate_corrections
-from martkit.plans.migration.shipping_model import migrate_model
+from martkit.plans.migration.shipping_model import migrate_model, migration_catch_up
 from martkit.plans.migration.status_history import latest_order_status, reconcile_order_status
 
 __all__ = [
@@ -12,6 +12,7 @@ __all__ = [
     "build_shipping_fact",
     "latest_order_status",
     "migrate_model",
+    "migration_catch_up",
     "rate_corrections",
     "reconcile_order_lines",
     "reconcile_order_status",

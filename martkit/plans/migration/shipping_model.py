@@ -2,19 +2,22 @@
 
     dim_country, dim_transfer, dim_agreement   the repeated attributes, raw and unpacked
     shipments                                  one row per shipment, as of its newest change
-    shipment_states                            one row per change
+    shipment_states                            one row per change, with the run that migrated it
 
 The old table repeats a shipment's attributes on every row, and sometimes they differ. A state row
 keeps its own attributes, in `attributes_then`, only where they differ from the shipment's.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.dates import start_of
+from martkit.functions.labels import first_label
 from martkit.operators.checks import (
-    ForeignKeyCheck,
+    RuleCheck,
     UniqueCheck,
     expect_no_rows,
     not_null,
@@ -26,14 +29,16 @@ from martkit.operators.dimensions import (
     Dimension,
     build_fact,
     extract_dimension,
+    natural_keys,
     restore_attributes,
 )
-from martkit.operators.joins import dimension_lookup
+from martkit.operators.joins import dimension_lookup, rows_with_keys
 from martkit.operators.reconcile import reconcile_multisets
 from martkit.operators.versions import latest_per_key
 from martkit.plans.migration.packed_fields import AGREEMENT, TRANSFER
 from martkit.plans.shop import SHIPMENT_VERSION, open_warehouse
 from martkit.session import materialize, side_by_side
+from martkit.sources.patches import patch_between
 from martkit.sources.tables import read_table
 from martkit.sources.warehouse import Warehouse
 
@@ -44,6 +49,7 @@ DIMENSIONS = (COUNTRIES, TRANSFERS, AGREEMENTS)
 PACKED = {TRANSFERS: TRANSFER, AGREEMENTS: AGREEMENT}
 
 SHIPMENTS, STATES = "shipments", "shipment_states"
+CUT_OVER = date(2024, 7, 1)
 DIMENSION_IDS = tuple(dimension.id_column for dimension in DIMENSIONS)
 STATE_COLUMNS = ("row_id", "shipment_id", "state", "state_ts")
 ATTRIBUTES = (
@@ -67,44 +73,79 @@ def migrate_model(
     return shipment_overview(warehouse)
 
 
+def migration_catch_up(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cut_over: date = CUT_OVER
+) -> DataFrame:
+    """Add the old rows that the model lacks, and say what has become of each shipment since.
+
+    A shipment was `added` or `updated` after the first migration, or else `kept`. In a new
+    warehouse, the rows from before `cut_over` are migrated first.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    legacy = read_table(spark, data_dir, "legacy_shipping")
+    if not warehouse.has(SHIPMENTS):
+        migrate_shipping(legacy.where(F.col("state_ts") < start_of(cut_over)), warehouse)
+    warehouse = Warehouse(spark, warehouse.location)
+    migrate_shipping(legacy, warehouse)
+    outcomes = {
+        "added": F.min("run_no") > 1,
+        "updated": F.max_by("run_no", F.struct(*SHIPMENT_VERSION)) > 1,
+    }
+    histories = warehouse.read(STATES).groupBy("shipment_id").agg(
+        F.count("*").alias("history_rows"), first_label(outcomes, "kept").alias("outcome")
+    )
+    shipments = warehouse.read(SHIPMENTS).select("shipment_id", "amount", "state", *DIMENSION_IDS)
+    return dimension_lookup(shipments, histories, "shipment_id", ["history_rows", "outcome"])
+
+
 def migrate_shipping(legacy: DataFrame, warehouse: Warehouse) -> None:
-    """Write the five tables and publish them together, if they pass `migration_report`.
+    """Add the rows of `legacy` that the five tables lack; publish if they pass `migration_report`.
 
-    Ids depend only on the old rows, so a rerun after a stop gives the same tables.
+    Ids depend only on the old rows and the ids published before, so a rerun after a stop gives the
+    same tables. A catch-up writes only the rows that are new or change.
     """
-    steps = [partial(_write_dimension, legacy, warehouse, dimension) for dimension in DIMENSIONS]
+    published, new = warehouse.snapshot(), legacy
+    if published.has(STATES):
+        new = legacy.join(published.read(STATES), "row_id", "left_anti")
+        new = materialize(new, "unmigrated-shipping")
+    run_no = warehouse.progress[STATES] = warehouse.progress.get(STATES, 0) + 1
+    found = natural_keys(new, DIMENSIONS)
+    steps = [partial(_extend_dimension, warehouse, *keys) for keys in found.items()]
     members = dict(zip(DIMENSIONS, side_by_side(warehouse.spark, *steps)))
-    keyed = materialize(build_fact(legacy, members), "keyed-shipping")
-    shipments = warehouse.write(SHIPMENTS, latest_per_key(keyed, ["shipment_id"], SHIPMENT_VERSION))
-    own = F.struct(*ATTRIBUTES)
-    states = _beside_shipment(keyed, shipments).select(
-        *STATE_COLUMNS, F.when(own != F.col("attributes_now"), own).alias("attributes_then")
-    )
-    warehouse.write(STATES, states)
-    require(warehouse.write("migration_checks", migration_report(legacy, warehouse)))
+    keyed = build_fact(new, members).withColumn("run_no", F.lit(run_no))
+    if published.has(STATES):
+        _catch_up(warehouse, keyed)
+    else:
+        warehouse.write(STATES, _states(keyed, warehouse.write(SHIPMENTS, _shipments(keyed))))
+    require(warehouse.write("migration_checks", migration_report(legacy, warehouse, published)))
     warehouse.publish()
 
 
 def legacy_view(warehouse: Warehouse) -> DataFrame:
     """The old wide table, rebuilt from the new ones, for readers that haven't moved yet."""
-    rows = _beside_shipment(warehouse.read(STATES), warehouse.read(SHIPMENTS))
-    rows = rows.withColumn("attributes", F.coalesce("attributes_then", "attributes_now"))
+    rows = _keyed_rows(warehouse.read(STATES), warehouse.read(SHIPMENTS)).drop("run_no")
     members = {dimension: warehouse.read(dimension.name) for dimension in DIMENSIONS}
-    return restore_attributes(rows.select(*STATE_COLUMNS, "attributes.*"), members)
+    return restore_attributes(rows, members)
 
 
-def migration_report(legacy: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Check that keys are unique, that ids resolve, and that every old row can be rebuilt."""
-    shipment_checks = [UniqueCheck("shipment_id_unique", ["shipment_id"])]
+def migration_report(legacy: DataFrame, warehouse: Warehouse, published: Warehouse) -> DataFrame:
+    """Check that keys are unique, ids resolve and are as `published`, and old rows come back."""
+    shipments = warehouse.read(SHIPMENTS)
     reports = [
         quality_report(warehouse.read(STATES), [UniqueCheck("row_id_unique", ["row_id"])]),
+        quality_report(shipments, [UniqueCheck("shipment_id_unique", ["shipment_id"])]),
         expect_no_rows("old_rows_reproduced", reconcile_multisets(legacy, legacy_view(warehouse))),
     ]
+    id_checks = []
     for dimension in DIMENSIONS:
         members, key = warehouse.read(dimension.name), dimension.id_column
         reports.append(quality_report(members, [UniqueCheck(f"{key}_unique", [key])]))
-        shipment_checks += [not_null(key), ForeignKeyCheck(f"{key}_resolves", [key], members)]
-    return stack([*reports, quality_report(warehouse.read(SHIPMENTS), shipment_checks)])
+        if published.has(dimension.name):
+            lost = published.read(dimension.name).subtract(members)
+            reports.append(expect_no_rows(f"{key}_unchanged", lost))
+        shipments = dimension_lookup(shipments, members, key, found=f"{key}_found")
+        id_checks += [not_null(key), RuleCheck(f"{key}_resolves", F.col(f"{key}_found"))]
+    return stack([*reports, quality_report(shipments, id_checks)])
 
 
 def shipment_overview(warehouse: Warehouse) -> DataFrame:
@@ -119,11 +160,45 @@ def shipment_overview(warehouse: Warehouse) -> DataFrame:
     return dimension_lookup(shipments, lengths, "shipment_id", ["history_rows"])
 
 
-def _write_dimension(legacy: DataFrame, warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    members = extract_dimension(legacy, dimension)
+def _extend_dimension(warehouse: Warehouse, dimension: Dimension, keys: DataFrame) -> DataFrame:
+    members = extract_dimension(keys, dimension, warehouse.get(dimension.name))
     if dimension in PACKED:
         members = PACKED[dimension].unpack(members)
-    return warehouse.write(dimension.name, members)
+    warehouse.extend(dimension.name, members)
+    return warehouse.read(dimension.name)
+
+
+def _catch_up(warehouse: Warehouse, keyed: DataFrame) -> None:
+    """Derive the shipments that have new rows again, and store what comes out differently."""
+    old_shipments, old_states = (
+        materialize(rows_with_keys(warehouse.read(table), keyed, "shipment_id"), table)
+        for table in (SHIPMENTS, STATES)
+    )
+    rows = materialize(keyed.unionByName(_keyed_rows(old_states, old_shipments)), "keyed-shipping")
+    shipments = materialize(_shipments(rows), SHIPMENTS)
+    for table, key, before, after in (
+        (SHIPMENTS, "shipment_id", old_shipments, shipments),
+        (STATES, "row_id", old_states, _states(rows, shipments)),
+    ):
+        warehouse.fold_patches(table)
+        warehouse.patch(table, key, patch_between(before, after, key))
+
+
+def _shipments(keyed: DataFrame) -> DataFrame:
+    return latest_per_key(keyed.drop("run_no"), ["shipment_id"], SHIPMENT_VERSION)
+
+
+def _states(keyed: DataFrame, shipments: DataFrame) -> DataFrame:
+    own = F.struct(*ATTRIBUTES)
+    differing = F.when(own != F.col("attributes_now"), own).alias("attributes_then")
+    return _beside_shipment(keyed, shipments).select(*STATE_COLUMNS, "run_no", differing)
+
+
+def _keyed_rows(states: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The inverse of `_states`."""
+    rows = _beside_shipment(states, shipments)
+    rows = rows.withColumn("attributes", F.coalesce("attributes_then", "attributes_now"))
+    return rows.select(*STATE_COLUMNS, "run_no", "attributes.*")
 
 
 def _beside_shipment(rows: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -110,3 +110,27 @@ def test_a_lossy_migration_is_withheld_and_a_sound_one_gives_the_old_table_back(
     legacy = read_table(spark, awkward_dir, "legacy_shipping")
     rebuilt = shipping_model.legacy_view(Warehouse(spark, location))
     assert rows_of(rebuilt, *legacy.columns) == rows_of(legacy)
+
+
+def test_a_catch_up_keeps_published_ids_and_can_be_repeated(spark, shop, location):
+    june, july = datetime(2024, 6, 30), datetime(2024, 7, 1)
+    rows = [
+        (1, 1, "M", 10, june),
+        (2, 2, "Z", 20, june),
+        (3, 1, "A", 11, july),
+        (4, 2, None, 99, None),
+        (5, 3, "Z", 30, july),
+    ]
+    names = ("row_id", "shipment_id", "country", "amount", "state_ts")
+    data_dir = shop(legacy_shipping=[dict(zip(names, row)) for row in rows])
+    for _ in range(2):
+        report = migration.migration_catch_up(spark, data_dir, location)
+        assert rows_of(report, "shipment_id", "amount", "country_id", "history_rows", "outcome") == [
+            (1, 11, 4, 2, "updated"),
+            (2, 20, 2, 2, "kept"),
+            (3, 30, 2, 1, "added"),
+        ]
+    warehouse = Warehouse(spark, location)
+    countries = rows_of(warehouse.read("dim_country"), "country_id", "country")
+    assert countries == [(1, "M"), (2, "Z"), (3, None), (4, "A")]
+    assert rows_of(shipping_model.legacy_view(warehouse), *names) == rows
