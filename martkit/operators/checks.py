@@ -39,12 +39,11 @@ class RuleCheck:
     severity: str = ERROR
     tolerated_percent: int | Decimal | None = None
 
-    def violations(self) -> Column:
-        """The aggregate that gives this check's figure."""
-        broken = F.count_if(~self.holds)
+    def violations(self, broken: Column, rows: Column) -> Column:
+        """This check's figure, given how many of the `rows` have `broken` the rule."""
         if self.tolerated_percent is None:
             return broken
-        return (broken * 100 > F.count("*") * self.tolerated_percent).cast("bigint")
+        return (broken * 100 > rows * self.tolerated_percent).cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -55,9 +54,9 @@ class UniqueCheck:
     keys: Sequence[str]
     severity: str = ERROR
 
-    def count_by_key(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """`_rows` and `_violations` for each value of the key."""
-        return _key_counts(rows, by, self.keys).withColumn("_violations", F.col("_rows") - 1)
+    def judge_keys(self, counts: DataFrame) -> DataFrame:
+        """Add `_violations` to the number of `_rows` of each value of the key."""
+        return counts.withColumn("_violations", F.col("_rows") - 1)
 
 
 @dataclass(frozen=True)
@@ -70,13 +69,11 @@ class ForeignKeyCheck:
     severity: str = ERROR
     parent_keys: Sequence[str] | None = None
 
-    def count_by_key(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """`_rows` and `_violations` for each value of the key, which is looked up only once."""
+    def judge_keys(self, counts: DataFrame) -> DataFrame:
+        """Add `_violations` to the number of `_rows` of each value, which is looked up once."""
         keys = list(self.keys)
         known = self.parent.select(*(self.parent_keys or keys)).toDF(*keys).distinct()
-        counts = _key_counts(rows, by, keys).join(
-            known.withColumn("_known", F.lit(1)), keys, "left"
-        )
+        counts = counts.join(known.withColumn("_known", F.lit(1)), keys, "left")
         orphaned = all_of([F.isnull("_known"), *map(F.isnotnull, keys)])
         return counts.withColumn("_violations", F.when(orphaned, F.col("_rows")))
 
@@ -148,18 +145,30 @@ def quality_report(
 ) -> DataFrame:
     """Run `checks` on a table, or on each of its groups of `by`; `observed` is the row count.
 
-    All rule checks share one scan. Key checks first count the rows of each key value, so a hot key
-    is one row by the time it is shuffled. An empty table passes.
+    Key checks first count the rows of each key value, so a hot key is one row by the time it is
+    shuffled. All rule checks share one scan, which is that of a reference check if there is one.
+    An empty table passes.
     """
     rules = [check for check in checks if isinstance(check, RuleCheck)]
-    reports = []
-    if rules:
-        outcomes = [_outcome(rule, F.count("*"), rule.violations()) for rule in rules]
-        reports.append(_report(rows, by, outcomes))
+    total, reports = or_zero(F.sum("_rows")), []
     for check in checks:
-        if not isinstance(check, RuleCheck):
-            outcome = _outcome(check, or_zero(F.sum("_rows")), or_zero(F.sum("_violations")))
-            reports.append(_report(check.count_by_key(rows, by), by, [outcome]))
+        if isinstance(check, RuleCheck):
+            continue
+        riders, rules = (rules, []) if isinstance(check, ForeignKeyCheck) else ([], rules)
+        broken = {f"_broken_{n}": rule for n, rule in enumerate(riders)}
+        counts = rows.groupBy(*dict.fromkeys([*by, *check.keys])).agg(
+            F.count("*").alias("_rows"),
+            *[F.count_if(~rule.holds).alias(name) for name, rule in broken.items()],
+        )
+        outcomes = [_outcome(check, total, or_zero(F.sum("_violations")))] + [
+            _outcome(rule, total, rule.violations(or_zero(F.sum(name)), total))
+            for name, rule in broken.items()
+        ]
+        reports.append(_report(check.judge_keys(counts), by, outcomes))
+    if rules:
+        count = F.count("*")
+        outcomes = [_outcome(r, count, r.violations(F.count_if(~r.holds), count)) for r in rules]
+        reports.insert(0, _report(rows, by, outcomes))
     return stack(reports)
 
 
@@ -194,10 +203,6 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom), tables)
 
 
-def _key_counts(rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*dict.fromkeys([*by, *keys])).agg(F.count("*").alias("_rows"))
-
-
 def _outcome(
     check: TableCheck | SqlCheck | ValueCheck, observed: Column, violations: Column
 ) -> Column:

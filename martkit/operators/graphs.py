@@ -11,38 +11,42 @@ from martkit.session import materialize
 
 
 def follow_links(links: DataFrame) -> DataFrame:
-    """Follow (node, target) links, at most one per node, to where they end.
+    """Follow (node, target) rows, one per node, to where they end. A null target ends a chain.
 
-    Returns (node, end, hops) per link: `end` is the first target that has no link itself. Both are
-    null for a node on, or leading into, a loop. Each pass doubles the distance that a node has
-    looked ahead. If a pass finishes no node, no chain is that long and only loops are left.
+    Returns (node, end, hops, end_is_node): `end` is the first node without a target, or the first
+    target that is no node. All three are null for a node on, or leading into, a loop. Each pass
+    doubles the distance that a node has looked ahead. If a pass finishes no node, no chain is that
+    long and only loops are left.
     """
-    linked = links.select(F.col("node").alias("target"), F.lit(True).alias("goes_on"))
-    first_hops = links.join(linked, "target", "left").select(
-        "node", "target", F.lit(1).cast("bigint").alias("hops"), F.isnull("goes_on").alias("ended")
-    )
-    state = materialize(first_hops, "links")
-    finished = state.where("ended")
+    nodes = links.select(F.col("node").alias("target"), F.isnotnull("target").alias("goes_on"))
+    # Null while a chain is open, and from then on whether it ended at a node.
+    at_node = F.when(F.isnull("goes_on"), False).when(~F.col("goes_on"), True).alias("end_is_node")
+    first_hops = links.where(F.isnotnull("target")).join(nodes, "target", "left")
+    one_hop, ended = F.lit(1).cast("bigint").alias("hops"), F.isnotnull("end_is_node")
+    state = materialize(first_hops.select("node", "target", one_hop, at_node), "links")
+    resting = links.where(F.isnull("target")).select("node", "node", F.lit(0), F.lit(True))
+    finished = state.where(ended).union(resting)
     while _has_ended_and_open(state):
-        still_open = state.where("NOT ended")
+        still_open = state.where(~ended)
         ahead = finished.union(still_open).select(
-            F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("ahead")
+            F.col("node").alias("target"), F.struct("target", "hops", "end_is_node").alias("ahead")
         )
         hops = (F.col("hops") + F.col("ahead.hops")).alias("hops")
-        jumped = still_open.join(ahead, "target").select(
-            "node", "ahead.target", hops, "ahead.ended"
+        jumped = still_open.join(ahead.where("ahead.hops > 0"), "target").select(
+            "node", "ahead.target", hops, "ahead.end_is_node"
         )
         state = materialize(jumped, "links")
-        finished = finished.union(state.where("ended"))
-    return finished.union(state.where("NOT ended")).select(
+        finished = finished.union(state.where(ended))
+    return finished.union(state.where(~ended)).select(
         "node",
-        F.when(F.col("ended"), F.col("target")).alias("end"),
-        F.when(F.col("ended"), F.col("hops")).alias("hops"),
+        F.when(ended, F.col("target")).alias("end"),
+        F.when(ended, F.col("hops")).alias("hops"),
+        "end_is_node",
     )
 
 
 def _has_ended_and_open(state: DataFrame) -> bool:
-    ended, total = state.agg(F.count_if("ended"), F.count("*")).first()
+    ended, total = state.agg(F.count("end_is_node"), F.count("*")).first()
     return 0 < ended < total
 
 

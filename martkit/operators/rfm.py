@@ -42,7 +42,12 @@ def rfm_metrics(
     dated = orders.where(F.col("order_date") <= as_of)
     if since is not None:
         dated = dated.where(F.col("order_date") >= since)
-    return customers.join(buyer_totals(dated), "customer_id", "left").select(
+    return with_totals(customers, buyer_totals(dated), as_of)
+
+
+def with_totals(customers: DataFrame, totals: DataFrame, as_of: date) -> DataFrame:
+    """`rfm_metrics` from the `buyer_totals` of the orders that count."""
+    return customers.join(totals, "customer_id", "left").select(
         *customers.columns,
         "last_order_date",
         F.datediff(F.lit(as_of), "last_order_date").alias("recency_days"),
@@ -61,10 +66,14 @@ def rfm_scores(metrics: DataFrame, by: Sequence[str] = (), buckets: int = BUCKET
     return scored.withColumn("rfm_code", F.concat_ws("-", *SCORES))
 
 
-def segment_name(code_column: str) -> Column:
-    """What marketers call a code of five-bucket scores. Only recency and frequency decide."""
-    recency, frequency = (F.split(code_column, "-")[place].cast("int") for place in (0, 1))
+def segment_name() -> Column:
+    """What marketers call a customer with five-bucket scores. Recency and frequency decide.
+
+    Customers without orders are spread over the low buckets by their id, so their scores say nothing.
+    """
+    recency, frequency = F.col("r_score"), F.col("f_score")
     segments = {
+        "never_bought": F.col("order_count") == 0,
         "champion": (recency >= 4) & (frequency >= 4),
         "loyal": (recency >= 3) & (frequency >= 3),
         "promising": recency >= 3,

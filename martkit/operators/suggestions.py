@@ -13,14 +13,15 @@ from martkit.functions.labels import first_label
 from martkit.functions.money import or_zero
 from martkit.operators.checks import WARN, RuleCheck
 
-# Values or formats make a rule if this many of them cover this share of a column.
-MAX_CHOICES = 10
+# The usual values or formats make a rule if, however many they are, they cover this share.
 COVERAGE = 0.98
-# A range spans all but this share of the values at either end.
+# A value is rare below this share, and a range spans all but this share at either end.
 TAIL_SHARE = 0.005
 # A rule is fit to adopt if it stops no more than this share of the newer batches.
 MAX_FAILING_SHARE = 0.2
 
+# No more values than this can each hold TAIL_SHARE of a batch.
+_NOT_RARE = round(1 / TAIL_SHARE)
 _SKETCH_SIZE = 1_000
 _NUMBER = "^ *-?[0-9]+([.][0-9]+)? *$"
 
@@ -38,8 +39,9 @@ def learn_rules(past: DataFrame, batch_column: str, identifiers: Sequence[str] =
     """Propose rules that describe the typical batch of `past`, so bad batches don't shape them.
 
     Numbers, also in text, get a range, and times a range of days before the batch. Text gets its
-    usual formats, or its usual values if they are few. `identifiers` get no range, as ids grow.
-    One scan leaves a few dozen figures per column and batch date, and only those are collected.
+    usual formats, or its usual values if those cover it.
+    `identifiers` get no range, as ids grow. One scan leaves a few hundred figures per column and
+    batch date, and only those are collected.
     """
     fields = [field for field in past.schema if field.name != batch_column]
     measures = {
@@ -129,7 +131,7 @@ def _summarise(field: StructField, measure: str | None) -> Column:
         figures["bounds"] = F.percentile_approx(F.expr(measure), tails, _SKETCH_SIZE)
     if isinstance(field.dataType, StringType):
         for figure, text in (("values", _identifier(field.name)), ("shapes", _shape(field.name))):
-            figures[figure] = F.expr(f"approx_top_k({text}, {MAX_CHOICES + 1}, {_SKETCH_SIZE})")
+            figures[figure] = F.expr(f"approx_top_k({text}, {_NOT_RARE + 1}, {_SKETCH_SIZE})")
     return F.struct(*[value.alias(name) for name, value in figures.items()]).alias(field.name)
 
 
@@ -166,7 +168,7 @@ def _usual(batches: Sequence[Row], figure: str) -> str | None:
         if _quantile([share.get(text, 0) for share in shares], 0.75) >= TAIL_SHARE
     ]
     coverage = median(sum(share.get(text, 0) for text in usual) for share in shares)
-    if len(usual) > MAX_CHOICES or coverage < COVERAGE:
+    if coverage < COVERAGE:
         return None
     return ", ".join(map(_text_literal, usual))
 

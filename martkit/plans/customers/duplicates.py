@@ -1,5 +1,7 @@
 """Finding the accounts that belong to one person, since duplicates distort customer scores."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from martkit.sources.tables import read_table
 
 # Thirteen digits, unless they are the placeholder of all zeros.
 USABLE_PHONE = "(?!0{13})[0-9]{13}"
+# What people and forms put where they have nothing to say.
+PLACEHOLDER_TEXT = r"(?i)[^\pL\pN]*+(n/?a|none|null|unknown)?[^\pL\pN]*"
+PLACEHOLDER_BIRTH_DATE = date(1970, 1, 1)
 MASTER_DETAILS = ("full_name", "email", "phone", "birth_date", "city_id", "segment")
 
 
@@ -34,39 +39,39 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = F.array(
         F.when(email.contains("@"), email), F.when(matches_whole(phone, USABLE_PHONE), phone)
     )
-    contacts = shoppers.select(
-        F.col("customer_id").alias("node"), F.explode(usable).alias("contact")
-    ).where(F.isnotnull("contact"))
-    shared = contacts.groupBy("contact").agg(
-        F.min("node").alias("neighbour"), F.count("*").alias("n")
-    )
-    links = join_groups(contacts, shared.where("n > 1"), ["contact"]).where("node != neighbour")
-    members = materialize(connected_components(links), "linked-accounts")
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    grouped = join_groups(members, groups, ["component"]).withColumnRenamed("node", "customer_id")
-    return shoppers.join(grouped, "customer_id", "left").select(
-        "customer_id",
-        F.coalesce("group_id", "customer_id").alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )
+    return _linked_accounts(shoppers, usable)
 
 
 def golden_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One master record per group of duplicate accounts, for the customer dimension.
+    """One master record per person, for the customer dimension.
 
-    Each detail comes from the most recently registered account that has it, so gaps in one account
-    are filled from the others. The customer counts as registered with the first account.
+    Accounts are one person's if they share an email or phone and also a name or birth date, since
+    strangers may give the same contact. Each detail comes from the most recently registered account
+    with a usable value for it, so gaps and placeholders in one account are filled from the others.
+    The customer counts as registered with the first account.
     """
 
     def newest_known(name: str) -> Column:
         recency = F.when(F.isnotnull(name), F.struct("registered_at", "customer_id"))
         return F.max_by(name, recency).alias(name)
 
+    usable = {
+        "full_name": ~matches_whole("full_name", PLACEHOLDER_TEXT),
+        "email": F.col("email").rlike("[^@ ]@[^@ ]"),
+        "phone": matches_whole(digits_of("phone"), USABLE_PHONE),
+        "birth_date": F.col("birth_date") != PLACEHOLDER_BIRTH_DATE,
+        "segment": ~matches_whole("segment", PLACEHOLDER_TEXT),
+    }
+    accounts = read_table(spark, data_dir, "shoppers").withColumns(
+        {name: F.when(condition, F.col(name)) for name, condition in usable.items()}
+    )
+    evidence = [
+        F.when(contact.isNotNull() & person.isNotNull(), F.array(contact, F.lit(kind), person))
+        for contact in (folded("email"), digits_of("phone"))
+        for kind, person in (("name", folded("full_name")), ("born", F.expr("string(birth_date)")))
+    ]
     return (
-        read_table(spark, data_dir, "shoppers")
-        .join(duplicate_customer_groups(spark, data_dir), "customer_id")
+        accounts.join(_linked_accounts(accounts, F.array(*evidence)), "customer_id")
         .groupBy("group_id")
         .agg(
             F.count("*").alias("accounts"),
@@ -84,14 +89,8 @@ def resolve_merged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = read_table(spark, data_dir, "shoppers").select(
         F.col("customer_id").alias("node"), F.col("merged_into").alias("target")
     )
-    survivors = accounts.where(F.isnull("target")).select(
-        "node", F.col("node").alias("end"), F.lit(0).alias("hops")
-    )
-    chains = follow_links(accounts.where(F.isnotnull("target")))
-    ends = dimension_lookup(chains, survivors, "end", found="survives").unionByName(
-        survivors.withColumn("survives", F.lit(True))
-    )
-    survives = F.col("survives")
+    ends = follow_links(accounts)
+    survives = F.col("end_is_node")
     return ends.select(
         F.col("node").alias("customer_id"),
         first_label({"resolved": survives, "loop": F.isnull("end")}, "dangling").alias("outcome"),
@@ -113,3 +112,22 @@ def rekey_merged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("survivor_id", "customer_id").alias("customer_id"),
         F.when(F.isnotnull("survivor_id"), F.col("customer_id")).alias("former_customer_id"),
     )
+
+
+def _linked_accounts(accounts: DataFrame, marks: Column) -> DataFrame:
+    """Each account's group, where accounts are linked by a non-null element of their `marks`."""
+    marked = accounts.select(
+        F.col("customer_id").alias("node"), F.explode(marks).alias("mark")
+    ).where(F.isnotnull("mark"))
+    shared = marked.groupBy("mark").agg(F.min("node").alias("neighbour"), F.count("*").alias("n"))
+    links = join_groups(marked, shared.where("n > 1"), ["mark"]).where("node != neighbour")
+    members = materialize(connected_components(links), "linked-accounts")
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
+    grouped = join_groups(members, groups, ["component"]).withColumnRenamed("node", "customer_id")
+    return accounts.join(grouped, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("group_id", "customer_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    )

@@ -1,19 +1,29 @@
-WITH RECURSIVE contacts AS (
-    SELECT customer_id, lower(trim(email, ' ')) AS contact FROM shoppers WHERE contains(email, '@')
-    UNION ALL
-    SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits
+WITH RECURSIVE accounts AS (
+    SELECT customer_id, registered_at, city_id,
+           if(regexp_full_match(full_name, '(?i)[^\pL\pN]*(n/?a|none|null|unknown)?[^\pL\pN]*'),
+              NULL, full_name) AS full_name,
+           if(regexp_matches(email, '[^@ ]@[^@ ]'), email, NULL) AS email,
+           if(regexp_full_match(phone, '(\D*\d){13}\D*') AND regexp_matches(phone, '[1-9]'),
+              phone, NULL) AS phone,
+           nullif(birth_date, '1970-01-01') AS birth_date,
+           if(regexp_full_match(segment, '(?i)[^\pL\pN]*(n/?a|none|null|unknown)?[^\pL\pN]*'),
+              NULL, segment) AS segment
     FROM shoppers
-    WHERE length(digits) = 13 AND digits <> '0000000000000'
+), links AS (
+    SELECT a.customer_id, b.customer_id AS other_id
+    FROM accounts a
+    JOIN accounts b
+      ON (lower(trim(a.email, ' ')) = lower(trim(b.email, ' '))
+          OR regexp_replace(a.phone, '\D', '', 'g') = regexp_replace(b.phone, '\D', '', 'g'))
+     AND (lower(trim(a.full_name, ' ')) = lower(trim(b.full_name, ' '))
+          OR a.birth_date = b.birth_date)
 ), reachable(customer_id, other_id) AS (
-    SELECT customer_id, customer_id FROM shoppers
+    SELECT customer_id, customer_id FROM accounts
     UNION
-    SELECT r.customer_id, b.customer_id
-    FROM reachable r
-    JOIN contacts a ON a.customer_id = r.other_id
-    JOIN contacts b ON b.contact = a.contact
+    SELECT r.customer_id, l.other_id FROM reachable r JOIN links l ON l.customer_id = r.other_id
 ), grouped AS (
     SELECT *, row_number() OVER (ORDER BY registered_at DESC NULLS LAST, customer_id DESC) AS age
-    FROM shoppers
+    FROM accounts
     JOIN (SELECT customer_id, min(other_id) AS group_id FROM reachable GROUP BY ALL)
         USING (customer_id)
 )

@@ -8,7 +8,7 @@ from martkit.functions.money import MONEY_TOTAL, money_sum
 from martkit.operators.joins import dimension_lookup
 from martkit.operators.marts import MartSpec, period_mart
 from martkit.operators.versions import newest
-from martkit.plans.migration.shipping_model import AGREEMENTS, SHIPMENTS, migrate_shipping
+from martkit.plans.migration.shipping_model import AGREEMENTS, SHIPMENTS, STATES, migrate_shipping
 from martkit.plans.shop import SHIPMENT_VERSION, open_warehouse, table_path
 from martkit.sources.parquet import write_table
 from martkit.sources.tables import read_table
@@ -57,12 +57,20 @@ def seller_commission_mart(
     """The commission that each seller owes per month of delivery, from the migrated model.
 
     If the warehouse doesn't hold the model yet, the old table is migrated first. Commission is
-    due in whole cents per delivered shipment; `unbilled` ones lack an amount or a readable rate.
+    due in whole cents, in the month of its first delivery, on every shipment whose history has it
+    delivered and never returned, in any spelling. `unbilled` ones lack an amount or a readable rate.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     if not warehouse.has(SHIPMENTS):
         migrate_shipping(read_table(spark, data_dir, "legacy_shipping"), warehouse)
-    delivered = warehouse.read(SHIPMENTS).where(F.col("state") == "delivered")
+    state = F.lower(F.regexp_replace("state", r"[\s\p{Z}]", ""))
+    deliveries = (
+        warehouse.read(STATES)
+        .where(state.isin("delivered", "returned"))
+        .groupBy("shipment_id")
+        .agg(F.min("state_ts").alias("delivered_ts"), F.bool_or(state == "returned").alias("back"))
+    )
+    delivered = warehouse.read(SHIPMENTS).join(deliveries.where("NOT back"), "shipment_id")
     agreements = warehouse.read(AGREEMENTS.name)
     due = (F.col("amount") * F.col("commission")).cast(MONEY_TOTAL)
     measures = {
@@ -73,5 +81,5 @@ def seller_commission_mart(
     }
     return period_mart(
         dimension_lookup(delivered, agreements, AGREEMENTS.id_column, ["commission"]),
-        MartSpec("state_ts", "month", "delivery_month", ["seller_id"], measures),
+        MartSpec("delivered_ts", "month", "delivery_month", ["seller_id"], measures),
     )

@@ -11,7 +11,7 @@ from martkit.operators import rfm
 from martkit.plans.rfm.metrics import countable
 from martkit.plans.shop import YEAR_END, closed_orders, table_path
 from martkit.session import materialize
-from martkit.sources.parquet import load_partitions
+from martkit.sources.parquet import load_partitions, write_table
 from martkit.sources.tables import read_table
 
 QUARTER_ENDS = (date(2024, 3, 31), date(2024, 6, 30), date(2024, 9, 30), YEAR_END)
@@ -48,15 +48,26 @@ def rfm_quarterly_history(
 
 
 def rfm_segment_transitions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    quarter_ends: Sequence[date] = QUARTER_ENDS,
 ) -> DataFrame:
-    """Count how many customers moved from each named segment to each other, per quarter end."""
-    history = rfm_quarterly_history(spark, data_dir, output_dir).where(F.isnotnull("previous_code"))
-    return history.groupBy(
-        "as_of",
-        rfm.segment_name("previous_code").alias("from_segment"),
-        rfm.segment_name("rfm_code").alias("to_segment"),
-    ).agg(F.count("*").alias("customers"))
+    """Count how many customers moved from each named segment to each other, per quarter end.
+
+    Shoppers without an order are `never_bought`, so a first purchase isn't taken for a comeback.
+    Stores `rfm_transitions`.
+    """
+    metrics = materialize(_metrics_at(spark, data_dir, sorted(set(quarter_ends))), "rfm-metrics")
+    named = rfm.rfm_scores(metrics, by=["as_of"]).withColumn("to_segment", rfm.segment_name())
+    before = F.lag("to_segment").over(Window.partitionBy("customer_id").orderBy("as_of"))
+    moves = (
+        named.withColumn("from_segment", before)
+        .where(F.isnotnull("from_segment"))
+        .groupBy("as_of", "from_segment", "to_segment")
+        .agg(F.count("*").alias("customers"))
+    )
+    return write_table(moves, table_path(spark, output_dir, "rfm_transitions"))
 
 
 def _metrics_at(spark: SparkSession, data_dir: str, dates: Sequence[date]) -> DataFrame:

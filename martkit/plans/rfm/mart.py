@@ -9,9 +9,9 @@ from martkit.functions.labels import all_labels
 from martkit.functions.money import money_sum
 from martkit.operators import rfm
 from martkit.operators.checks import RuleCheck, expect_no_rows, quality_report, require, stack
-from martkit.operators.joins import dimension_lookup, unknown_keys
+from martkit.operators.joins import dimension_lookup
 from martkit.operators.reconcile import reconcile_multisets
-from martkit.plans.rfm.metrics import countable, rfm_metrics
+from martkit.plans.rfm.metrics import is_countable, rfm_metrics
 from martkit.plans.shop import YEAR_END, closed_orders, open_warehouse, table_path
 from martkit.session import materialize, side_by_side
 from martkit.sources.parquet import write_table
@@ -31,11 +31,12 @@ def rfm_mart(
     warehouse = open_warehouse(spark, warehouse_dir)
     shoppers = read_table(spark, data_dir, "shoppers").select("customer_id")
     orders = closed_orders(spark, data_dir)
-    metrics = rfm.rfm_metrics(shoppers, countable(orders, as_of), as_of)
+    totals = materialize(_totals_by_customer(orders, as_of), "customer-totals")
+    metrics = rfm.with_totals(shoppers, totals, as_of)
     mart, _ = side_by_side(
         spark,
         lambda: warehouse.write(MART, rfm.rfm_scores(materialize(metrics, "rfm-metrics"))),
-        lambda: warehouse.write(QUARANTINE, _invalid_orders(orders, shoppers)),
+        lambda: warehouse.write(QUARANTINE, _invalid_orders(orders, totals, shoppers)),
     )
     require(_mart_report(mart, shoppers))
     warehouse.publish()
@@ -67,7 +68,17 @@ def approx_rfm_scores(
     return rfm.score_by_thresholds(metrics, write_table(rfm.score_thresholds(metrics), path))
 
 
-def _invalid_orders(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+def _totals_by_customer(orders: DataFrame, as_of: date) -> DataFrame:
+    """The totals of the orders that count, also for customers who have only others."""
+    counts = is_countable(as_of)
+    return orders.groupBy("customer_id").agg(
+        F.max(F.when(counts, F.to_date("order_ts"))).alias("last_order_date"),
+        F.count_if(counts).alias("order_count"),
+        money_sum(F.when(counts, F.col("amount"))).alias("total_spend"),
+    )
+
+
+def _invalid_orders(orders: DataFrame, totals: DataFrame, shoppers: DataFrame) -> DataFrame:
     reasons = {
         "no_time": F.isnull("order_ts"),
         "no_amount": F.isnull("amount"),
@@ -76,7 +87,8 @@ def _invalid_orders(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
         "unknown_customer": F.col("is_stranger"),
     }
     checked = orders.select("order_id", "customer_id", "order_ts", "amount")
-    strangers = unknown_keys(orders, shoppers, "customer_id")
+    strangers = totals.select("customer_id").dropna().join(shoppers, "customer_id", "left_anti")
+    strangers = materialize(strangers, "unknown-customers")
     return (
         dimension_lookup(checked, strangers, "customer_id", found="is_stranger")
         .select(*checked.columns, all_labels(reasons).alias("reasons"))

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import start_of
@@ -14,12 +14,18 @@ from martkit.sources.tables import read_table
 FIGURES = ("recency_days", "order_count", "total_spend")
 
 
+def is_countable(as_of: date | None = None) -> Column:
+    """Whether an order has a customer, a time up to `as_of` and an amount of at least 0."""
+    valid = F.isnotnull("customer_id") & F.isnotnull("order_ts") & (F.col("amount") >= 0)
+    if as_of is None:
+        return valid
+    return valid & (F.col("order_ts") < start_of(as_of + timedelta(days=1)))
+
+
 def countable(orders: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The orders up to `as_of` that have a customer, a time and an amount of at least 0."""
-    if as_of is not None:
-        orders = orders.where(F.col("order_ts") < start_of(as_of + timedelta(days=1)))
+    """The orders that are `is_countable`, with their dates."""
     return (
-        orders.where(F.isnotnull("customer_id") & F.isnotnull("order_ts") & (F.col("amount") >= 0))
+        orders.where(is_countable(as_of))
         .withColumn("order_date", F.to_date("order_ts"))
         .select("order_id", "customer_id", "order_date", "amount")
     )

@@ -1,7 +1,7 @@
 WITH quarters(as_of) AS (
     VALUES (DATE '2024-03-31'), (DATE '2024-06-30'), (DATE '2024-09-30'), (DATE '2024-12-31')
 ), scored AS (
-    SELECT as_of, s.customer_id,
+    SELECT as_of, s.customer_id, count(o.order_id) AS orders,
            ntile(5) OVER (peers ORDER BY max(o.order_ts)::DATE NULLS FIRST, s.customer_id) AS r,
            ntile(5) OVER (peers ORDER BY count(o.order_id), s.customer_id) AS f
     FROM shoppers s
@@ -12,7 +12,8 @@ WITH quarters(as_of) AS (
     WINDOW peers AS (PARTITION BY as_of)
 ), named AS (
     SELECT *,
-           CASE WHEN r < 3 THEN if(f < 3, 'dormant', 'at_risk')
+           CASE WHEN orders = 0 THEN 'never_bought'
+                WHEN r < 3 THEN if(f < 3, 'dormant', 'at_risk')
                 WHEN f < 3 THEN 'promising'
                 WHEN least(r, f) = 3 THEN 'loyal'
                 ELSE 'champion' END AS segment

@@ -138,3 +138,9 @@ def test_learnt_rules_pass_usual_batches_and_stop_a_changed_one(spark):
     ]
     report = quality_report(rows, adopted_checks(trial), by=["day"])
     assert rows_of(report.where("NOT passed"), "day") == [(days[-1],)] * 4
+
+
+def test_a_list_of_values_may_be_as_long_as_it_takes_to_cover_the_column(spark):
+    rows = table(spark, "day date, kind string", [(MONDAY, f"kind {n % 40}") for n in range(400)])
+    (rule,) = (rule for rule in learn_rules(rows, "day") if rule.kind == "allowed_values")
+    assert rule.condition.count("'kind ") == 40

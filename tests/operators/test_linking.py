@@ -12,14 +12,14 @@ def test_links_are_followed_to_the_end_or_found_to_loop(spark):
     chain = {n: n + 1 for n in range(70)}
     loops = {100: 100, 101: 102, 102: 103, 103: 101} | {n: n - 1 for n in range(104, 140)}
     star = dict.fromkeys(range(200, 260), 64)
-    links = chain | loops | star
+    links = chain | loops | star | {300: 301, 301: 302, 302: 303, 303: None}
 
     def walk(node):
         for hops in range(len(links) + 1):
-            if node not in links:
-                return node, hops
+            if links.get(node) is None:
+                return node, hops, node in links
             node = links[node]
-        return None, None
+        return None, None, None
 
     found = follow_links(table(spark, "node bigint, target bigint", links.items()))
     assert_rows(found, [(node, *walk(node)) for node in links])
