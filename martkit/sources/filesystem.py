@@ -37,14 +37,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str, draft_path: str) -> None:
-    """Make a small file appear at `path` complete or not at all, never replacing another."""
-    system, draft = _locate(spark, draft_path)
-    stream = system.create(draft, False)
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, never replacing another."""
+    system, located = _locate(spark, path)
+    stream = system.create(located, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str, draft_path: str) -> None:
+    """Make a small file appear at `path` complete or not at all, never replacing another."""
+    create_file(spark, draft_path, text.encode())
+    system, draft = _locate(spark, draft_path)
     _, final = _locate(spark, path)
     if system.exists(final) or not system.rename(draft, final):
         raise FileExistsError(path)
