@@ -4,7 +4,7 @@ The pre-tokeniser cuts a batch into slices of one buffer. Each distinct slice is
 cached, and Arrow gathers the ids. Decoding gathers the tokens' bytes and cuts them at the offsets.
 """
 
-from collections.abc import Iterator
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -18,10 +18,12 @@ from martkit.llm.buffers import WINDOW_BYTES, Texts, offsets_of, runs_within, sm
 from martkit.llm.columns import valid_text
 from martkit.llm.pretokenizer import piece_bounds
 from martkit.llm.vocabulary import Vocabulary, broadcast_file
+from martkit.llm.workers import Batches, map_batches
 
 _ID = np.dtype("<u4")
 _CACHED_PIECES = 1 << 19
 _MAX_CACHED_BYTES = 64
+_MERGED_AT_ONCE = 1 << 12
 
 
 def encode(
@@ -49,7 +51,7 @@ def encode(
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(", ".join(fields))])
     ranks = broadcast_file(rows.sparkSession, ranks_path)
 
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_batches(batches: Batches) -> Batches:
         codec = _codec(ranks.value)
         for batch in small_batches(batches, "text"):
             texts = Texts.of(batch["text"])
@@ -64,7 +66,7 @@ def encode(
                 columns.append(codec.decode(ids, positions[splits]))
             yield pa.record_batch(columns, schema.names)
 
-    return rows.mapInArrow(encode_batches, schema)
+    return map_batches(rows, encode_batches, schema)
 
 
 def decode(
@@ -86,7 +88,7 @@ def decode(
     schema = StructType([rows.schema["doc_id"]]).add("decoded", "binary")
     ranks = broadcast_file(rows.sparkSession, ranks_path)
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_batches(batches: Batches) -> Batches:
         codec = _codec(ranks.value)
         for batch in batches:
             all_ids, splits = (_from_packed if packed else _from_lists)(batch["ids"])
@@ -96,7 +98,7 @@ def decode(
                 columns = [batch["doc_id"][start:end], codec.decode(ids, offsets)]
                 yield pa.record_batch(columns, schema.names)
 
-    return rows.mapInArrow(decode_batches, schema)
+    return map_batches(rows, decode_batches, schema)
 
 
 class _Codec:
@@ -104,15 +106,36 @@ class _Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        spelling = {token: piece for piece, token in vocabulary.ids.items()}
-        tokens = [spelling.get(token, b"") for token in range(max(spelling) + 2)]
+        self._spelling = {token: piece for piece, token in vocabulary.ids.items()}
+        tokens = [self._spelling.get(token, b"") for token in range(max(self._spelling) + 2)]
         self._tokens = pa.array(tokens, pa.large_binary())
         self._lengths = np.array([*map(len, tokens)], np.int32)
         self._cached_ids = lru_cache(_CACHED_PIECES)(self._ids)
 
     def _ids(self, piece: bytes) -> bytes:
-        whole = self._vocabulary.ids.get(piece)
-        return np.array(self._vocabulary.merge(piece) if whole is None else whole, _ID).tobytes()
+        if (whole := self._vocabulary.ids.get(piece)) is not None:
+            return array("I", [whole]).tobytes()
+        ids = array("I", self._vocabulary.merge(piece[:_MERGED_AT_ONCE]))
+        for start in range(_MERGED_AT_ONCE, len(piece), _MERGED_AT_ONCE):
+            self._append(ids, piece[start : start + _MERGED_AT_ONCE])
+        return ids.tobytes()
+
+    def _append(self, ids: array, more: bytes) -> None:
+        """Extend a long piece's `ids`, so that merging it needs memory for one block only.
+
+        Its last tokens are merged anew with the block. The result is exact once the two tokens that
+        meet at the seam would also stay apart on their own.
+        """
+        merge, spell, reopened = self._vocabulary.merge, self._spelling.get, 4
+        while True:
+            more = b"".join(map(spell, ids[-reopened:])) + more
+            del ids[-reopened:]
+            merged = merge(more)
+            seam = [*ids[-1:], merged[0]]
+            if merge(b"".join(map(spell, seam))) == seam:
+                break
+            reopened *= 2
+        ids.extend(merged)
 
     def encode(self, texts: Texts) -> np.ndarray:
         """The ids of all `texts`, end to end."""
@@ -124,7 +147,7 @@ class _Codec:
                 for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
             ]
             parts.append(Texts.of(pa.array(merged, pa.large_binary()).take(pieces.indices)).data)
-        return np.concatenate(parts).view(_ID)
+        return np.concatenate(parts).view(np.uintc).astype(_ID, copy=False)
 
     def positions(self, ids: np.ndarray) -> np.ndarray:
         """The byte offset at which each token begins, and that at which the last one ends."""

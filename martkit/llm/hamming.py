@@ -11,7 +11,7 @@ links stay linear in the fingerprints even where thousands are close to each oth
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.buffers import expand, offsets_of, runs_within
+from martkit.llm.workers import Batches, map_batches
 from martkit.session import materialize, shuffle_partitions
 
 _MIN_PREFIX_BITS = 4
@@ -68,7 +69,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, block_rows: int =
     prefix_bits = max(_MIN_PREFIX_BITS, (2 * count // block_rows).bit_length())
     prefix_bits = min(prefix_bits, *[segment.bits for segment in segments])
 
-    def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link_blocks(batches: Batches) -> Batches:
         for batch in batches:
             for number, flipped, probes, table in zip(*batch.columns):
                 whole = segments[number.as_py()]
@@ -78,7 +79,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, block_rows: int =
                 yield pa.record_batch([end.view(np.int64) for end in edges], ["node", "neighbour"])
 
     pairs = _block_pairs(fingerprints, segments, prefix_bits, block_rows)
-    return pairs.mapInArrow(link_blocks, "node bigint, neighbour bigint")
+    return map_batches(pairs, link_blocks, "node bigint, neighbour bigint")
 
 
 def _ball(bits: int, radius: int) -> list[int]:

@@ -6,7 +6,6 @@ given lead over the runner-up is, and how many bits are too many for a text in a
 """
 
 import pickle
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,7 +18,8 @@ from pyspark.sql.types import StructType
 from martkit.functions import ColumnOrName, as_column
 from martkit.llm.buffers import Texts, offsets_of, small_batches
 from martkit.llm.columns import valid_text
-from martkit.llm.kneser_ney import CharacterModel, is_letter, ngrams
+from martkit.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, is_letter, ngrams
+from martkit.llm.workers import Batches, map_batches
 from martkit.session import materialize, shuffle_partitions
 
 UNDETERMINED = "und"
@@ -32,17 +32,19 @@ _STEPS_PER_BIT = 1 << 12
 _STEADY_LENGTH = 200
 # A text less than this many bits per character above the usual is never rejected.
 _MIN_EXCESS_BITS = 1.5
+# Taken as usual for a language with no text to spare: half of what an unseen letter costs.
+_UNCALIBRATED_BITS = np.log2(ALPHABET_SIZE) / 2
 _VERDICT = "lang_pred string, score double, rejected boolean, bits double, lead double, symbols long"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Character models by language, and their calibration; without any, nothing is rejected."""
+    """Character models by language, and their calibration."""
 
     models: dict[str, CharacterModel]
     order: int
     usual_bits: dict[str, float]
-    max_excess: float = np.inf
+    max_excess: float = _MIN_EXCESS_BITS
     sharpness: float = 1.0
 
 
@@ -90,12 +92,12 @@ def identify_languages(
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_VERDICT)])
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    def judge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge_batches(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text"):
             verdicts = _judge(Texts.of(batch["text"]), shared.value)
             yield pa.record_batch([batch["doc_id"], *verdicts], schema.names)
 
-    return rows.mapInArrow(judge_batches, schema)
+    return map_batches(rows, judge_batches, schema)
 
 
 def drop_rejected(
@@ -108,12 +110,9 @@ def drop_rejected(
 
 def _sample(rows: DataFrame, per_language: int) -> DataFrame:
     """(lang, text, held_back). A coin thins each language out, and a ranking makes the exact cut."""
-    counts = rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     coin = F.shiftrightunsigned("key", 11) / 2**53
     thinned = (
-        rows.join(F.broadcast(rows.sparkSession.createDataFrame(counts)), "lang")
+        _per_language(rows, rows.groupBy("lang").count())
         .withColumn("key", F.xxhash64("lang", "text"))
         .where(coin * F.col("count") < 1.1 * per_language)
         .repartition(shuffle_partitions(rows.sparkSession), "key")
@@ -121,15 +120,26 @@ def _sample(rows: DataFrame, per_language: int) -> DataFrame:
     )
     thinned = materialize(thinned.where(F.col("text").rlike(r"\p{L}")), "language-sample")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = thinned.select("key", rank.alias("rank")).where(F.col("rank") <= per_language)
-    held_back = F.col("rank") % _HELD_BACK_EVERY == 0
-    return thinned.join(F.broadcast(chosen), "key").select("lang", "text", held_back.alias("held_back"))
+    ranked = thinned.select("lang", "key", rank.alias("rank")).where(F.col("rank") <= per_language)
+    bounds = ranked.groupBy("lang").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    chosen = _per_language(thinned, bounds).where("key <= last")
+    # Every language learns from its first text and, if it has another, is calibrated on its last.
+    held_back = F.expr(f"key != first AND (key = last OR key % {_HELD_BACK_EVERY} = 0)")
+    return chosen.select("lang", "text", held_back.alias("held_back"))
+
+
+def _per_language(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """Broadcast `figures` with a row per language to `rows`, having checked how many those are."""
+    table = figures.limit(MAX_LANGUAGES + 1).toArrow()
+    if len(table) > MAX_LANGUAGES:
+        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "lang")
 
 
 def _estimate(rows: DataFrame, order: int, max_ngrams: int) -> dict[str, CharacterModel]:
     """Count n-grams on all executors, and turn each language's counts into its arrays in a task."""
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Batches) -> Batches:
         for batch in batches:
             for language in batch["lang"].unique():
                 texts = Texts.of(batch["text"].filter(pc.equal(batch["lang"], language)))
@@ -147,15 +157,11 @@ def _estimate(rows: DataFrame, order: int, max_ngrams: int) -> dict[str, Charact
         fitted = CharacterModel.estimate(grams.reshape(-1, order), counted["count"].to_numpy())
         return pa.table({"lang": counted["lang"][:1], "model": [pickle.dumps(fitted)]})
 
-    languages = rows.select("lang").distinct().count()
-    counts = (
-        rows.select("lang", "text")
-        .mapInArrow(count_batches, "lang string, gram array<int>, count long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count"))
-    )
+    per_language = max_ngrams // (rows.select("lang").distinct().count() or 1)
+    counted = map_batches(rows, count_batches, "lang string, gram array<int>, count long")
+    counts = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= max_ngrams // (languages or 1))
+    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= per_language)
     fitted = frequent.groupBy("lang").applyInArrow(fit, "lang string, model binary").collect()
     return {language: pickle.loads(model) for language, model in sorted(fitted)}
 
@@ -197,13 +203,13 @@ def _judge(texts: Texts, model: LanguageModel) -> list:
     best = np.where(letters > 0, bits.argmin(axis=0), len(model.models))
     least, second = np.partition(bits, 1, axis=0)[:2]
     unknown = best >= len(model.models)
-    usual = np.array([model.usual_bits.get(name, np.inf) for name in names])[best]
+    usual = np.array([model.usual_bits.get(name, _UNCALIBRATED_BITS) for name in names])[best]
     misfit = _steadied(np.maximum(least - usual, 0), symbols) > model.max_excess
     score = 1 / (1 + np.exp(-model.sharpness * _steadied(second - least, symbols)))
     return [
         pa.array(names).take(best),
         np.where(unknown, 0.0, score),
-        misfit | (letters == 0),
+        np.where(unknown, letters == 0, misfit),
         pa.array(least, mask=unknown),
         pa.array(second - least, mask=unknown),
         symbols,

@@ -9,22 +9,21 @@ its own. A popular pivot or a much-repeated vector therefore weighs on all shard
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from martkit.functions import ColumnOrName, as_column
 from martkit.llm.buffers import expand, offsets_of
+from martkit.llm.workers import Batches, map_batches, ship_library
 from martkit.session import materialize, scratch_folder
-from martkit.sources.parquet import write_table
+from martkit.sources import filesystem
 
-_MAX_PREFIX_LENGTH = 255
-_PIVOTS_PER_PREFIX = 8
+_MAX_SHARD_BYTES = 1 << 26
 _ROWS_AT_ONCE = 2_048
 _TUNING_QUERIES = 256
 _MIN_RERANKED_PER_RESULT = 4
@@ -64,25 +63,27 @@ def build_index(
     k: int = 5,
     target_recall: float = 0.98,
     max_pivots: int = 1_024,
+    prefix_lengths: Sequence[int] = (8, 16, 32, 64, 128),
     shard_rows: int = 16_384,
     vec_id: ColumnOrName = "vec_id",
     vector: ColumnOrName = "embedding",
 ) -> PermutationIndex:
     """Index every usable vector, tuned to find `target_recall` of the `k` nearest.
 
-    Pivots are drawn from a sample of at most `shard_rows` rows, and the share to rerank is measured
-    against brute force on it. Rows take no part if the id is null, or the vector is null, empty,
-    zero or has a null or non-finite component. Of rows that repeat an id, the least vector counts.
-    Shorter vectors are padded with zeros. No rows give an index that finds nothing.
+    Pivots are drawn from a sample of at most `shard_rows` rows. Recall is measured against brute
+    force on that sample, to choose one of `prefix_lengths` and the share to rerank.
+
+    Rows take no part if the id is null, or the vector is null, empty, zero or has a null or
+    non-finite component. Of rows that repeat an id, the least vector counts. Shorter vectors are
+    padded with zeros. No rows give an index that finds nothing.
     """
-    rows = _usable(embeddings, vec_id, vector)
+    spark, rows = embeddings.sparkSession, _usable(embeddings, vec_id, vector)
     count, dimension = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    shard_rows = min(shard_rows, math.ceil(_MAX_SHARD_BYTES / 8 / dimension))
     rows = _dealt(rows, math.ceil(count / shard_rows))
     sample = rows.where("part = 0").orderBy(F.xxhash64("id", F.lit(1))).limit(shard_rows).toArrow()
     sample = _matrix(sample["vector"].combine_chunks(), dimension)
-    pivot_count = min(max_pivots, math.isqrt(64 * len(sample)), (len(sample) + 1) // 2, 1 << 16)
-    prefix_length = min(math.ceil(pivot_count / _PIVOTS_PER_PREFIX), _MAX_PREFIX_LENGTH)
-    pivots = Pivots(sample[:pivot_count] / _norms(sample[:pivot_count])[:, None], prefix_length)
+    pivots, rerank_share = _tune(sample, max_pivots, prefix_lengths, k, target_recall)
 
     def build_shard(part: pa.Table) -> pa.Table:
         ids, vectors = (part[name].combine_chunks() for name in ("id", "vector"))
@@ -93,8 +94,11 @@ def build_index(
     schema = f"""
         ids array<bigint>, vectors array<{rows.schema["vector"].dataType.simpleString()}>,
         file_bounds array<bigint>, posted_rows array<int>, posted_positions array<smallint>"""
-    shards = materialize(rows.groupBy("part").applyInArrow(build_shard, schema), "pivot-index")
-    return PermutationIndex(shards, pivots, _rerank_share(sample, pivots, k, target_recall))
+    ship_library(spark)
+    shards = rows.groupBy("part").applyInArrow(build_shard, schema)
+    # A shard is one large row. Parquet would buffer a hundred of them before it looked at their size.
+    stored = _append(shards, scratch_folder(spark, "pivot-index"), maxRecordsPerFile=1)
+    return PermutationIndex(stored, pivots, rerank_share)
 
 
 def search(
@@ -126,15 +130,22 @@ def search(
         asked = block["id"].to_numpy(), vectors, index.pivots.prefixes(vectors)
         found = _search_block(index, asked, dimension, k).withColumn("rank", rank)
         best = found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-        stored = write_table(best, results, mode="append")
+        stored = _append(best, results)
     return stored
 
 
+def _append(rows: DataFrame, own_folder: str, **options: int) -> DataFrame:
+    """Add `rows` to a scratch table that lasts as long as the application, and read all of it."""
+    rows.write.options(**options).mode("append").parquet(own_folder)
+    filesystem.discard_at_exit(rows.sparkSession, own_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
+
+
 def _search_block(index: PermutationIndex, block: tuple, dimension: int, k: int) -> DataFrame:
     """The best `k` of every shard for each query of `block`, which is (ids, vectors, prefixes)."""
     shared, share = index.shards.sparkSession.sparkContext.broadcast(block), index.rerank_share
 
-    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_shards(batches: Batches) -> Batches:
         for batch in batches:
             for ids, vectors, *files in zip(*batch.columns):
                 arrays = [column.values.to_numpy() for column in (ids, *files)]
@@ -144,7 +155,7 @@ def _search_block(index: PermutationIndex, block: tuple, dimension: int, k: int)
                     columns = [*map(np.concatenate, zip(*found))]
                     yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
-    return index.shards.mapInArrow(search_shards, "query_id bigint, vec_id bigint, score double")
+    return map_batches(index.shards, search_shards, "query_id bigint, vec_id bigint, score double")
 
 
 @dataclass(frozen=True)
@@ -173,17 +184,21 @@ class _Shard:
     def nearest(
         self, query_id: int, vector: np.ndarray, prefix: np.ndarray, k: int, share: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query ids, ids, cosines) of the best `k` among the closest `share`, and all its ties."""
-        distances = self.footrule(prefix)
-        wanted = max(math.ceil(share * len(distances)), _MIN_RERANKED_PER_RESULT * k)
-        last = min(wanted, len(distances) - 1)
-        close = distances <= np.partition(distances, last)[last]
+        """(query ids, ids, cosines) of the best `k` among the closest `share` by footrule."""
+        close = _closest(self.footrule(prefix), k, share)
         rows = np.flatnonzero(close & (self.ids != query_id))
         scores = _cosines(self.vectors[rows], vector)
         best = np.lexsort((self.ids[rows], -scores))[:k]
         return np.full(len(best), query_id), self.ids[rows[best]], scores[best]
 
 
+def _closest(distances: np.ndarray, k: int, share: float) -> np.ndarray:
+    """Which rows to rerank: the closest `share`, and all that tie with the last of those."""
+    wanted = max(math.ceil(share * len(distances)), _MIN_RERANKED_PER_RESULT * k)
+    last = min(wanted, len(distances) - 1)
+    return distances <= np.partition(distances, last)[last]
+
+
 def _inverted_files(vectors: np.ndarray, pivots: Pivots) -> list[np.ndarray]:
     posted = pivots.prefixes(vectors).ravel()
     rows, positions = np.divmod(np.argsort(posted, kind="stable"), pivots.prefix_length)
@@ -191,21 +206,33 @@ def _inverted_files(vectors: np.ndarray, pivots: Pivots) -> list[np.ndarray]:
     return [bounds, rows.astype(np.int32), positions.astype(np.int16)]
 
 
-def _rerank_share(sample: np.ndarray, pivots: Pivots, k: int, target_recall: float) -> float:
-    """How far down the footrule order one must go for `target_recall` of the true neighbours.
+def _tune(
+    sample: np.ndarray, max_pivots: int, lengths: Sequence[int], k: int, recall: float
+) -> tuple[Pivots, float]:
+    """The pivots and the share to rerank that reach `recall` on `sample` with the least work.
 
     The sample is like one shard. The nearest of the whole table are nearer still and easier to find.
     """
-    queries = range(len(pivots.vectors), len(sample))[-_TUNING_QUERIES:]
-    if not queries:
-        return 1.0
-    shard = _Shard(sample, np.arange(len(sample)), *_inverted_files(sample, pivots))
+    count = min(max_pivots, math.isqrt(64 * len(sample)), (len(sample) + 1) // 2, 1 << 16)
     units = sample / _norms(sample)[:, None]
-    depths = []
-    for query, prefix in zip(queries, pivots.prefixes(sample[queries])):
-        distances, nearest = shard.footrule(prefix), np.argsort(units @ -units[query])
-        depths += [np.mean(distances < distances[row]) for row in nearest[nearest != query][:k]]
-    return float(np.quantile(depths, target_recall, method="higher"))
+    queries = range(count, len(sample))[-_TUNING_QUERIES:]
+    if not queries:
+        return Pivots(units[:count], count), 1.0
+    by_nearness = (np.argsort(units @ -units[query]) for query in queries)
+    truth = [rows[rows != query][:k] for query, rows in zip(queries, by_nearness)]
+
+    def tried(length: int) -> tuple[float, Pivots, float]:
+        pivots = Pivots(units[:count], length)
+        shard = _Shard(sample, np.arange(len(sample)), *_inverted_files(sample, pivots))
+        distances = [*map(shard.footrule, pivots.prefixes(sample[queries]))]
+        depths = [np.mean(far < far[row]) for far, rows in zip(distances, truth) for row in rows]
+        share = float(np.quantile(depths, recall, method="higher"))
+        reranked = np.mean([_closest(far, k, share).mean() for far in distances])
+        # The postings and the vector components that a query reads, per indexed row.
+        return length**2 / count + reranked * sample.shape[1], pivots, share
+
+    trials = map(tried, sorted({min(length, count) for length in lengths}))
+    return min(trials, key=lambda trial: trial[0])[1:]
 
 
 def _usable(embeddings: DataFrame, vec_id: ColumnOrName, vector: ColumnOrName) -> DataFrame:

@@ -24,6 +24,7 @@ from martkit.functions import ColumnOrName, as_column
 from martkit.llm.columns import utf8
 from martkit.llm.hamming import hamming_links
 from martkit.llm.lookups import attach_groups, sift
+from martkit.llm.workers import Batches, map_batches
 from martkit.operators.graphs import connected_components
 from martkit.session import materialize
 
@@ -43,12 +44,12 @@ def fingerprint_texts(
     rows = documents.select(as_column(doc_id).alias("doc_id"), utf8(text).alias("content"))
     schema = StructType([rows.schema["doc_id"]]).add("fingerprint", "long")
 
-    def fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fingerprint_batches(batches: Batches) -> Batches:
         for batch in batches:
             found = [_fingerprint(content.as_py(), shingle_words) for content in batch["content"]]
             yield pa.record_batch([batch["doc_id"], pa.array(found, pa.int64())], schema.names)
 
-    return rows.mapInArrow(fingerprint_batches, schema)
+    return map_batches(rows, fingerprint_batches, schema)
 
 
 def simhash_groups(

@@ -5,7 +5,6 @@ run on many chunks at once and joined up by a prefix scan of state maps. Nothing
 """
 
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -20,6 +19,7 @@ from martkit.llm.columns import valid_text
 from martkit.llm.pretokenizer import piece_bounds
 from martkit.llm.transducer import CountingTransducer
 from martkit.llm.vocabulary import Vocabulary, broadcast_file
+from martkit.llm.workers import Batches, map_batches
 
 
 def count_tokens(
@@ -39,14 +39,14 @@ def count_tokens(
     schema = StructType([rows.schema["doc_id"]]).add("n_bytes", "long").add("n_tokens", "long")
     tokenizer = broadcast_file(rows.sparkSession, tokenizer_path)
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Batches) -> Batches:
         counter = _counter(tokenizer.value)
         for batch in small_batches(batches, "text"):
             texts = Texts.of(batch["text"])
             columns = [batch["doc_id"], np.diff(texts.offsets), counter.count(texts)]
             yield pa.record_batch(columns, schema.names)
 
-    return rows.mapInArrow(count_batches, schema)
+    return map_batches(rows, count_batches, schema)
 
 
 class _Counter:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from martkit.llm.workers import Batches, map_batches
 from martkit.sources import filesystem
 
 CHUNK_BYTES = 1 << 16
@@ -55,7 +56,7 @@ def write_archives(
     spark = chunks.sparkSession
     location = filesystem.qualified(spark, folder)
 
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_partition(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
         for first in rows:
             path = f"{location}/{uuid.uuid4().hex}.warc.gz"
@@ -65,9 +66,8 @@ def write_archives(
                 size = file.tell()
             yield pa.record_batch({"path": [path], "records": [records], "bytes": [size]})
 
-    written = chunks.select("record_id", "chunk_number", "is_last", "head", "payload").mapInArrow(
-        write_partition, "path string, records bigint, bytes bigint"
-    )
+    needed = chunks.select("record_id", "chunk_number", "is_last", "head", "payload")
+    written = map_batches(needed, write_partition, "path string, records bigint, bytes bigint")
     written.write.mode("errorifexists").parquet(f"{folder}/manifest")
     return spark.read.schema(written.schema).parquet(f"{folder}/manifest")
 
@@ -91,14 +91,14 @@ def read_chunks(archives: DataFrame, *, chunk_bytes: int = CHUNK_BYTES) -> DataF
     schema = StructType.fromDDL(CHUNK_SCHEMA)
     layout = to_arrow_schema(schema)
 
-    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_partition(batches: Batches) -> Batches:
         paths = (path for batch in batches for path in batch["path"].to_pylist())
         rows = chain.from_iterable(_read_archive(path, chunk_bytes) for path in paths)
         for group in _in_batches(rows):
             yield pa.record_batch([*map(list, zip(*group))], schema=layout)
 
     paths = archives.select("path")
-    return paths.repartition(max(paths.count(), 1)).mapInArrow(read_partition, schema)
+    return map_batches(paths.repartitionByRange(paths.count() or 1, "path"), read_partition, schema)
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:

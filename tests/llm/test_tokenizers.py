@@ -5,7 +5,7 @@ import json
 import random
 from functools import cache
 from hashlib import sha256
-from itertools import accumulate, pairwise, product
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -91,6 +91,15 @@ def test_ids_and_offsets_equal_tiktokens(spark, name):
     assert "Exchange" not in plan_of(encoded)
 
 
+@pytest.mark.parametrize("block", [1, 7, 1 << 12])
+def test_long_pieces_merged_in_blocks_get_the_same_ids(monkeypatch, block):
+    monkeypatch.setattr(bpe, "_MERGED_AT_ONCE", block)
+    codec, chance = bpe._codec(Path(RANKS).read_bytes()), random.Random(block)
+    for letters in ("a", "=", "-=*", "thein", "漢字かな", "0123456789"):
+        piece = "".join(chance.choices(letters, k=max(600, 3 * block)))
+        assert codec.encode(Texts.of(pa.array([piece]))).tolist() == encoding().encode_ordinary(piece)
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_decoding_gives_back_every_byte(spark, packed):
     encoded = bpe.encode(documents(spark, TEXTS).coalesce(2), RANKS, packed=packed)
