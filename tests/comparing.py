@@ -7,12 +7,10 @@ from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from martkit.plans import equivalent_sql
+from martkit.session import small_table
 
 _SPARK_TYPE_NAMES = {
     "VARCHAR": "string",
@@ -23,10 +21,13 @@ _SPARK_TYPE_NAMES = {
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A DataFrame of literal rows. It is handed over as Arrow, so it needs no Python workers."""
-    declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+    """A DataFrame of literal rows."""
+    return small_table(spark, schema, rows)
+
+
+def records(columns: str, rows: Iterable[tuple]) -> list[dict]:
+    """Rows for the `shop` fixture, from column names separated by spaces."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

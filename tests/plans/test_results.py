@@ -1,8 +1,9 @@
-"""Every job whose result SQL can state must give exactly that result.
+"""Every job whose result SQL can state must give exactly that result, by plans that can scale.
 
 Jobs run on the sample shop, on awkward rows with their hot groups split, and on empty tables.
 """
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,30 +11,64 @@ import pytest
 from martkit.cli import JOBS
 from martkit.operators.slices import MIN_ROWS_SETTING
 from martkit.plans import equivalent_sql
+from martkit.session import materialize, side_by_side
 from tests.comparing import assert_equals_sql, plan_of, settings
 
 EXACT_JOBS = [name for name, job in JOBS.items() if equivalent_sql(job)]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# A thread's Spark properties pass to the threads that it starts.
+OWNER = "tests.job"
+
+
+@pytest.fixture(scope="module")
+def unscalable_steps(spark):
+    """Run a function, and give the bad steps in the plans of all that it wrote and returned."""
+    frame, plans = type(spark.range(0)), defaultdict(list)
+    writer_of = frame.write.fget
+
+    def watched_writer(rows):
+        plans[spark.sparkContext.getLocalProperty(OWNER)].append(plan_of(rows))
+        return writer_of(rows)
+
+    def run(name, function):
+        spark.sparkContext.setLocalProperty(OWNER, name)
+        plans[name].append(plan_of(function()))
+        return [step for plan in plans.pop(name) for step in UNSCALABLE_STEPS if step in plan]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(watched_writer))
+        yield run
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
-def comparisons(spark, request):
+def comparisons(spark, request, unscalable_steps):
     """Start the selected comparisons several at a time; on small tables Spark mostly waits."""
     data_dir = request.getfixturevalue(request.param)
 
-    def compare(job):
-        result = job(spark, data_dir)
-        assert_equals_sql(result, job, data_dir)
-        return result
+    def compare(name):
+        def checked_result():
+            result = JOBS[name](spark, data_dir)
+            assert_equals_sql(result, JOBS[name], data_dir)
+            return result
 
-    selected = [item for item in request.session.items if item.module is request.module]
+        return unscalable_steps(name, checked_result)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     slicing = {MIN_ROWS_SETTING: "2"} if request.param == "awkward_dir" else {}
     with settings(spark, slicing), ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(compare, JOBS[name]) for name in names}
+        yield {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_job_equals_its_sql(comparisons, name):
-    plan = plan_of(comparisons[name].result())
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert comparisons[name].result() == []
+
+
+def test_the_plan_check_sees_a_cross_join_behind_a_stored_table(spark, unscalable_steps):
+    pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+
+    def job():
+        return side_by_side(spark, lambda: materialize(pairs, "pairs"))[0]
+
+    assert unscalable_steps("pairs", job) == ["BroadcastNestedLoopJoin"]
