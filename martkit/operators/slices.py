@@ -8,16 +8,18 @@ the same results. They are fixed in the plan, so a task that is run again puts e
 same slice, and the rows need no checkpoint and only one shuffle.
 """
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DateType, IntegralType
 
 from martkit.functions import ColumnOrName, as_column, computed_once
 from martkit.operators.joins import join_groups
+from martkit.session import shuffle_partitions
 
 SLICE = "_slice"
 MIN_ROWS_SETTING = "spark.martkit.minSliceRows"
@@ -96,18 +98,28 @@ def slice_groups(
     is_hot = group.isin(sorted({hot for hot, _ in cuts}))
     marked = rows.withColumns({"_key": F.when(is_hot, key), "_hot": is_hot})
     sliced = _count_points_passed(marked, [point for _, point in cuts]).drop("_key")
-    return SlicedGroups(sliced.drop("_hot"), sliced.where("_hot").drop("_hot"), partition_by, order)
+    hot_rows = sliced.where(F.col("_hot") & _may_be_hot(rows, partition_by, cuts))
+    return SlicedGroups(sliced.drop("_hot"), hot_rows.drop("_hot"), partition_by, order)
+
+
+def _may_be_hot(rows: DataFrame, keys: Sequence[str], cuts: Sequence[tuple[int, str]]) -> Column:
+    """A condition on the plain values of the keys, by which Parquet can skip other groups."""
+    points, condition = [json.loads(point) for _, point in cuts], F.lit(True)
+    for place, name in enumerate(keys):
+        if isinstance(kind := rows.schema[name].dataType, (IntegralType, DateType)):
+            values = {point.get(f"c{place}") for point in points}
+            among = F.col(name).isin([F.lit(value).cast(kind) for value in sorted(values - {None})])
+            condition &= among | F.isnull(name) if None in values else among
+    return condition
 
 
 def _cuts_in_hot_groups(keys: DataFrame) -> list[tuple[int, str]]:
     """Evenly spaced sort keys as (group hash, JSON), of the groups that hold at least two."""
-    settings = keys.sparkSession.conf
-    partitions = settings.get(
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
-    ) or settings.get("spark.sql.shuffle.partitions")
-    min_rows = int(settings.get(MIN_ROWS_SETTING, None) or _DEFAULT_MIN_ROWS)
+    spark = keys.sparkSession
+    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, None) or _DEFAULT_MIN_ROWS)
     row_count = keys.count()
-    slices = min(_SLICES_PER_PARTITION * int(partitions), row_count // min_rows, MAX_SLICES)
+    wanted = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    slices = min(wanted, row_count // min_rows, MAX_SLICES)
     if slices < 3:
         return []
     sample = keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0)

@@ -14,12 +14,14 @@ Order is ascending with nulls first; negate a number to sort it downwards.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martkit.functions import ColumnOrName, as_column
 from martkit.operators.slices import SLICE, SlicedGroups, earlier, entire, slice_groups, so_far
+from martkit.session import materialize
 
 _BORROWED = "_borrowed"
 
@@ -118,14 +120,31 @@ def window_columns(
     """Add the named window columns, all in one shuffle. The order must be total in each group."""
     groups = slice_groups(rows, partition_by, order_by)
     frame = groups.rows.withColumn(_BORROWED, F.lit(False))
-    values = {}
-    for kind, prepare in ((Nearby, _nearby), (Accumulated, _accumulated), (Trailing, _trailing)):
+    totals, values = _hot_totals(groups, columns), {}
+    for kind, prepare in (
+        (Nearby, _nearby),
+        (Accumulated, partial(_accumulated, totals)),
+        (Trailing, partial(_trailing, totals)),
+    ):
         if of_kind := {name: spec for name, spec in columns.items() if isinstance(spec, kind)}:
             frame, prepared = prepare(groups, frame, of_kind)
             values.update(prepared)
     return frame.withColumns(values).where(~F.col(_BORROWED)).select(*rows.columns, *columns)
 
 
+def _hot_totals(groups: SlicedGroups, columns: Mapping[str, WindowColumn]) -> DataFrame | None:
+    """Every aggregate by hot slice and by the dates of the trailing ones, from one pass."""
+    specs = {name: spec for name, spec in columns.items() if not isinstance(spec, Nearby)}
+    if groups.hot_rows is None or not specs:
+        return None
+    days = [s.day_number.alias(f"_{name}_day") for name, s in specs.items() if isinstance(s, Trailing)]
+    totals = groups.hot_rows.groupBy(*groups.slice_keys, *days).agg(
+        *[_AGGREGATES[s.aggregate][0](s.value).alias(f"_{name}_carried") for name, s in specs.items()]
+    )
+    has_several_readers = days and len(specs) > 1
+    return materialize(totals, "slice-totals") if has_several_readers else totals
+
+
 def _own(value: Column) -> Column:
     return F.when(~F.col(_BORROWED), value)
 
@@ -169,7 +188,7 @@ def _borrowed_rows(groups: SlicedGroups, specs: Sequence[Nearby]) -> DataFrame:
 
 
 def _accumulated(
-    groups: SlicedGroups, frame: DataFrame, columns: Mapping[str, Accumulated]
+    totals: DataFrame, groups: SlicedGroups, frame: DataFrame, columns: Mapping[str, Accumulated]
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Aggregate inside the slice, then bring in what the group's other slices hold."""
     values, per_slice, carried = {}, [], []
@@ -179,17 +198,17 @@ def _accumulated(
         values[name] = aggregate(_own(spec.value)).over(inside(groups.within_slice()))
         if groups.hot_rows is not None:
             carry = f"_{name}_carried"
-            per_slice.append(aggregate(spec.value).alias(carry))
+            per_slice.append(aggregate(carry).alias(carry))
             carried.append(aggregate(carry).over(outside(groups.across_slices())).alias(carry))
             values[name] = (F.coalesce if spec.whole_group else combine)(F.col(carry), values[name])
     if groups.hot_rows is not None:
-        summary = groups.hot_rows.groupBy(*groups.slice_keys).agg(*per_slice)
+        summary = totals.groupBy(*groups.slice_keys).agg(*per_slice)
         frame = groups.attach(frame, summary.select(*groups.slice_keys, *carried))
     return frame, values
 
 
 def _trailing(
-    groups: SlicedGroups, frame: DataFrame, columns: Mapping[str, Trailing]
+    totals: DataFrame, groups: SlicedGroups, frame: DataFrame, columns: Mapping[str, Trailing]
 ) -> tuple[DataFrame, dict[str, Column]]:
     """Only a slice's first `days` dates and its last look outside it; daily totals serve those."""
     values = {}
@@ -206,8 +225,8 @@ def _trailing(
             F.col(day) < F.max(day).over(in_slice)
         )
         outer_days = (
-            groups.hot_rows.groupBy(*groups.slice_keys, spec.day_number.alias(day))
-            .agg(aggregate(spec.value).alias(carry))
+            totals.groupBy(*groups.slice_keys, day)
+            .agg(aggregate(carry).alias(carry))
             .withColumn(carry, aggregate(carry).over(period.partitionBy(*groups.keys)))
             .withColumn("_inner", F.coalesce(is_inner, F.lit(False)))
             .where(~F.col("_inner"))
