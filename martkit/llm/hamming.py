@@ -58,7 +58,9 @@ def plan_segments(fingerprints: int, max_distance: int) -> list[Segment]:
     return min(map(cut, range(2, max(2, max_distance // 2 + 1) + 1)), key=cost)
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, block_rows: int = 1 << 17) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, max_distance: int, block_rows: int = 1 << 17
+) -> DataFrame:
     """Edges (node, neighbour) that connect exactly what pairs within `max_distance` bits connect.
 
     `fingerprints` is a stored table with distinct values of `fingerprint`. A prefix with more than
@@ -73,7 +75,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, block_rows: int =
         for batch in batches:
             for number, flipped, probes, table in zip(*batch.columns):
                 whole = segments[number.as_py()]
-                rest = Segment(whole.shift, whole.bits - prefix_bits, whole.radius - flipped.as_py())
+                radius = whole.radius - flipped.as_py()
+                rest = Segment(whole.shift, whole.bits - prefix_bits, radius)
                 blocks = (block.values.to_numpy().view(np.uint64) for block in (probes, table))
                 edges = _spanning_forest(*blocks, rest, max_distance)
                 yield pa.record_batch([end.view(np.int64) for end in edges], ["node", "neighbour"])

@@ -69,7 +69,8 @@ def predict_languages(spark: SparkSession, data_dir: str, folds: int = 5) -> Dat
     documents = read_corpus_table(spark, data_dir)
     held_out = F.crc32(utf8(F.col("doc_id").cast("string"))) % folds == 0
     judged = identify_languages(documents, train_language_model(documents.where(~held_out)))
-    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected", "bits")
+    verdict = ("lang_pred", "score", "rejected", "bits")
+    return judged.select("doc_id", held_out.alias("held_out"), *verdict)
 
 
 def find_nearest_neighbours(
@@ -101,7 +102,9 @@ def encode_with_digests(documents: DataFrame, tokenizer_dir: str | None = None)
     )
 
 
-def mix_sources(spark: SparkSession, data_dir: str, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+def mix_sources(
+    spark: SparkSession, data_dir: str, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
     """Plan a mix as large as the corpus, in which the sources weigh 1, 2 and 3 in turn."""
     documents = read_corpus_table(spark, data_dir)
     recipe = Recipe(cyclic_weights(documents, SOURCE_WEIGHTS), max_epochs=max_epochs, seed=seed)

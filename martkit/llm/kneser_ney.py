@@ -88,7 +88,9 @@ class CharacterModel:
         """Fit to distinct n-grams of the highest order and their counts."""
         shares, leftovers = [], []
         while grams.shape[1]:
-            hashes, first, repeats = np.unique(_hashes(grams), return_index=True, return_inverse=True)
+            hashes, first, repeats = np.unique(
+                _hashes(grams), return_index=True, return_inverse=True
+            )
             grams, counts = grams[first], np.bincount(repeats, counts)
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
             discount = (once + 1) / (once + 2 * twice + 2)

@@ -34,7 +34,8 @@ _STEADY_LENGTH = 200
 _MIN_EXCESS_BITS = 1.5
 # Taken as usual for a language with no text to spare: half of what an unseen letter costs.
 _UNCALIBRATED_BITS = np.log2(ALPHABET_SIZE) / 2
-_VERDICT = "lang_pred string, score double, rejected boolean, bits double, lead double, symbols long"
+_VERDICT = """
+    lang_pred string, score double, rejected boolean, bits double, lead double, symbols bigint"""
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ def train_language_model(
     """
     if order < 2:
         raise ValueError("a character model needs n-grams of at least two symbols")
-    rows = labelled.select(as_column(lang).cast("string").alias("lang"), valid_text(text).alias("text"))
+    rows = labelled.select(as_column(lang).cast("string"), valid_text(text)).toDF("lang", "text")
     sample = _sample(rows.where("lang IS NOT NULL"), sample_rows)
     model = LanguageModel(_estimate(sample.where("NOT held_back"), order, max_ngrams), order, {})
     return _calibrate(model, sample.where("held_back"), false_rejection_rate)
@@ -109,7 +110,7 @@ def drop_rejected(
 
 
 def _sample(rows: DataFrame, per_language: int) -> DataFrame:
-    """(lang, text, held_back). A coin thins each language out, and a ranking makes the exact cut."""
+    """(lang, text, held_back). A coin thins each language out; a ranking makes the exact cut."""
     coin = F.shiftrightunsigned("key", 11) / 2**53
     thinned = (
         _per_language(rows, rows.groupBy("lang").count())

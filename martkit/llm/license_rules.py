@@ -88,12 +88,12 @@ _WORDINGS = r"""
 mit              hereby        permission is hereby granted free of charge to any person obtaining
 mit              substantial   shall be included in all copies or substantial portions of the
 bsl-1.0          hereby        hereby granted free of charge to any person or organization obtaining
-ofl              font          (permission is hereby (\S+ ){7})?obtaining a copy of the font software
+ofl              font          (permission is (\S+ ){8})?obtaining a copy of the font software
 ofl              font          neither the font software nor any of its individual components
 ncsa             restriction   to deal with the software without restriction
 json             evil          the software shall be used for good not evil
 x11              consortium    the name of the x consortium shall not be used in advertising
-isc              fee           distribute this software for any purpose with or without fee is hereby
+isc              fee           distribute this software for any purpose with or without fee
 postgresql       fee           for any purpose without fee and without a written agreement is hereby
 hpnd             fee           and its documentation for any purpose and without fee is hereby
 bsd              redistribution  redistribution and use in source and binary forms
@@ -102,7 +102,7 @@ bsd-4-clause     advertising   all advertising materials mentioning features or
 apache-2.0       asf           licensed to the apache software foundation asf under one or more
 apache-2.0       reproduction  terms and conditions for use reproduction and distribution
 gpl-3.0          copyleft      is a free copyleft license for software and other kinds of works
-agpl-3.0         cooperation   (is a free copyleft (\S+ ){10})?to ensure cooperation with the community
+agpl-3.0         cooperation   (is a free copyleft (\S+ ){9})?designed to ensure cooperation with
 lgpl-2.1         designated    applies to some specially designated software packages typically
 gfdl             invariant     with no invariant sections( with)? no front cover texts
 mpl-2.0          mpl           if a copy of the mpl was not distributed with this file
@@ -151,7 +151,7 @@ lgpl-2.1         lgpl          lgpl (version |v ?)?2 1
 lgpl-3.0         lgpl          lgpl (version |v ?)?3( 0)?
 lgpl-2.1         lgplv2        lgplv2 1
 lgpl-3.0         lgplv3        lgplv3
-agpl-3.0         affero        affero (general public licen[cs]e|gpl) (\S+ ){0,8}(version |v ?)3( 0)?
+agpl-3.0         affero        affero (general public license|gpl) (\S+ ){0,8}(version |v ?)3( 0)?
 agpl-3.0         agpl          agpl (version |v ?)?3( 0)?
 agpl-3.0         agplv3        agplv3
 gfdl-1.2         documentation  free documentation licen[cs]e (version |v ?)?1 2

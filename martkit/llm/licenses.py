@@ -22,7 +22,8 @@ from martkit.llm.license_rules import RULES, Rule
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _NUMBER = r"(?:<\d+>)"
 _RULES_BY_KEYWORD = """
-    map<string, array<struct<rule int, label string, priority int, base boolean, pattern string>>>"""
+    map<string, array<struct<rule int, label string, priority int, base boolean, pattern string>>>
+"""
 
 
 def scan_licenses(
@@ -73,7 +74,7 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
         by_keyword[rule.keyword].append(facts | {"pattern": _on_numbered_words(rule.pattern)})
     table = F.from_json(F.lit(json.dumps(by_keyword)), _RULES_BY_KEYWORD)
     numbered = F.array_join(
-        F.transform(words, lambda word, n: F.concat(F.lit("<"), n.cast("string"), F.lit(">"), word)),
+        F.transform(words, lambda word, n: F.concat(F.lit("<"), n, F.lit(">"), word)),
         "",
     )
 

@@ -99,7 +99,9 @@ def mix(
         F.count("*").alias("rows"), F.floor(F.avg(in_last_epoch)).alias("words")
     )
     last_taken = F.max(F.when(F.col("words") > 0, F.struct("key", "words", "size")))
-    cuts = keys.groupBy("source", "epochs").agg(F.sum("rows").alias("rows"), last_taken.alias("cut"))
+    cuts = keys.groupBy("source", "epochs").agg(
+        F.sum("rows").alias("rows"), last_taken.alias("cut")
+    )
 
     rows = documents.where(or_empty(text).rlike(WORD)).select(
         F.struct("*").alias("row"),

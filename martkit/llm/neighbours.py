@@ -96,7 +96,7 @@ def build_index(
         file_bounds array<bigint>, posted_rows array<int>, posted_positions array<smallint>"""
     ship_library(spark)
     shards = rows.groupBy("part").applyInArrow(build_shard, schema)
-    # A shard is one large row. Parquet would buffer a hundred of them before it looked at their size.
+    # A shard is one large row. Parquet would buffer a hundred before it looked at their size.
     stored = _append(shards, scratch_folder(spark, "pivot-index"), maxRecordsPerFile=1)
     return PermutationIndex(stored, pivots, rerank_share)
 
@@ -211,7 +211,7 @@ def _tune(
 ) -> tuple[Pivots, float]:
     """The pivots and the share to rerank that reach `recall` on `sample` with the least work.
 
-    The sample is like one shard. The nearest of the whole table are nearer still and easier to find.
+    The sample is like one shard. The nearest of the whole table are nearer, and easier to find.
     """
     count = min(max_pivots, math.isqrt(64 * len(sample)), (len(sample) + 1) // 2, 1 << 16)
     units = sample / _norms(sample)[:, None]

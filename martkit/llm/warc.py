@@ -7,6 +7,7 @@ is a gzip member of its own, as web archiving tools expect.
 Executors open the archives with pyarrow's file systems: a shared mount, HDFS, S3 or GCS.
 """
 
+import base64
 import hashlib
 import io
 import re
@@ -27,11 +28,12 @@ from martkit.sources import filesystem
 
 CHUNK_BYTES = 1 << 16
 
-# `head` is on a record's first chunk, and holds all its bytes before the payload. `headers` is on
-# its last, with the WARC field names in lower case. The length and digest cover the payload so far.
+# `head` is on a record's first chunk, and holds all its bytes before the payload. The length and
+# digest cover the payload so far. The last chunk has the WARC `headers`, with their names in lower
+# case, and the payload digest that they state. Digests are in hex.
 CHUNK_SCHEMA = """
     record_id string, chunk_number int, is_last boolean, head binary, payload binary,
-    payload_bytes bigint, payload_sha1 string, headers map<string,string>"""
+    payload_bytes bigint, payload_sha1 string, headers map<string,string>, stated_sha1 string"""
 
 _END_OF_RECORD = b"\r\n\r\n"
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
@@ -157,12 +159,21 @@ def _read_record(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[tuple]
         is_last = size == remaining
         if len(payload) < wanted or is_last and stream.read(4) != _END_OF_RECORD:
             raise WarcError(f"{record_id} does not have the length that it states")
-        so_far = size, digest.hexdigest(), headers if is_last else None
-        yield record_id, number, is_last, None if number else head, payload, *so_far
+        opening = None if number else head
+        closing = (headers, _stated_sha1(headers)) if is_last else (None, None)
+        yield record_id, number, is_last, opening, payload, size, digest.hexdigest(), *closing
         if is_last:
             return
 
 
+def _stated_sha1(headers: dict[str, str]) -> str | None:
+    """Tools write the digest in hex or in base 32."""
+    stated = headers.get("warc-payload-digest", "").lower()
+    if found := re.fullmatch("sha1:(?:([0-9a-f]{40})|([a-z2-7]{32}))", stated):
+        return found[1] or base64.b32decode(found[2], casefold=True).hex()
+    return None
+
+
 def _read_head(stream: io.BufferedReader, limit: int) -> bytes:
     """The lines through the first empty one, but no more than `limit` bytes."""
     head = bytearray()

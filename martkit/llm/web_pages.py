@@ -66,18 +66,18 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
 
     Returns (page_id, payload_bytes, payload_digest, record_type, refers_to, url, intact). Length
     and SHA-1 are those of the bytes actually read, for a revisit from the response that it refers
-    to. `intact` says that they match the digest which the record states, in hex. A revisit whose
-    response is absent has nulls there, and is not intact.
+    to. `intact` says that they match the digest which the record states. A revisit whose response
+    is absent has nulls there, and is not intact.
     """
     headers = F.col("headers")
     records = chunks.where(headers["warc-type"].isin("response", "revisit")).select(
         headers["warc-page-id"].try_cast("bigint").alias("page_id"),
         headers["warc-type"].alias("record_type"),
         headers["warc-target-uri"].alias("url"),
-        headers["warc-payload-digest"].alias("stated"),
         F.coalesce(headers["warc-refers-to"], "record_id").alias("response_id"),
         "payload_bytes",
         "payload_sha1",
+        "stated_sha1",
     )
     records = materialize(records, "warc-records")
     is_revisit = F.col("record_type") == "revisit"
@@ -98,13 +98,14 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
         "record_type",
         F.when(is_revisit, F.col("found.page_id")).alias("refers_to"),
         "url",
-        F.coalesce(F.concat(F.lit("sha1:"), digest) == F.col("stated"), F.lit(False)).alias("intact"),
+        F.coalesce(digest == F.col("stated_sha1"), F.lit(False)).alias("intact"),
     )
 
 
 def _uuid(digest: Column) -> Column:
     """An MD5 in hex as a name-based UUID, with the version and variant digits set."""
-    return F.regexp_replace(digest, "^(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    fields = "^(.{8})(.{4}).(.{3}).(.{3})(.+)"
+    return F.regexp_replace(digest, fields, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _revisits(described: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "Two  words ",
     "don't they're we'll 'r 'l 'S it's''s\n's",
     "12 345,67 ½ ²",
-    "Ünïcödé İstanbul ǅ straße 漢字かな 😀‍😀 é",
-    "no break em\u0085next\x1cfile\x00null",
+    "Ünïcödé İstanbul ǅ straße 漢字かな 😀\u200d😀 e\u0301",
+    "no\u00a0break\u2003em\u0085next\x1cfile\x00null",
     "a<|endoftext|>b <|endoftext|><|endoftext|> c<|endof",
     "text|> that finishes a special token of the row before",
     "long words " * 30_000,

@@ -15,7 +15,11 @@ from tests.comparing import rows_of, table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 # Made-up languages.
-SYLLABLES = {"aa": "ta re mi no ku sel var din", "bb": "sch ung ei lich ü ber ta no", "cc": "жи ло ва"}
+SYLLABLES = {
+    "aa": "ta re mi no ku sel var din",
+    "bb": "sch ung ei lich ü ber ta no",
+    "cc": "жи ло ва",
+}
 
 
 def spelled_ngrams(strings: list[str], order: int, window_bytes: int) -> list[list[str]]:
@@ -30,7 +34,8 @@ def spelled_ngrams(strings: list[str], order: int, window_bytes: int) -> list[li
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(prose(n, 80, parts), lang) for lang, parts in SYLLABLES.items() for n in range(40)]
-    return table(spark, "text string, lang string", [*rows, (None, "aa"), ("12", "dd"), ("x", None)])
+    useless = [(None, "aa"), ("12", "dd"), ("x", None)]
+    return table(spark, "text string, lang string", rows + useless)
 
 
 @pytest.fixture(scope="module")
@@ -40,12 +45,12 @@ def model(labelled):
 
 @pytest.mark.parametrize("window_bytes", [1, 2, 5, 1 << 20])
 def test_ngrams_fold_case_and_gaps_and_stay_within_their_text(window_bytes):
-    assert spelled_ngrams(["", "!Ab, 1 Ç.", "", "...", "é", ""], 3, window_bytes) == [
+    assert spelled_ngrams(["", "!Ab, 1 Ç.", "", "...", "e\u0301", ""], 3, window_bytes) == [
         [],
         ["^^a", "^ab", "ab_", "b_ç", "_ç_"],
         [],
         [],
-        ["^^e", "^é"],
+        ["^^e", "^e\u0301"],
         [],
     ]
 
@@ -88,7 +93,8 @@ def test_held_out_documents_are_recognised_and_few_are_rejected(spark, larger_di
 
 def test_held_out_labels_change_no_prediction(spark, sample_dir, tmp_path):
     before = jobs.predict_languages(spark, sample_dir)
-    rows = jobs.read_corpus_table(spark, sample_dir).join(before.select("doc_id", "held_out"), "doc_id")
+    folds = before.select("doc_id", "held_out")
+    rows = jobs.read_corpus_table(spark, sample_dir).join(folds, "doc_id")
     relabelled = rows.withColumn("lang", F.when(F.col("held_out"), "xx").otherwise(F.col("lang")))
     relabelled.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(jobs.predict_languages(spark, str(tmp_path))) == rows_of(before)
@@ -97,10 +103,11 @@ def test_held_out_labels_change_no_prediction(spark, sample_dir, tmp_path):
 def test_unknown_languages_and_texts_without_letters_are_rejected(spark, model):
     known = [prose(99, words, SYLLABLES["bb"]).upper() for words in (3, 50, 300_000)]
     unknown = [prose(1, 60, "αβ γο λυ"), prose(1, 60, "qz xw jy fp")]
-    rows = documents(spark, [*known, *unknown, None, "", "12 + 3 ́"])
+    rows = documents(spark, [*known, *unknown, None, "", "12 + 3 \u0301"])
     judged = identify_languages(rows, model)
     assert list(model.models) == ["aa", "bb", "cc"]
-    assert rows_of(judged.where("NOT rejected"), "doc_id", "lang_pred") == [(n, "bb") for n in range(3)]
+    accepted = rows_of(judged.where("NOT rejected"), "doc_id", "lang_pred")
+    assert accepted == [(0, "bb"), (1, "bb"), (2, "bb")]
     assert rows_of(judged.where("lang_pred = 'und'"), "doc_id", "score") == [(5, 0), (6, 0), (7, 0)]
     wide = with_clashing_columns(rows)
     assert rows_of(drop_rejected(wide, model)) == rows_of(wide.where("doc_id < 3"))
@@ -118,7 +125,8 @@ def test_repeated_rows_and_null_ids_get_the_same_verdict(spark, model):
 
 
 def test_languages_that_tie_give_the_first_name_and_even_odds(spark):
-    twins = train_language_model(table(spark, "text string, lang string", [("abc", "y"), ("abc", "x")]))
+    same_texts = table(spark, "text string, lang string", [("abc", "y"), ("abc", "x")])
+    twins = train_language_model(same_texts)
     judged = identify_languages(documents(spark, ["abc"]), twins)
     assert rows_of(judged, "lang_pred", "score", "rejected") == [("x", 0.5, False)]
 

@@ -56,7 +56,7 @@ def test_notices_get_their_most_specific_labels(spark):
 def test_base_phrases_are_found_as_whole_consecutive_words(spark, tmp_path, odd_corpus_dir):
     texts = [
         "MIT_License;mit\n\nLICENSE, cc cc by by; Apache-License",
-        "mit licensé, émit license, mit license, MİT license, gnu general public licenses",
+        "mit licensé, émit license, mit\u00a0license, MİT license, gnu general public licenses",
         "<3>cc<4>by " + "filler " * 100_000 + "GNU general public license",
         "cc by " * 20_000,
     ]
@@ -81,7 +81,8 @@ def test_overlaps_resolve_as_comparing_all_pairs_does(spark):
     rules = [Rule(f"r{n}", p[0], p, rank) for n, (p, rank) in enumerate(zip(patterns, priorities))]
     chance = random.Random(0)
     texts = [" ".join(chance.choices("abcd", k=60)) for _ in range(30)]
-    for doc_id, found in rows_of(scan_licenses(documents(spark, texts), rules), "doc_id", "detections"):
+    scanned = scan_licenses(documents(spark, texts), rules)
+    for doc_id, found in rows_of(scanned, "doc_id", "detections"):
         matches = sorted(
             (match.start() // 2, match.end() // 2, number)
             for number, pattern in enumerate(patterns)
@@ -104,7 +105,8 @@ def test_overlaps_resolve_as_comparing_all_pairs_does(spark):
 @given(data=strategies.data())
 def test_the_keyword_gate_hides_no_match(part, data):
     for rule in RULES[part::4]:
-        example = data.draw(strategies.from_regex(rule.pattern.replace(r"\S+", "x"), fullmatch=True))
+        matching = strategies.from_regex(rule.pattern.replace(r"\S+", "x"), fullmatch=True)
+        example = data.draw(matching)
         assert rule.keyword in words_of(example) and " ".join(words_of(example)) == example, rule
 
 

@@ -25,9 +25,9 @@ def corpus(spark):
 
 
 def test_weights_go_round_in_code_point_order_with_null_last(spark):
-    names = [None, "😀", "￿", "b", "B", "", "b"]
+    names = [None, "😀", "\uffff", "b", "B", "", "b"]
     weights = cyclic_weights(table(spark, "source string", zip(names)), (1, 2, 3))
-    assert dict(weights.collect()) == {"": 1, "B": 2, "b": 3, "￿": 1, "😀": 2, None: 3}
+    assert dict(weights.collect()) == {"": 1, "B": 2, "b": 3, "\uffff": 1, "😀": 2, None: 3}
 
 
 def test_excess_is_reshared_until_no_target_is_above_its_cap(corpus):

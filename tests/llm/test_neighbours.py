@@ -47,7 +47,8 @@ def test_structured_vectors_need_little_reranking_across_shards_and_query_blocks
 
     tuned = build_index(rows, shard_rows=2_000)
     assert tuned.pivots.prefix_length == 8 and tuned.rerank_share < 0.05
-    assert recall(search(tuned, rows.where("vec_id % 50 = 0")), vectors, range(0, 6_000, 50)) >= 0.97
+    found = search(tuned, rows.where("vec_id % 50 = 0"))
+    assert recall(found, vectors, range(0, 6_000, 50)) >= 0.97
 
 
 def test_the_inverted_files_give_the_footrule_distance():
@@ -68,8 +69,9 @@ def test_equal_vectors_tie_to_the_smallest_ids(spark):
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, -inf], [nan, None]]
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3e200, 4e200]), (2, [-1e-200]), (2, [5.0, 5.0])]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, None]]
+    unusable += [[nan, 1.0], [inf, 1.0], [1.0, -inf]]
+    usable = [(0, [1.0, 0.0])] * 2 + [(1, [3e200, 4e200]), (2, [-1e-200]), (2, [5.0, 5.0])]
     rows = table(spark, SCHEMA, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
     rows = with_clashing_columns(rows)
     found = search(build_index(rows), rows.where("vec_id IS NULL OR vec_id NOT IN (1, 2)"))

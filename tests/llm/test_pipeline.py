@@ -36,7 +36,7 @@ def test_each_stage_removes_what_is_planted_for_it(spark, sample_dir):
     assert sorted(texts["exact_dedup"]) == sorted(set(texts["language_id"]))
     assert ids["exact_dedup"] & {longest.doc_id, 1_003, 1_004} == {1_003, 1_004}
     assert ids["simhash_near_dedup"] & {1_003, 1_004} == {1_003}
-    before, after = (" ".join(texts[name]).split() for name in ("simhash_near_dedup", "mix_sources"))
+    before, after = (" ".join(texts[at]).split() for at in ("simhash_near_dedup", "mix_sources"))
     assert abs(len(before) - len(after)) <= 10
     assert ids["mix_sources"] < ids["simhash_near_dedup"]
     assert sorted((row.doc_id, row.decoded_sha256) for row in results["bpe_encode"]) == sorted(

@@ -63,7 +63,8 @@ def test_each_cut_is_the_weighted_median_of_the_widest_dimension(spark, monkeypa
 
 def test_a_heavy_group_of_identical_rows_is_split_evenly(spark):
     rows = table(spark, "doc_id long, text string, x int", [(n, "same", 7) for n in range(400)])
-    assert bytes_by_shard(kd_shards(rows, ["x"], shards=4).collect()) == dict.fromkeys(range(4), 500)
+    sizes = bytes_by_shard(kd_shards(rows, ["x"], shards=4).collect())
+    assert sizes == dict.fromkeys(range(4), 500)
 
 
 def test_odd_rows_each_get_a_slot_whatever_the_partitioning(spark):

@@ -58,9 +58,10 @@ def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):
 
 
 @pytest.mark.parametrize(
-    "distance, planned_for, block_rows", [(4, 10**3, 1 << 17), (4, 10**10, 16), (0, 1, 99), (7, 1, 64)]
+    "distance, planned_for, block_rows",
+    [(4, 10**3, 1 << 17), (4, 10**10, 16), (0, 1, 99), (7, 1, 64)],
 )
-def test_links_connect_what_all_close_pairs_do(spark, monkeypatch, distance, planned_for, block_rows):
+def test_links_connect_what_close_pairs_do(spark, monkeypatch, distance, planned_for, block_rows):
     plan = hamming.plan_segments(planned_for, distance)
     monkeypatch.setattr(hamming, "plan_segments", lambda *_: plan)
     chance = random.Random(distance)
@@ -97,7 +98,8 @@ def test_one_whole_row_of_each_group_stays(spark):
     rows = with_clashing_columns(documents(spark, texts, [4, 9, None, 5, 5, None, 8, 7]))
     kept = drop_near_copies(rows.union(rows))
     assert kept.columns == rows.columns
-    assert rows_of(kept, "doc_id", "text") == [(None, texts[5]), (4, texts[0]), (5, other), (7, " ")]
+    survivors = [(None, texts[5]), (4, texts[0]), (5, other), (7, " ")]
+    assert rows_of(kept, "doc_id", "text") == survivors
     assert rows_of(simhash_groups(rows), "doc_id", "component_id", "component_size") == [
         (None, None, 1),
         (None, 4, 3),

@@ -97,7 +97,8 @@ def test_long_pieces_merged_in_blocks_get_the_same_ids(monkeypatch, block):
     codec, chance = bpe._codec(Path(RANKS).read_bytes()), random.Random(block)
     for letters in ("a", "=", "-=*", "thein", "漢字かな", "0123456789"):
         piece = "".join(chance.choices(letters, k=max(600, 3 * block)))
-        assert codec.encode(Texts.of(pa.array([piece]))).tolist() == encoding().encode_ordinary(piece)
+        ids = codec.encode(Texts.of(pa.array([piece])))
+        assert ids.tolist() == encoding().encode_ordinary(piece)
 
 
 @pytest.mark.parametrize("packed", [False, True])
@@ -122,7 +123,8 @@ def test_decoding_skips_nulls_and_refuses_unknown_ids(spark):
 def test_counts_equal_the_librarys(spark):
     rows = with_clashing_columns(documents(spark, TEXTS, IDS)).coalesce(1)
     sizes = [len((text or "").encode()) for text in TEXTS]
-    assert rows_of(count_tokens(rows, TOKENIZER)) == in_order(zip(IDS, sizes, library_counts(TEXTS)))
+    expected = in_order(zip(IDS, sizes, library_counts(TEXTS)))
+    assert rows_of(count_tokens(rows, TOKENIZER)) == expected
 
 
 def test_the_transducer_counts_periodic_and_random_pieces_of_any_length():
@@ -144,8 +146,8 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 def test_invalid_utf8_is_read_as_the_replacement_character(spark):
     rows = spark.sql("SELECT 1 AS doc_id, CAST(x'61FF62' AS string) AS text")
-    assert bpe.encode(rows, RANKS, with_decoded=True).first().decoded == "a�b".encode()
-    assert [count_tokens(rows, TOKENIZER).first().n_tokens] == library_counts(["a�b"])
+    assert bpe.encode(rows, RANKS, with_decoded=True).first().decoded == "a\ufffdb".encode()
+    assert [count_tokens(rows, TOKENIZER).first().n_tokens] == library_counts(["a\ufffdb"])
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

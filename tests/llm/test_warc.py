@@ -2,6 +2,7 @@
 
 import gzip
 import tracemalloc
+from base64 import b32encode
 from datetime import datetime
 from hashlib import sha1
 from pathlib import Path
@@ -20,6 +21,7 @@ NOON = datetime(2024, 5, 6, 12)
 
 def record(block: bytes, length: int | None = None) -> bytes:
     fields = "warc-type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nNote: folded\r\n\tline"
+    fields += f"\r\nWARC-Payload-Digest: sha1:{b32encode(sha1(block).digest()).decode()}"
     head = f"WARC/1.0\r\n{fields}\r\nContent-Length: {length or len(block)}\r\n\r\n"
     return head.encode() + block + b"\r\n\r\n"
 
@@ -111,6 +113,7 @@ def test_archives_of_other_tools_are_read(spark, tmp_path):
     assert rows_of(chunks, "payload", "headers.note") == [
         (payload, "folded line") for payload in (b"", b"one\r\n\r\ntwo", b"\xff")
     ]
+    assert chunks.where("payload_sha1 = stated_sha1").count() == 3
 
 
 @pytest.mark.parametrize("damaged", [record(b"abc", 2), record(b"abc", 99), b"<html>\r\n\r\n"])
