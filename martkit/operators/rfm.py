@@ -69,7 +69,7 @@ def rfm_scores(metrics: DataFrame, by: Sequence[str] = (), buckets: int = BUCKET
 def segment_name() -> Column:
     """What marketers call a customer with five-bucket scores. Recency and frequency decide.
 
-    Customers without orders are spread over the low buckets by their id, so their scores say nothing.
+    Customers without orders are spread over the low buckets by id, so their scores say nothing.
     """
     recency, frequency = F.col("r_score"), F.col("f_score")
     segments = {

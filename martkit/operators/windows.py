@@ -137,10 +137,13 @@ def _hot_totals(groups: SlicedGroups, columns: Mapping[str, WindowColumn]) -> Da
     specs = {name: spec for name, spec in columns.items() if not isinstance(spec, Nearby)}
     if groups.hot_rows is None or not specs:
         return None
-    days = [s.day_number.alias(f"_{name}_day") for name, s in specs.items() if isinstance(s, Trailing)]
-    totals = groups.hot_rows.groupBy(*groups.slice_keys, *days).agg(
-        *[_AGGREGATES[s.aggregate][0](s.value).alias(f"_{name}_carried") for name, s in specs.items()]
-    )
+    days, aggregates = [], []
+    for name, spec in specs.items():
+        aggregate, _ = _AGGREGATES[spec.aggregate]
+        aggregates.append(aggregate(spec.value).alias(f"_{name}_carried"))
+        if isinstance(spec, Trailing):
+            days.append(spec.day_number.alias(f"_{name}_day"))
+    totals = groups.hot_rows.groupBy(*groups.slice_keys, *days).agg(*aggregates)
     has_several_readers = days and len(specs) > 1
     return materialize(totals, "slice-totals") if has_several_readers else totals
 

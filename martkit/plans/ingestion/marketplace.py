@@ -161,10 +161,13 @@ def _stage_new(warehouse: Warehouse) -> None:
 
 def _unpublished(warehouse: Warehouse) -> list[str]:
     """The fetches whose answers have not reached the mart."""
-    return [part for part in warehouse.parts(ANSWERS) if int(part) > warehouse.progress.get(MART, 0)]
+    reached = warehouse.progress.get(MART, 0)
+    return [part for part in warehouse.parts(ANSWERS) if int(part) > reached]
 
 
-def _publish_turnover(data_dir: str, warehouse: Warehouse, only_new_dates: bool = False) -> DataFrame:
+def _publish_turnover(
+    data_dir: str, warehouse: Warehouse, only_new_dates: bool = False
+) -> DataFrame:
     _stage_new(warehouse)
     staged, usable = warehouse.read(RECORDS), F.isnull("error") & (F.col("record_no") > 0)
     # A fetch that got no answer at all leaves the reason of the one before it standing.

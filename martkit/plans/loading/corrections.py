@@ -109,7 +109,7 @@ def load_and_repair_warehouse(
 ) -> DataFrame:
     """Load, repair the quarantine, withdraw the `faulty` batches and load the rest, in one place.
 
-    Each of the four stages is a job of its own. Returns the daily revenue mart as each published it.
+    Each of the four stages is a job of its own. Returns the daily revenue mart after each.
     """
     location = open_warehouse(spark, warehouse_dir).location
     stages = (

@@ -1,4 +1,4 @@
-"""The marts over the sale fact. Whatever changes the fact refreshes all that the warehouse holds."""
+"""The marts over the sale fact. Whatever changes the fact refreshes all that are stored."""
 
 from functools import partial
 
@@ -62,7 +62,8 @@ def update_products(
     after = warehouse.write(PRODUCTS, latest_per_key(states, ["product_id"], [*_PRODUCT_VERSION]))
     if before is None:
         return None
-    return reclassified_rows(warehouse.read(SALE_FACT.name), before, after, "product_id", "category")
+    sales = warehouse.read(SALE_FACT.name)
+    return reclassified_rows(sales, before, after, "product_id", "category")
 
 
 def refresh_marts(

@@ -42,7 +42,8 @@ def load_sales(warehouse: Warehouse, feed: DataFrame, reject: Sequence[str] = ()
         seen = within_key_range(warehouse.read(HISTORY), feed, "batch_date")
         rows = rows.join(seen, "record_id", "left_anti")
     missing = {"no_sale_id": "sale_id", NO_TIME: "sold_at", BAD_AMOUNT: "value"}
-    reasons = {why: F.isnull(name) for why, name in missing.items() if why in ("no_sale_id", *reject)}
+    applying = ("no_sale_id", *reject)
+    reasons = {why: F.isnull(name) for why, name in missing.items() if why in applying}
     typed = rows.select(*feed.columns, parse_amount("amount").alias("value"))
     staged = warehouse.extend(HISTORY, typed.withColumn("reason", first_label(reasons)))
     rejected = staged.where(F.isnotnull("reason")).drop("value").distinct()

@@ -18,7 +18,8 @@ def mart_restatement_report(
     `new_revenue` is `old_revenue` plus `late_sales`, `moved_in` and `corrections`, less
     `moved_out`. A sale's old and new versions come from one aggregation, so no facts are joined.
     """
-    sale = F.struct(F.to_date("sold_at").alias("day"), signed(parse_amount("amount")).alias("value"))
+    value = signed(parse_amount("amount"))
+    sale = F.struct(F.to_date("sold_at").alias("day"), value.alias("value"))
     version, was_published = F.struct(*SALE_VERSION), F.col("batch_date") < published_before
     sales = (
         sale_versions(spark, data_dir)
@@ -31,7 +32,7 @@ def mart_restatement_report(
         )
     )
     days = sales.withColumn("sale_date", F.explode(F.array_distinct(F.array("old.day", "new.day"))))
-    was_here, is_here = (F.col(day).eqNullSafe(F.col("sale_date")) for day in ("old.day", "new.day"))
+    was_here, is_here = (F.expr(f"{side}.day <=> sale_date") for side in ("old", "new"))
     old, new = F.col("old.value"), F.col("new.value")
 
     def total(name: str, value: Column, where: Column) -> Column:

@@ -58,7 +58,7 @@ def seller_commission_mart(
 
     If the warehouse doesn't hold the model yet, the old table is migrated first. Commission is
     due in whole cents, in the month of its first delivery, on every shipment whose history has it
-    delivered and never returned, in any spelling. `unbilled` ones lack an amount or a readable rate.
+    delivered and never returned, in any spelling. `unbilled` ones lack an amount or a valid rate.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     if not warehouse.has(SHIPMENTS):

@@ -33,8 +33,8 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 class LandingFolder:
     """A folder that senders deliver text files to.
 
-    It holds plain files and, for deliveries too large for one, a `file_name=<name>` folder of pieces
-    per file. Both read as rows of (file_name, line), and lines may end with LF or CRLF. Plain files
+    It holds plain files and, for deliveries too large for one, a `file_name=<name>` folder of
+    pieces. Both read as rows of (file_name, line), and lines may end with LF or CRLF. Plain files
     whose names start with `.` or `_` count as uploads in progress. Other folders are ignored.
     """
 
@@ -83,7 +83,7 @@ class LandingFolder:
         line = F.col("value")
         return lines.select(
             computed_once(self._file_name(F.col("_metadata.file_path"))).alias("file_name"),
-            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+            F.left(line, F.length(line) - line.endswith("\r").cast("int")).alias("line"),
         ).where(F.isnotnull("file_name"))
 
     def _file_name(self, uri: Column) -> Column:

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ENTERS, LEAVES, NUMBER = "_enters", "_leaves", "_patch_no"
+PATCH_COLUMNS = f"{ENTERS} string, {LEAVES} string, {NUMBER} bigint"
 
 # The one part of a table that was written whole.
 WHOLE = "all"
 
 
 def patch_between(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """The patch that turns some rows of a table written whole into `after`; equal rows give none."""
+    """The patch that turns some rows of a table written whole into `after`, less equal rows."""
     others = [name for name in before.columns if name != key]
     old = before.select(key, F.struct(*others).alias("_old"))
     new = after.select(key, F.struct(*others).alias("_new"))

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from martkit.session import empty_table
 from martkit.sources import filesystem, releases
 from martkit.sources.parquet import partitioned_writer
-from martkit.sources.patches import ENTERS, LEAVES, NUMBER, WHOLE, apply_patches
+from martkit.sources.patches import ENTERS, LEAVES, NUMBER, PATCH_COLUMNS, WHOLE, apply_patches
 from martkit.sources.tables import SchemaError
 
 # Small parts and patches are merged once so many have gathered.
@@ -79,7 +79,7 @@ class Warehouse:
         if not patched:
             return plain
         patches = [patch for patch in self._patches[table] if patched & set(patch["parts"])]
-        layout = StructType([*schema]).add(ENTERS, "string").add(LEAVES, "string").add(NUMBER, "long")
+        layout = StructType([*schema, *StructType.fromDDL(PATCH_COLUMNS)])
         changes = self._open(layout, [patch["folder"] for patch in patches])
         stored = self._open(schema, [folders[part] for part in patched & folders.keys()])
         current = apply_patches(stored, changes, patches[0]["key"], patched, len(patches) > 1)

@@ -40,7 +40,8 @@ def stream_rfm_metrics(
         closed = warehouse.read(ORDER_STATES.name).where("closed")
         if warehouse.has(METRICS):
             warehouse.fold_patches(METRICS)
-            warehouse.patch(METRICS, "customer_id", _patch(warehouse.read(METRICS), changes, closed))
+            patch = _patch(warehouse.read(METRICS), changes, closed)
+            warehouse.patch(METRICS, "customer_id", patch)
         else:
             warehouse.write(METRICS, buyer_totals(closed))
 

@@ -117,7 +117,8 @@ def test_pages_that_repeat_a_key_count_in_a_session_that_refuses_them(spark, emp
         "transport": lambda request, attempt: Response(200, bodies[request["url"]]),
     }
     records = ingestion.fetch_extracts(spark, empty_dir, **options)
-    assert rows_of(records, "url", "error", "amount_cents") == [("inner", None, 200), ("top", None, 100)]
+    found = rows_of(records, "url", "error", "amount_cents")
+    assert found == [("inner", None, 200), ("top", None, 100)]
     assert rows_of(ingestion.extract_to_mart(spark, empty_dir, **options), "revenue") == [(3,)]
     assert [*map(spark.conf.get, REPEATED_KEYS)] == ["false"]
 

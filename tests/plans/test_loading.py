@@ -144,7 +144,8 @@ def test_loads_and_repairs_follow_each_other_on_one_warehouse(spark, feed_dir, l
         by_day = Counter()
         for day, _, revenue in city:
             by_day[day] += revenue
-        assert dict(stored(spark, location, sale_marts.CATEGORY_MART, "sale_date", "gross")) == by_day
+        by_category = stored(spark, location, sale_marts.CATEGORY_MART, "sale_date", "gross")
+        assert dict(by_category) == by_day
         return [record for (record,) in stored(spark, location, SALE_FACT.name, "record_id")], city
 
     everything = [BatchRange()]

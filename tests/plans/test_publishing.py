@@ -125,7 +125,8 @@ def test_a_catch_up_keeps_published_ids_and_can_be_repeated(spark, shop, locatio
     data_dir = shop(legacy_shipping=[dict(zip(names, row)) for row in rows])
     for _ in range(2):
         report = migration.migration_catch_up(spark, data_dir, location)
-        assert rows_of(report, "shipment_id", "amount", "country_id", "history_rows", "outcome") == [
+        shown = ("shipment_id", "amount", "country_id", "history_rows", "outcome")
+        assert rows_of(report, *shown) == [
             (1, 11, 4, 2, "updated"),
             (2, 20, 2, 2, "kept"),
             (3, 30, 2, 1, "added"),

@@ -93,7 +93,8 @@ def test_a_tie_for_fifth_place_goes_to_the_lower_id(spark, shop):
         order_positions=records("order_id product_id quantity price discount", lines),
     )
     places = [(1, 4, 1, 80), (2, 3, 1, 60), (3, 2, 1, 40), (4, 1, 1, 20), (5, 5, 2, 10)]
-    assert_rows(marts.top_products_mart(spark, data_dir), [(JANUARY, None, *p, 220) for p in places])
+    expected = [(JANUARY, None, *place, 220) for place in places]
+    assert_rows(marts.top_products_mart(spark, data_dir), expected)
 
 
 def test_half_a_cent_is_charged_and_part_of_an_hour_is_no_delay(spark, shop):
@@ -144,7 +145,8 @@ def test_a_restatement_is_split_by_its_causes(spark, shop):
         (7, after, 4, at(12, 1), "700", None),
         (8, after, 3, at(11, 2), "5,0", None),
     ]
-    data_dir = shop(sale_feed=records("record_id batch_date sale_id sold_at amount status", versions))
+    columns = "record_id batch_date sale_id sold_at amount status"
+    data_dir = shop(sale_feed=records(columns, versions))
     assert_rows(
         marts.mart_restatement_report(spark, data_dir),
         [(date(2024, 11, 1), 13, 0, 0, 3, -20, -10), (date(2024, 11, 2), 700, 50, 4, 700, 0, 54)],
