@@ -11,6 +11,8 @@ from martkit.operators.joins import join_groups
 from martkit.operators.reconcile import reconcile_multisets
 from martkit.session import materialize
 
+_NO_DATE = -(2**31)
+
 
 @dataclass(frozen=True)
 class MartSpec:
@@ -52,14 +54,19 @@ def refresh_mart(
 
     if mart is None:
         return flagged(period_mart(fact, spec), True)
-    period = [spec.period_column]
-    # Stored, the periods are known to be few before Spark would start to shuffle the fact.
-    touched = materialize(spec.with_period(changed).select(*period).distinct(), "touched-periods")
-    fresh = period_mart(join_groups(spec.with_period(fact), touched, period, "left_semi"), spec)
-    carried = join_groups(mart.select(*fresh.columns), touched, period, "left_anti")
+    is_touched = _among_periods(spec.with_period(changed), spec.period_column)
+    fresh = period_mart(spec.with_period(fact).where(is_touched), spec)
+    carried = mart.select(*fresh.columns).where(~is_touched)
     return flagged(fresh, True).unionByName(flagged(carried, False))
 
 
+def _among_periods(rows: DataFrame, period: str) -> Column:
+    """Whether the date `period` is one that `rows` have. The calendar bounds how many those are."""
+    day = F.coalesce(F.unix_date(period), F.lit(_NO_DATE))
+    found = [number for (number,) in rows.select(day).distinct().collect()]
+    return day.isin(found)
+
+
 def reclassified_rows(
     fact: DataFrame, before: DataFrame, after: DataFrame, on: str, attribute: str
 ) -> DataFrame | None:

@@ -43,7 +43,7 @@ def load_checked_increment(
     """One run: gate the batches, upsert the fact, refresh the marts, audit both, then publish."""
     admitted = FEED_GATE.admit(warehouse, feed.where(batches.holds()), loadability_checks())
     warehouse.publish()
-    changes = load_sales(warehouse, warehouse.read(FEED_GATE.target, admitted))
+    changes = load_sales(warehouse, warehouse.read(FEED_GATE.target, admitted), batches)
     refresh_marts(warehouse, changes, WEEKLY_MART, update_products(warehouse, products))
     publish_if_sound(warehouse, f"load {batches}")
 
@@ -62,7 +62,7 @@ def load_new_batches(
     warehouse = open_warehouse(spark, warehouse_dir)
     offered = read_table(spark, data_dir, "sale_feed").where(batches.holds())
     admitted = FEED_GATE.admit(warehouse, FEED_GATE.unseen(warehouse, offered), [customer_check()])
-    changes = load_sales(warehouse, warehouse.read(FEED_GATE.target, admitted), STRICT)
+    changes = load_sales(warehouse, warehouse.read(FEED_GATE.target, admitted), batches, STRICT)
     refresh_marts(warehouse, changes, REVENUE_MART)
     publish_if_sound(warehouse, f"load {batches}")
     return warehouse.read(REVENUE_MART)

@@ -63,7 +63,7 @@ def reprocess_quarantined_rows(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     if not warehouse.has(SALE_FACT.name):
-        load_sales(warehouse, read_table(spark, data_dir, "sale_feed"), [BAD_AMOUNT])
+        load_sales(warehouse, read_table(spark, data_dir, "sale_feed"), reject=[BAD_AMOUNT])
         warehouse.publish()
     changes = repair_amounts(warehouse)
     refresh_marts(warehouse, changes)

@@ -56,16 +56,16 @@ def etl_load(
     location = open_warehouse(spark, warehouse_dir).location
     feed = read_table(spark, data_dir, "sale_feed")
     for batches in runs:
-        load_increment(feed.where(batches.holds()), Warehouse(spark, location))
+        load_increment(feed, Warehouse(spark, location), batches)
     return Warehouse(spark, location).read(CITY_MART)
 
 
-def load_increment(increment: DataFrame, warehouse: Warehouse) -> None:
+def load_increment(feed: DataFrame, warehouse: Warehouse, batches: BatchRange) -> None:
     """Stage raw feed rows, set the rejects aside, and publish dimension, fact and marts together.
 
     Rows that were loaded before change nothing, so runs may be replayed and may overlap.
     """
-    refresh_marts(warehouse, load_sales(warehouse, increment, STRICT), CITY_MART)
+    refresh_marts(warehouse, load_sales(warehouse, feed, batches, STRICT), CITY_MART)
     warehouse.publish()
 
 
@@ -85,7 +85,7 @@ def refresh_category_mart(
     feed = read_table(spark, data_dir, "sale_feed")
     first_build = [] if warehouse.has(CATEGORY_MART) else [BatchRange(end=increment_from)]
     for batches in (*first_build, BatchRange(start=increment_from)):
-        changes = load_sales(warehouse, feed.where(batches.holds()), [NO_TIME])
+        changes = load_sales(warehouse, feed, batches, [NO_TIME])
         refresh_marts(warehouse, changes, CATEGORY_MART, update_products(warehouse, products))
         warehouse.publish()
     return warehouse.read(CATEGORY_MART).drop("run_no")
@@ -111,7 +111,8 @@ def follow_product_changes(
         if warehouse.has(SALE_FACT.name):
             changes = SALE_FACT.unchanged(warehouse)
         else:
-            changes = load_sales(warehouse, read_table(spark, data_dir, "sale_feed"), [NO_TIME])
+            feed = read_table(spark, data_dir, "sale_feed")
+            changes = load_sales(warehouse, feed, reject=[NO_TIME])
         moved = update_products(warehouse, products, updates.where(received.covers("received_at")))
         done = sum(name.startswith("product_updates ") for name in warehouse.progress)
         run_no = warehouse.progress.setdefault(f"product_updates {received}", done + 1)

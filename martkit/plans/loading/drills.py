@@ -63,7 +63,7 @@ def expire_old_releases(
         if end is None:
             expire_releases(spark, location, keep)
         warehouse = Warehouse(spark, location)
-        changes = load_sales(warehouse, feed.where(BatchRange(start, end).holds()), STRICT)
+        changes = load_sales(warehouse, feed, BatchRange(start, end), STRICT)
         SALE_FACT.compact(warehouse)
         refresh_marts(warehouse, changes, REVENUE_MART)
         warehouse.publish()

@@ -35,7 +35,7 @@ def run_journalled_load(
             continue
         run_no = len(done) + 1
         increment = feed.where(batches.holds())
-        changes = load_sales(warehouse, increment)
+        changes = load_sales(warehouse, feed, batches)
         if after_fact:
             after_fact(run_no)
         refresh_marts(warehouse, changes, COUNT_MART)

@@ -32,15 +32,20 @@ NO_TIME, BAD_AMOUNT = "no_time", "bad_amount"
 STRICT = (NO_TIME, BAD_AMOUNT)
 
 
-def load_sales(warehouse: Warehouse, feed: DataFrame, reject: Sequence[str] = ()) -> FactChanges:
-    """Stage the feed rows that are new, set the rejects aside and merge the others into the fact.
-
-    Records that were staged before change nothing, so runs may be replayed and may overlap.
+def load_sales(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    batches: BatchRange = BatchRange(),
+    reject: Sequence[str] = (),
+) -> FactChanges:
+    """Stage the new rows of `batches`, set the rejects aside and merge the others into the fact.
+
+    Records that were staged before change nothing, so runs may be replayed and may overlap. For
+    dates that were never loaded, Parquet's statistics show that without reading the history.
     """
-    rows = _not_withdrawn(warehouse, feed)
+    rows = _not_withdrawn(warehouse, feed.where(batches.holds()))
     if warehouse.has(HISTORY):
-        seen = within_key_range(warehouse.read(HISTORY), feed, "batch_date")
-        rows = rows.join(seen, "record_id", "left_anti")
+        rows = rows.join(warehouse.read(HISTORY).where(batches.holds()), "record_id", "left_anti")
     missing = {"no_sale_id": "sale_id", NO_TIME: "sold_at", BAD_AMOUNT: "value"}
     applying = ("no_sale_id", *reject)
     reasons = {why: F.isnull(name) for why, name in missing.items() if why in applying}

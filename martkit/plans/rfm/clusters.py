@@ -1,5 +1,6 @@
 """Behavioural customer segments learnt by k-means, as an alternative to fixed score cells."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,6 +17,7 @@ from martkit.sources.parquet import write_table
 # A start can end with an empty cluster; then the next seed is tried.
 SEEDS = (1, 2, 3, 4, 5)
 
+_log = logging.getLogger(__name__)
 _MODEL_LAYOUT = (
     "array<struct<cluster int, centre array<double>, means array<double>, spreads array<double>>>"
 )
@@ -90,5 +92,8 @@ def _centres_by_spend(points: DataFrame, clusters: int) -> list[Point]:
         used = dict(model.transform(points).groupBy("prediction").agg(F.avg("spend")).collect())
         if len(used) == clusters:
             break
+    else:
+        distinct = points.select("features").distinct().count()
+        _log.warning("only %d of %d clusters formed from %d points", len(used), clusters, distinct)
     centres = model.clusterCenters()
     return [centres[number].tolist() for number in sorted(used, key=used.get)]

@@ -1,7 +1,7 @@
 """Business definitions that several jobs share."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,12 @@ class BatchRange:
         start, end = (date.fromisoformat(side) if side else None for side in text.split(".."))
         return cls(start, end)
 
+    @classmethod
+    def spanning(cls, rows: DataFrame) -> "BatchRange":
+        """The shortest range that holds all `rows`."""
+        first, last = rows.agg(F.min("batch_date"), F.max("batch_date")).first()
+        return cls(first, last + timedelta(days=1) if last and last < date.max else None)
+
     def holds(self) -> Column:
         """Whether a row's `batch_date` is in the range."""
         inside = F.lit(True) if self.start is None else F.col("batch_date") >= self.start

@@ -90,7 +90,7 @@ class LandingFolder:
         """The name of the delivered file that `uri` is, or is a piece of; otherwise null."""
         root = urlparse(filesystem.qualified(self.spark, self.path)).path.rstrip("/")
         steps = F.slice(F.split(_plain_path(uri), "/"), root.count("/") + 2, 3)
-        name = _decoded(steps[0])
+        name = _decoded(F.get(steps, 0))
         return F.when(F.size(steps) == 1, name).when(
             name.startswith(_PIECES), _decoded(F.substr(name, F.lit(len(_PIECES) + 1)))
         )

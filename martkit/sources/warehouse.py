@@ -145,11 +145,14 @@ class Warehouse:
             self.drop_parts(table, recent)
 
     def fold_patches(self, table: str, label: Column | None = None, at: int = COMPACT_AT) -> None:
-        """Once `table` has so many patches, rewrite the parts, by `label`, that they apply to."""
-        if len(self._patches.get(table, ())) >= at:
-            parts = sorted(self._patched_parts(table))
-            _log.info("rewriting %s: %s", table, ", ".join(parts))
-            label = F.lit(WHOLE) if label is None else label
+        """Once `table` has so many patches, rewrite it, or the parts by `label` they reach."""
+        if len(self._patches.get(table, ())) < at:
+            return
+        parts = sorted(self._patched_parts(table))
+        _log.info("rewriting %s: %s", table, ", ".join(parts))
+        if label is None:
+            self.write(table, self.read(table))
+        else:
             self.write_parts(table, self.read(table, parts), label, replacing=parts)
 
     def move_parts(self, source: str, target: str, parts: Iterable[str]) -> None:

@@ -9,7 +9,7 @@ from martkit.operators.facts import StoredFact
 from martkit.operators.marts import MartSpec, adjust_totals, period_mart
 from martkit.plans.loading.sale_marts import refresh_marts
 from martkit.plans.loading.sales import load_sales
-from martkit.plans.shop import SALE_FACT, SALE_VERSION, is_refund
+from martkit.plans.shop import SALE_FACT, SALE_VERSION, BatchRange, is_refund
 from martkit.sources.warehouse import Warehouse
 from martkit.streaming.runner import load_available, read_increments
 
@@ -28,7 +28,7 @@ def stream_upsert_fact(
     feed = read_increments(spark, source_dir, "sale_feed", files_per_batch)
 
     def update(warehouse: Warehouse, batch: DataFrame) -> None:
-        refresh_marts(warehouse, load_sales(warehouse, batch))
+        refresh_marts(warehouse, load_sales(warehouse, batch, BatchRange.spanning(batch)))
 
     fact = load_available(feed, warehouse_dir, SALE_FACT.name, update).read(SALE_FACT.name)
     return fact.select(
