@@ -4,18 +4,20 @@ A vector is represented by its nearest pivots in order, and is posted with its p
 those pivots' inverted files. A query reads only its own pivots' files, ranks vectors by Spearman's
 footrule distance between the two orders, and reranks the closest by their exact cosine.
 
-The index is stored in shards of equal size, each a random part of the table with inverted files of
-its own. A popular pivot or a much-repeated vector therefore weighs on all shards alike.
+A larger table gets more pivots, so a query reads and reranks an ever smaller part of it. The index
+is stored in shards of equal size, each a random part of the table with inverted files of its own.
+A popular pivot or a much-repeated vector therefore weighs on all shards alike.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from martkit.functions import ColumnOrName, as_column
 from martkit.llm.buffers import expand, offsets_of
@@ -23,9 +25,12 @@ from martkit.llm.workers import Batches, map_batches, ship_library
 from martkit.session import materialize, scratch_folder
 from martkit.sources import filesystem
 
-_MAX_SHARD_BYTES = 1 << 26
-_ROWS_AT_ONCE = 2_048
+# A shard's vectors, the sample and a block of queries each stay within this many bytes.
+BLOCK_BYTES = 1 << 26
+
+_PIVOTS_PER_ROOT = 16
 _TUNING_QUERIES = 256
+_DISTANCES_AT_ONCE = 1 << 21
 _MIN_RERANKED_PER_RESULT = 4
 
 
@@ -38,13 +43,13 @@ class Pivots:
 
     def prefixes(self, vectors: np.ndarray) -> np.ndarray:
         """The numbers of each vector's nearest pivots, nearest first."""
-        prefixes = np.empty((len(vectors), self.prefix_length), np.uint16)
-        for start in range(0, len(vectors), _ROWS_AT_ONCE):
-            part = slice(start, start + _ROWS_AT_ONCE)
-            distances = vectors[part, : self.vectors.shape[1]] @ -self.vectors.T
+        prefixes = np.empty((len(vectors), self.prefix_length), np.int32)
+        step = math.ceil(_DISTANCES_AT_ONCE / max(len(self.vectors), 1))
+        for start in range(0, len(vectors), step):
+            distances = -vectors[start : start + step, : self.vectors.shape[1]] @ self.vectors.T
             nearest = np.argpartition(distances, self.prefix_length - 1)[:, : self.prefix_length]
             order = np.argsort(np.take_along_axis(distances, nearest, 1))
-            prefixes[part] = np.take_along_axis(nearest, order, 1)
+            prefixes[start : start + step] = np.take_along_axis(nearest, order, 1)
         return prefixes
 
 
@@ -54,7 +59,7 @@ class PermutationIndex:
 
     shards: DataFrame
     pivots: Pivots
-    rerank_share: float
+    rerank_share: float = 1.0
 
 
 def build_index(
@@ -62,28 +67,30 @@ def build_index(
     *,
     k: int = 5,
     target_recall: float = 0.98,
-    max_pivots: int = 1_024,
-    prefix_lengths: Sequence[int] = (8, 16, 32, 64, 128),
+    prefix_length: int = 64,
+    max_pivots: int = 32_768,
     shard_rows: int = 16_384,
     vec_id: ColumnOrName = "vec_id",
     vector: ColumnOrName = "embedding",
 ) -> PermutationIndex:
     """Index every usable vector, tuned to find `target_recall` of the `k` nearest.
 
-    Pivots are drawn from a sample of at most `shard_rows` rows. Recall is measured against brute
-    force on that sample, to choose one of `prefix_lengths` and the share to rerank.
+    The pivots are a sample of at most `max_pivots` distinct vectors. Up to 256 others are searched
+    by brute force over the whole table, to measure what share a search must rerank.
 
     Rows take no part if the id is null, or the vector is null, empty, zero or has a null or
     non-finite component. Of rows that repeat an id, the least vector counts. Shorter vectors are
     padded with zeros. No rows give an index that finds nothing.
     """
     spark, rows = embeddings.sparkSession, _usable(embeddings, vec_id, vector)
-    count, dimension = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    shard_rows = min(shard_rows, math.ceil(_MAX_SHARD_BYTES / 8 / dimension))
-    rows = _dealt(rows, math.ceil(count / shard_rows))
-    sample = rows.where("part = 0").orderBy(F.xxhash64("id", F.lit(1))).limit(shard_rows).toArrow()
-    sample = _matrix(sample["vector"].combine_chunks(), dimension)
-    pivots, rerank_share = _tune(sample, max_pivots, prefix_lengths, k, target_recall)
+    longest = F.coalesce(F.max(F.size("vector")), F.lit(1))
+    count, dimension = rows.agg(F.count_distinct("id"), longest).first()
+    fitting = math.ceil(BLOCK_BYTES / 8 / dimension)
+    wanted = min(max_pivots, _PIVOTS_PER_ROOT * math.isqrt(count)) + _TUNING_QUERIES
+    sample = _sample(rows, count, min(wanted, fitting))
+    tuning = sample[: min(_TUNING_QUERIES, len(sample) // 2)]
+    chosen = _matrix(sample["vector"][len(tuning) :].combine_chunks(), dimension)
+    pivots = Pivots(chosen / _norms(chosen)[:, None], min(prefix_length, len(chosen)))
 
     def build_shard(part: pa.Table) -> pa.Table:
         ids, vectors = (part[name].combine_chunks() for name in ("id", "vector"))
@@ -95,10 +102,18 @@ def build_index(
         ids array<bigint>, vectors array<{rows.schema["vector"].dataType.simpleString()}>,
         file_bounds array<bigint>, posted_rows array<int>, posted_positions array<smallint>"""
     ship_library(spark)
-    shards = rows.groupBy("part").applyInArrow(build_shard, schema)
+    parts = _dealt(rows, math.ceil(count / min(shard_rows, fitting))).groupBy("part")
+    shards = parts.applyInArrow(build_shard, schema)
     # A shard is one large row. Parquet would buffer a hundred before it looked at their size.
     stored = _append(shards, scratch_folder(spark, "pivot-index"), maxRecordsPerFile=1)
-    return PermutationIndex(stored, pivots, rerank_share)
+
+    exhaustive = PermutationIndex(stored, pivots)
+    truth = _best(exhaustive, spark.createDataFrame(tuning), dimension, k)
+    depths = truth.toArrow()["depth"].to_numpy()
+    if not len(depths):
+        return exhaustive
+    share = np.quantile(depths, target_recall, method="higher")
+    return replace(exhaustive, rerank_share=float(share))
 
 
 def search(
@@ -106,7 +121,7 @@ def search(
     queries: DataFrame,
     *,
     k: int = 5,
-    block_bytes: int = 64 << 20,
+    block_bytes: int = BLOCK_BYTES,
     vec_id: ColumnOrName = "vec_id",
     vector: ColumnOrName = "embedding",
 ) -> DataFrame:
@@ -116,46 +131,47 @@ def search(
     rules of `build_index`. Queries are broadcast in blocks of about `block_bytes`; each block is
     one scan of the stored index, and only `k` results per query and task are shuffled.
     """
-    spark = queries.sparkSession
     rows = _usable(queries, vec_id, vector).where(F.lit(len(index.pivots.vectors) > 0))
     rows = materialize(rows, "queries")
     count, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     dimension = max(longest or 0, index.pivots.vectors.shape[1])
-    blocks = math.ceil(count * (8 * dimension + 2 * index.pivots.prefix_length) / block_bytes)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    results = scratch_folder(spark, "neighbours")
+    blocks = math.ceil(count * (8 * dimension + 4 * index.pivots.prefix_length) / block_bytes)
+    results = scratch_folder(queries.sparkSession, "neighbours")
     for number in range(max(blocks, 1)):
-        block = _dealt(rows, blocks).where(F.col("part") == number).toArrow()
-        vectors = _matrix(block["vector"].combine_chunks(), dimension)
-        asked = block["id"].to_numpy(), vectors, index.pivots.prefixes(vectors)
-        found = _search_block(index, asked, dimension, k).withColumn("rank", rank)
-        best = found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        block = _dealt(rows, blocks).where(F.col("part") == number)
+        best = _best(index, block, dimension, k).select("query_id", "rank", "vec_id", "score")
         stored = _append(best, results)
     return stored
 
 
-def _append(rows: DataFrame, own_folder: str, **options: int) -> DataFrame:
-    """Add `rows` to a scratch table that lasts as long as the application, and read all of it."""
-    rows.write.options(**options).mode("append").parquet(own_folder)
-    filesystem.discard_at_exit(rows.sparkSession, own_folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
+def _best(index: PermutationIndex, block: DataFrame, dimension: int, k: int) -> DataFrame:
+    """Have every shard find its best for each query of a bounded `block`, and rank the best `k`."""
+    pivots, share = index.pivots, index.rerank_share
 
+    def add_prefixes(batches: Batches) -> Batches:
+        for batch in batches:
+            prefixes = pivots.prefixes(_matrix(batch["vector"], dimension))
+            yield batch.append_column("prefix", pa.array(list(prefixes), pa.list_(pa.int32())))
 
-def _search_block(index: PermutationIndex, block: tuple, dimension: int, k: int) -> DataFrame:
-    """The best `k` of every shard for each query of `block`, which is (ids, vectors, prefixes)."""
-    shared, share = index.shards.sparkSession.sparkContext.broadcast(block), index.rerank_share
+    layout = StructType([*block.schema]).add("prefix", ArrayType(IntegerType()))
+    asked = map_batches(block, add_prefixes, layout).toArrow()
+    matrix = _matrix(asked["vector"].combine_chunks(), dimension)
+    queries = asked["id"].to_numpy(), matrix, asked["prefix"].to_numpy()
+    shared = block.sparkSession.sparkContext.broadcast(queries)
 
     def search_shards(batches: Batches) -> Batches:
         for batch in batches:
             for ids, vectors, *files in zip(*batch.columns):
                 arrays = [column.values.to_numpy() for column in (ids, *files)]
                 shard = _Shard(_matrix(vectors.values, dimension), *arrays)
-                found = [shard.nearest(*query, k, share) for query in zip(*shared.value)]
-                if found:
+                if found := [shard.nearest(*query, k, share) for query in zip(*shared.value)]:
                     columns = [*map(np.concatenate, zip(*found))]
-                    yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+                    yield pa.record_batch(columns, ["query_id", "vec_id", "score", "depth"])
 
-    return map_batches(index.shards, search_shards, "query_id bigint, vec_id bigint, score double")
+    schema = "query_id bigint, vec_id bigint, score double, depth double"
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = map_batches(index.shards, search_shards, schema).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= k)
 
 
 @dataclass(frozen=True)
@@ -168,35 +184,43 @@ class _Shard:
     posted_rows: np.ndarray
     posted_positions: np.ndarray
 
+    @cached_property
+    def norms(self) -> np.ndarray:
+        """The length of each vector."""
+        return _norms(self.vectors)
+
     def footrule(self, prefix: np.ndarray) -> np.ndarray:
         """Each row's distance from `prefix`. A pivot missing from a prefix stands just beyond it.
 
         Prefixes with no pivot in common are at the greatest distance, and each common pivot takes
         off twice the room that is left behind the later of its two positions.
         """
-        length = len(prefix)
-        files = [slice(*self.file_bounds[pivot : pivot + 2]) for pivot in prefix.tolist()]
-        rows = np.concatenate([self.posted_rows[file] for file in files])
-        later = [np.maximum(self.posted_positions[file], at) for at, file in enumerate(files)]
-        room = np.bincount(rows, length - np.concatenate(later), len(self.ids))
+        length, starts = len(prefix), self.file_bounds[prefix]
+        position, entry = expand(self.file_bounds[prefix + 1] - starts)
+        postings = starts[position] + entry
+        later = np.maximum(position, self.posted_positions[postings])
+        room = np.bincount(self.posted_rows[postings], length - later, len(self.ids))
         return length * (length + 1) - 2 * room
 
     def nearest(
         self, query_id: int, vector: np.ndarray, prefix: np.ndarray, k: int, share: float
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query ids, ids, cosines) of the best `k` among the closest `share` by footrule."""
-        close = _closest(self.footrule(prefix), k, share)
+    ) -> list[np.ndarray]:
+        """The best `k` among the closest `share` by footrule, and all that tie with the last.
+
+        Gives query ids, ids, cosines, and the share of the rows that the footrule put before each.
+        """
+        distances = self.footrule(prefix)
+        wanted = max(math.ceil(share * len(distances)), _MIN_RERANKED_PER_RESULT * k)
+        last = min(wanted, len(distances) - 1)
+        close = distances <= np.partition(distances, last)[last]
         rows = np.flatnonzero(close & (self.ids != query_id))
-        scores = _cosines(self.vectors[rows], vector)
+        # A matrix product may round equal rows differently, and they would then not tie.
+        products = (self.vectors[rows] * vector).sum(axis=1)
+        scores = products / (self.norms[rows] * _norms(vector))
         best = np.lexsort((self.ids[rows], -scores))[:k]
-        return np.full(len(best), query_id), self.ids[rows[best]], scores[best]
-
-
-def _closest(distances: np.ndarray, k: int, share: float) -> np.ndarray:
-    """Which rows to rerank: the closest `share`, and all that tie with the last of those."""
-    wanted = max(math.ceil(share * len(distances)), _MIN_RERANKED_PER_RESULT * k)
-    last = min(wanted, len(distances) - 1)
-    return distances <= np.partition(distances, last)[last]
+        ahead = (distances[rows] < distances[rows[best], None]).sum(axis=1)
+        ids = self.ids[rows[best]]
+        return [np.full_like(ids, query_id), ids, scores[best], ahead / len(distances)]
 
 
 def _inverted_files(vectors: np.ndarray, pivots: Pivots) -> list[np.ndarray]:
@@ -206,35 +230,6 @@ def _inverted_files(vectors: np.ndarray, pivots: Pivots) -> list[np.ndarray]:
     return [bounds, rows.astype(np.int32), positions.astype(np.int16)]
 
 
-def _tune(
-    sample: np.ndarray, max_pivots: int, lengths: Sequence[int], k: int, recall: float
-) -> tuple[Pivots, float]:
-    """The pivots and the share to rerank that reach `recall` on `sample` with the least work.
-
-    The sample is like one shard. The nearest of the whole table are nearer, and easier to find.
-    """
-    count = min(max_pivots, math.isqrt(64 * len(sample)), (len(sample) + 1) // 2, 1 << 16)
-    units = sample / _norms(sample)[:, None]
-    queries = range(count, len(sample))[-_TUNING_QUERIES:]
-    if not queries:
-        return Pivots(units[:count], count), 1.0
-    by_nearness = (np.argsort(units @ -units[query]) for query in queries)
-    truth = [rows[rows != query][:k] for query, rows in zip(queries, by_nearness)]
-
-    def tried(length: int) -> tuple[float, Pivots, float]:
-        pivots = Pivots(units[:count], length)
-        shard = _Shard(sample, np.arange(len(sample)), *_inverted_files(sample, pivots))
-        distances = [*map(shard.footrule, pivots.prefixes(sample[queries]))]
-        depths = [np.mean(far < far[row]) for far, rows in zip(distances, truth) for row in rows]
-        share = float(np.quantile(depths, recall, method="higher"))
-        reranked = np.mean([_closest(far, k, share).mean() for far in distances])
-        # The postings and the vector components that a query reads, per indexed row.
-        return length**2 / count + reranked * sample.shape[1], pivots, share
-
-    trials = map(tried, sorted({min(length, count) for length in lengths}))
-    return min(trials, key=lambda trial: trial[0])[1:]
-
-
 def _usable(embeddings: DataFrame, vec_id: ColumnOrName, vector: ColumnOrName) -> DataFrame:
     rows = embeddings.select(as_column(vec_id).cast("bigint"), vector).toDF("id", "vector")
     # NaN sorts above everything, and a search for it gives null if a component is null.
@@ -243,10 +238,27 @@ def _usable(embeddings: DataFrame, vec_id: ColumnOrName, vector: ColumnOrName) -
     return rows.where(F.isnotnull("id") & complete & (largest > 0) & (largest < math.inf))
 
 
+def _sample(rows: DataFrame, count: int, size: int) -> pa.Table:
+    """At most `size` distinct vectors of the `count` rows, chosen and ordered by hashing ids."""
+    coin = F.shiftrightunsigned(F.xxhash64("id", F.lit("sample")), 11) / 2**53
+    distinct = rows.where(coin * count < 2 * size).groupBy("vector").agg(F.min("id").alias("id"))
+    return distinct.orderBy(coin, "vector").limit(size).toArrow()
+
+
 def _dealt(rows: DataFrame, parts: int) -> DataFrame:
     """One row per id, dealt by its hash into a `part`, in a single shuffle."""
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(max(parts, 1))))
-    return dealt.repartition("part").groupBy("part", "id").agg(F.min("vector").alias("vector"))
+    parts = max(parts, 1)
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
+    # Finding pivots takes long for few bytes, so the partitions must not be merged by their size.
+    by_id = dealt.repartition(parts, "part").groupBy("part", "id")
+    return by_id.agg(F.min("vector").alias("vector"))
+
+
+def _append(rows: DataFrame, own_folder: str, **options: int) -> DataFrame:
+    """Add `rows` to a scratch table that lasts as long as the application, and read all of it."""
+    rows.write.options(**options).mode("append").parquet(own_folder)
+    filesystem.discard_at_exit(rows.sparkSession, own_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
 
 
 def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
@@ -259,8 +271,3 @@ def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
 
 def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt((vectors * vectors).sum(axis=-1))
-
-
-def _cosines(vectors: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    # A matrix product may round equal rows differently, and they would then not tie.
-    return (vectors * vector).sum(axis=1) / (_norms(vectors) * _norms(vector))

@@ -40,14 +40,14 @@ def test_structured_vectors_need_little_reranking_across_shards_and_query_blocks
     chance = np.random.default_rng(0)
     vectors = chance.normal(size=(6_000, 6)) @ chance.normal(size=(6, 24))
     rows = table(spark, SCHEMA, enumerate(vectors.tolist()))
-    index = build_index(rows, shard_rows=2_000, prefix_lengths=[45])
+    index = build_index(rows, shard_rows=2_000, prefix_length=45)
     assert index.shards.count() == 3 and index.rerank_share < 0.02
     found = search(index, rows.where("vec_id % 50 = 0"), block_bytes=15_000)
     assert recall(found, vectors, range(0, 6_000, 50)) >= 0.97
 
-    tuned = build_index(rows, shard_rows=2_000)
-    assert tuned.pivots.prefix_length == 8 and tuned.rerank_share < 0.05
-    found = search(tuned, rows.where("vec_id % 50 = 0"))
+    short = build_index(rows, shard_rows=2_000, prefix_length=8)
+    assert short.pivots.prefix_length == 8 and short.rerank_share < 0.05
+    found = search(short, rows.where("vec_id % 50 = 0"))
     assert recall(found, vectors, range(0, 6_000, 50)) >= 0.97
 
 
