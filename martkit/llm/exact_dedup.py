@@ -44,9 +44,7 @@ def mark_exact_copies(
     """
     choose, _, _ = _CHOICES[keep]
     contents = documents.select(
-        as_column(doc_id).alias("doc_id"),
-        F.struct(F.lit(0).alias("_"), *carry).alias("carried"),
-        *_content(text, content_hash),
+        as_column(doc_id).alias("doc_id"), *_content(text, content_hash), *carry
     )
     hashed = materialize(contents.drop("content"), "content-hashes")
 
@@ -74,8 +72,8 @@ def mark_exact_copies(
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
-        "carried.*",
-    ).drop("_")
+        *documents.select(*carry).columns,
+    )
 
 
 def drop_exact_copies(

@@ -102,6 +102,27 @@ def kd_shards(
     return slots.select("doc_id", "size", "text_crc32", "shard", F.col("offset").alias("slot"))
 
 
+def write_shards(
+    documents: DataFrame,
+    dealt: DataFrame,
+    folder: str,
+    *,
+    doc_id: ColumnOrName = "doc_id",
+    text: ColumnOrName = "text",
+) -> None:
+    """Write what `kd_shards` has `dealt` to a new folder, as `shard=<n>` files in slot order.
+
+    Rows are (slot, document), the struct holding all columns. Rows that repeat both id and text are
+    written as copies of one of them. A large shard is written by several tasks.
+    """
+    identity = [as_column(doc_id).alias("doc_id"), F.crc32(utf8(text)).alias("text_crc32")]
+    rows = documents.select(F.struct(*identity).alias("identity"), F.struct("*").alias("document"))
+    places = dealt.select(F.struct("doc_id", "text_crc32").alias("identity"), "shard", "slot")
+    placed = rows.dropDuplicates(["identity"]).join(places, "identity")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.select("shard", "slot", "document").write.partitionBy("shard").parquet(folder)
+
+
 def _measure(
     documents: DataFrame,
     dimensions: Sequence[ColumnOrName],

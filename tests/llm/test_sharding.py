@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 from zlib import crc32
 
+import pyarrow.parquet as pq
 import pytest
 
 from martkit.llm import jobs, sharding
-from martkit.llm.sharding import kd_shards
+from martkit.llm.sharding import kd_shards, write_shards
 from tests.comparing import rows_of, table
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 
@@ -78,6 +80,20 @@ def test_odd_rows_each_get_a_slot_whatever_the_partitioning(spark):
     assert rows_of(dealt) == rows_of(kd_shards(rows.repartition(5), ["source", "x"], shards=4))
 
 
+def test_written_shards_hold_every_document_in_slot_order(spark, location):
+    rows = with_clashing_columns(documents(spark, ODD_TEXTS, [None, *range(len(ODD_TEXTS) - 1)]))
+    rows = rows.union(rows)
+    dealt = kd_shards(rows, ["source"], shards=2)
+    write_shards(rows, dealt, location)
+    written = spark.read.parquet(location)
+    assert rows_of(written, "document.*") == rows_of(rows)
+    places = ("shard", "slot")
+    assert rows_of(written, *places, "document.doc_id") == rows_of(dealt, *places, "doc_id")
+    for path in Path(location).glob("shard=*/*.parquet"):
+        slots = pq.ParquetFile(path).read(["slot"])["slot"].to_pylist()
+        assert slots == sorted(slots)
+
+
 def test_no_rows_give_no_rows(spark):
     assert kd_shards(documents(spark, []), ["source"], target_bytes=100).isEmpty()
 
