@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
@@ -21,8 +22,7 @@ from martkit.llm.vocabulary import Vocabulary, broadcast_file
 from martkit.llm.workers import Batches, map_batches
 
 _ID = np.dtype("<u4")
-_CACHED_PIECES = 1 << 19
-_MAX_CACHED_BYTES = 64
+_CACHED_BYTES = 6 << 20
 _MERGED_AT_ONCE = 1 << 12
 
 
@@ -110,7 +110,22 @@ class _Codec:
         tokens = [self._spelling.get(token, b"") for token in range(max(self._spelling) + 2)]
         self._tokens = pa.array(tokens, pa.large_binary())
         self._lengths = np.array([*map(len, tokens)], np.int32)
-        self._cached_ids = lru_cache(_CACHED_PIECES)(self._ids)
+        self._cached_pieces = self._cached_ids = pa.array([], pa.large_binary())
+
+    def _through_cache(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct `pieces`. The cache holds the newest _CACHED_BYTES of them."""
+        hits = pc.index_in(self._cached_pieces, value_set=pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(hits) + np.arange(len(new))
+        merged = pa.array([*map(self._ids, new.to_pylist())], pa.large_binary())
+        known = pa.concat_arrays([self._cached_pieces, new])
+        ids = pa.concat_arrays([self._cached_ids, merged])
+        ends = Texts.of(known).offsets
+        oldest = np.searchsorted(ends, ends[-1] - _CACHED_BYTES)
+        self._cached_pieces, self._cached_ids = known[oldest:], ids[oldest:]
+        return ids.take(places)
 
     def _ids(self, piece: bytes) -> bytes:
         if (whole := self._vocabulary.ids.get(piece)) is not None:
@@ -142,11 +157,7 @@ class _Codec:
         parts = [np.empty(0, np.uint8)]
         for bounds in piece_bounds(texts):
             pieces = texts.slices(bounds).dictionary_encode()
-            merged = [
-                self._cached_ids(piece) if len(piece) <= _MAX_CACHED_BYTES else self._ids(piece)
-                for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
-            ]
-            parts.append(Texts.of(pa.array(merged, pa.large_binary()).take(pieces.indices)).data)
+            parts.append(Texts.of(self._through_cache(pieces.dictionary).take(pieces.indices)).data)
         return np.concatenate(parts).view(np.uintc).astype(_ID, copy=False)
 
     def positions(self, ids: np.ndarray) -> np.ndarray:

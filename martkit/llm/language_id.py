@@ -11,15 +11,15 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martkit.functions import ColumnOrName, as_column
-from martkit.llm.buffers import Texts, offsets_of, small_batches
+from martkit.llm.buffers import WINDOW_BYTES, Texts, offsets_of, runs_within
 from martkit.llm.columns import valid_text
 from martkit.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, is_letter, ngrams
-from martkit.llm.workers import Batches, map_batches
+from martkit.llm.workers import Batches, map_batches, ship_library
 from martkit.session import materialize, shuffle_partitions
 
 UNDETERMINED = "und"
@@ -89,24 +89,31 @@ def identify_languages(
     A text that is null or has no letter is `und`, scores 0 and is rejected. If no language is
     known, the others are `und` too but are not rejected. Null ids and repeated rows pass through.
     """
-    rows = documents.select(as_column(doc_id).alias("doc_id"), valid_text(text).alias("text"))
-    schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_VERDICT)])
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-
-    def judge_batches(batches: Batches) -> Batches:
-        for batch in small_batches(batches, "text"):
-            verdicts = _judge(Texts.of(batch["text"]), shared.value)
-            yield pa.record_batch([batch["doc_id"], *verdicts], schema.names)
-
-    return map_batches(rows, judge_batches, schema)
+    verdict = _verdict(documents.sparkSession, model, text).alias("verdict")
+    judged = documents.select(as_column(doc_id).alias("doc_id"), verdict)
+    return judged.select("doc_id", "verdict.*")
 
 
 def drop_rejected(
     documents: DataFrame, model: LanguageModel, *, text: ColumnOrName = "text"
 ) -> DataFrame:
     """The rows, with all their columns, that `identify_languages` does not reject."""
-    judged = identify_languages(documents, model, doc_id=F.struct("*"), text=text)
-    return judged.where("NOT rejected").select("doc_id.*")
+    return documents.where(~_verdict(documents.sparkSession, model, text)["rejected"])
+
+
+def _verdict(spark: SparkSession, model: LanguageModel, text: ColumnOrName) -> Column:
+    """A struct of _VERDICT. Only the text goes to Python; the rest of its row stays behind."""
+    ship_library(spark)
+    shared, layout = spark.sparkContext.broadcast(model), StructType.fromDDL(_VERDICT)
+
+    @F.arrow_udf(layout)
+    def judge(texts: pa.Array) -> pa.Array:
+        runs = runs_within(Texts.of(texts).offsets, WINDOW_BYTES)
+        judged = (_judge(Texts.of(texts[start:end]), shared.value) for start, end in runs)
+        return pa.concat_arrays([pa.StructArray.from_arrays(run, layout.names) for run in judged])
+
+    # Otherwise the optimizer may copy the call into a filter, and score every text twice.
+    return judge.asNondeterministic()(valid_text(text))
 
 
 def _sample(rows: DataFrame, per_language: int) -> DataFrame:

@@ -101,6 +101,14 @@ def test_long_pieces_merged_in_blocks_get_the_same_ids(monkeypatch, block):
         assert ids.tolist() == encoding().encode_ordinary(piece)
 
 
+def test_a_full_cache_forgets_pieces_and_changes_no_id(monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHED_BYTES", 300)
+    codec = bpe._codec(Path(RANKS).read_bytes())
+    for text in (prose(seed, 60) for seed in range(20)):
+        assert codec.encode(Texts.of(pa.array([text]))).tolist() == encoding().encode_ordinary(text)
+        assert 0 < len(Texts.of(codec._cached_pieces).data) <= 300
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_decoding_gives_back_every_byte(spark, packed):
     encoded = bpe.encode(documents(spark, TEXTS).coalesce(2), RANKS, packed=packed)
