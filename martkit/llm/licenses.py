@@ -18,8 +18,8 @@ from martkit.functions import ColumnOrName, as_column, computed_once
 from martkit.llm.columns import let, or_empty
 from martkit.llm.license_rules import RULES, Rule
 
-# Digits, lower-case letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Lower-case letters, digits and everything beyond ASCII. Java tests the ranges in this order.
+_WORD = r"[a-z0-9\P{ASCII}]++"
 _NUMBER = r"(?:<\d+>)"
 _RULES_BY_KEYWORD = """
     map<string, array<struct<rule int, label string, priority int, base boolean, pattern string>>>

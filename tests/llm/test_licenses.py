@@ -59,6 +59,7 @@ def test_base_phrases_are_found_as_whole_consecutive_words(spark, tmp_path, odd_
         "mit licensé, émit license, mit\u00a0license, MİT license, gnu general public licenses",
         "<3>cc<4>by " + "filler " * 100_000 + "GNU general public license",
         "cc by " * 20_000,
+        " ".join(f"cc{chr(point)}by" for point in range(300)),
     ]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     for data_dir in (str(tmp_path), odd_corpus_dir):
