@@ -11,7 +11,6 @@ The whole transducer is far too large to tabulate, so a transition is compiled w
 """
 
 from array import array
-from functools import lru_cache
 
 import numpy as np
 
@@ -19,8 +18,8 @@ from martkit.llm.buffers import Texts, expand, prefix_scan
 from martkit.llm.vocabulary import Vocabulary
 
 _START = _ROOT = 0
-_MAX_STATES = 1 << 20
-_TABLE_BITS = 22
+_MAX_STATES = 1 << 19
+_TABLE_BITS = 21
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 # A chunk has this many bytes for each state in which it might be entered.
@@ -45,19 +44,19 @@ class CountingTransducer:
             for spelling, node in nodes.items()
             if spelling
         }
-        self._may_follow = lru_cache(1 << 18)(self._stay_apart)
         self._forget()
 
     def _forget(self) -> None:
         """Start again from the first state alone, which bounds the memory of a long task."""
         self._states, self._numbers, self._final_counts = [], {}, array("i")
+        self._judged_pairs = {}
         self._keys = np.full(1 << _TABLE_BITS, -1, np.int64)
         self._moves = np.zeros((1 << _TABLE_BITS, 2), np.int32)
         self._number([_ROOT, _ROOT, 0])
 
     def count(self, pieces: Texts) -> np.ndarray:
         """The number of tokens in each of `pieces`."""
-        if len(self._states) > self._max_states:
+        if max(len(self._states), len(self._judged_pairs)) > self._max_states:
             self._forget()
         counts = np.zeros(len(pieces.offsets) - 1, np.int64)
         todo, guesses = np.arange(len(counts)), _FIRST_GUESSES
@@ -159,6 +158,11 @@ class CountingTransducer:
         """The tokens still to emit if the piece ends in each of `states`."""
         return np.frombuffer(self._final_counts, np.intc)[states]
 
-    def _stay_apart(self, last: int, node: int) -> bool:
-        tokens = [self._spellings[n] for n in (last, node) if n != _ROOT]
-        return self._vocabulary.merge(b"".join(tokens)) == [*map(self._vocabulary.ids.get, tokens)]
+    def _may_follow(self, last: int, node: int) -> bool:
+        """Whether the tokens at two nodes are what their bytes together are encoded as."""
+        pair = last << 32 | node
+        if pair not in self._judged_pairs:
+            tokens = [self._spellings[n] for n in (last, node) if n != _ROOT]
+            merged = self._vocabulary.merge(b"".join(tokens))
+            self._judged_pairs[pair] = merged == [*map(self._vocabulary.ids.get, tokens)]
+        return self._judged_pairs[pair]
