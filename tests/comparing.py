@@ -1,9 +1,8 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
-import io
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -68,9 +67,9 @@ def assert_equals_sql(frame: DataFrame, job: Callable, data_dir: str) -> None:
 
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text; after `collect`, as adaptive execution finally ran it."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
+    # `explain` only prints, and capturing that is not safe while other threads do the same.
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), mode)
 
 
 @contextmanager
