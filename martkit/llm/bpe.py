@@ -1,30 +1,20 @@
-"""Byte-level BPE encoding and decoding by the ranks of a .tiktoken file, without a shuffle.
+"""Byte-level BPE encoding and decoding by the ranks of a .tiktoken file, without a shuffle."""
 
-The pre-tokeniser cuts a batch into slices of one buffer. Each distinct slice is merged once and
-cached, and Arrow gathers the ids. Decoding gathers the tokens' bytes and cuts them at the offsets.
-"""
-
-from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from martkit.functions import ColumnOrName, as_column
 from martkit.llm.buffers import WINDOW_BYTES, Texts, offsets_of, runs_within, small_batches
+from martkit.llm.codec import TOKEN_ID, Codec, pack
 from martkit.llm.columns import valid_text
-from martkit.llm.pretokenizer import piece_bounds
 from martkit.llm.vocabulary import Vocabulary, broadcast_file
 from martkit.llm.workers import Batches, map_batches
 
-_ID = np.dtype("<u4")
-_CACHED_BYTES = 6 << 20
-_MERGED_AT_ONCE = 1 << 12
-
 
 def encode(
     documents: DataFrame,
@@ -101,80 +91,10 @@ def decode(
     return map_batches(rows, decode_batches, schema)
 
 
-class _Codec:
-    """Encodes and decodes whole batches. One per Python worker, so its cache outlives a task."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._spelling = {token: piece for piece, token in vocabulary.ids.items()}
-        tokens = [self._spelling.get(token, b"") for token in range(max(self._spelling) + 2)]
-        self._tokens = pa.array(tokens, pa.large_binary())
-        self._lengths = np.array([*map(len, tokens)], np.int32)
-        self._cached_pieces = self._cached_ids = pa.array([], pa.large_binary())
-
-    def _through_cache(self, pieces: pa.Array) -> pa.Array:
-        """The packed ids of distinct `pieces`. The cache holds the newest _CACHED_BYTES of them."""
-        hits = pc.index_in(self._cached_pieces, value_set=pieces).fill_null(-1).to_numpy()
-        places = np.full(len(pieces), -1)
-        places[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
-        new = pieces.filter(places < 0)
-        places[places < 0] = len(hits) + np.arange(len(new))
-        merged = pa.array([*map(self._ids, new.to_pylist())], pa.large_binary())
-        known = pa.concat_arrays([self._cached_pieces, new])
-        ids = pa.concat_arrays([self._cached_ids, merged])
-        ends = Texts.of(known).offsets
-        oldest = np.searchsorted(ends, ends[-1] - _CACHED_BYTES)
-        self._cached_pieces, self._cached_ids = known[oldest:], ids[oldest:]
-        return ids.take(places)
-
-    def _ids(self, piece: bytes) -> bytes:
-        if (whole := self._vocabulary.ids.get(piece)) is not None:
-            return array("I", [whole]).tobytes()
-        ids = array("I", self._vocabulary.merge(piece[:_MERGED_AT_ONCE]))
-        for start in range(_MERGED_AT_ONCE, len(piece), _MERGED_AT_ONCE):
-            self._append(ids, piece[start : start + _MERGED_AT_ONCE])
-        return ids.tobytes()
-
-    def _append(self, ids: array, more: bytes) -> None:
-        """Extend a long piece's `ids`, so that merging it needs memory for one block only.
-
-        Its last tokens are merged anew with the block. The result is exact once the two tokens that
-        meet at the seam would also stay apart on their own.
-        """
-        merge, spell, reopened = self._vocabulary.merge, self._spelling.get, 4
-        while True:
-            more = b"".join(map(spell, ids[-reopened:])) + more
-            del ids[-reopened:]
-            merged = merge(more)
-            seam = [*ids[-1:], merged[0]]
-            if merge(b"".join(map(spell, seam))) == seam:
-                break
-            reopened *= 2
-        ids.extend(merged)
-
-    def encode(self, texts: Texts) -> np.ndarray:
-        """The ids of all `texts`, end to end."""
-        parts = [np.empty(0, np.uint8)]
-        for bounds in piece_bounds(texts):
-            pieces = texts.slices(bounds).dictionary_encode()
-            parts.append(Texts.of(self._through_cache(pieces.dictionary).take(pieces.indices)).data)
-        return np.concatenate(parts).view(np.uintc).astype(_ID, copy=False)
-
-    def positions(self, ids: np.ndarray) -> np.ndarray:
-        """The byte offset at which each token begins, and that at which the last one ends."""
-        lengths = self._lengths.take(ids, mode="clip")
-        if (unknown := (lengths == 0) | (ids < 0)).any():
-            raise ValueError(f"token id {ids[unknown][0]} is not in the vocabulary")
-        return offsets_of(lengths)
-
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The bytes of `ids`, cut into texts at the byte `offsets`."""
-        return Texts.of(self._tokens.take(ids)).slices(offsets).cast(pa.binary())
-
-
 @lru_cache(maxsize=1)
-def _codec(ranks: bytes) -> _Codec:
-    return _Codec(Vocabulary.from_ranks(ranks))
+def _codec(ranks: bytes) -> Codec:
+    """One per Python worker, so that its cache outlives a task."""
+    return Codec(Vocabulary.from_ranks(ranks))
 
 
 def _lists(values: np.ndarray, splits: np.ndarray) -> pa.Array:
@@ -182,8 +102,7 @@ def _lists(values: np.ndarray, splits: np.ndarray) -> pa.Array:
 
 
 def _packed(ids: np.ndarray, splits: np.ndarray) -> pa.Array:
-    offsets = splits * _ID.itemsize
-    return Texts(ids.view(np.uint8), offsets).slices(offsets).cast(pa.binary())
+    return pack(ids, splits).cast(pa.binary())
 
 
 def _from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -192,6 +111,6 @@ def _from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _from_packed(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw = Texts.of(packed)
-    if (raw.offsets % _ID.itemsize).any():
-        raise ValueError(f"packed ids must have {_ID.itemsize} bytes each")
-    return raw.data.view(_ID), raw.offsets // _ID.itemsize
+    if (raw.offsets % TOKEN_ID.itemsize).any():
+        raise ValueError(f"packed ids must have {TOKEN_ID.itemsize} bytes each")
+    return raw.data.view(TOKEN_ID), raw.offsets // TOKEN_ID.itemsize

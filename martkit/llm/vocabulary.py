@@ -36,7 +36,7 @@ class Vocabulary:
         special_tokens: Sequence[bytes] = (),
     ):
         self.ids, self.merges, self.special_tokens = ids, merges, special_tokens
-        self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
+        self.byte_ids = [ids[bytes([byte])] for byte in range(256)]
 
     @classmethod
     def from_ranks(cls, content: bytes) -> "Vocabulary":
@@ -79,7 +79,7 @@ class Vocabulary:
         A heap over a linked list keeps this at n log n for pieces of any length.
         """
         find = self.merges.get
-        ids = [*map(self._byte_ids.__getitem__, piece), None]
+        ids = [*map(self.byte_ids.__getitem__, piece), None]
         after, before = [*range(1, len(ids) + 1)], [*range(-1, len(ids))]
         heap = [(rule, at) for at, rule in enumerate(map(find, pairwise(ids))) if rule]
         heapify(heap)

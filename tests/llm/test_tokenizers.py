@@ -93,7 +93,7 @@ def test_ids_and_offsets_equal_tiktokens(spark, name):
 
 @pytest.mark.parametrize("block", [1, 7, 1 << 12])
 def test_long_pieces_merged_in_blocks_get_the_same_ids(monkeypatch, block):
-    monkeypatch.setattr(bpe, "_MERGED_AT_ONCE", block)
+    monkeypatch.setattr("martkit.llm.codec._MERGED_AT_ONCE", block)
     codec, chance = bpe._codec(Path(RANKS).read_bytes()), random.Random(block)
     for letters in ("a", "=", "-=*", "thein", "漢字かな", "0123456789"):
         piece = "".join(chance.choices(letters, k=max(600, 3 * block)))
@@ -101,8 +101,19 @@ def test_long_pieces_merged_in_blocks_get_the_same_ids(monkeypatch, block):
         assert ids.tolist() == encoding().encode_ordinary(piece)
 
 
+def test_pieces_merged_side_by_side_get_the_same_ids():
+    chance = random.Random(0)
+    text = " ".join(
+        "".join(chance.choices(letters, k=length))
+        for letters in ("a", "=", "-=*", "thein", "漢字かな", "0123456789")
+        for length in range(1, 80)
+    )
+    ids = bpe._codec(Path(RANKS).read_bytes()).encode(Texts.of(pa.array([text])))
+    assert ids.tolist() == encoding().encode_ordinary(text)
+
+
 def test_a_full_cache_forgets_pieces_and_changes_no_id(monkeypatch):
-    monkeypatch.setattr(bpe, "_CACHED_BYTES", 300)
+    monkeypatch.setattr("martkit.llm.codec._CACHED_BYTES", 300)
     codec = bpe._codec(Path(RANKS).read_bytes())
     for text in (prose(seed, 60) for seed in range(20)):
         assert codec.encode(Texts.of(pa.array([text]))).tolist() == encoding().encode_ordinary(text)
