@@ -17,9 +17,9 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from martkit.llm import bpe, jobs
-from martkit.llm.buffers import Texts, every_character, prefix_scan
+from martkit.llm.buffers import WINDOW_BYTES, Texts, every_character, prefix_scan
 from martkit.llm.pretokenizer import Char, _character_classes, piece_bounds
-from martkit.llm.token_counts import count_tokens
+from martkit.llm.token_counts import _counter, count_tokens
 from martkit.llm.transducer import CountingTransducer
 from martkit.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.comparing import in_order, plan_of, rows_of, table
@@ -157,6 +157,14 @@ def test_the_transducer_counts_periodic_and_random_pieces_of_any_length():
         assert counts.tolist() == [len(vocabulary.merge(piece)) for piece in pieces]
 
 
+def test_a_piece_longer_than_a_window_is_encoded_and_counted_whole():
+    text = "x" + " " * (2 * WINDOW_BYTES + 9) + "y"
+    expected = Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    texts = Texts.of(pa.array(["", text]))
+    assert bpe._codec(Path(RANKS).read_bytes()).encode(texts).tolist() == expected
+    assert _counter(Path(TOKENIZER).read_bytes()).count(texts).tolist() == [0, len(expected)]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     spec = json.loads(Path(TOKENIZER).read_bytes()) | {"normalizer": {"type": "Lowercase"}}
     with pytest.raises(ValueError, match="normalizer"):
