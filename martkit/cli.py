@@ -77,7 +77,7 @@ def _run(job: Callable[..., DataFrame], spark: SparkSession, options: dict) -> D
 
 
 def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="martkit", description="Run a warehouse job on Spark.")
+    parser = argparse.ArgumentParser(prog="martkit", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         about = inspect.getdoc(job)
