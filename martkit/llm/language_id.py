@@ -19,7 +19,7 @@ from martkit.functions import ColumnOrName, as_column
 from martkit.llm.buffers import WINDOW_BYTES, Texts, offsets_of, runs_within
 from martkit.llm.columns import valid_text
 from martkit.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, is_letter, ngrams
-from martkit.llm.workers import Batches, map_batches, ship_library
+from martkit.llm.workers import Batches, map_batches, prepare_workers
 from martkit.session import materialize, shuffle_partitions
 
 UNDETERMINED = "und"
@@ -103,7 +103,7 @@ def drop_rejected(
 
 def _verdict(spark: SparkSession, model: LanguageModel, text: ColumnOrName) -> Column:
     """A struct of _VERDICT. Only the text goes to Python; the rest of its row stays behind."""
-    ship_library(spark)
+    prepare_workers(spark)
     shared, layout = spark.sparkContext.broadcast(model), StructType.fromDDL(_VERDICT)
 
     @F.arrow_udf(layout)

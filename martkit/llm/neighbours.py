@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from martkit.functions import ColumnOrName, as_column
 from martkit.llm.buffers import expand, offsets_of
-from martkit.llm.workers import Batches, map_batches, ship_library
+from martkit.llm.workers import Batches, map_batches, prepare_workers
 from martkit.session import materialize, scratch_folder
 from martkit.sources import filesystem
 
@@ -101,7 +101,7 @@ def build_index(
     schema = f"""
         ids array<bigint>, vectors array<{rows.schema["vector"].dataType.simpleString()}>,
         file_bounds array<bigint>, posted_rows array<int>, posted_positions array<smallint>"""
-    ship_library(spark)
+    prepare_workers(spark)
     parts = _dealt(rows, math.ceil(count / min(shard_rows, fitting))).groupBy("part")
     shards = parts.applyInArrow(build_shard, schema)
     # A shard is one large row. Parquet would buffer a hundred before it looked at their size.

@@ -1,4 +1,4 @@
-"""Making this library importable in the executors' Python workers."""
+"""Preparing a session to run this library in the executors' Python workers."""
 
 import io
 import uuid
@@ -17,17 +17,28 @@ from martkit.sources import filesystem
 
 Batches = Iterator[pa.RecordBatch]
 
+# A batch is held several times over outside the heap, so Spark's default costs hundreds of MB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` for a function that calls into this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable, and keep Arrow batches small unless the session sizes them."""
+    _send_sources(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _send_sources(spark: SparkSession) -> None:
     """Send the library's sources through the shared folder, so executors need no installed copy."""
     package, archive = Path(martkit.__file__).parent, io.BytesIO()
     with ZipFile(archive, "w") as sources:
