@@ -47,10 +47,9 @@ class SlicedGroups:
         """The columns that identify one slice of one group."""
         return [*self.keys, SLICE]
 
-    def within_slice(self, backwards: bool = False) -> WindowSpec:
+    def within_slice(self) -> WindowSpec:
         """The rows of one slice in order."""
-        order = [column.desc() for column in self.order_by] if backwards else self.order_by
-        return Window.partitionBy(*self.slice_keys).orderBy(*order)
+        return Window.partitionBy(*self.slice_keys).orderBy(*self.order_by)
 
     def across_slices(self, backwards: bool = False) -> WindowSpec:
         """The slices of one group in order. For summaries only: at most MAX_SLICES rows."""

@@ -164,13 +164,7 @@ def _nearby(
 def _borrowed_rows(groups: SlicedGroups, specs: Sequence[Nearby]) -> DataFrame:
     before, after = max(spec.before for spec in specs), max(spec.after for spec in specs)
     start, end = max(spec.start for spec in specs), max(spec.end for spec in specs)
-
-    def outermost(count: int, backwards: bool) -> DataFrame:
-        place = F.row_number().over(groups.within_slice(backwards))
-        numbered = groups.hot_rows.withColumn("_place", place)
-        return numbered.where(F.col("_place") <= count).drop("_place")
-
-    edges = outermost(max(after, start), False).union(outermost(max(before, end), True))
+    edges = _slice_edges(groups, max(before, after, start, end))
     in_group = Window.partitionBy(*groups.keys).orderBy(*groups.order_by)
     edges = edges.withColumn("_place", F.dense_rank().over(in_group))
     edges = edges.dropDuplicates([*groups.keys, "_place"])
@@ -190,6 +184,20 @@ def _borrowed_rows(groups: SlicedGroups, specs: Sequence[Nearby]) -> DataFrame:
     )
 
 
+def _slice_edges(groups: SlicedGroups, count: int) -> DataFrame:
+    """The first and the last `count` rows of each hot slice, from one pass.
+
+    Every row competes for both ends, and each task passes on only its own best for either.
+    """
+    backwards = F.col("_backwards")
+    order = [F.when(~backwards, column) for column in groups.order_by]
+    order += [F.when(backwards, column).desc() for column in groups.order_by]
+    place = F.row_number().over(Window.partitionBy(*groups.slice_keys, backwards).orderBy(*order))
+    both_ways = groups.hot_rows.withColumn("_backwards", F.explode(F.lit([False, True])))
+    numbered = both_ways.withColumn("_place", place)
+    return numbered.where(F.col("_place") <= count).drop("_backwards", "_place")
+
+
 def _accumulated(
     totals: DataFrame, groups: SlicedGroups, frame: DataFrame, columns: Mapping[str, Accumulated]
 ) -> tuple[DataFrame, dict[str, Column]]:

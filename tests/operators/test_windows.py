@@ -1,6 +1,7 @@
 """Sliced windows must equal Spark's own, however the groups are cut."""
 
 import random
+import re
 from datetime import datetime, timedelta
 from fractions import Fraction
 from math import ceil
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from martkit.operators import windows
 from martkit.operators.ranking import exact_quantiles, ntile_scores, window_rank
 from martkit.operators.slices import MAX_SLICES, SLICE, entire, slice_groups, so_far
-from tests.comparing import assert_rows, rows_of, table
+from tests.comparing import assert_rows, plan_of, rows_of, table
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 GROUPINGS = pytest.mark.parametrize("partition_by", [["owner"], []], ids=["grouped", "whole"])
@@ -115,3 +116,11 @@ def test_the_plan_stays_workable_with_as_many_slices_as_a_cluster_would_use(spar
     rows = spark.range(3 * MAX_SLICES)
     numbered = windows.window_columns(rows, [], ["id"], {"place": windows.row_number()})
     assert numbered.where("place != id + 1").isEmpty()
+
+
+def test_both_edges_of_hot_slices_come_from_one_pass_that_is_cut_before_its_shuffle(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS owner")
+    columns = {"before": windows.previous("id"), "after": windows.following("id")}
+    plan = plan_of(windows.window_columns(rows, ["owner"], ["id"], columns))
+    assert plan.count("Range (0, 30000") == 2
+    assert re.search(r"WindowGroupLimit .*, Partial", plan)
