@@ -184,7 +184,7 @@ def _calibrate(model: LanguageModel, held_back: DataFrame, rate: float) -> Langu
     excess = _steadied(known["bits"] - known["lang_pred"].map(usual), known["symbols"])
     max_excess = max(_MIN_EXCESS_BITS, np.quantile(excess, 1 - rate, method="higher"))
 
-    # Platt scaling, with his softened targets so that a faultless sample gives a finite slope.
+    # Platt scaling, with softened targets so that a faultless sample gives a finite slope.
     evidence = _steadied(judged["lead"], judged["symbols"]).to_numpy()
     targets = np.where(right, 1 - 1 / (right.sum() + 2), 1 / ((~right).sum() + 2))
 

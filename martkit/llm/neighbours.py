@@ -10,6 +10,8 @@ A popular pivot or a much-repeated vector therefore weighs on all shards alike.
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -108,8 +110,8 @@ def build_index(
     stored = _append(shards, scratch_folder(spark, "pivot-index"), maxRecordsPerFile=1)
 
     exhaustive = PermutationIndex(stored, pivots)
-    truth = _best(exhaustive, spark.createDataFrame(tuning), dimension, k)
-    depths = truth.toArrow()["depth"].to_numpy()
+    with _best(exhaustive, spark.createDataFrame(tuning), dimension, k) as truth:
+        depths = truth.toArrow()["depth"].to_numpy()
     if not len(depths):
         return exhaustive
     share = np.quantile(depths, target_recall, method="higher")
@@ -139,13 +141,17 @@ def search(
     results = scratch_folder(queries.sparkSession, "neighbours")
     for number in range(max(blocks, 1)):
         block = _dealt(rows, blocks).where(F.col("part") == number)
-        best = _best(index, block, dimension, k).select("query_id", "rank", "vec_id", "score")
-        stored = _append(best, results)
+        with _best(index, block, dimension, k) as best:
+            stored = _append(best.select("query_id", "rank", "vec_id", "score"), results)
     return stored
 
 
-def _best(index: PermutationIndex, block: DataFrame, dimension: int, k: int) -> DataFrame:
-    """Have every shard find its best for each query of a bounded `block`, and rank the best `k`."""
+@contextmanager
+def _best(index: PermutationIndex, block: DataFrame, dimension: int, k: int) -> Iterator[DataFrame]:
+    """Have every shard find its best for each query of a bounded `block`, and rank the best `k`.
+
+    The block's broadcast ends with the context, so executors hold one block at a time.
+    """
     pivots, share = index.pivots, index.rerank_share
 
     def add_prefixes(batches: Batches) -> Batches:
@@ -171,7 +177,10 @@ def _best(index: PermutationIndex, block: DataFrame, dimension: int, k: int) ->
     schema = "query_id bigint, vec_id bigint, score double, depth double"
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = map_batches(index.shards, search_shards, schema).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k)
+    try:
+        yield ranked.where(F.col("rank") <= k)
+    finally:
+        shared.destroy()
 
 
 @dataclass(frozen=True)

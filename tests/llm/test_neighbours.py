@@ -4,6 +4,7 @@ from math import inf, nan
 
 import numpy as np
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from martkit.llm import jobs
 from martkit.llm.neighbours import Pivots, _inverted_files, _Shard, build_index, search
@@ -51,6 +52,22 @@ def test_structured_vectors_need_little_reranking_across_shards_and_query_blocks
     assert recall(found, vectors, range(0, 6_000, 50)) >= 0.97
 
 
+def test_a_query_block_is_freed_before_the_next_is_broadcast(spark, monkeypatch):
+    calls = []
+
+    def record(owner, name):
+        method = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: calls.append(name) or method(*given))
+
+    rows = table(spark, SCHEMA, [(n, [1.0, float(n)]) for n in range(8)])
+    index = build_index(rows, prefix_length=1)
+    record(SparkContext, "broadcast")
+    record(Broadcast, "destroy")
+    found = search(index, rows, k=1, block_bytes=80)
+    assert calls == ["broadcast", "destroy"] * 2
+    assert rows_of(found, "query_id") == [(n,) for n in range(8)]
+
+
 def test_the_inverted_files_give_the_footrule_distance():
     vectors = np.random.default_rng(1).normal(size=(40, 5))
     pivots = Pivots(vectors[:12], prefix_length=4)
