@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +110,6 @@ def prefix_scan(
     return prefixes
 
 
-@cache
 def every_character() -> pa.Array:
     """One string per code point, from which to build lookup tables; surrogates are U+FFFD."""
     code_points = np.arange(0x110000, dtype="<u4")

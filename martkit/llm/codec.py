@@ -5,6 +5,7 @@ cached, and Arrow gathers the ids. Decoding gathers the tokens' bytes and cuts t
 """
 
 from array import array
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +29,30 @@ def pack(ids: np.ndarray, splits: np.ndarray) -> pa.Array:
     return Texts(ids.astype(TOKEN_ID, copy=False).view(np.uint8), offsets).slices(offsets)
 
 
+def _pair_table(ids: Mapping[bytes, int]) -> np.ndarray:
+    """The sorted pairs of ids that spell a token, and their ranks. The last pair stops searches."""
+    found = (
+        (ids[token[:cut]] << 32 | ids[token[cut:]], rank)
+        for token, rank in ids.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ids and token[cut:] in ids
+    )
+    pairs = np.append(np.fromiter(found, (np.int64, 2)), [(2**63 - 1, _NO_MERGE)], axis=0)
+    return pairs[np.argsort(pairs[:, 0])].T.copy()
+
+
 class Codec:
     """A vocabulary's tables and the cache of merged pieces."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._spelling = {token: piece for piece, token in vocabulary.ids.items()}
-        tokens = [self._spelling.get(token, b"") for token in range(max(self._spelling) + 2)]
+        tokens = [b""] * (max(vocabulary.ids.values()) + 2)
+        for piece, token in vocabulary.ids.items():
+            tokens[token] = piece
+        self._spell = tokens.__getitem__
         self._tokens = pa.array(tokens, pa.large_binary())
         self._lengths = np.array([*map(len, tokens)], np.int32)
-        rules = vocabulary.merges.items()
-        pairs = sorted((left << 32 | right, rank) for (left, right), (rank, _) in rules)
-        self._pairs, self._pair_ranks = np.array([*pairs, (2**63 - 1, _NO_MERGE)]).T.copy()
+        self._pairs, self._pair_ranks = _pair_table(vocabulary.ids)
         self._cached_pieces = self._cached_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: Texts) -> np.ndarray:
@@ -126,7 +139,7 @@ class Codec:
 
         The result is exact once the two tokens at the seam would also stay apart on their own.
         """
-        merge, spell, reopened = self._vocabulary.merge, self._spelling.get, 4
+        merge, spell, reopened = self._vocabulary.merge, self._spell, 4
         while True:
             block = b"".join(map(spell, ids[-reopened:])) + block
             del ids[-reopened:]

@@ -129,11 +129,12 @@ def _letters() -> np.ndarray:
 @cache
 def _symbols() -> np.ndarray:
     """The symbol that each code point is read as."""
+    alphabet = every_character()
     lower = np.concatenate(
-        [window.code_points for window in Texts.of(pc.utf8_lower(every_character())).windows()]
+        [window.code_points for window in Texts.of(pc.utf8_lower(alphabet)).windows()]
     )
     symbols = np.where(_letters(), lower, GAP).astype(np.uint32)
-    printable = pc.utf8_is_printable(every_character()).to_numpy(zero_copy_only=False)
+    printable = pc.utf8_is_printable(alphabet).to_numpy(zero_copy_only=False)
     others = np.flatnonzero(printable & ~_letters()).tolist()
     marks = [point for point in others if unicodedata.category(chr(point)).startswith("M")]
     symbols[marks] = marks

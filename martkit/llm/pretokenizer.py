@@ -137,9 +137,10 @@ def _compile() -> _Splitter:
 
 
 def _character_classes() -> np.ndarray:
-    classes = np.full(len(every_character()), Char.SYMBOL, np.uint8)
+    alphabet = every_character()
+    classes = np.full(len(alphabet), Char.SYMBOL, np.uint8)
     for char, test in ((Char.NUMBER, pc.utf8_is_numeric), (Char.LETTER, pc.utf8_is_alpha)):
-        classes[test(every_character()).to_numpy(zero_copy_only=False)] = char
+        classes[test(alphabet).to_numpy(zero_copy_only=False)] = char
     classes[_WHITE_SPACE] = Char.BLANK
     members = {
         Char.SPACE: " ",

@@ -3,7 +3,7 @@
 import base64
 import json
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 
 MAX_FILE_BYTES = 64 << 20
 
+Pair = tuple[int | None, int | None]
+Merge = tuple[int, int]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -27,15 +30,15 @@ def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
 
 
 class Vocabulary:
-    """Token ids by their bytes, and the (rank, new id) that each pair of ids merges to."""
+    """Token ids by their bytes. `find_merge` gives the (rank, new id) of a pair of ids, or None."""
 
     def __init__(
         self,
         ids: Mapping[bytes, int],
-        merges: Mapping[tuple[int, int], tuple[int, int]],
+        find_merge: Callable[[Pair], Merge | None],
         special_tokens: Sequence[bytes] = (),
     ):
-        self.ids, self.merges, self.special_tokens = ids, merges, special_tokens
+        self.ids, self.find_merge, self.special_tokens = ids, find_merge, special_tokens
         self.byte_ids = [ids[bytes([byte])] for byte in range(256)]
 
     @classmethod
@@ -43,13 +46,13 @@ class Vocabulary:
         """Read a .tiktoken file, in which two tokens merge if their bytes together are a token."""
         lines = filter(None, map(bytes.split, content.splitlines()))
         ids = {base64.b64decode(token): int(rank) for token, rank in lines}
-        merges = {
-            (ids[token[:cut]], ids[token[cut:]]): (rank, rank)
-            for token, rank in ids.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ids and token[cut:] in ids
-        }
-        return cls(ids, merges)
+        spelling = {rank: token for token, rank in ids.items()}
+
+        def find_merge(pair: Pair) -> Merge | None:
+            rank = None if None in pair else ids.get(spelling[pair[0]] + spelling[pair[1]])
+            return None if rank is None else (rank, rank)
+
+        return cls(ids, find_merge)
 
     @classmethod
     def from_json(cls, content: bytes) -> "Vocabulary":
@@ -71,14 +74,14 @@ class Vocabulary:
             for spelling, token in spelled.items()
             if len(spelling) == 1 or token in merged
         }
-        return cls(ids, merges, [token.encode() for token in special])
+        return cls(ids, merges.get, [token.encode() for token in special])
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of `piece`: the pair of lowest rank, leftmost first, merges until none is left.
 
         A heap over a linked list keeps this at n log n for pieces of any length.
         """
-        find = self.merges.get
+        find = self.find_merge
         ids = [*map(self.byte_ids.__getitem__, piece), None]
         after, before = [*range(1, len(ids) + 1)], [*range(-1, len(ids))]
         heap = [(rule, at) for at, rule in enumerate(map(find, pairwise(ids))) if rule]
@@ -86,7 +89,7 @@ class Vocabulary:
         while heap:
             rule, at = heappop(heap)
             right = after[at]
-            if find((ids[at], ids[right])) is not rule:
+            if find((ids[at], ids[right])) != rule:
                 continue
             ids[at], ids[right] = rule[1], None
             left, right = before[at], after[right]

@@ -27,7 +27,14 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function that calls into this library."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(lambda batches: function(_releasing(batches)), schema)
+
+
+def _releasing(batches: Batches) -> Batches:
+    """Give back what each batch's work has freed. Arrow would hold it even while a worker idles."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
 
 
 def prepare_workers(spark: SparkSession) -> None:
