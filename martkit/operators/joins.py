@@ -1,16 +1,21 @@
 """Equi-joins that stay balanced when one key holds much of a table.
 
-Nothing here forces a broadcast: Spark broadcasts a side after checking its size, and otherwise
-shuffles and lets adaptive execution share a hot key's rows among several tasks.
+Spark broadcasts a side after checking its size, and otherwise shuffles and lets adaptive execution
+share a hot key's rows among several tasks. Where a hot key is to be expected, `skewed_lookup`
+spreads it whatever the session's settings. Only the members of hot keys are broadcast by hint.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.session import materialize
 
+# A key is hot if it holds over 1/MAX_HOT_KEYS of the rows, so there are never that many.
+MAX_HOT_KEYS = 4_096
+_SAMPLED_SHARE = 0.01
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -46,6 +51,47 @@ def dimension_lookup(
     return joined.select(*fact.columns, *columns, F.isnotnull(found).alias(found))
 
 
+def skewed_lookup(
+    fact: DataFrame, dimension: DataFrame, on: str, columns: Sequence[str], salt_by: str
+) -> DataFrame:
+    """`dimension_lookup` that spreads the rows of hot keys over all tasks, by the column `salt_by`.
+
+    Null and keys that the dimension lacks can be hot too. Finding the hot keys takes one more scan
+    of the column `on`. It samples, which decides how a row travels but not what it finds.
+    """
+    sample = fact.select(on).sample(_SAMPLED_SHARE, seed=0)
+    counts = sample.groupBy(on).agg(F.count("*").alias("_n"))
+    is_hot = F.col("_n") > counts.select(F.sum("_n") / MAX_HOT_KEYS).scalar()
+    keys = materialize(counts.where(is_hot).select(on), f"hot-{on}")
+    members = dimension.select(on, *columns).where(F.isnotnull(on))
+    known = members.join(F.broadcast(keys), on, "left_semi")
+    return join_hot_apart(fact, members, keys.join(F.broadcast(known), on, "left"), on, salt_by)
+
+
+def join_hot_apart(
+    rows: DataFrame, groups: DataFrame, hot: DataFrame, key: str, salt_by: str
+) -> DataFrame:
+    """Left-join `rows` to `groups`, which is unique on `key`; null is a key too.
+
+    `hot` holds the same columns for at most MAX_HOT_KEYS keys, and is broadcast. The rows that it
+    answers are spread by the column `salt_by` on their way through the join for the others.
+    """
+    values = [name for name in groups.columns if name != key]
+
+    def address(salt: Column) -> Column:
+        return F.struct(key, salt.cast("bigint").alias("salt"))
+
+    def joined(left: DataFrame, salt: Column, right: DataFrame, name: str) -> DataFrame:
+        packed = right.select(address(F.lit(0)).alias("_address"), F.struct(*values).alias(name))
+        return left.join(packed, address(salt) == F.col("_address"), "left").drop("_address")
+
+    marked = joined(rows, F.lit(0), F.broadcast(hot), "_hot")
+    salt = F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(salt_by))
+    marked = joined(marked.withColumn("_salt", salt), F.col("_salt"), groups, "_other")
+    found = F.coalesce("_hot", "_other")
+    return marked.select(*rows.columns, *[found[name].alias(name) for name in values])
+
+
 def salted_lookup(
     fact: DataFrame, dimension: DataFrame, on: str, columns: Sequence[str], salts: int
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martkit.functions.labels import first_label
 from martkit.functions.text import digits_of, folded, matches_whole
 from martkit.operators.graphs import connected_components, follow_links
-from martkit.operators.joins import dimension_lookup, join_groups
+from martkit.operators.joins import join_groups, skewed_lookup
 from martkit.operators.similarity import pairs_within_one_edit
 from martkit.session import materialize
 from martkit.sources.tables import read_table
@@ -107,7 +107,7 @@ def rekey_merged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = resolve_merged_accounts(spark, data_dir).where(F.col("hops") > 0)
     moves = materialize(moves.select("customer_id", "survivor_id"), "account-moves")
     orders = read_table(spark, data_dir, "shop_orders")
-    return dimension_lookup(orders, moves, "customer_id", ["survivor_id"]).select(
+    return skewed_lookup(orders, moves, "customer_id", ["survivor_id"], "order_id").select(
         "order_id",
         F.coalesce("survivor_id", "customer_id").alias("customer_id"),
         F.when(F.isnotnull("survivor_id"), F.col("customer_id")).alias("former_customer_id"),

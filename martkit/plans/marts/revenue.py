@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.dates import period_start
 from martkit.functions.money import MONEY_TOTAL, WIDE_MONEY_TOTAL, line_value, money_sum
-from martkit.operators.joins import dimension_lookup, join_groups
+from martkit.operators.joins import dimension_lookup, join_groups, skewed_lookup
 from martkit.operators.marts import MartSpec, period_mart
 from martkit.plans.shop import closed_orders
 from martkit.session import materialize
@@ -24,9 +24,9 @@ def enrich_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in ("order_positions", "shop_orders", "shoppers", "cities", "products")
     )
     # Orders meet their shoppers first, so the far more numerous lines are shuffled only once.
-    placed = dimension_lookup(orders, shoppers, "customer_id", ["segment", "city_id"])
+    placed = skewed_lookup(orders, shoppers, "customer_id", ["segment", "city_id"], "order_id")
     enriched = (
-        lines.transform(dimension_lookup, placed, "order_id", ["customer_id", "segment", "city_id"])
+        dimension_lookup(lines, placed, "order_id", ["customer_id", "segment", "city_id"])
         .transform(dimension_lookup, cities, "city_id", ["city_name", "country"], "has_city")
         .transform(dimension_lookup, products, "product_id", ["category", "brand"], "has_product")
         .withColumn("complete", F.col("has_city") & F.col("has_product"))

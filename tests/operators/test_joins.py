@@ -1,4 +1,6 @@
-"""Joins keep every row, and adaptive execution can split their hot keys."""
+"""Joins keep every row, and share their hot keys among tasks."""
+
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from martkit.operators.joins import (
     replace_groups,
     rows_with_keys,
     salted_lookup,
+    skewed_lookup,
 )
 from tests.comparing import plan_of, rows_of, settings, table
 
@@ -68,3 +71,14 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark, joined_to):
             joined = join_groups(rows, rows.groupBy("key").agg(F.count("*").alias("n")), ["key"])
         assert len(joined.collect()) == 30_000
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("hot_key", ["0", "-1", "NULL"], ids=["known", "unknown", "null"])
+def test_a_skewed_lookup_is_balanced_without_adaptive_execution(spark, hot_key):
+    fact = spark.range(0, 30_000, 1, 8).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    members = spark.range(20_000).selectExpr("nullif(id, 7) AS key", "nullif(id % 5, 1) AS kind")
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = skewed_lookup(fact, members, "key", ["kind"], salt_by="id")
+        assert rows_of(joined) == rows_of(dimension_lookup(fact, members, "key", ["kind"]))
+        per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert max(per_task.values()) < 1.1 * 30_000 / 8
