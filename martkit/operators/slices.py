@@ -122,13 +122,17 @@ def _cuts_in_hot_groups(keys: DataFrame) -> list[tuple[int, str]]:
     if slices < 3:
         return []
     sample = keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / row_count), seed=0)
-    ordered = (
+
+    def cut_at(step: Column) -> Column:
+        return F.get("keys", (F.size("keys") * step.cast("bigint") / slices).cast("int"))
+
+    cuts = (
         sample.agg(F.sort_array(F.collect_list(F.struct("key", "group"))).alias("keys"))
-        .select(F.inline("keys"))
+        .where(F.size("keys") > 0)
+        .select(F.inline(F.transform(F.sequence(F.lit(1), F.lit(slices - 1)), cut_at)))
         .select("group", F.to_json("key", _WITH_MICROSECONDS))
         .collect()
     )
-    cuts = [ordered[len(ordered) * step // slices] for step in range(1, slices) if ordered]
     cuts_per_group = Counter(group for group, _ in cuts)
     return [(group, point) for group, point in cuts if cuts_per_group[group] > 1]
 
