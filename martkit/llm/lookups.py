@@ -1,10 +1,11 @@
 """Bringing facts about groups back to their rows, without hot tasks or needless shuffles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# These bound the rows of the two broadcasts below, whatever the size of the tables.
-MAX_HOT_GROUPS = 4_096
+from martkit.operators.joins import MAX_HOT_KEYS, join_hot_apart
+
+# Bounds the rows of the sieve's broadcast, whatever the size of the tables.
 _SIEVE_ADDRESS_BITS = 20
 
 
@@ -13,24 +14,11 @@ def attach_groups(
 ) -> DataFrame:
     """Left-join `rows` to the stored table `groups`, which is unique on `key`; null is a key too.
 
-    A group is hot if its `size` is over 1/MAX_HOT_GROUPS of all sizes. Hot groups are broadcast,
-    and their rows are spread by the column `salt_by` on their way through the join for the others.
+    A group is hot if its `size` is over 1/MAX_HOT_KEYS of all sizes. Hot groups are broadcast, and
+    their rows are spread by the column `salt_by` on their way through the join for the others.
     """
-    values = [name for name in groups.columns if name != key]
-    is_hot = F.col(size) > groups.select(F.sum(size) / MAX_HOT_GROUPS).scalar()
-
-    def address(salt: Column) -> Column:
-        return F.struct(key, salt.cast("bigint").alias("salt"))
-
-    def joined(left: DataFrame, salt: Column, right: DataFrame, name: str) -> DataFrame:
-        packed = right.select(address(F.lit(0)).alias("_address"), F.struct(*values).alias(name))
-        return left.join(packed, address(salt) == F.col("_address"), "left").drop("_address")
-
-    marked = joined(rows, F.lit(0), F.broadcast(groups.where(is_hot)), "_hot")
-    salt = F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(salt_by))
-    marked = joined(marked.withColumn("_salt", salt), F.col("_salt"), groups, "_other")
-    found = F.coalesce("_hot", "_other")
-    return marked.select(*rows.columns, *[found[name].alias(name) for name in values])
+    is_hot = F.col(size) > groups.select(F.sum(size) / MAX_HOT_KEYS).scalar()
+    return join_hot_apart(rows, groups, groups.where(is_hot), key, salt_by)
 
 
 def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
