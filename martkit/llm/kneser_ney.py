@@ -20,6 +20,12 @@ BEGIN, GAP = 1, 2
 ALPHABET_SIZE = 1 << 17
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# A model as a table, with one row for each order.
+MODEL_COLUMNS = """
+    order int, gram_hashes array<bigint>, shares array<float>,
+    context_hashes array<bigint>, leftovers array<float>"""
+_STORED_ARRAYS = (("gram_hashes", "shares"), ("context_hashes", "leftovers"))
+
 
 @dataclass(frozen=True)
 class NGrams:
@@ -103,6 +109,27 @@ class CharacterModel:
             grams, counts = grams[:, 1:], np.ones(len(grams))
         return cls(shares, leftovers)
 
+    @classmethod
+    def from_table(cls, table: pa.Table) -> "CharacterModel":
+        """The model that rows of MODEL_COLUMNS describe, in whatever order they come."""
+        table = table.sort_by("order")
+
+        def arrays(hashes: str, values: str) -> list[_HashArray]:
+            return [
+                _HashArray(keys.values.to_numpy().view(np.uint64), numbers.values.to_numpy())
+                for keys, numbers in zip(table[hashes], table[values])
+            ]
+
+        return cls(*[arrays(*names) for names in _STORED_ARRAYS])
+
+    def to_table(self) -> pa.Table:
+        """The model as rows of MODEL_COLUMNS."""
+        columns = {"order": pa.array(range(1, len(self.shares) + 1), pa.int32())}
+        for (hashes, values), arrays in zip(_STORED_ARRAYS, (self.shares, self.leftovers)):
+            columns[hashes] = [array.hashes.view(np.int64) for array in arrays]
+            columns[values] = [array.values for array in arrays]
+        return pa.table(columns)
+
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last symbol after those before it."""
         probability = np.full(len(grams), 1 / ALPHABET_SIZE)

@@ -5,7 +5,7 @@ bits per character. A fifth of the training sample is held back to learn two thi
 given lead over the runner-up is, and how many bits are too many for a text in a known language.
 """
 
-import pickle
+import json
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,9 +18,10 @@ from pyspark.sql.types import StructType
 from martkit.functions import ColumnOrName, as_column
 from martkit.llm.buffers import WINDOW_BYTES, Texts, offsets_of, runs_within
 from martkit.llm.columns import valid_text
-from martkit.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, is_letter, ngrams
+from martkit.llm.kneser_ney import ALPHABET_SIZE, MODEL_COLUMNS, CharacterModel, is_letter, ngrams
 from martkit.llm.workers import Batches, map_batches, prepare_workers
 from martkit.session import materialize, shuffle_partitions
+from martkit.sources import filesystem
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
@@ -34,6 +35,7 @@ _STEADY_LENGTH = 200
 _MIN_EXCESS_BITS = 1.5
 # Taken as usual for a language with no text to spare: half of what an unseen letter costs.
 _UNCALIBRATED_BITS = np.log2(ALPHABET_SIZE) / 2
+_MODELS = f"lang string, {MODEL_COLUMNS}"
 _VERDICT = """
     lang_pred string, score double, rejected boolean, bits double, lead double, symbols bigint"""
 
@@ -73,6 +75,23 @@ def train_language_model(
     return _calibrate(model, sample.where("held_back"), false_rejection_rate)
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Store `model` in a new `folder`, to judge other corpora by, including unlabelled ones."""
+    layout = StructType.fromDDL(_MODELS)
+    tables = [_model_rows(*named) for named in model.models.items()]
+    rows = spark.createDataFrame(pa.concat_tables(tables) if tables else [], layout)
+    rows.write.mode("errorifexists").parquet(f"{folder}/ngrams")
+    calibration = {name: value for name, value in vars(model).items() if name != "models"}
+    filesystem.create_file(spark, f"{folder}/calibration.json", json.dumps(calibration).encode())
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that `save_language_model` stored in `folder`; it gives the very same verdicts."""
+    calibration = json.loads(filesystem.read_text(spark, f"{folder}/calibration.json"))
+    models = _models_of(spark.read.parquet(f"{folder}/ngrams").toArrow())
+    return LanguageModel(models, **calibration)
+
+
 def identify_languages(
     documents: DataFrame,
     model: LanguageModel,
@@ -163,15 +182,26 @@ def _estimate(rows: DataFrame, order: int, max_ngrams: int) -> dict[str, Charact
     def fit(counted: pa.Table) -> pa.Table:
         grams = counted["gram"].combine_chunks().flatten().to_numpy().astype(np.uint32)
         fitted = CharacterModel.estimate(grams.reshape(-1, order), counted["count"].to_numpy())
-        return pa.table({"lang": counted["lang"][:1], "model": [pickle.dumps(fitted)]})
+        return _model_rows(counted["lang"][0].as_py(), fitted)
 
     per_language = max_ngrams // (rows.select("lang").distinct().count() or 1)
     counted = map_batches(rows, count_batches, "lang string, gram array<int>, count long")
     counts = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
     frequent = counts.withColumn("rank", rank).where(F.col("rank") <= per_language)
-    fitted = frequent.groupBy("lang").applyInArrow(fit, "lang string, model binary").collect()
-    return {language: pickle.loads(model) for language, model in sorted(fitted)}
+    return _models_of(frequent.groupBy("lang").applyInArrow(fit, _MODELS).toArrow())
+
+
+def _model_rows(language: str, model: CharacterModel) -> pa.Table:
+    rows = model.to_table()
+    return rows.add_column(0, "lang", pa.repeat(language, len(rows)))
+
+
+def _models_of(rows: pa.Table) -> dict[str, CharacterModel]:
+    return {
+        language: CharacterModel.from_table(rows.filter(pc.equal(rows["lang"], language)))
+        for language in sorted(rows["lang"].unique().to_pylist())
+    }
 
 
 def _calibrate(model: LanguageModel, held_back: DataFrame, rate: float) -> LanguageModel:

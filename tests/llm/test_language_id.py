@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from martkit.llm import jobs
 from martkit.llm.buffers import Texts
 from martkit.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, ngrams
-from martkit.llm.language_id import drop_rejected, identify_languages, train_language_model
+from martkit.llm.language_id import (
+    drop_rejected,
+    identify_languages,
+    load_language_model,
+    save_language_model,
+    train_language_model,
+)
 from tests.comparing import rows_of, table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -141,3 +147,12 @@ def test_without_labels_nothing_is_known_and_only_letterless_texts_go(spark):
     judged = identify_languages(documents(spark, ["words", "1"]), blank)
     assert rows_of(judged, "lang_pred", "rejected") == [("und", False), ("und", True)]
     assert identify_languages(documents(spark, []), blank).isEmpty()
+
+
+@pytest.mark.parametrize("languages_known", [True, False])
+def test_a_stored_model_gives_the_same_verdicts(spark, labelled, model, location, languages_known):
+    model = model if languages_known else train_language_model(labelled.where("lang IS NULL"))
+    save_language_model(spark, model, location)
+    rows = documents(spark, [*ODD_TEXTS, *[prose(99, 50, parts) for parts in SYLLABLES.values()]])
+    judged = identify_languages(rows, load_language_model(spark, location))
+    assert rows_of(judged) == rows_of(identify_languages(rows, model))
