@@ -5,14 +5,19 @@ last return the columns that they were given. Odd rows fare as each stage's oper
 an empty table passes through every stage.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.cli import main
 from martkit.llm import jobs
 from martkit.llm.exact_dedup import drop_exact_copies
 from martkit.llm.language_id import drop_rejected, train_language_model
 from martkit.llm.mixing import Recipe, cyclic_weights, mix
 from martkit.llm.simhash import drop_near_copies
-from martkit.session import materialize
+from martkit.session import materialize, small_table
+from martkit.sources import filesystem
+from martkit.sources.warehouse import Warehouse
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +61,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build_corpus(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """Publish each stage's result as a table of its name, and report the rows in and out.
+
+    A build that was stopped goes on after the last stage that it published. A warehouse that was
+    begun from another folder, or from another number of documents, is refused.
+    """
+    warehouse, docs = Warehouse(spark, warehouse_dir), jobs.read_corpus_table(spark, data_dir)
+    origin = {filesystem.qualified(spark, data_dir): docs.count()}
+    if warehouse.release_no and warehouse.progress != origin:
+        raise ValueError(f"{warehouse_dir} was begun from {warehouse.progress}, not from {origin}")
+    warehouse.progress, report = origin, []
+    for step, (name, stage) in enumerate(STAGES, start=1):
+        if not warehouse.has(name):
+            warehouse.write(name, stage(spark, docs, data_dir))
+            warehouse.publish()
+        offered, docs = docs, warehouse.read(name)
+        report.append((step, name, offered.count(), docs.count()))
+    return small_table(spark, "step int, stage string, rows_in bigint, rows_out bigint", report)
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"build_corpus": build_corpus}))

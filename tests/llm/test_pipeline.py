@@ -3,6 +3,7 @@
 from hashlib import sha256
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -10,6 +11,7 @@ from martkit.cli import main
 from martkit.llm import jobs
 from martkit.llm.__main__ import JOBS
 from martkit.session import materialize
+from martkit.sources.warehouse import Warehouse
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -57,6 +59,30 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_stopped_build_goes_on_after_its_last_stage(
+    spark, sample_dir, larger_dir, location, monkeypatch
+):
+    def failing(spark, docs, sf_dir):
+        return docs.where(F.raise_error("stopped").isNull())
+
+    stages = corpus_pipeline.STAGES
+    broken = [(name, failing) for name, _ in stages]
+    expected = rows_of(corpus_pipeline.run(spark, sample_dir))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        corpus_pipeline.build_corpus(spark, sample_dir, location)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    report = corpus_pipeline.build_corpus(spark, sample_dir, location)
+
+    assert rows_of(Warehouse(spark, location).read("bpe_encode")) == expected
+    _, names, rows_in, rows_out = zip(*rows_of(report))
+    assert list(names) == [name for name, _ in stages]
+    assert (*rows_in, len(expected)) == (200, *rows_out)
+    with pytest.raises(ValueError, match="was begun from"):
+        corpus_pipeline.build_corpus(spark, larger_dir, location)
+
+
 def test_a_job_runs_from_the_command_line(spark, sample_dir, location):
     options = ["--data-dir", sample_dir, "--limit", "0", "--save", location]
     assert main(["count_document_tokens", *options], spark, JOBS) == 0
