@@ -198,6 +198,20 @@ class _Shard:
         """The length of each vector."""
         return _norms(self.vectors)
 
+    @cached_property
+    def directions(self) -> np.ndarray:
+        """The unit vectors, in single precision."""
+        return (self.vectors / self.norms[:, None]).astype(np.float32)
+
+    def contenders(self, rows: np.ndarray, vector: np.ndarray, k: int) -> np.ndarray:
+        """Those of `rows` that single precision cannot rule out of the best `k` for `vector`."""
+        if len(rows) <= k:
+            return rows
+        rough = self.directions.take(rows, axis=0) @ (vector / _norms(vector)).astype(np.float32)
+        # Twice the most that rounding can move a product of unit vectors, in any order of adding.
+        error = (len(vector) + 2) * np.finfo(np.float32).eps
+        return rows[rough >= np.partition(rough, -k)[-k] - 2 * error]
+
     def footrule(self, prefix: np.ndarray) -> np.ndarray:
         """Each row's distance from `prefix`. A pivot missing from a prefix stands just beyond it.
 
@@ -222,12 +236,13 @@ class _Shard:
         wanted = max(math.ceil(share * len(distances)), _MIN_RERANKED_PER_RESULT * k)
         last = min(wanted, len(distances) - 1)
         close = distances <= np.partition(distances, last)[last]
-        rows = np.flatnonzero(close & (self.ids != query_id))
+        reranked = np.flatnonzero(close & (self.ids != query_id))
+        rows = self.contenders(reranked, vector, k)
         # A matrix product may round equal rows differently, and they would then not tie.
         products = (self.vectors[rows] * vector).sum(axis=1)
         scores = products / (self.norms[rows] * _norms(vector))
         best = np.lexsort((self.ids[rows], -scores))[:k]
-        ahead = (distances[rows] < distances[rows[best], None]).sum(axis=1)
+        ahead = np.count_nonzero(distances[reranked] < distances[rows[best], None], axis=1)
         ids = self.ids[rows[best]]
         return [np.full_like(ids, query_id), ids, scores[best], ahead / len(distances)]
 

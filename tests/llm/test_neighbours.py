@@ -77,6 +77,17 @@ def test_the_inverted_files_give_the_footrule_distance():
     assert found.tolist() == np.abs(positions - positions[7]).sum(axis=1).tolist()
 
 
+@pytest.mark.parametrize("spread", [1e-5, 1e-3, 1.0])
+def test_screening_in_single_precision_loses_none_of_the_best(spread):
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=96) + spread * chance.normal(size=(2_000, 96))
+    shard = _Shard(vectors, np.arange(2_000), *_inverted_files(vectors, Pivots(vectors[:4], 2)))
+    for query in vectors[:50]:
+        kept = shard.contenders(shard.ids, query, 5)
+        assert set(np.argsort(-vectors @ query / shard.norms)[:5]) <= set(kept)
+        assert spread < 1 or len(kept) < 10
+
+
 def test_equal_vectors_tie_to_the_smallest_ids(spark):
     vectors = np.random.default_rng(2).normal(size=(900, 8))
     vectors[::3] = vectors[0]
