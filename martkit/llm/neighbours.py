@@ -9,6 +9,7 @@ is stored in shards of equal size, each a random part of the table with inverted
 A popular pivot or a much-repeated vector therefore weighs on all shards alike.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,7 +18,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
@@ -34,6 +35,8 @@ _PIVOTS_PER_ROOT = 16
 _TUNING_QUERIES = 256
 _DISTANCES_AT_ONCE = 1 << 21
 _MIN_RERANKED_PER_RESULT = 4
+# A shard is one large row. Parquet would buffer a hundred before it looked at their size.
+_FILE_PER_SHARD = {"maxRecordsPerFile": 1}
 
 
 @dataclass(frozen=True)
@@ -106,8 +109,7 @@ def build_index(
     prepare_workers(spark)
     parts = _dealt(rows, math.ceil(count / min(shard_rows, fitting))).groupBy("part")
     shards = parts.applyInArrow(build_shard, schema)
-    # A shard is one large row. Parquet would buffer a hundred before it looked at their size.
-    stored = _append(shards, scratch_folder(spark, "pivot-index"), maxRecordsPerFile=1)
+    stored = _append(shards, scratch_folder(spark, "pivot-index"), **_FILE_PER_SHARD)
 
     exhaustive = PermutationIndex(stored, pivots)
     with _best(exhaustive, spark.createDataFrame(tuning), dimension, k) as truth:
@@ -118,6 +120,31 @@ def build_index(
     return replace(exhaustive, rerank_share=float(share))
 
 
+def save_index(index: PermutationIndex, folder: str) -> None:
+    """Store `index` in a new `folder`. Otherwise it lasts only as long as the application."""
+    spark, pivots = index.shards.sparkSession, index.pivots
+    index.shards.write.options(**_FILE_PER_SHARD).parquet(f"{folder}/shards")
+    vectors = pa.array(list(pivots.vectors), pa.list_(pa.float64()))
+    numbered = pa.table({"pivot": np.arange(len(vectors)), "vector": vectors})
+    spark.createDataFrame(numbered).write.parquet(f"{folder}/pivots")
+    settings = {
+        "dimension": pivots.vectors.shape[1],
+        "prefix_length": pivots.prefix_length,
+        "rerank_share": index.rerank_share,
+    }
+    filesystem.create_file(spark, f"{folder}/settings.json", json.dumps(settings).encode())
+
+
+def load_index(spark: SparkSession, folder: str) -> PermutationIndex:
+    """The index that `save_index` stored in `folder`. Its shards are read only by searches."""
+    settings = json.loads(filesystem.read_text(spark, f"{folder}/settings.json"))
+    stored = spark.read.parquet(f"{folder}/pivots").toArrow().sort_by("pivot")["vector"]
+    vectors = stored.combine_chunks().flatten().to_numpy().reshape(-1, settings["dimension"])
+    pivots = Pivots(vectors, settings["prefix_length"])
+    shards = spark.read.parquet(f"{folder}/shards")
+    return PermutationIndex(shards, pivots, settings["rerank_share"])
+
+
 def search(
     index: PermutationIndex,
     queries: DataFrame,

@@ -7,7 +7,15 @@ import pytest
 from pyspark import Broadcast, SparkContext
 
 from martkit.llm import jobs
-from martkit.llm.neighbours import Pivots, _inverted_files, _Shard, build_index, search
+from martkit.llm.neighbours import (
+    Pivots,
+    _inverted_files,
+    _Shard,
+    build_index,
+    load_index,
+    save_index,
+    search,
+)
 from tests.comparing import assert_rows, rows_of, table
 from tests.llm.corpus import with_clashing_columns
 
@@ -52,6 +60,16 @@ def test_structured_vectors_need_little_reranking_across_shards_and_query_blocks
     assert recall(found, vectors, range(0, 6_000, 50)) >= 0.97
 
 
+@pytest.mark.parametrize("indexed", [900, 0])
+def test_a_stored_index_finds_the_same(spark, location, indexed):
+    rows = table(spark, SCHEMA, enumerate(np.random.default_rng(4).normal(size=(900, 8)).tolist()))
+    index = build_index(rows.where(rows["vec_id"] < indexed), shard_rows=300)
+    save_index(index, location)
+    loaded, queries = load_index(spark, location), rows.where("vec_id % 50 = 0")
+    assert np.array_equal(loaded.pivots.vectors, index.pivots.vectors)
+    assert rows_of(search(loaded, queries)) == rows_of(search(index, queries))
+
+
 def test_a_query_block_is_freed_before_the_next_is_broadcast(spark, monkeypatch):
     calls = []
 
