@@ -20,7 +20,7 @@ from martkit.llm.buffers import WINDOW_BYTES, Texts, offsets_of, runs_within
 from martkit.llm.columns import valid_text
 from martkit.llm.kneser_ney import ALPHABET_SIZE, MODEL_COLUMNS, CharacterModel, is_letter, ngrams
 from martkit.llm.workers import Batches, map_batches, prepare_workers
-from martkit.session import materialize, shuffle_partitions
+from martkit.session import materialize
 from martkit.sources import filesystem
 
 UNDETERMINED = "und"
@@ -63,6 +63,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from at most `sample_rows` distinct whole texts per language, chosen by their hash.
 
+    A language with fewer gives all that it has, however often some of them are repeated.
+
     The languages share `max_ngrams` of their most frequent n-grams equally, which bounds the model
     and its broadcast. About `false_rejection_rate` of the texts in known languages are rejected at
     most. Rows with a null label or no letters teach nothing; with no others, no language is known.
@@ -136,23 +138,37 @@ def _verdict(spark: SparkSession, model: LanguageModel, text: ColumnOrName) -> C
 
 
 def _sample(rows: DataFrame, per_language: int) -> DataFrame:
-    """(lang, text, held_back). A coin thins each language out; a ranking makes the exact cut."""
-    coin = F.shiftrightunsigned("key", 11) / 2**53
-    thinned = (
-        _per_language(rows, rows.groupBy("lang").count())
-        .withColumn("key", F.xxhash64("lang", "text"))
-        .where(coin * F.col("count") < 1.1 * per_language)
-        .repartition(shuffle_partitions(rows.sparkSession), "key")
-        .dropDuplicates(["key"])
-    )
-    thinned = materialize(thinned.where(F.col("text").rlike(r"\p{L}")), "language-sample")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    ranked = thinned.select("lang", "key", rank.alias("rank")).where(F.col("rank") <= per_language)
-    bounds = ranked.groupBy("lang").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-    chosen = _per_language(thinned, bounds).where("key <= last")
+    """(lang, text, held_back): `per_language` distinct texts with a letter, or all there are."""
+    keyed = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("lang", "text"))
+    keys = materialize(keyed.select("lang", "key").distinct(), "language-keys")
+    smallest = _smallest_keys(keys, per_language)
+    bounds = smallest.groupBy("lang").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    chosen = _per_language(keyed, bounds).where("key <= last")
     # Every language learns from its first text and, if it has another, is calibrated on its last.
     held_back = F.expr(f"key != first AND (key = last OR key % {_HELD_BACK_EVERY} = 0)")
-    return chosen.select("lang", "text", held_back.alias("held_back"))
+    # Each task drops its own copies before the shuffle, so no task receives a whole group of them.
+    sample = chosen.select("lang", "text", held_back.alias("held_back")).distinct()
+    return materialize(sample, "language-sample")
+
+
+def _smallest_keys(keys: DataFrame, per_language: int) -> DataFrame:
+    """The `per_language` smallest of each language's distinct `keys`, without sorting them all.
+
+    A coin thins each language out and a ranking makes the exact cut. If the coin has left any
+    language short, its odds are doubled.
+    """
+    sizes = keys.groupBy("lang").count()
+    sized = _per_language(keys, sizes)
+    wanted = sizes.agg(F.sum(F.least("count", F.lit(per_language)))).first()[0] or 0
+    coin = F.col("key") / 2.0**64 + 0.5
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    expected = 1.1 * per_language
+    while True:
+        thinned = sized.where(coin * F.col("count") <= expected)
+        smallest = thinned.withColumn("rank", rank).where(F.col("rank") <= per_language)
+        if smallest.count() >= wanted:
+            return smallest.select("lang", "key")
+        expected *= 2
 
 
 def _per_language(rows: DataFrame, figures: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from martkit.llm import jobs
 from martkit.llm.buffers import Texts
 from martkit.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, ngrams
 from martkit.llm.language_id import (
+    _sample,
     drop_rejected,
     identify_languages,
     load_language_model,
@@ -137,6 +138,24 @@ def test_languages_that_tie_give_the_first_name_and_even_odds(spark):
     assert rows_of(judged, "lang_pred", "score", "rejected") == [("x", 0.5, False)]
 
 
+def test_a_large_group_of_copies_changes_nothing_that_is_learned(spark, labelled):
+    copy = F.lit(prose(0, 80, SYLLABLES["cc"]))
+    crowded = labelled.union(spark.range(100_000).select(copy, F.lit("cc")))
+    found, expected = (train_language_model(rows, sample_rows=50) for rows in (crowded, labelled))
+    assert list(found.models) == ["aa", "bb", "cc"]
+    assert found.models["cc"].to_table() == expected.models["cc"].to_table()
+    assert found.usual_bits == expected.usual_bits
+
+
+def test_every_language_fills_its_sample_or_gives_all_its_distinct_texts(spark):
+    texts = [(f"l{size}", f"text {n}") for size in range(1, 41) for n in range(size)]
+    letterless = spark.range(10_000).selectExpr("'l20'", "string(id)")
+    rows = table(spark, "lang string, text string", texts * 2).union(letterless)
+    sample = rows_of(_sample(rows, 10), "lang", "text")
+    assert len(sample) == len(set(sample) & set(texts)) == 355
+    assert Counter(lang for lang, _ in sample) == {f"l{n}": min(n, 10) for n in range(1, 41)}
+
+
 def test_the_model_keeps_within_its_bound(labelled):
     small = train_language_model(labelled, sample_rows=10, max_ngrams=60)
     assert [len(language.shares[-1].hashes) for language in small.models.values()] == [20] * 3
