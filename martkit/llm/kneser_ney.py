@@ -94,17 +94,12 @@ class CharacterModel:
         """Fit to distinct n-grams of the highest order and their counts."""
         shares, leftovers = [], []
         while grams.shape[1]:
-            hashes, first, repeats = np.unique(
-                _hashes(grams), return_index=True, return_inverse=True
-            )
+            _, first, repeats = np.unique(_hashes(grams), return_index=True, return_inverse=True)
             grams, counts = grams[first], np.bincount(repeats, counts)
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = (once + 1) / (once + 2 * twice + 2)
-            contexts, context = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
-            totals = np.bincount(context, counts)
-            share, leftover = (counts - discount) / totals[context], np.bincount(context) / totals
-            shares.insert(0, _HashArray(hashes, share.astype(np.float32)))
-            leftovers.insert(0, _HashArray(contexts, (discount * leftover).astype(np.float32)))
+            share, leftover = _level(grams, counts, _discount(once, twice))
+            shares.insert(0, share)
+            leftovers.insert(0, leftover)
             # A shorter n-gram counts the different symbols that it has been seen after.
             grams, counts = grams[:, 1:], np.ones(len(grams))
         return cls(shares, leftovers)
@@ -122,6 +117,19 @@ class CharacterModel:
 
         return cls(*[arrays(*names) for names in _STORED_ARRAYS])
 
+    def extended(
+        self, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, once: int, twice: int
+    ) -> "CharacterModel":
+        """The model with one more order, of which only the distinct `grams` are stored.
+
+        The other figures describe that order in full: the `totals` of these n-grams' contexts, and
+        how many n-grams occur `once` and `twice`. The mass of those left out backs off.
+        """
+        if not len(grams):
+            return self
+        share, leftover = _level(grams, counts, _discount(once, twice), totals)
+        return CharacterModel([*self.shares, share], [*self.leftovers, leftover])
+
     def to_table(self) -> pa.Table:
         """The model as rows of MODEL_COLUMNS."""
         columns = {"order": pa.array(range(1, len(self.shares) + 1), pa.int32())}
@@ -140,6 +148,28 @@ class CharacterModel:
         return probability
 
 
+def _discount(once: int, twice: int) -> float:
+    return (once + 1) / (once + 2 * twice + 2)
+
+
+def _level(
+    grams: np.ndarray, counts: np.ndarray, discount: float, totals: np.ndarray | None = None
+) -> tuple[_HashArray, _HashArray]:
+    """One order's shares and left-over mass. Without `totals`, `grams` are all that there are."""
+    contexts, first, context = np.unique(
+        _hashes(grams[:, :-1]), return_index=True, return_inverse=True
+    )
+    stored = np.bincount(context, counts)
+    whole = stored if totals is None else totals[first]
+    share = (counts - discount) / whole[context]
+    leftover = (discount * np.bincount(context) + (whole - stored)) / whole
+    hashes, place = np.unique(_hashes(grams), return_inverse=True)
+    return (
+        _HashArray(hashes, np.bincount(place, share).astype(np.float32)),
+        _HashArray(contexts, leftover.astype(np.float32)),
+    )
+
+
 def _hashes(grams: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(grams), np.uint64)
     for symbols in grams.T:

@@ -65,9 +65,12 @@ def train_language_model(
 
     A language with fewer gives all that it has, however often some of them are repeated.
 
-    The languages share `max_ngrams` of their most frequent n-grams equally, which bounds the model
-    and its broadcast. About `false_rejection_rate` of the texts in known languages are rejected at
-    most. Rows with a null label or no letters teach nothing; with no others, no language is known.
+    Every n-gram of the training texts counts in the estimate. Of the highest order, the languages
+    then store equal parts of `max_ngrams`, the most frequent first, and the mass of the others goes
+    to the lower orders. Those are stored whole, so they grow with the sample and its alphabets.
+
+    About `false_rejection_rate` of the texts in known languages are rejected at most. Rows with a
+    null label or no letters teach nothing; with no others, no language is known.
     """
     if order < 2:
         raise ValueError("a character model needs n-grams of at least two symbols")
@@ -195,17 +198,32 @@ def _estimate(rows: DataFrame, order: int, max_ngrams: int) -> dict[str, Charact
                     }
                     yield pa.record_batch(columns)
 
-    def fit(counted: pa.Table) -> pa.Table:
-        grams = counted["gram"].combine_chunks().flatten().to_numpy().astype(np.uint32)
-        fitted = CharacterModel.estimate(grams.reshape(-1, order), counted["count"].to_numpy())
-        return _model_rows(counted["lang"][0].as_py(), fitted)
+    def fit(top: pa.Table, lower: pa.Table) -> pa.Table:
+        language = lower["lang"][0].as_py()
+        fitted = CharacterModel.estimate(*_grams_and_counts(lower, order - 1))
+        totals = top["total"].to_numpy()
+        fitted = fitted.extended(*_grams_and_counts(top, order), totals, *rare[language])
+        return _model_rows(language, fitted)
 
-    per_language = max_ngrams // (rows.select("lang").distinct().count() or 1)
     counted = map_batches(rows, count_batches, "lang string, gram array<int>, count long")
     counts = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    counts = materialize(counts, "language-ngrams")
+    tallies = counts.groupBy("lang").agg(*[F.count_if(F.col("count") == n) for n in (1, 2)])
+    rare = {language: (once, twice) for language, once, twice in tallies.collect()}
+    # A shorter n-gram counts the different symbols that it has been seen after.
+    endings = counts.select("lang", F.slice("gram", 2, order - 1)).toDF("lang", "gram")
+    lower = endings.groupBy("lang", "gram").count()
+    total = F.sum("count").over(Window.partitionBy("lang", F.slice("gram", 1, order - 1)))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= per_language)
-    return _models_of(frequent.groupBy("lang").applyInArrow(fit, _MODELS).toArrow())
+    ranked = counts.withColumn("total", total).withColumn("rank", rank)
+    top = ranked.where(F.col("rank") <= max_ngrams // (len(rare) or 1)).drop("rank")
+    by_language = top.groupBy("lang").cogroup(lower.groupBy("lang"))
+    return _models_of(by_language.applyInArrow(fit, _MODELS).toArrow())
+
+
+def _grams_and_counts(counted: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+    grams = counted["gram"].combine_chunks().flatten().to_numpy().astype(np.uint32)
+    return grams.reshape(-1, order), counted["count"].to_numpy()
 
 
 def _model_rows(language: str, model: CharacterModel) -> pa.Table:

@@ -11,6 +11,7 @@ from martkit.llm import jobs
 from martkit.llm.buffers import Texts
 from martkit.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, ngrams
 from martkit.llm.language_id import (
+    _estimate,
     _sample,
     drop_rejected,
     identify_languages,
@@ -161,6 +162,28 @@ def test_the_model_keeps_within_its_bound(labelled):
     assert [len(language.shares[-1].hashes) for language in small.models.values()] == [20] * 3
 
 
+@pytest.mark.parametrize(("order", "kept"), [(2, 20), (4, 0), (4, 20), (4, 10_000)])
+def test_pruning_only_moves_the_mass_of_rare_ngrams_to_the_lower_orders(spark, order, kept):
+    texts = {lang: prose(0, 300, parts) + " qz" for lang, parts in SYLLABLES.items()}
+    rows = table(spark, "lang string, text string", [*texts.items()])
+    models = _estimate(rows, order, kept * len(texts))
+    for lang, text in texts.items():
+        (found,) = ngrams(Texts.of(pa.array([text])), order)
+        counts = np.bincount(found.which)
+        pruned, whole = models[lang], CharacterModel.estimate(found.distinct, counts)
+        assert len(pruned.shares[0].hashes) == len(set(text))
+        assert pruned.to_table()[: order - 1] == whole.to_table()[: order - 1]
+        if kept >= len(counts):
+            assert pruned.to_table() == whole.to_table()
+        elif kept:
+            top = pruned.shares[order - 1]
+            assert top.values == pytest.approx(whole.shares[-1].get(top.hashes, 0.0))
+        for example in found.distinct[[counts.argmax(), counts.argmin()]]:
+            grams = np.tile(example, (ALPHABET_SIZE, 1))
+            grams[:, -1] = np.arange(1, ALPHABET_SIZE + 1)
+            assert pruned.probabilities(grams).sum() == pytest.approx(1)
+
+
 def test_without_labels_nothing_is_known_and_only_letterless_texts_go(spark):
     blank = train_language_model(documents(spark, []))
     judged = identify_languages(documents(spark, ["words", "1"]), blank)
