@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import period_dates, period_start
-from martkit.operators.joins import within_key_range
+from martkit.operators.joins import shuffled_if_many, within_key_range
 from martkit.operators.versions import latest_per_key
 from martkit.session import materialize
 from martkit.sources.patches import ENTERS, LEAVES
@@ -51,7 +51,7 @@ class StoredFact:
         incoming, version = materialize(incoming, f"{self.name}-batch"), F.struct(*self.version)
         stored = (
             within_key_range(warehouse.read(self.name), incoming, self.key)
-            .join(incoming, self.key, "left_semi")
+            .join(shuffled_if_many(incoming.select(self.key)), self.key, "left_semi")
             .select(self.key, version.alias("_stored_version"), *self._leaving())
         )
         compared = self._entering(incoming).join(stored, self.key, "left")

@@ -16,6 +16,18 @@ from martkit.session import materialize
 MAX_HOT_KEYS = 4_096
 _SAMPLED_SHARE = 0.01
 
+# So many ids make a hash table of some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def shuffled_if_many(keys: DataFrame) -> DataFrame:
+    """Stored `keys` as a side of a join, which must shuffle and sort them if they are many.
+
+    Spark guesses a column's size from compressed files. By that it would broadcast tens of millions
+    of ids, as a hash table that every task holds whole and can't spill. So the rows are counted.
+    """
+    return keys.hint("merge") if keys.count() > MAX_BROADCAST_KEYS else keys
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -18,7 +18,7 @@ from martkit.functions.labels import first_label
 from martkit.functions.parsing import parse_amount
 from martkit.operators.dimensions import Dimension, build_fact, extract_dimension
 from martkit.operators.facts import FactChanges
-from martkit.operators.joins import join_groups, within_key_range
+from martkit.operators.joins import join_groups, shuffled_if_many, within_key_range
 from martkit.operators.versions import latest_per_key
 from martkit.plans.shop import SALE_FACT, SALE_VERSION, BatchRange
 from martkit.session import materialize, side_by_side
@@ -45,7 +45,8 @@ def load_sales(
     """
     rows = _not_withdrawn(warehouse, feed.where(batches.holds()))
     if warehouse.has(HISTORY):
-        rows = rows.join(warehouse.read(HISTORY).where(batches.holds()), "record_id", "left_anti")
+        seen = warehouse.read(HISTORY).where(batches.holds()).select("record_id")
+        rows = rows.join(shuffled_if_many(seen), "record_id", "left_anti")
     missing = {"no_sale_id": "sale_id", NO_TIME: "sold_at", BAD_AMOUNT: "value"}
     applying = ("no_sale_id", *reject)
     reasons = {why: F.isnull(name) for why, name in missing.items() if why in applying}
@@ -88,7 +89,7 @@ def withdraw(warehouse: Warehouse, batches: BatchRange) -> FactChanges:
 
     faulty = materialize(warehouse.read(SALE_FACT.name).where(batches.holds()), "withdrawn-sales")
     sound = within_key_range(history.where(F.isnull("reason")), faulty, "sale_id")
-    sound = join_groups(sound, faulty.select("sale_id"), ["sale_id"], "left_semi")
+    sound = join_groups(sound, shuffled_if_many(faulty.select("sale_id")), ["sale_id"], "left_semi")
     restored = latest_per_key(_not_withdrawn(warehouse, sound), ["sale_id"], SALE_VERSION)
     return SALE_FACT.replace(warehouse, faulty, _as_fact(warehouse, restored))
 

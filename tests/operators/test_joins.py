@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import (
+    MAX_BROADCAST_KEYS,
     dimension_lookup,
     join_groups,
     replace_groups,
     rows_with_keys,
     salted_lookup,
+    shuffled_if_many,
     skewed_lookup,
 )
 from tests.comparing import plan_of, rows_of, settings, table
@@ -36,6 +38,15 @@ def test_a_lookup_tells_missing_members_from_null_attributes(spark):
     ]
 
 
+@pytest.mark.parametrize("extra, strategy", [(0, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_keys_that_look_small_are_broadcast_only_while_they_are_few(spark, extra, strategy):
+    rows, keys = spark.range(-2, 2), spark.range(MAX_BROADCAST_KEYS + extra)
+    assert "BroadcastHashJoin" in plan_of(rows.join(keys, "id", "left_anti"))
+    unseen = rows.join(shuffled_if_many(keys), "id", "left_anti")
+    assert rows_of(unseen) == [(-2,), (-1,)]
+    assert strategy in plan_of(unseen).split("Initial Plan")[0]
+
+
 def test_a_salted_lookup_equals_a_plain_one(spark):
     fact = spark.range(200).selectExpr("id", "nullif(id % 4, 3) AS key")
     members = table(spark, "key bigint, name string", [(0, "a"), (1, None)])

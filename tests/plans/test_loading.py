@@ -1,5 +1,6 @@
 """Loads under replays, stops and failed checks."""
 
+import re
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from martkit.operators import joins
 from martkit.operators.checks import QualityError
 from martkit.operators.reconcile import reconcile_multisets
 from martkit.plans import loading
@@ -15,7 +17,7 @@ from martkit.plans.quality.feed_gates import FEED_GATE
 from martkit.plans.shop import BACKFILL, CATCH_UP, LAST_DAY, SALE_FACT, YEAR_END, BatchRange
 from martkit.sources.tables import read_table
 from martkit.sources.warehouse import Warehouse
-from tests.comparing import assert_equals_sql, rows_of
+from tests.comparing import assert_equals_sql, plan_of, rows_of
 
 NOV_1, NOV_20 = date(2024, 11, 1), date(2024, 11, 20)
 DEC_2, DEC_3 = date(2024, 12, 2), date(2024, 12, 3)
@@ -50,6 +52,35 @@ def test_overlapping_runs_change_nothing(spark, feed_dir, location):
     assert rejected == [(5, "2,50", "bad_amount"), (6, "n/a", "bad_amount")]
 
 
+def test_loads_and_withdrawals_broadcast_no_long_list_of_ids(
+    spark, feed_dir, location, monkeypatch
+):
+    feed, warehouse = read_table(spark, feed_dir, "sale_feed"), Warehouse(spark, location)
+    sales.load_sales(warehouse, feed, BACKFILL)
+    plans, writer_of = [], type(feed).write.fget
+
+    def watched_writer(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    def strategies(key, how):
+        return set(re.findall(rf"(\w+)Join \[.*{key}.*, {how}", "\n".join(plans)))
+
+    monkeypatch.setattr(type(feed), "write", property(watched_writer))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
+
+    sales.load_sales(warehouse, feed)
+    assert strategies("record_id", "LeftAnti") == {"SortMerge"}
+    assert strategies("sale_id", "LeftSemi") == {"SortMerge"}
+    assert rows_of(warehouse.read(sales.HISTORY), "record_id") == rows_of(feed, "record_id")
+    assert rows_of(warehouse.read(SALE_FACT.name), "record_id") == [(4,), (5,), (6,)]
+
+    plans.clear()
+    sales.withdraw(warehouse, CATCH_UP)
+    assert strategies("sale_id", "LeftSemi") == {"SortMerge"}
+    assert rows_of(warehouse.read(SALE_FACT.name), "record_id") == [(2,), (3,)]
+
+
 def test_readers_keep_the_last_complete_run_until_a_restart_finishes(spark, feed_dir, location):
     def stop_second(run_no):
         if run_no == 2:
